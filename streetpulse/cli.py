@@ -1,0 +1,243 @@
+"""The command line: ``python -m streetpulse <command>``."""
+
+import argparse
+import inspect
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from streetpulse.functions.grid import HOME_GRID, Grid
+from streetpulse.jobs import csv_jobs, tables
+from streetpulse.jobs.edge_loads import EdgeLoads
+from streetpulse.operators.cities import city_layouts, single_city
+from streetpulse.operators.feeds import TRIAL_RECORDS
+from streetpulse.operators.messages import driver_segment_key, segment_key
+from streetpulse.operators.tracks import Tracks
+from streetpulse.queries import edges, ingest, learning, routing, streams, tracks, traffic
+from streetpulse.session import build_session
+from streetpulse.sources.csv_files import read_lines
+from streetpulse.sources.schemas import PINGS, TRIP_REQUESTS
+from streetpulse.sources.stored import read_parquet, save_table
+from streetpulse.sources.tables import stream_files
+from streetpulse.sources.topics import (
+    DEFAULT_MAX_MESSAGES,
+    DEFAULT_SERVERS,
+    HOME_TOPIC,
+    RESULT_SUFFIX,
+    FolderTopics,
+    KafkaTopics,
+    Topics,
+)
+from streetpulse.streaming.edge_feed import EdgeAverageJob, EdgeLookupJob
+from streetpulse.streaming.edge_messages import EdgeMessageJob, report_unusable
+from streetpulse.streaming.hops import SegmentTimesJob, SlowdownAlertJob
+from streetpulse.streaming.hourly import HourlyAverageJob, HourlyEdgesJob
+from streetpulse.streaming.job import StreamJob
+from streetpulse.streaming.landing import ArchiveJob, DriverPositionsJob
+from streetpulse.streaming.request_traffic import RequestTrafficJob, requests_and_pings
+from streetpulse.streaming.windows import BlockDensityJob, DropResendsJob, TripsJob
+
+KAFKA_SCHEME = "kafka://"
+
+QUERIES = {
+    name: query
+    for module in (ingest, edges, tracks, traffic, routing, streams, learning)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+# Jobs that read messages, each with the topic that it reads by default.
+_TOPIC_JOBS = {
+    "archive": (ArchiveJob, HOME_TOPIC),
+    "positions": (DriverPositionsJob, HOME_TOPIC),
+    "edge-lookup": (EdgeLookupJob, HOME_TOPIC + RESULT_SUFFIX),
+    "edge-feed-average": (EdgeAverageJob, HOME_TOPIC + RESULT_SUFFIX),
+}
+
+# Jobs that read typed pings and put them on a grid.
+_PING_JOBS = {
+    "hourly-edges": HourlyEdgesJob,
+    "hourly-average": HourlyAverageJob,
+    "block-density": BlockDensityJob,
+    "trips": TripsJob,
+    "segment-times": SegmentTimesJob,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    args.run(build_session(f"streetpulse {args.command}"), args)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="streetpulse", description="Traffic graphs and travel times from location pings.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    options = _options()
+
+    def command(name: str, run: Callable, wanted: str, described_by: object = None, **defaults: object) -> None:
+        description = inspect.getdoc(described_by or run).splitlines()[0]
+        subparser = commands.add_parser(name, help=description, description=description)
+        for option in wanted.split():
+            subparser.add_argument(option, **options[option])
+        subparser.set_defaults(run=run, **defaults)
+
+    streaming = "--state --every --once --max-files"
+    consuming = f"--source --max-messages --kafka-option {streaming}"
+    command("edges", _edges, f"{consuming} --sink --topic --grid --cities --key-with-driver")
+    command("csv-edges", _csv_edges, "--csv --output --quarantine --grid")
+    command("replay", _replay, "--csv --sink --kafka-option --topic --quarantine --trial")
+    command("traffic-graph", _traffic_graph, "--pings --output --quarantine --grid")
+    command("clean-tracks", _clean_tracks, "--pings --output --quarantine")
+    command("apply-load", _apply_load, "--pings --week --state --grid")
+    command("backfill", _backfill, "--pings --csv --output --quarantine")
+    for name, (job, topic) in _TOPIC_JOBS.items():
+        command(name, partial(_topic_job, job), f"{consuming} --topics", job, topics=[topic])
+    for name, job in _PING_JOBS.items():
+        command(name, partial(_ping_job, job), f"--pings --grid {streaming}", job)
+    command("drop-resends", _drop_resends, f"--pings {streaming}", DropResendsJob)
+    command("slowdown-alerts", _slowdown_alerts, f"--pings --history --grid {streaming}", SlowdownAlertJob)
+    command("request-traffic", _request_traffic, f"--pings --requests --grid {streaming}", RequestTrafficJob)
+    command("query", _query, "name --tables --save")
+    return parser
+
+
+def _options() -> dict[str, dict]:
+    broker = KAFKA_SCHEME + os.environ.get("KAFKA_SERVERS", DEFAULT_SERVERS)
+    topics = {"default": broker, "help": f"{KAFKA_SCHEME}host:port, or a folder of Parquet files (default: %(default)s)"}
+    return {
+        "--source": topics,
+        "--sink": topics,
+        "--topic": {"default": HOME_TOPIC, "help": "the location topic (default: %(default)s)"},
+        "--topics": {"nargs": "+", "help": "the topics to read (default: %(default)s)"},
+        "--max-messages": {
+            "type": int,
+            "default": os.environ.get("KAFKA_MAX_OFFSETS_PER_TRIGGER", DEFAULT_MAX_MESSAGES),
+            "help": "messages per batch from a broker (default: %(default)s)",
+        },
+        "--max-files": {"type": int, "help": "files per batch from a folder (default: as many as suit the cluster)"},
+        "--kafka-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a connector option"},
+        "--state": {"required": True, "help": "the folder of the job's progress and tables; reuse it to resume"},
+        "--every": {"default": "0 seconds", "help": "the time between batches, such as '1 minute' (default: none)"},
+        "--once": {"action": "store_true", "help": "process the input that is there, then stop"},
+        "--grid": {"type": _grid, "default": HOME_GRID, "help": "SOUTH,NORTH,WEST,EAST,ROWS,COLS (default: home city)"},
+        "--cities": {"help": "a Parquet table of city settings, in place of --topic and --grid"},
+        "--key-with-driver": {"action": "store_true", "help": "give each driver's edges keys of their own"},
+        "--csv": {"required": True, "help": "a folder of ping CSV files"},
+        "--pings": {"required": True, "help": "Parquet files of typed pings"},
+        "--history": {"required": True, "help": "Parquet files of the earlier pings that say what is usual"},
+        "--requests": {"required": True, "help": "Parquet files of trip requests"},
+        "--output": {"required": True, "help": "the table to write"},
+        "--quarantine": {"required": True, "help": "the table for input that cannot be used"},
+        "--trial": {"action": "store_true", "help": "send only records {} to {} of each file".format(*TRIAL_RECORDS)},
+        "--week": {"required": True, "type": date.fromisoformat, "help": "the Monday of the week to load"},
+        "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+        "--tables": {"required": True, "help": "the folder of the input tables, each as NAME.parquet"},
+        "--save": {"help": "the table to write the result to (default: show its first rows)"},
+    }
+
+
+def _edges(spark: SparkSession, args: Namespace) -> None:
+    """The main job: turn location topics into weighted edges and publish them."""
+    if args.cities:
+        settings = read_parquet(spark, args.cities)
+        report_unusable(settings)
+        cities = city_layouts(settings)
+    else:
+        cities = single_city(spark, args.topic, args.grid)
+    key = driver_segment_key if args.key_with_driver else segment_key
+    job = EdgeMessageJob(spark, args.state, cities, _topics(args.sink, args), key)
+    _run(job, job.subscribe(_topics(args.source, args)), args)
+
+
+def _csv_edges(spark: SparkSession, args: Namespace) -> None:
+    """Make every driver's weighted edges from a folder of CSV files."""
+    save_table(csv_jobs.csv_edges(read_lines(spark, args.csv), args.quarantine, args.grid), args.output)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Send the records of CSV files to a location topic."""
+    only = TRIAL_RECORDS if args.trial else None
+    csv_jobs.replay(read_lines(spark, args.csv), _topics(args.sink, args), args.quarantine, args.topic, only)
+
+
+def _traffic_graph(spark: SparkSession, args: Namespace) -> None:
+    """Write the average edge weights of a ping archive."""
+    tables.write_traffic_graph(read_parquet(spark, args.pings), args.output, args.quarantine, args.grid)
+
+
+def _clean_tracks(spark: SparkSession, args: Namespace) -> None:
+    """Write a ping archive without invalid rows, repeats and false positions."""
+    tables.write_clean_tracks(read_parquet(spark, args.pings), args.output, args.quarantine)
+
+
+def _apply_load(spark: SparkSession, args: Namespace) -> None:
+    """Merge one week's pings into the stored edge table."""
+    applied = EdgeLoads(spark, args.state, args.grid).apply(read_parquet(spark, args.pings), args.week)
+    print(f"week of {args.week}: {'applied' if applied else 'already applied'}")
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Upsert CSV records into an archive, which is first filled from the pings if it is new."""
+    csv_jobs.start_archive(read_parquet(spark, args.pings), args.output)
+    csv_jobs.backfill(read_lines(spark, args.csv), args.output, args.quarantine)
+
+
+def _topic_job(job: Callable[..., StreamJob], spark: SparkSession, args: Namespace) -> None:
+    _run(job(spark, args.state), _topics(args.source, args).subscribe(spark, args.topics), args)
+
+
+def _ping_job(job: Callable[..., StreamJob], spark: SparkSession, args: Namespace) -> None:
+    _run(job(spark, args.state, args.grid), _ping_stream(spark, args), args)
+
+
+def _drop_resends(spark: SparkSession, args: Namespace) -> None:
+    _run(DropResendsJob(spark, args.state), _ping_stream(spark, args), args)
+
+
+def _slowdown_alerts(spark: SparkSession, args: Namespace) -> None:
+    history = Tracks(read_parquet(spark, args.history), args.grid).hops()
+    _run(SlowdownAlertJob(spark, args.state, history, args.grid), _ping_stream(spark, args), args)
+
+
+def _request_traffic(spark: SparkSession, args: Namespace) -> None:
+    requests = stream_files(spark, args.requests, TRIP_REQUESTS, args.max_files)
+    _run(RequestTrafficJob(spark, args.state), requests_and_pings(requests, _ping_stream(spark, args), args.grid), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries on a folder of tables."""
+    result = QUERIES[args.name](spark, args.tables)
+    if args.save:
+        save_table(result, args.save)
+    else:
+        result.show()
+
+
+def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
+    if args.once:
+        job.catch_up(stream)
+    else:
+        job.start(stream, processingTime=args.every).awaitTermination()
+
+
+def _ping_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_files(spark, args.pings, PINGS, args.max_files)
+
+
+def _topics(address: str, args: Namespace) -> Topics:
+    if not address.startswith(KAFKA_SCHEME):
+        return FolderTopics(address, getattr(args, "max_files", None))
+    options = dict(option.split("=", 1) for option in args.kafka_option)
+    return KafkaTopics(address.removeprefix(KAFKA_SCHEME), getattr(args, "max_messages", DEFAULT_MAX_MESSAGES), options)
+
+
+def _grid(text: str) -> Grid:
+    try:
+        south, north, west, east, rows, cols = text.split(",")
+        return Grid(float(south), float(north), float(west), float(east), int(rows), int(cols))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

@@ -17,9 +17,9 @@ WITH fields AS (
     FROM ping_lines WHERE line_no != 1 AND trim(line_text, ' ') != ''
 ), typed AS (
     SELECT *,
-        if(trim(f[2], ' ') ~ '[+-]?[0-9]+(\.[0-9]+)?', try_cast(f[2] AS double), NULL) AS lat,
-        if(trim(f[3], ' ') ~ '[+-]?[0-9]+(\.[0-9]+)?', try_cast(f[3] AS double), NULL) AS lng,
-        if(trim(f[4], ' ') ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?',
+        if(trim(f[2], ' ') SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?', try_cast(f[2] AS double), NULL) AS lat,
+        if(trim(f[3], ' ') SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?', try_cast(f[3] AS double), NULL) AS lng,
+        if(trim(f[4], ' ') SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?',
            try_cast(trim(f[4], ' ') || '+00' AS timestamptz), NULL) AS event_time
     FROM fields
 ), judged AS (

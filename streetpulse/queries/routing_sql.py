@@ -9,7 +9,7 @@ WITH routes AS (
            [try_cast(label[7:] AS int) FOR label IN point_labels] AS cells
     FROM planned_routes
     WHERE depart_at IS NOT NULL AND len(point_labels) > 0
-      AND len([label FOR label IN point_labels IF label ~ 'POINT_(0|[1-9][0-9]{{0,3}})']) = len(point_labels)
+      AND len([label FOR label IN point_labels IF label SIMILAR TO 'POINT_(0|[1-9][0-9]{{0,3}})']) = len(point_labels)
 ), legs AS (
     FROM (SELECT route_id, depart, unnest(cells) AS from_cell, unnest(cells[2:]) AS to_cell FROM routes)
     WHERE from_cell != to_cell

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streetpulse.functions.grid import HOME_GRID
 from streetpulse.operators.cities import city_layouts, single_city
 from streetpulse.operators.edges import EDGE_COLUMNS
-from streetpulse.operators.segments import usual_times
-from streetpulse.operators.tracks import SEGMENT
-from streetpulse.plans.scratch import materialize, scratch_path
+from streetpulse.plans.scratch import scratch_path
 from streetpulse.queries import inputs
 from streetpulse.sources.tables import read_table, replay_batches, replay_in_order, table_path
 from streetpulse.sources.topics import HOME_TOPIC, FolderTopics
@@ -90,9 +88,8 @@ def stream_segment_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_slowdown_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The hops after the cut-off that took far longer than the history before it says."""
-    history = materialize(inputs.past_hops(spark, folder).select(*SEGMENT, "hop_id", "micros"))
     later = inputs.pings(spark, folder).where(~inputs.before_cut_off("received_at"))
-    job = SlowdownAlertJob(spark, scratch_path(spark, "alerts"), usual_times(history))
+    job = SlowdownAlertJob(spark, scratch_path(spark, "alerts"), inputs.past_hops(spark, folder))
     return job.catch_up(replay_in_order(later, "received_at", _batches(spark, folder))).result()
 
 

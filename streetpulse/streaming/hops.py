@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetpulse.functions.clock import MINUTE, SECOND, period_start
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.pings import PING_ORDER
+from streetpulse.operators.segments import usual_times
 from streetpulse.operators.tracks import MAX_STEP_SECONDS, SEGMENT, Tracks, starts_visit
 from streetpulse.plans.scratch import materialize
 from streetpulse.sources.stored import ProvisionalTable
@@ -87,11 +88,11 @@ class SegmentTimesJob(_LiveHopsJob):
 
 
 class SlowdownAlertJob(_LiveHopsJob):
-    """Raises an alert for each hop that takes far longer than its segment's ``usual_times``."""
+    """Raises an alert for each hop that takes far longer than is usual among its segment's hops in ``history``."""
 
-    def __init__(self, spark: SparkSession, folder: str, usual_times: DataFrame, grid: Grid = HOME_GRID) -> None:
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, grid: Grid = HOME_GRID) -> None:
         super().__init__(spark, folder, grid, "alerts")
-        self.usual_times = materialize(usual_times)
+        self.usual_times = materialize(usual_times(materialize(history.select(*SEGMENT, "hop_id", "micros"))))
 
     def report(self, hops: DataFrame) -> DataFrame:
         return (
