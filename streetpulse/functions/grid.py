@@ -21,7 +21,13 @@ BLOCK_SIDE = 10
 # A degree of latitude, or of longitude on the equator, is between these lengths.
 _SHORTEST_DEGREE_M = 110_500
 _LONGEST_DEGREE_M = 111_700
-_SAFETY = 1.2
+
+# Up to this many degrees from a point, the earth is flat to well within the safety factor.
+_FLAT_DEGREES = 1
+_SAFETY = 1.1
+
+_EXACT_ROW = "(lat - grid.south) / grid.lat_step"
+_EXACT_COL = "(lng - grid.west) / grid.lng_step"
 
 
 @dataclass(frozen=True)
@@ -112,102 +118,92 @@ def point_label(number: str) -> Column:
 
 
 def grid_layout(south: str, north: str, west: str, east: str, rows: str, cols: str) -> Column:
-    """What ``nearest_point`` needs to know of a grid, from SQL expressions, so that it can differ by row.
-
-    The ``sure_*`` fields say how far from a point, in spacings, rounding is certain to be right. To the
-    south and west a neighbour would win a tie, so the point must lead by a metre: at distance t from the
-    line halfway between two points that are s apart, the lead is at least 2·s·t / (cell diagonal + 1).
-    Rows also allow for the bend of the parallels.
-    """
+    """What ``nearest_point`` needs to know of a grid, from SQL expressions, so that it can differ by row."""
     lat_step = f"(({north} - {south}) / ({rows} - 1))"
     lng_step = f"(({east} - {west}) / ({cols} - 1))"
-    height = f"{lat_step} * {_SHORTEST_DEGREE_M}"
-    width = f"{lng_step} * {_SHORTEST_DEGREE_M} * cos(radians(greatest(abs({south}), abs({north}))))"
-    lead = f"{_SAFETY / 2}D * (hypot({lat_step}, {lng_step}) * {_LONGEST_DEGREE_M} + 1)"
-    bend = f"{lng_step} * radians({lng_step}) / {lat_step}"
+    poleward = f"least(greatest(abs({south}), abs({north})) + {_FLAT_DEGREES}, 90)"
     return F.expr(
         record_sql(
             south=south,
             north=north,
             west=west,
             east=east,
+            rows=rows,
+            cols=cols,
             lat_step=lat_step,
             lng_step=lng_step,
-            last_row=f"{rows} - 1",
-            last_col=f"{cols} - 1",
-            sure_south=f"0.5D - {lead} / pow({height}, 2) - {bend}",
-            sure_north=f"0.5D - {bend}",
-            sure_west=f"0.5D - {lead} / pow({width}, 2)",
+            min_height_m=f"{lat_step} * {_SHORTEST_DEGREE_M}",
+            min_width_m=f"{lng_step} * {_SHORTEST_DEGREE_M} * cos(radians({poleward}))",
         )
     )
 
 
-def nearest_point(grid: str = "grid", lat: str = "lat", lng: str = "lng") -> Column:
-    """The number of the closest point in whole metres, the lowest on ties; ``grid`` names a ``grid_layout``.
+def nearest_point() -> Column:
+    """The number of the closest point in whole metres, the lowest on ties.
 
-    Rounding decides for nearly all positions. Only those close to a border between two points, or outside
-    the grid, have a few distances measured.
-    """
-    row = f"(({lat} - {grid}.south) / {grid}.lat_step)"
-    col = f"(({lng} - {grid}.west) / {grid}.lng_step)"
-    near_row = f"int(rint({row}))"
-    near_col = f"int(rint({col}))"
-    within_cols = f"{lng} >= {grid}.west AND {lng} <= {grid}.east"
-    best_col = f"""CASE
-        WHEN {within_cols} THEN {near_col}
-        WHEN pmod({grid}.west - {lng}, 360D) <= pmod({lng} - {grid}.east, 360D) THEN 0
-        ELSE {grid}.last_col END"""
-    return F.expr(f"""if(
-        {within_cols} AND {lat} >= {grid}.south AND {lat} <= {grid}.north
-            AND {near_row} - {row} < {grid}.sure_south
-            AND {row} - {near_row} < {grid}.sure_north
-            AND {near_col} - {col} < {grid}.sure_west,
-        {near_row} * ({grid}.last_col + 1L) + {near_col},
-        {_measured_point_sql(grid, lat, lng, best_col)})""")
-
-
-def distance_to_point(point: str = "point", grid: str = "grid", lat: str = "lat", lng: str = "lng") -> Column:
-    """Geodesic metres from a position to the grid point with the given number."""
-    cols = f"({grid}.last_col + 1)"
-    return F.expr(_distance_sql(grid, lat, lng, f"({point} div {cols})", f"({point} % {cols})"))
-
-
-def _distance_sql(grid: str, lat: str, lng: str, row: str, col: str) -> str:
-    point_lat = f"({grid}.south + double({row}) * {grid}.lat_step)"
-    point_lng = f"({grid}.west + double({col}) * {grid}.lng_step)"
-    return geodesic_sql(lat, lng, point_lat, point_lng)
-
-
-def _measured_point_sql(grid: str, lat: str, lng: str, best_col: str) -> str:
-    """Find the winning row along the closest column, then the lowest column in that row that ties.
-
-    Within a row, distance grows with the difference in longitude, so one column is closest in every row.
-    Along it, distance has a single minimum, at the latitude atan(tan(lat) / cos(longitude difference)).
-    A quarter of the globe away or more that no longer holds, and every row is measured.
+    It reads the columns ``lat``, ``lng`` and ``grid``, a ``grid_layout``. Rounding decides for nearly all positions.
+    Only those within a metre or so of a border between two points, or far from the grid, have distances measured.
     """
-    gap = f"radians(180D - abs(180D - abs({grid}.west + double(_col) * {grid}.lng_step - {lng})))"
-    closest_lat = f"greatest({lat}, degrees(atan(tan(radians({lat})) / _cos_gap)))"
-    row_above = f"greatest(ceil(({closest_lat} - {grid}.south) / {grid}.lat_step), 0L)"
-    row = _walk_down_sql(
-        start=f"if(_cos_gap > 0D, int(least({row_above}, bigint({grid}.last_row))), {grid}.last_row)",
-        metres=_distance_sql(grid, lat, lng, "_index", "_col"),
-        also="_cos_gap <= 0D",
+    row = f"least(greatest(rint({_EXACT_ROW}), 0D), grid.rows - 1D)"
+    col = f"least(greatest(rint({_EXACT_COL}), 0D), grid.cols - 1D)"
+    return F.expr(f"if({_rounding_is_sure_sql(row, col)}, bigint({row} * grid.cols + {col}), {_measured_point_sql()})")
+
+
+def distance_to_point(point: str = "point") -> Column:
+    """Geodesic metres from ``lat`` and ``lng`` to the point of ``grid`` with the given number."""
+    return F.expr(geodesic_sql("lat", "lng", *_position_sql(point)))
+
+
+def _position_sql(point: str) -> tuple[str, str]:
+    return (
+        f"(grid.south + {point} div grid.cols * grid.lat_step)",
+        f"(grid.west + {point} % grid.cols * grid.lng_step)",
     )
-    col = _walk_down_sql(start="_col", metres=_distance_sql(grid, lat, lng, "_row", "_index"), also="_index = 0")
-    bindings = {"_col": best_col, "_cos_gap": f"cos({gap} / {1 - FLATTENING}D)", "_row": row}
-    return let_sql(bindings, f"_row * ({grid}.last_col + 1L) + {col}")
 
 
-def _walk_down_sql(start: str, metres: str, also: str) -> str:
-    """The lowest ``_index`` with the fewest whole metres, walking down from ``start`` until they rise.
+def _rounding_is_sure_sql(row: str, col: str) -> str:
+    """True if no neighbour of the point at ``row`` and ``col`` can beat it.
 
-    Indexes for which ``also`` holds are measured even after the walk has ended.
+    One to the south or west would win a tie, so it must be a metre farther. If the point is d away, that holds when
+    the squared distances differ by 2·d + 1. With a spacing of s, and the position t spacings beyond the point, they
+    differ by s²·(1 + 2·t). Rows also allow for the bend of the parallels.
+    """
+    north, east = f"({_EXACT_ROW} - {row})", f"({_EXACT_COL} - {col})"
+    degrees = f"sqrt(pow({north} * grid.lat_step, 2D) + pow({east} * grid.lng_step, 2D))"
+    lead = f"{_SAFETY}D * ({degrees} * {_LONGEST_DEGREE_M}D + 0.5D)"
+    bend = f"radians(pow({east} * grid.lng_step, 2D)) / grid.lat_step"
+    return f"""{degrees} < {_FLAT_DEGREES}D
+        AND ({row} = grid.rows - 1D OR {north} + {bend} < 0.5D)
+        AND ({row} = 0D OR pow(grid.min_height_m, 2D) * (0.5D + {north} - {bend}) > {lead})
+        AND ({col} = 0D OR pow(grid.min_width_m, 2D) * (0.5D + {east}) > {lead})"""
+
+
+def _measured_point_sql() -> str:
+    """Walk south along the closest column, and then west along the winning row, until the whole metres rise.
+
+    Within a row, distance grows with the difference in longitude, so one column is closest in every row. Along it,
+    distance has a single minimum, at the latitude atan(tan(lat) / cos(longitude difference)), where the walk starts.
+    A quarter of the globe away or more that no longer holds, and every row is measured. The first column is always
+    measured, since it can tie from the other way round the globe.
     """
-    nothing_yet = record_sql(metres="9223372036854775807L", at=f"{start} + 1")
-    return f"""aggregate(
-        sequence({start}, 0, -1), {nothing_yet},
-        (_best, _index) -> if(
-            _best.at = _index + 1 OR {also},
-            least(_best, {record_sql(metres=f"floor({metres})", at="_index")}),
-            _best)
-    ).at"""
+    col = f"""CASE
+        WHEN lng >= grid.west AND lng <= grid.east THEN int(rint({_EXACT_COL}))
+        WHEN pmod(grid.west - lng, 360D) <= pmod(lng - grid.east, 360D) THEN 0
+        ELSE grid.cols - 1 END"""
+    gap = f"radians(180D - abs(180D - abs(grid.west + {col} * grid.lng_step - lng)))"
+    closest_lat = "greatest(lat, degrees(atan(tan(radians(lat)) / _cos_gap)))"
+    row_above = f"if(_cos_gap > 0D, greatest(ceil(({closest_lat} - grid.south) / grid.lat_step), 0L), NULL)"
+    above_start = f"(least({row_above}, grid.rows - 1L) + 1L) * grid.cols + {col}"
+
+    southward = "sequence(_from.point - grid.cols, _from.point % grid.cols, -grid.cols)"
+    westward = "sequence(_from.point, _from.point - _from.point % grid.cols, -1)"
+    is_due = "if(_south, _best.point = _to + grid.cols OR _cos_gap <= 0D, _best.point = _to + 1 OR _to % grid.cols = 0)"
+    lat, lng = _position_sql("_to")
+    metres = let_sql({"_at": record_sql(lat=lat, lng=lng)}, geodesic_sql("lat", "lng", "_at.lat", "_at.lng"))
+    walks = f"""aggregate(
+        array(true, false), {record_sql(metres=f"{2**62}L", point=above_start)},
+        (_from, _south) -> aggregate(
+            if(_south, {southward}, {westward}), _from,
+            (_best, _to) -> if({is_due}, least(_best, {record_sql(metres=f"floor({metres})", point="_to")}), _best))
+    ).point"""
+    return let_sql({"_cos_gap": f"cos({gap} / {1 - FLATTENING}D)"}, walks)

@@ -38,16 +38,16 @@ def single_city(spark: SparkSession, topic: str, grid: Grid) -> DataFrame:
 def grid_points(layouts: DataFrame) -> DataFrame:
     """All labelled points of each city's grid."""
     return (
-        layouts.selectExpr("city", "grid", "explode(sequence(0, grid.last_row)) AS grid_row")
+        layouts.selectExpr("city", "grid", "explode(sequence(0, grid.rows - 1)) AS grid_row")
         .repartition("city", "grid_row")
-        .selectExpr("*", "explode(sequence(0, grid.last_col)) AS grid_col")
+        .selectExpr("*", "explode(sequence(0, grid.cols - 1)) AS grid_col")
         .select(
             "city",
-            point_label("grid_row * (grid.last_col + 1L) + grid_col").alias("label"),
+            point_label("grid_row * bigint(grid.cols) + grid_col").alias("label"),
             "grid_row",
             "grid_col",
-            F.expr("if(grid_row = grid.last_row, grid.north, grid.south + grid_row * grid.lat_step) AS lat"),
-            F.expr("if(grid_col = grid.last_col, grid.east, grid.west + grid_col * grid.lng_step) AS lng"),
+            F.expr("if(grid_row = grid.rows - 1, grid.north, grid.south + grid_row * grid.lat_step) AS lat"),
+            F.expr("if(grid_col = grid.cols - 1, grid.east, grid.west + grid_col * grid.lng_step) AS lng"),
         )
     )
 

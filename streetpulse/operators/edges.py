@@ -28,10 +28,10 @@ def weighted_edges(points: DataFrame, group: Sequence[str], order: Sequence[str]
     them get their weights from a separate count.
     """
     paths = Timeline(points.select(*group, *order, "point"), group, order)
-    is_move = F.col("point") != F.col("next_point")
+    is_move = "point != next_point"
+    stays = paths.running(paths.stays("point"), edge_no=total(F.expr(f"int({is_move})")))
     at_point = Window.partitionBy(*paths.slice_keys, "point")
-    moves = paths.with_next("point").withColumn("edge", F.count("*").over(at_point)).where(is_move)
-    moves = paths.running(moves, edge_no=total(F.lit(1)))
+    moves = stays.withColumn("edge", F.sum("length").over(at_point)).where(is_move)
     if paths.is_cut:
         weights = paths.heavy(paths.rows).groupBy(*group, "point").count()
         moves = look_up(moves, weights, [*group, "point"], "left").withColumn("edge", F.coalesce("count", "edge"))

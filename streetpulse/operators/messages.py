@@ -28,15 +28,13 @@ _INTEGER_ID = r"\A[+-]?\d{1,18}\z"
 
 def judge_ping_messages(messages: DataFrame) -> DataFrame:
     """Add the typed ping columns to location messages, and the ``reason`` to reject one; null if there is none."""
-    json = F.col("json")
+    driver, time, lat, lng = (F.col("values")[index] for index in range(len(PING_MEMBERS)))
     ping = F.struct(
-        strict_json.is_object(json).alias("is_object"),
-        F.coalesce(strict_json.string_member(json, "driverId"), strict_json.integer_member(json, "driverId")).alias(
-            "driver_id"
-        ),
-        strict_json.number_member(json, "lat").alias("lat"),
-        strict_json.number_member(json, "long").alias("lng"),
-        parse_device_time(strict_json.string_member(json, "time")).alias("event_time"),
+        F.col("values").isNotNull().alias("is_object"),
+        F.coalesce(strict_json.as_string(driver), strict_json.as_integer_text(driver)).alias("driver_id"),
+        strict_json.as_number(lat).alias("lat"),
+        strict_json.as_number(lng).alias("lng"),
+        parse_device_time(strict_json.as_string(time)).alias("event_time"),
     )
     reason = (
         F.when(F.col("msg_value").isNull(), "no_value")
@@ -46,7 +44,7 @@ def judge_ping_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("event_time").isNull(), "bad_time")
     )
     return (
-        messages.withColumn("json", once(strict_json.parse(F.col("msg_value"), PING_MEMBERS)))
+        messages.withColumn("values", strict_json.parse(F.col("msg_value"), PING_MEMBERS))
         .withColumn("ping", once(ping))
         .select(*messages.columns, "ping.*")
         .withColumn("reason", reason)
@@ -104,15 +102,10 @@ def encode_edges(edges: DataFrame, key: Column) -> DataFrame:
 
 def audit_edge_messages(messages: DataFrame) -> DataFrame:
     """Add a ``status`` to result messages, and the five edge columns, all null unless the value is sound."""
-    json = F.col("json")
-    weight = strict_json.integer_member(json, "edge").try_cast("int")
-    values = {
-        column: weight if member == "edge" else strict_json.string_member(json, member)
-        for member, column in EDGE_MEMBERS.items()
-    }
-    sound = strict_json.is_object(json) & (weight >= 1)
-    for value in values.values():
-        sound &= value.isNotNull()
+    *texts, weight = (F.col("values")[index] for index in range(len(EDGE_MEMBERS)))
+    typed = (*map(strict_json.as_string, texts), strict_json.as_integer_text(weight).try_cast("int"))
+    found = F.struct(*(value.alias(column) for column, value in zip(EDGE_MEMBERS.values(), typed)))
+    is_complete = " AND ".join(f"found.{column} IS NOT NULL" for column in EDGE_MEMBERS.values())
     status = (
         F.when(F.col("msg_value").isNull(), "delete")
         .when(F.col("edge").isNull(), "damaged")
@@ -121,8 +114,9 @@ def audit_edge_messages(messages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        messages.withColumn("json", once(strict_json.parse(F.col("msg_value"), list(EDGE_MEMBERS))))
-        .withColumn("value", once(F.when(sound, F.struct(*(value.alias(name) for name, value in values.items())))))
-        .select(*messages.columns, "value.*")
+        messages.withColumn("values", strict_json.parse(F.col("msg_value"), list(EDGE_MEMBERS)))
+        .withColumn("found", once(found))
+        .withColumn("sound", F.expr(f"if({is_complete} AND found.edge >= 1, found, NULL)"))
+        .select(*messages.columns, "sound.*")
         .withColumn("status", status)
     )

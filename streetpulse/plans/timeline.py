@@ -13,17 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from streetpulse.settings import MIN_SLICE_ROWS
+from streetpulse.plans.cuts import sample_cuts
 
-# Bounds the cuts, and with them everything that is collected or broadcast here, whatever the table's size.
-MAX_SLICES = 50_000
-_SLICES_PER_PARTITION = 3
-_SAMPLES_PER_SLICE = 64
-
-_UNCUT = -1
-_SEAM = -2
+# In place of a slice number: the lane in which the rows at the ends of all of a key's slices meet.
+_SEAM = -1
 
 
 @dataclass(frozen=True)
@@ -47,31 +41,8 @@ def highest(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The sampled rows at which heavy keys are cut, as expressions over the key and order columns."""
-
-    positions: Column
-    count: int
-    position: Column
-    is_heavy: Column
-
-    def slice_number(self) -> Column:
-        """The number of cuts before the row, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            is_before = F.get(self.positions, passed + stride - 1) < self.position
-            return F.when(is_before, passed + stride).otherwise(passed)
-
-        return F.when(self.is_heavy, F.aggregate(strides, F.lit(0), advance)).otherwise(_UNCUT)
-
-    def ends_slice(self, slice_number: Column) -> Column:
-        return F.get(self.positions, slice_number).eqNullSafe(self.position)
-
-
 class Timeline:
-    """The rows of each key in order. Creating one runs a small sampling job.
+    """The rows of each key in order. Creating one samples the rows, unless they are few.
 
     Key and order columns must not be null, and together they must identify a row. Methods that take
     ``rows`` accept any frame derived from the timeline's own, filtered or not, that keeps those columns.
@@ -81,7 +52,7 @@ class Timeline:
         self.rows = rows
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = _sample_cuts(rows, self.keys, self.order)
+        self._cuts = sample_cuts(rows, self.keys, self.order)
         self._slice = "_slice_by_" + "_".join(self.keys + self.order)
 
     @property
@@ -103,7 +74,7 @@ class Timeline:
         """``rows`` with all the ``slice_keys``."""
         if not self.is_cut or self._slice in rows.columns:
             return rows
-        return rows.withColumn(self._slice, self._cuts.slice_number())
+        return self._cuts.with_slice(rows, self._slice)
 
     def heavy(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
@@ -118,8 +89,8 @@ class Timeline:
             return self.rows.withColumns({"ends_slice": F.lit(False), "starts_slice": F.lit(False)})
         number, is_cut, is_copy = F.col(self._slice), F.col("ends_slice"), F.col("starts_slice")
         return (
-            self.rows.withColumn(self._slice, self._cuts.slice_number())
-            .withColumn("ends_slice", self._cuts.ends_slice(number))
+            self._cuts.with_slice(self.rows, self._slice)
+            .withColumn("ends_slice", self._cuts.ends_slice(self._slice))
             .withColumn("starts_slice", F.explode(F.when(is_cut, F.lit([False, True])).otherwise(F.lit([False]))))
             .withColumns({self._slice: number + is_copy.cast("int"), "ends_slice": is_cut & ~is_copy})
         )
@@ -134,6 +105,20 @@ class Timeline:
         window = self._window()
         return self._with_neighbour({f"next_{name}": F.lead(name).over(window) for name in columns}, "ends_slice")
 
+    def stays(self, column: str) -> DataFrame:
+        """The last row of each run of equal values in ``column``, with the run's ``length`` and ``next_<column>``.
+
+        A run that crosses a cut comes in pieces, all but the last of which are followed by their own value.
+        """
+        window = self._window()
+        return (
+            self.with_next(column)
+            .withColumns({"_row": F.row_number().over(window), "_ahead": F.lead(column).over(window)})
+            .where(f"NOT {column} <=> _ahead")
+            .withColumn("length", F.col("_row") - F.lag("_row", default=0).over(window))
+            .drop("_row", "_ahead")
+        )
+
     def look_around(self, rows: DataFrame, **wanted: tuple[str, int]) -> DataFrame:
         """Add columns given as ``name=(column, offset)``: its value that many of ``rows`` later, or earlier.
 
@@ -235,30 +220,3 @@ class Timeline:
 
     def _earlier_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
-    """Choose cuts so that a slice holds about a third of a shuffle partition's share; None if no key is larger."""
-    spark = rows.sparkSession
-    min_rows = MIN_SLICE_ROWS.get(spark)
-    per_slice = min(_SAMPLES_PER_SLICE, min_rows)
-    slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-
-    sample = rows.select(*keys, *order).sample(per_slice / min_rows, seed=0)
-    sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not sampled or largest <= max(per_slice, sampled / slices):
-        return None
-
-    times = {field.name for field in sample.schema if isinstance(field.dataType, TimestampType)}
-    position = F.struct(*(F.unix_micros(name).alias(name) if name in times else name for name in keys + order))
-    found = (
-        sample.sample(min(1.0, slices * per_slice / sampled), seed=1)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % per_slice == 0)
-        .agg(F.sort_array(F.collect_list(position)).alias("cuts"), F.collect_set(F.xxhash64(*keys)).alias("heavy"))
-    )
-    positions, count, heavy = found.select(F.to_json("cuts"), F.size("cuts"), "heavy").first()
-    if not count:
-        return None
-    constant = F.from_json(F.lit(positions), found.schema["cuts"].dataType)
-    return _Cuts(constant, count, position, F.xxhash64(*keys).isin(heavy))

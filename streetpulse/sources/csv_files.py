@@ -49,10 +49,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``time_text`` keeps the time as it was written.
     """
-    fields = F.split("line_text", ",", len(CSV_COLUMNS) + 1)
-    driver, lat, lng, time = (F.get(fields, index) for index in range(len(CSV_COLUMNS)))
+    driver, lat, lng, time = (F.get("fields", index) for index in range(len(CSV_COLUMNS)))
     record = F.struct(
-        (F.size(fields) == len(CSV_COLUMNS)).alias("complete"),
+        (F.size("fields") == len(CSV_COLUMNS)).alias("complete"),
         driver.alias("driver_id"),
         _plain_decimal(F.trim(lat)).alias("lat"),
         _plain_decimal(F.trim(lng)).alias("lng"),
@@ -69,10 +68,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = ("driver_id", "lat", "lng", "event_time", "time_text")
     return (
         lines.where("line_no != 1 AND trim(line_text) != ''")
+        .withColumn("fields", F.split("line_text", ",", len(CSV_COLUMNS) + 1))
         .withColumn("record", once(record))
         .withColumn("status", status)
         .withColumns({name: F.expr(f"if(status = 'ok', record.{name}, NULL)") for name in typed})
-        .drop("record")
+        .drop("fields", "record")
     )
 
 
