@@ -95,10 +95,17 @@ class Grid:
             f"({self.west}D + {cell} % {self.cols} * {self.lng_step}D)",
         )
 
+    def square(self, cell: str, side: int, shift: int = 0) -> Column:
+        """The square of ``side`` × ``side`` cells that holds ``cell``, numbered like the cells.
+
+        The first square begins ``shift`` cells south and west of the grid.
+        """
+        row, col = f"({cell} div {self.cols} + {shift})", f"({cell} % {self.cols} + {shift})"
+        return F.expr(f"int({row} div {side} * {math.ceil((self.cols + shift) / side)} + {col} div {side})")
+
     def block(self, cell: str = "cell") -> Column:
-        """The square of ten by ten cells that holds ``cell``, numbered like the cells."""
-        per_row = math.ceil(self.cols / BLOCK_SIDE)
-        return F.expr(f"int({cell} div {self.cols * BLOCK_SIDE} * {per_row} + {cell} % {self.cols} div {BLOCK_SIDE})")
+        """The square of ten by ten cells that holds ``cell``."""
+        return self.square(cell, BLOCK_SIDE)
 
 
 # The home city's 10,000 points.

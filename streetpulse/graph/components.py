@@ -6,40 +6,40 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.plans.arrays import Arrays, apply_to_groups
+from streetpulse.plans.arrays import Arrays, apply_to_batches
+from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize
-from streetpulse.settings import MAX_LINKS_IN_TASK
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the two-column ``links`` with its ``component``, the lowest node connected to it.
 
-    Nodes are integers, and a link from a node to itself makes it appear. While the graph is too large for a task
-    it is contracted: every node joins its lowest neighbour, which at least halves the nodes in two passes.
+    Nodes are integers, and a link from a node to itself makes it appear. Each batch of the sorted links offers its
+    nodes the lowest node that it connects them to. The graph is contracted along the best offers, and what is left
+    is treated alike. That at least halves the nodes in two passes, and does far more if neighbours have near numbers.
     """
-    links = materialize(links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
-    if links.count() <= MAX_LINKS_IN_TASK.get(links.sparkSession):
-        return apply_to_groups(links, [], _label_nodes, "node bigint, component bigint")
-
-    roots = _roots(
-        links.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS root")
+    links = materialize(links.toDF("a", "b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b"))
+    pointers = materialize(
+        apply_to_batches(links.orderBy("a", "b"), _lowest_connected, "node bigint, root bigint")
         .groupBy("node")
-        .agg(F.min("root").alias("root"))
+        .agg(F.min("root").alias("root"), (F.min("root") < F.max("root")).alias("disputed"))
     )
+    if pointers.where("disputed").isEmpty():
+        return pointers.selectExpr("node", "root AS component")
+    roots = _follow(pointers.drop("disputed"))
     contracted = (
         links.join(roots.toDF("a", "root_a"), "a")
         .join(roots.toDF("b", "root_b"), "b")
         .where("root_a != root_b")
-        .select(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
+        .select("root_a", "root_b")
         .distinct()
     )
-    merged = materialize(connected_components(contracted)).toDF("root", "component")
-    return roots.join(merged, "root", "left").selectExpr("node", "coalesce(component, root) AS component")
+    merged = connected_components(contracted).toDF("root", "component")
+    return look_up(roots, merged, ["root"], "left").selectExpr("node", "coalesce(component, root) AS component")
 
 
-def _roots(pointers: DataFrame) -> DataFrame:
+def _follow(pointers: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``root`` pointer to its end, doubling the stride with every join."""
-    pointers = materialize(pointers)
     while True:
         jumped = materialize(pointers.join(pointers.toDF("root", "beyond"), "root"))
         if jumped.where("root != beyond").isEmpty():
@@ -47,7 +47,7 @@ def _roots(pointers: DataFrame) -> DataFrame:
         pointers = jumped.selectExpr("node", "beyond AS root")
 
 
-def _label_nodes(links: Arrays) -> Mapping:
+def _lowest_connected(links: Arrays) -> Mapping:
     nodes, ends = np.unique(np.stack([links["a"], links["b"]]), return_inverse=True)
     root = np.arange(len(nodes))
     a, b = ends.reshape(2, -1)
@@ -57,4 +57,4 @@ def _label_nodes(links: Arrays) -> Mapping:
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return {"node": nodes, "component": nodes[root]}
+    return {"node": nodes, "root": nodes[root]}

@@ -41,17 +41,14 @@ def traffic_districts(links: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
 
 
 def _merge_within_squares(links: DataFrame, side: int, twice_total: int, grid: Grid) -> DataFrame:
-    def square(cell: str) -> str:
-        return f"({cell} div {grid.cols * side} * {grid.cols} + {cell} % {grid.cols} div {side})"
-
     degrees = links.selectExpr("explode(array(a, b)) AS node", "hops").groupBy("node").agg(F.sum("hops"))
     candidates = (
-        links.where(f"a != b AND {square('a')} = {square('b')}")
+        links.where(F.expr("a != b") & (grid.square("a", side) == grid.square("b", side)))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.sum("hops").alias("hops"))
         .join(degrees.toDF("a", "degree_a"), "a")
         .join(degrees.toDF("b", "degree_b"), "b")
-        .selectExpr("*", f"{square('a')} AS square")
+        .withColumn("square", grid.square("a", side))
     )
     return apply_to_groups(candidates, ["square"], partial(_merge_greedily, twice_total), "district int, joins int")
 

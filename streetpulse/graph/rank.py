@@ -1,59 +1,59 @@
-"""Weighted PageRank of the cells."""
+"""Weighted PageRank of the cells, by alternating domain decomposition (Schwarz, 1870)."""
 
 import math
 from collections.abc import Mapping
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.plans.arrays import Arrays, apply_to_groups
+from streetpulse.functions.grid import HOME_GRID, Grid
+from streetpulse.plans.arrays import Arrays, apply_to_cogroups
 from streetpulse.plans.scratch import materialize
-from streetpulse.settings import MAX_LINKS_IN_TASK
 
 DAMPING = 0.85
 
-_JOINS_PER_TABLE = 8
+# The side of a square, and how far the squares move from one pass to the next, in cells.
+_SIDE = 48
+_SHIFT = 16
 
+# After this many steps the share of walkers that have not jumped is lost in rounding.
+_STEPS = math.ceil(math.log(1e-15, DAMPING))
 
-def cell_rank(links: DataFrame, tolerance: float = 1e-13) -> DataFrame:
+
+def cell_rank(links: DataFrame, grid: Grid = HOME_GRID, tolerance: float = 1e-8) -> DataFrame:
     """Each cell's hops in and out, and its share of the time of a walker who mostly follows the hops.
 
-    Walkers that jump, by choice or from a dead end, land evenly. So the scores are proportional to the visits
-    of one walker started in each cell and followed until it jumps, which needs no global sum per step.
+    Walkers that jump, by choice or from a dead end, land evenly. So the scores are proportional to the visits of
+    one walker started in each cell and followed until it jumps. In each pass, every square of the map follows its
+    walkers until they jump or cross its border. The squares then shift, so that the old borders lie deep inside them.
+    That takes a handful of shuffles, where one join per step would take 150. ``tolerance`` bounds the relative error.
     """
     cells = materialize(
         links.selectExpr("stack(2, from_cell, 0L, hops, to_cell, hops, 0L) AS (cell, hops_in, hops_out)")
         .groupBy("cell")
         .agg(F.sum("hops_in").alias("hops_in"), F.sum("hops_out").alias("hops_out"))
     )
-    moves = links.join(cells.withColumnRenamed("cell", "from_cell"), "from_cell").selectExpr(
-        "from_cell", "to_cell", f"{DAMPING}D * hops / hops_out AS chance"
-    )
-    steps = math.ceil(math.log(tolerance, DAMPING))
-    if links.count() <= MAX_LINKS_IN_TASK.get(links.sparkSession):
-        scores = apply_to_groups(moves, [], partial(_scores_in_task, steps), "cell int, score double")
-    else:
-        scores = _scores_by_joins(cells, materialize(moves), steps)
-    return cells.join(scores, "cell")
-
-
-def _scores_by_joins(cells: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
-    visits = starts = cells.selectExpr("cell AS from_cell", "1D AS visits")
-    for remaining in reversed(range(steps)):
-        moved = visits.join(moves, "from_cell").selectExpr("to_cell AS from_cell", "visits * chance AS visits")
-        visits = moved.unionByName(starts).groupBy("from_cell").agg(F.sum("visits").alias("visits"))
-        if remaining % _JOINS_PER_TABLE == 0:
-            visits = materialize(visits)
-    share = F.col("visits") / visits.agg(F.sum("visits")).first()[0]
-    return visits.select(F.col("from_cell").alias("cell"), share.alias("score"))
-
-
-def _scores_in_task(steps: int, moves: Arrays) -> Mapping:
-    cells, ends = np.unique(np.stack([moves["from_cell"], moves["to_cell"]]), return_inverse=True)
-    tail, head = ends.reshape(2, -1)
-    visits = np.ones(len(cells))
-    for _ in range(steps):
-        visits = 1 + np.bincount(head, visits[tail] * moves["chance"], len(cells))
-    return {"cell": cells, "score": visits / visits.sum()}
+    moves = links.selectExpr("from_cell AS cell", "to_cell", "hops")
+    walkers, shift = cells.selectExpr("cell", "0D AS visits", "1D AS waiting"), 0
+    while True:
+        by_square = (rows.withColumn("square", grid.square("cell", _SIDE, shift)) for rows in (walkers, moves))
+        walked = apply_to_cogroups(*by_square, ["square"], _walk, "cell int, visits double, waiting double")
+        walkers = materialize(walked.groupBy("cell").sum("visits", "waiting").toDF(*walked.columns))
+        visits, waiting = walkers.agg(F.sum("visits"), F.sum("waiting")).first()
+        if (waiting or 0) <= tolerance * (1 - DAMPING):
+            return cells.join(walkers.select("cell", (F.col("visits") / visits).alias("score")), "cell")
+        shift = (shift + _SHIFT) % _SIDE
+
+
+def _walk(walkers: Arrays, moves: Arrays) -> Mapping:
+    """Follow the waiting walkers of one square. Those that leave it wait where they arrive."""
+    cells = np.union1d(walkers["cell"], moves["to_cell"])
+    own, tail, head = (np.searchsorted(cells, ends) for ends in (walkers["cell"], moves["cell"], moves["to_cell"]))
+    chance = DAMPING * moves["hops"] / np.bincount(tail, moves["hops"])[tail]
+    arrivals = started = np.bincount(own, walkers["waiting"], len(cells))
+    for _ in range(_STEPS):
+        arrivals = started + np.bincount(head, arrivals[tail] * chance, len(cells))
+    visits = np.bincount(own, walkers["visits"] + arrivals[own], len(cells))
+    arrivals[own] = 0
+    return {"cell": cells, "visits": visits, "waiting": arrivals}

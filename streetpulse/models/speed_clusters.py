@@ -1,52 +1,49 @@
 """Grouping city blocks by how their speed changes over the day."""
 
-from collections.abc import Mapping
-from functools import partial
+import itertools
 
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.operators.flows import KMH_PER_MPS, block_movement
 from streetpulse.operators.tracks import Tracks
-from streetpulse.plans.arrays import Arrays, apply_to_groups
+from streetpulse.plans.scratch import materialize
 
 # The hours of the day behind each speed of a profile.
 DAY_PARTS = {
     "night_kmh": (*range(7), *range(20, 24)),
-    "morning_kmh": range(7, 10),
-    "midday_kmh": range(10, 16),
-    "evening_kmh": range(16, 20),
+    "morning_kmh": (*range(7, 10),),
+    "midday_kmh": (*range(10, 16),),
+    "evening_kmh": (*range(16, 20),),
 }
 
+# Iterate until no block changes its cluster any more.
+_UNTIL_STABLE = {"tol": 1e-9, "maxIter": 10_000}
+
 
 def cluster_speed_profiles(tracks: Tracks, clusters: int = 4) -> DataFrame:
-    """Each block's four speeds and its k-means ``cluster``, numbered from the slowest.
-
-    Spark reduces the pings to one profile per block, at most 100 on the home grid; only those are clustered.
-    """
-
-    def speed(hours: tuple[int, ...]) -> Column:
-        during = f"FILTER (WHERE week_hour % 24 IN {hours})"
-        return KMH_PER_MPS * F.expr(f"coalesce(sum(metres) {during} / sum(seconds) {during}, sum(metres) / sum(seconds))")
-
-    speeds = (speed(tuple(hours)).alias(name) for name, hours in DAY_PARTS.items())
-    schema = f"block int, {', '.join(f'{name} double' for name in DAY_PARTS)}, cluster int"
-    return apply_to_groups(block_movement(tracks).groupBy("block").agg(*speeds), [], partial(_k_means, clusters), schema)
-
-
-def _k_means(clusters: int, blocks: Arrays) -> Mapping:
-    """Lloyd's algorithm until nothing moves. A missing centre is put on the profile that is served worst."""
-    order = np.argsort(blocks["block"])
-    profiles = np.column_stack([blocks[name][order] for name in DAY_PARTS])
-    clusters = min(clusters, len(np.unique(profiles, axis=0)))
-    labels = np.zeros(len(profiles), int)
-    while True:
-        centres = sorted((profiles[labels == label].mean(axis=0) for label in np.unique(labels)), key=sum)
-        distances = np.linalg.norm(profiles[:, None] - np.array(centres), axis=2)
-        nearest = distances.argmin(axis=1)
-        if len(centres) < clusters:
-            nearest[distances.min(axis=1).argmax()] = len(centres)
-        if np.array_equal(nearest, labels):
-            return {**{name: values[order] for name, values in blocks.items()}, "cluster": labels}
-        labels = nearest
+    """Each block's four speeds and its k-means ``cluster``, numbered from the slowest."""
+    speeds = (_speed(hours).alias(name) for name, hours in DAY_PARTS.items())
+    profiles = materialize(block_movement(tracks).groupBy("block").agg(*speeds).sortWithinPartitions("block"))
+    clusters = profiles.select(*DAY_PARTS).distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    examples = profiles.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
+    model = _fit_without_empty_clusters(examples, clusters)
+    ranks = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()
+    return model.transform(examples).select(*profiles.columns, F.get(F.lit(ranks), "prediction").alias("cluster"))
+
+
+def _speed(hours: tuple[int, ...]) -> Column:
+    """A block's mean speed during those hours, or during all if nothing moved then."""
+    during = f"FILTER (WHERE week_hour % 24 IN {hours})"
+    return KMH_PER_MPS * F.expr(f"coalesce(sum(metres) {during} / sum(seconds) {during}, sum(metres) / sum(seconds))")
+
+
+def _fit_without_empty_clusters(examples: DataFrame, clusters: int) -> KMeansModel:
+    """An unlucky start leaves a cluster without members, in which case the next seed is tried."""
+    models = (KMeans(k=clusters, seed=seed, **_UNTIL_STABLE).fit(examples) for seed in itertools.count())
+    return next(model for model in models if np.count_nonzero(model.summary.clusterSizes) == clusters)

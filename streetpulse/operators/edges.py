@@ -85,9 +85,11 @@ def driver_paths(pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
 
     A heavy group is sorted and spelled out slice by slice; only the finished pieces of text meet in its row.
     """
-    paths = Timeline(snap(valid_pings(pings), grid), WEEKLY_GROUP, PING_ORDER)
+    points = snap(valid_pings(pings), grid).select(*WEEKLY_GROUP, *PING_ORDER, "point")
+    paths = Timeline(points, WEEKLY_GROUP, PING_ORDER)
     pieces = (
-        paths.sliced(paths.rows)
+        paths.sliced(points)
+        .repartition(*paths.slice_keys)
         .groupBy(*paths.slice_keys)
         .agg(F.sort_array(F.collect_list(F.struct(*PING_ORDER, point_label("point").alias("label")))).alias("seen"))
         .selectExpr(

@@ -1,77 +1,70 @@
 """Timing planned routes, which are lists of grid point labels. Each change of cell is a *leg*."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetpulse.functions.clock import HOUR, HOURS_PER_WEEK, SECOND, hour_of_week, micros_between
+from streetpulse.functions.expressions import once
 from streetpulse.functions.grid import HOME_GRID, LABEL_PREFIX, Grid
 from streetpulse.operators.time_table import entry_sql, segment_profiles
-from streetpulse.operators.tracks import SEGMENT
 from streetpulse.plans.joins import as_of_join
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import spread_by
 
 FRESH_WITHIN = HOUR
 
 
 def route_legs(routes: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
-    """One row per leg of each distinct route, with ``leg_no``, the route's count of ``legs`` and ``usable``.
-
-    A route that has no legs, or is not usable, keeps one row with null cells.
-    """
+    """Each distinct route with ``moves``, the ``segment`` numbers of its legs in order; null if it is not usable."""
     label = rf"\A{LABEL_PREFIX}(0|[1-9]\d*)\z"
     cells = F.transform("point_labels", lambda text: F.regexp_extract(text, label, 1).try_cast("int"))
-    usable = f"""coalesce(
-        depart_at IS NOT NULL AND size(cells) > 0 AND forall(cells, cell -> cell < {grid.size}), false)"""
-    moves = """filter(
-        transform(cells, (cell, index) -> struct(cell AS from_cell, get(cells, index + 1) AS to_cell)),
-        leg -> leg.from_cell != leg.to_cell)"""
+    usable = f"depart_at IS NOT NULL AND size(cells) > 0 AND forall(cells, cell -> cell < {grid.size})"
+    move = f"if(from_cell = to_cell, NULL, {_segment_sql(grid)})"
+    moves = f"array_compact(zip_with(cells, slice(cells, 2, size(cells)), (from_cell, to_cell) -> {move}))"
     return (
-        routes.select("route_id", "depart_at", cells.alias("cells"))
-        .dropDuplicates(["route_id"])
-        .withColumn("usable", F.expr(usable))
-        .withColumn("moves", F.expr(f"if(usable, {moves}, NULL)"))
-        .selectExpr("route_id", "depart_at", "usable", "array_size(moves) AS legs", "moves")
-        .selectExpr("route_id", "depart_at", "usable", "legs", "posexplode_outer(moves) AS (leg_no, leg)")
-        .select("route_id", "depart_at", "usable", "legs", "leg_no", "leg.*")
+        spread_by(routes.distinct(), "route_id")
+        .withColumn("cells", cells)
+        .select("route_id", "depart_at", once(F.expr(f"if({usable}, {moves}, NULL)")).alias("moves"))
+        .withColumn("legs", F.array_size("moves"))
     )
 
 
 def route_eta(routes: DataFrame, hops: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
     """Each route's duration by the weekly time table, moving on to the next hour as the clock advances.
 
-    The hour in which a leg starts depends on all legs before it. So each leg fetches its time for every hour
-    that it could start in, and one pass along the route picks among them.
+    The hour in which a leg starts depends on all legs before it. So each of a route's distinct segments fetches its
+    times for all hours that the route can last, as a rule two, and one pass along the route picks among them.
     """
-    profiles = materialize(segment_profiles(hops))
-    mean, slowest = profiles.selectExpr(
-        "coalesce(sum(overall.seconds * overall.hops) / sum(overall.hops), 0D)",
-        "coalesce(max(array_max(concat(map_values(by_bucket), map_values(by_hour), array(overall)).seconds)), 0D)",
-    ).first()
+    slowest = "array_max(concat(map_values(by_bucket), map_values(by_hour), array(overall)).seconds) AS slowest"
+    profiles = materialize(segment_profiles(hops).selectExpr("*", f"{_segment_sql(grid)} AS segment", slowest))
+    mean = profiles.selectExpr("coalesce(sum(overall.seconds * overall.hops) / sum(overall.hops), 0D)").first()[0]
 
     def hours_after(seconds: str) -> str:
-        return f"floor((pmod(unix_micros(depart_at), {HOUR}) + ({seconds}) * {SECOND}) / {HOUR})"
+        return f"floor((pmod(unix_micros(depart_at), {HOUR}) + {seconds} * {SECOND}) / {HOUR})"
 
-    latest = f"int(least({hours_after(f'(leg_no + 1) * {slowest}D')}, {HOURS_PER_WEEK - 1}))"
-    entry = entry_sql(f"(week_hour + later) % {HOURS_PER_WEEK}")
-    options = f"transform(sequence(0, {latest}), later -> {entry}.seconds)"
-    drive = f"""aggregate(timed, 0D, (elapsed, leg) ->
-        elapsed + coalesce(leg.options[int({hours_after("elapsed")} % {HOURS_PER_WEEK})], {mean}D))"""
+    at_most = (F.col("legs") + 1) * F.greatest(F.max("slowest").over(Window.partitionBy("route_id")), F.lit(mean))
+    hours = f"sequence(week_hour, week_hour + int(least({hours_after('at_most')}, {HOURS_PER_WEEK - 1})))"
+    times = f"transform({hours}, later -> {entry_sql(f'later % {HOURS_PER_WEEK}')}.seconds)"
+    drive = f"""aggregate(moves, 0D, (elapsed, segment) ->
+        elapsed + coalesce(times[segment][int({hours_after("elapsed")} % {HOURS_PER_WEEK})], {mean}D))"""
     return (
         route_legs(routes, grid)
-        .withColumn("week_hour", hour_of_week("depart_at"))
-        .join(profiles, SEGMENT, "left")
-        .withColumn("options", F.expr(f"if(overall IS NULL, NULL, {options})"))
-        .groupBy("route_id", "depart_at", "usable", "legs")
+        .selectExpr("*", "posexplode_outer(array_distinct(moves)) AS (nth, segment)")
+        .withColumns({"moves": F.expr("if(nth > 0, NULL, moves)"), "week_hour": hour_of_week("depart_at")})
+        .join(profiles.select("segment", "slowest"), "segment", "left")
+        .withColumn("at_most", at_most)
+        .join(profiles.drop("slowest"), "segment", "left")
+        .groupBy("route_id", "depart_at", "legs")
         .agg(
-            F.expr("int(count_if(leg_no IS NOT NULL AND overall IS NULL)) AS unknown_legs"),
-            F.expr("sort_array(collect_list(if(leg_no IS NULL, NULL, struct(leg_no, options)))) AS timed"),
+            F.max("moves").alias("moves"),
+            F.expr(f"map_from_entries(collect_list(if(overall IS NULL, NULL, struct(segment, {times})))) AS times"),
         )
         .selectExpr(
             "route_id",
-            "usable",
+            "legs IS NOT NULL AS usable",
             "legs",
-            "if(usable, unknown_legs, NULL) AS unknown_legs",
-            f"if(usable, {drive}, NULL) AS eta_seconds",
+            "array_size(filter(moves, segment -> times[segment] IS NULL)) AS unknown_legs",
+            f"{drive} AS eta_seconds",
         )
     )
 
@@ -80,13 +73,14 @@ def route_eta_as_of(routes: DataFrame, hops: DataFrame, grid: Grid = HOME_GRID)
     """Each usable route's time from the last hop that ended on each of its legs before the departure."""
     legs = materialize(
         route_legs(routes, grid)
-        .where("usable")
-        .groupBy("route_id", F.col("depart_at").alias("at"), "legs", *SEGMENT)
-        .agg(F.count("leg_no").alias("times"))
+        .where("legs IS NOT NULL")
+        .selectExpr("route_id", "depart_at AS at", "legs", "explode_outer(moves) AS segment")
+        .groupBy("route_id", "at", "legs", "segment")
+        .agg(F.count("segment").alias("times"))
     )
-    measured = materialize(hops.selectExpr(*SEGMENT, "left_at AS at", "hop_id", "left_at", "micros"))
+    measured = hops.selectExpr(f"{_segment_sql(grid)} AS segment", "left_at AS at", "hop_id", "left_at", "micros")
     return (
-        as_of_join(legs.where("times > 0"), measured, SEGMENT, "at", "hop_id")
+        as_of_join(legs.where("times > 0"), materialize(measured), ["segment"], "at", "hop_id")
         .unionByName(legs.where("times = 0"), allowMissingColumns=True)
         .withColumn("is_fresh", micros_between("left_at", "at") <= FRESH_WITHIN)
         .groupBy("route_id", "legs")
@@ -96,3 +90,7 @@ def route_eta_as_of(routes: DataFrame, hops: DataFrame, grid: Grid = HOME_GRID)
             F.expr(f"coalesce(sum(times * micros), 0) / {SECOND} AS measured_seconds"),
         )
     )
+
+
+def _segment_sql(grid: Grid) -> str:
+    return f"from_cell * {grid.size}L + to_cell"

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
 from streetpulse.functions.expressions import once
-from streetpulse.settings import MIN_SLICE_ROWS
+from streetpulse.plans.sizes import estimated_bytes, shuffle_partitions
+from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS
 
 # Bounds the cuts, and with them everything that a timeline collects or broadcasts, whatever the table's size.
 MAX_SLICES = 50_000
-_SLICES_PER_PARTITION = 3
-_SAMPLES_PER_SLICE = 64
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 32
 
 # An input of fewer than ten slices in all, at about 20 stored bytes per row, is sorted faster than it is sampled.
 _FEW_SLICES = 10
@@ -51,16 +52,16 @@ class Cuts:
 
 
 def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts so that a slice holds about a third of a shuffle partition's share; None if no key is larger.
+    """Choose cuts so that a slice holds about an eighth of a shuffle partition's share; None if no key is heavy.
 
     This scans the key and order columns once.
     """
     spark = rows.sparkSession
     min_rows = MIN_SLICE_ROWS.get(spark)
-    if _estimated_bytes(rows) < _FEW_SLICES * min_rows * _STORED_ROW_BYTES:
+    if estimated_bytes(rows) < _FEW_SLICES * min_rows * _STORED_ROW_BYTES:
         return None
     per_slice = min(_SAMPLES_PER_SLICE, min_rows)
-    slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
     position = F.struct(*(F.unix_micros(name).alias(name) if name in times else name for name in (*keys, *order)))
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -70,7 +71,8 @@ def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
         found = (
             sample.sample(slices * per_slice / max(sample.count(), slices * per_slice), seed=1)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(f"_rank % {per_slice} = 0")
+            .withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys)))
+            .where(f"_rank % {per_slice} = 0 AND _sampled >= {HEAVY_KEY_SLICES.get(spark) * per_slice}")
             .agg(F.sort_array(F.collect_list(position)).alias("cuts"), F.expr(f"collect_set({key_hash}) AS heavy"))
         )
         positions, heavy = found.select(F.to_json("cuts"), "heavy").first()
@@ -80,8 +82,3 @@ def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
         return None
     is_heavy = F.expr(f"{key_hash} IN ({', '.join(map(str, heavy))})")
     return Cuts(json.loads(positions), found.schema["cuts"].dataType, position, is_heavy)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself would decide whether to broadcast ``rows``; huge if it is unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -3,6 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +13,31 @@ from streetpulse.sources.folders import Folder, NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_passing_folder: ContextVar[Folder | None] = ContextVar("passing_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """This application's own folder under ``spark.checkpoint.dir``. It lasts until the application ends."""
+    if folder := _passing_folder.get():
+        return folder
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+    if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     return _own_folder(spark, shared or tempfile.gettempdir())
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables into a new folder and remove that afterwards, so endless jobs fill no disk."""
+    folder = NewFolder(scratch_folder(spark), "passing")
+    outer = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(outer)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path in the scratch folder."""
     return f"{scratch_folder(spark).path}/{name}-{uuid.uuid4().hex}"

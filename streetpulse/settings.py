@@ -22,7 +22,10 @@ class Setting:
 # A key's ordered rows are never cut into slices smaller than about this.
 MIN_SLICE_ROWS = Setting("spark.streetpulse.minSliceRows", 50_000)
 
-# The most links of a graph that a task may hold. Larger graphs are worked on by joins.
+# A key is heavy, and is cut, only if it fills at least this many slices.
+HEAVY_KEY_SLICES = Setting("spark.streetpulse.heavyKeySlices", 4)
+
+# The most links of a graph that are copied to each routing task. Larger graphs are searched by joins.
 MAX_LINKS_IN_TASK = Setting("spark.streetpulse.maxLinksInTask", 10_000_000)
 
 # The most places that are broadcast for a nearest-place search. Larger sets are cut into tiles.

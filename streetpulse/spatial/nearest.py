@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streetpulse.functions.geodesy import on_earth
 from streetpulse.plans.arrays import Arrays, apply_to_cogroups
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import on_all_cores
 from streetpulse.settings import MAX_BROADCAST_PLACES
 from streetpulse.spatial.ball_tree import BallTree
 
@@ -26,7 +27,7 @@ def nearest_place(points: DataFrame, places: DataFrame, point_id: str = "ping_id
     Distances are compared in whole multiples of ``tie_m``, and ties go to the lowest id. Both columns are null
     if no place has a position. A small set of places is sent to every task; a large one is cut into tiles.
     """
-    points = points.select(point_id, "lat", "lng")
+    points = on_all_cores(points.select(point_id, "lat", "lng"))
     places = places.where(on_earth()).groupBy("lat", "lng").agg(F.min("place_id").alias("place_id"))
     places = materialize(places)
     count = places.count()

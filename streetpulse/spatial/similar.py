@@ -7,6 +7,7 @@ from streetpulse.functions.clock import SECOND, micros_between
 from streetpulse.operators.tracks import Tracks
 from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import spread_by
 
 MIN_CELLS = 10
 MIN_SIMILARITY = 0.7
@@ -19,8 +20,9 @@ _HASHES_PER_BAND = 5
 def similar_trips(tracks: Tracks) -> DataFrame:
     """Each trip with enough cells, and one match with its exact Jaccard similarity, if one is found.
 
-    One match is enough, so a bucket's trips are first compared with just one of its members. That settles the
-    crowds on popular routes in linear time. Only trips that are still alone then meet all their bucket mates.
+    Trips with the same cells share a bucket, and only one of them is hashed into further buckets. One match is
+    enough, so a bucket's trips are first compared with just one of its members. That settles the crowds on popular
+    routes in linear time. Only trips that are still alone then meet all their bucket mates.
     """
     trips = materialize(
         tracks.trip_pings()
@@ -30,9 +32,11 @@ def similar_trips(tracks: Tracks) -> DataFrame:
             (micros_between("min(event_time)", "max(event_time)") / SECOND).alias("seconds"),
         )
         .where(f"seconds > 0 AND size(cells) >= {MIN_CELLS}")
-        .selectExpr("trip_id", "cells", "seconds", f"{_buckets_sql()} AS buckets")
+        .drop("driver_id")
     )
-    members = trips.selectExpr("trip_id", "size(cells) AS size", "explode(buckets) AS bucket")
+    by_cells = trips.selectExpr("trip_id", "size(cells) AS size", "xxhash64(cells) AS bucket")
+    originals = trips.groupBy("cells").agg(F.min("trip_id").alias("trip_id"))
+    members = materialize(by_cells.unionByName(_band_buckets(originals)))
     ends = members.groupBy("bucket").agg(F.min("trip_id").alias("first"), F.max("trip_id").alias("last"))
     members = materialize(look_up(members, ends.where("first < last"), ["bucket"]))
 
@@ -41,19 +45,24 @@ def similar_trips(tracks: Tracks) -> DataFrame:
     mates = (
         members.join(quick, "trip_id", "left_anti")
         .join(members.selectExpr("bucket", "trip_id AS match_trip_id", "size AS match_size"), "bucket")
-        .where(f"trip_id != match_trip_id AND least(size, match_size) / greatest(size, match_size) >= {MIN_SIMILARITY}D")
+        .where("trip_id != match_trip_id")
+        .where(F.least("size", "match_size") / F.greatest("size", "match_size") >= MIN_SIMILARITY)
         .select("trip_id", "match_trip_id")
     )
     return trips.select("trip_id").join(quick.unionByName(_best_matches(mates, trips)), "trip_id", "left")
 
 
-def _buckets_sql() -> str:
-    """A trip's bucket in each band, and one more that holds the trips with exactly its cells."""
-    min_hashes = ", ".join(
-        f"array_min(transform(cells, cell -> hash(band * {_HASHES_PER_BAND} + {number}, cell)))"
-        for number in range(_HASHES_PER_BAND)
+def _band_buckets(trips: DataFrame) -> DataFrame:
+    """Each trip's ``bucket`` in every band."""
+    min_hashes = (F.min(F.hash("band", F.lit(number), "cell")) for number in range(_HASHES_PER_BAND))
+    return (
+        spread_by(trips, "trip_id")
+        .selectExpr("trip_id", "cells", f"explode(sequence(1, {_BANDS})) AS band")
+        .selectExpr("trip_id", "size(cells) AS size", "band", "explode(cells) AS cell")
+        .groupBy("trip_id", "size", "band")
+        .agg(F.xxhash64(*min_hashes).alias("bucket"))
+        .drop("band")
     )
-    return f"array_append(transform(sequence(1, {_BANDS}), band -> xxhash64({min_hashes})), xxhash64(cells))"
 
 
 def _best_matches(candidates: DataFrame, trips: DataFrame) -> DataFrame:

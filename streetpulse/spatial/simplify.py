@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streetpulse.functions.clock import SECOND
 from streetpulse.operators.cleaning import kept_pings
@@ -16,36 +17,56 @@ from streetpulse.spatial.ball_tree import earth_centred, geodesic
 
 TOLERANCE_M = 25.0
 
+_PINGS_PER_BUNDLE = 10_000
+
 
 def simplify_tracks(pings: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
-    """The cleaned pings that must be retained. A heavy driver is simplified slice by slice; slices share an end."""
+    """The cleaned pings that must be retained.
+
+    A heavy driver is simplified slice by slice, and slices share an end. Light drivers are bundled, since a call
+    into Python costs more than their few pings.
+    """
     columns = ["ping_id", "driver_id", "unix_micros(event_time) AS time", "lat", "lng"]
     timeline = Timeline(materialize(kept_pings(pings).selectExpr(*columns)), ["driver_id"], ["time"])
+    bundles = timeline.rows.count() // _PINGS_PER_BUNDLE + 1
+    sliced = timeline.overlapping_slices().withColumn("slice", F.xxhash64(*timeline.slice_keys))
     retained = apply_to_groups(
-        timeline.overlapping_slices(),
-        timeline.slice_keys,
-        partial(_simplify, tolerance_m),
+        sliced.withColumn("bundle", F.pmod("slice", bundles)),
+        ["bundle"],
+        partial(_simplify_bundle, tolerance_m),
         "ping_id bigint, driver_id string, time bigint, lat double, lng double",
     )
     return retained.selectExpr("ping_id", "driver_id", "timestamp_micros(time) AS event_time", "lat", "lng")
 
 
-def _simplify(tolerance_m: float, pings: Arrays) -> Mapping:
-    """Douglas-Peucker with time-synchronous distance: between retained pings, retain the worst one, until all fit."""
-    order = np.argsort(pings["time"])
-    time, lat, lng = pings["time"][order] - pings["time"].min(), pings["lat"][order], pings["lng"][order]
+def _simplify_bundle(tolerance_m: float, pings: Arrays) -> Mapping:
+    order = np.lexsort((pings["time"], pings["slice"], pings["driver_id"]))
+    driver, part, time, lat, lng = (pings[name][order] for name in ("driver_id", "slice", "time", "lat", "lng"))
+    apart = (driver[1:] != driver[:-1]) | (part[1:] != part[:-1]) | (np.diff(time) > MAX_STEP_SECONDS * SECOND)
+    retained = _douglas_peucker(time, lat, lng, np.append(True, apart) | np.append(apart, True), tolerance_m)
+    rows = order[retained & ~pings["starts_slice"][order]]
+    return {name: values[rows] for name, values in pings.items()}
+
+
+def _douglas_peucker(time: np.ndarray, lat: np.ndarray, lng: np.ndarray, ends: np.ndarray, limit: float) -> np.ndarray:
+    """Starting from the tracks' ``ends``, retain the worst ping between each two retained ones, until all fit."""
     points = earth_centred(lat, lng)
-    gap = np.diff(time) > MAX_STEP_SECONDS * SECOND
-    retained = np.append(True, gap) | np.append(gap, True)
+
+    def error(before: np.ndarray, ping: np.ndarray, after: np.ndarray) -> np.ndarray:
+        share = (time[ping] - time[before]) / (time[after] - time[before])
+        restored = (degrees[before] + (degrees[after] - degrees[before]) * share for degrees in (lat, lng))
+        return geodesic(points[:, ping], earth_centred(*restored))
+
+    # No line passes close to a ping and both its neighbours if it lies twice the limit off theirs.
+    retained, inner = ends.copy(), np.flatnonzero(~ends)
+    retained[inner] = error(inner - 1, inner, inner + 1) > 2 * limit
     doubtful = np.flatnonzero(~retained)
     while doubtful.size:
         anchors = np.flatnonzero(retained)
-        restored = (np.interp(time[doubtful], time[anchors], degrees[anchors]) for degrees in (lat, lng))
-        error = geodesic(points[:, doubtful], earth_centred(*restored))
         stretch = np.searchsorted(anchors, doubtful)
-        worst = np.lexsort((-error, stretch))[np.diff(stretch, prepend=-1) > 0]
-        worst = worst[error[worst] > tolerance_m]
+        metres = error(anchors[stretch - 1], doubtful, anchors[stretch])
+        worst = np.lexsort((-metres, stretch))[np.diff(stretch, prepend=-1) > 0]
+        worst = worst[metres[worst] > limit]
         retained[doubtful[worst]] = True
         doubtful = doubtful[np.isin(stretch, stretch[worst]) & ~retained[doubtful]]
-    rows = order[retained & ~pings["starts_slice"][order]]
-    return {name: values[rows] for name, values in pings.items()}
+    return retained

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from streetpulse.plans.scratch import CHECKPOINT_DIR
 from streetpulse.session import build_session
-from streetpulse.settings import MIN_SLICE_ROWS, Setting
+from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS, Setting
 from tests import made_up
 
 
@@ -19,6 +19,7 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            HEAVY_KEY_SLICES.key: "1",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -23,6 +23,8 @@ from streetpulse.settings import MAX_LINKS_IN_TASK
 from tests import brute
 from tests.compare import assert_same, records, run_sql
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 class Network:
     """The travel graph of a folder's pings, built from the SQL for hops."""
@@ -53,6 +55,7 @@ def folder(request, configure, tables, awkward_tables) -> str:
     if request.param == "searches in tasks":
         return tables
     configure(MAX_LINKS_IN_TASK, 10)
+    configure(ARROW_BATCH_ROWS, 10)
     return awkward_tables
 
 
@@ -265,9 +268,9 @@ def test_equally_cheap_paths_share_the_load_and_one_way_links_split_components(s
     assert_same(router.strong_components(), [(cell, 202 if cell in (203, 302, 303) else cell) for cell in cells])
 
 
-@pytest.mark.parametrize("limit", [10_000, 40])
+@pytest.mark.parametrize("limit", [10_000, 40, 1])
 def test_connected_components_of_long_chains_and_stars(spark, configure, limit):
-    configure(MAX_LINKS_IN_TASK, limit)
+    configure(ARROW_BATCH_ROWS, limit)
     nodes = random.Random(5).sample(range(-(2**40), 2**40), 600)
     pairs = [*pairwise(nodes[:300]), *pairwise(sorted(nodes[300:400])), (nodes[400], nodes[400])]
     pairs += [(max(nodes[401:]), node) for node in nodes[401:]]
