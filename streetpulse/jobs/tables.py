@@ -1,15 +1,22 @@
-"""Jobs that derive a table from the ping archive. A rerun replaces the table."""
+"""Jobs that derive a table from stored messages or pings. A rerun replaces the table."""
 
 from pyspark.sql import DataFrame
 
 from streetpulse.functions.grid import HOME_GRID, Grid
-from streetpulse.operators import cleaning, edges, summaries, time_table
+from streetpulse.operators import cleaning, edges, messages, summaries, time_table
 from streetpulse.operators.pings import is_valid
 from streetpulse.operators.tracks import Tracks
 from streetpulse.plans.scratch import materialize
 from streetpulse.sources.stored import save_table
 
 
+def write_decoded_pings(topic_messages: DataFrame, output: str, quarantine: str) -> DataFrame:
+    """Store one topic's messages as typed pings, and the rejected ones apart, bytes unchanged. Returns the pings."""
+    judged = materialize(messages.judge_ping_messages(topic_messages))
+    save_table(messages.rejected(judged), quarantine)
+    return save_table(messages.as_ping_table(messages.accepted(judged)), output)
+
+
 def write_traffic_graph(pings: DataFrame, output: str, quarantine: str, grid: Grid = HOME_GRID) -> DataFrame:
     """Store the average edge weights, and the invalid pings apart. Returns the graph."""
     save_table(pings.where(~is_valid()), quarantine)

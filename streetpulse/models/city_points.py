@@ -12,11 +12,13 @@ from streetpulse.operators.pings import pings_in_cells
 from streetpulse.plans.scratch import materialize
 from streetpulse.spatial.nearest import nearest_place
 
+DEFAULT_POINTS = 400
+
 _PATCH_M = 40
 _ITERATIONS = 8
 
 
-def learn_city_points(pings: DataFrame, points: int = 400, grid: Grid = HOME_GRID) -> DataFrame:
+def learn_city_points(pings: DataFrame, points: int = DEFAULT_POINTS, grid: Grid = HOME_GRID) -> DataFrame:
     """At most that many points, numbered from south to north, with their pings and the pings' ``rms_m`` to them.
 
     k-means runs on the weighted mean positions of small patches, whose number is bounded by the city's area.

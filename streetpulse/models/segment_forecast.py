@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.functions.clock import HOURS_PER_WEEK, day_hour
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.tracks import SEGMENT
 from streetpulse.plans.scratch import materialize
@@ -58,6 +59,15 @@ class SegmentForecast:
             explained = _add_effect(explained, key, self.effects.where(F.col("level") == level))
         return explained.selectExpr(*slots.columns, f"{_TYPICAL_HOP_SECONDS}D * exp(explained) AS predicted_seconds")
 
+    def whole_week(self) -> DataFrame:
+        """``predicted_seconds`` for every segment seen in training, in each hour of the week."""
+        slots = self.effects.where("level = 'segment'").selectExpr(
+            f"int(key div {self.grid.size}) AS from_cell",
+            f"int(key % {self.grid.size}) AS to_cell",
+            f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS week_hour",
+        )
+        return self.predict(slots).select(day_hour(), *SEGMENT, "predicted_seconds")
+
 
 def _keys(grid: Grid) -> dict[str, Column]:
     rows = F.abs(grid.row("to_cell") - grid.row("from_cell"))

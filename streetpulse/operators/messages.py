@@ -24,10 +24,14 @@ PING_MEMBERS = ("driverId", "time", "lat", "long")
 EDGE_MEMBERS = {"driverId": "driver_id", "dayOfWeek_Hour": "day_hour", "p1": "p1", "p2": "p2", "edge": "edge"}
 
 _INTEGER_ID = r"\A[+-]?\d{1,18}\z"
+_OFFSET_BITS = 48
 
 
 def judge_ping_messages(messages: DataFrame) -> DataFrame:
-    """Add the typed ping columns to location messages, and the ``reason`` to reject one; null if there is none."""
+    """Add the typed ping columns to location messages, and the ``reason`` to reject one; null if there is none.
+
+    Only rejected messages keep their bytes, so a judged batch is cheap to cache.
+    """
     driver, time, lat, lng = (F.col("values")[index] for index in range(len(PING_MEMBERS)))
     ping = F.struct(
         F.col("values").isNotNull().alias("is_object"),
@@ -48,6 +52,7 @@ def judge_ping_messages(messages: DataFrame) -> DataFrame:
         .withColumn("ping", once(ping))
         .select(*messages.columns, "ping.*")
         .withColumn("reason", reason)
+        .withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("msg_key", "msg_value")})
         .drop("is_object")
     )
 
@@ -66,6 +71,12 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     return accepted(judge_ping_messages(messages))
 
 
+def as_ping_table(decoded: DataFrame) -> DataFrame:
+    """One topic's decoded pings in the layout of the ping archive. ``ping_id`` follows partition and offset."""
+    ping_id = f"shiftleft(bigint(msg_partition), {_OFFSET_BITS}) + msg_offset AS ping_id"
+    return decoded.selectExpr(ping_id, "driver_id", "lat", "lng", "event_time", "received_at")
+
+
 def encode_pings(records: DataFrame, topic: str) -> DataFrame:
     """Add ``topic``, ``msg_key`` and ``msg_value`` to parsed CSV records.
 

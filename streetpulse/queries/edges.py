@@ -12,6 +12,7 @@ from streetpulse.queries import inputs
 from streetpulse.sources.tables import read_table
 from streetpulse.sources.topics import HOME_TOPIC, RESULT_SUFFIX
 from streetpulse.spatial import nearest
+from streetpulse.spatial.place_graph import place_graph
 
 
 def grid_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +68,11 @@ def edge_average(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_traffic_graph(inputs.pings(spark, folder), output, quarantine)
 
 
+def place_edge_average(spark: SparkSession, folder: str) -> DataFrame:
+    """The traffic graph between the places, which follow the streets better than grid points do."""
+    return place_graph(inputs.pings(spark, folder), read_table(spark, folder, "places"))
+
+
 def merge_edge_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the pings week by week to an empty edge table, and return that table."""
     pings = inputs.pings(spark, folder)

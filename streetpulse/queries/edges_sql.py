@@ -59,7 +59,8 @@ QUALIFY rough <= 1.02 * min(rough) OVER (PARTITION BY ping_id) + 2
 
 NEAREST_PLACES = f"""
 SELECT ping_id, place_id, metres
-FROM ({VALID_PINGS}) LEFT JOIN ({with_metres(_PLACE_CANDIDATES, "lat", "lng", "place_lat", "place_lng")}) USING (ping_id)
+FROM ({VALID_PINGS})
+LEFT JOIN ({with_metres(_PLACE_CANDIDATES, "lat", "lng", "place_lat", "place_lng")}) USING (ping_id)
 QUALIFY row_number() OVER (PARTITION BY ping_id ORDER BY floor(metres), place_id) = 1
 """
 
@@ -99,6 +100,16 @@ SELECT day_hour, p1, p2, avg(edge) AS edge_on_avg, count(*) AS edges, count(DIST
 FROM ({DRIVER_EDGES}) GROUP BY day_hour, p1, p2
 """
 
+_PINGS_AT_PLACES = f"""
+SELECT *, place_id AS point, {day_hour("event_time")} AS day_hour FROM pings JOIN ({NEAREST_PLACES}) USING (ping_id)
+"""
+
+PLACE_EDGE_AVERAGES = f"""
+SELECT day_hour, p1 AS from_place, p2 AS to_place, avg(edge) AS edge_on_avg, count(*) AS edges,
+       count(DISTINCT driver_id) AS drivers
+FROM ({edges_of(_PINGS_AT_PLACES, "driver_id, day_hour", "event_time, ping_id")}) GROUP BY ALL
+"""
+
 LOADED_EDGES = f"""
 FROM ({DRIVER_EDGES}) JOIN (
     SELECT driver_id, {day_hour("event_time")} AS day_hour,

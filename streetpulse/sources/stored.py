@@ -2,7 +2,8 @@
 
 Each batch is written aside and then renamed to ``<table>/batch=<n>``. So readers never see half a batch,
 a batch that is already there is skipped, and nothing is ever overwritten. A batch can take the place of
-earlier ones; its marker file names the first batch that it stands for. One job writes a table at a time.
+earlier ones; its marker file is named after the first batch that it stands for, and says how to read the table.
+One job writes a table at a time.
 """
 
 import json
@@ -71,6 +72,18 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, self._number(batch), since=0)
 
+    def as_written(self) -> "StoredTable":
+        """This table as the kind of table that wrote it, which knows which rows count."""
+        marker = self._marker(self.last_batch)
+        kinds = {kind.__name__: kind for kind in (StoredTable, KeyedTable, ProvisionalTable)}
+        return kinds[marker["kind"]](self.spark, self.folder.path, **marker["arguments"])
+
+    def _arguments(self) -> dict:
+        return {"partition_by": self.partition_by}
+
+    def _marker(self, batch: int) -> dict:
+        return json.loads(self.folder.read_text(f"batch={batch}/{_MARKER}{self._since[batch]}"))
+
     def _current(self, rows: DataFrame, last_batch: int) -> DataFrame:
         """Of the rows of several batches, those that still count."""
         return rows
@@ -88,8 +101,7 @@ class StoredTable:
         return live
 
     def _scan(self, batches: list[int]) -> DataFrame:
-        marker = f"batch={batches[0]}/{_MARKER}{self._since[batches[0]]}"
-        schema = StructType.fromJson(json.loads(self.folder.read_text(marker))).add("batch", "long")
+        schema = StructType.fromJson(self._marker(batches[0])["schema"]).add("batch", "long")
         paths = [f"{self.folder.path}/batch={number}" for number in batches]
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
@@ -100,7 +112,8 @@ class StoredTable:
             return
         staged = NewFolder(self.folder, "_staging")
         rows.write.parquet(staged.path, mode="append", partitionBy=self.partition_by or None)
-        staged.write_text(f"{_MARKER}{since}", rows.schema.json())
+        marker = {"kind": type(self).__name__, "arguments": self._arguments(), "schema": rows.schema.jsonValue()}
+        staged.write_text(f"{_MARKER}{since}", json.dumps(marker))
         staged.publish_as(self.folder.child(f"batch={batch}"))
         self._since[batch], self._written[batch] = since, staged
         if since < batch:
@@ -122,11 +135,15 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self._order = [*newest_by, "batch"]
+        self.newest_by = list(newest_by)
+
+    def _arguments(self) -> dict:
+        return {"keys": self.keys, "newest_by": self.newest_by}
 
     def _current(self, rows: DataFrame, last_batch: int) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.keys + self._order]
-        return last_per_key(rows, self.keys, self._order, values).select(*rows.columns)
+        order = [*self.newest_by, "batch"]
+        values = [name for name in rows.columns if name not in self.keys + order]
+        return last_per_key(rows, self.keys, order, values).select(*rows.columns)
 
 
 class ProvisionalTable(StoredTable):
@@ -137,9 +154,9 @@ class ProvisionalTable(StoredTable):
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain Parquet file or folder, or the current rows of a table that a job appends to or replaces."""
+    """Read a plain Parquet file or folder, or the current rows of any table that a job keeps."""
     table = StoredTable(spark, path)
-    return table.read() if table.last_batch >= 0 else spark.read.parquet(path)
+    return table.as_written().read() if table.last_batch >= 0 else spark.read.parquet(path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The nearest of an irregular set of places, exactly and at any distance, without comparing all pairs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +21,24 @@ _MAX_TILES = 1_000_000
 _POINTS_PER_GROUP = 200_000
 
 
-def nearest_place(points: DataFrame, places: DataFrame, point_id: str = "ping_id", tie_m: float = 1.0) -> DataFrame:
-    """For each point, by its integer id: the nearest ``place_id`` and the geodesic ``metres`` to it.
+def nearest_place(pings: DataFrame, places: DataFrame, tie_m: float = 1.0, keep: Sequence[str] = ()) -> DataFrame:
+    """Each ``ping_id``, with the columns to ``keep``, its nearest ``place_id`` and the geodesic ``metres`` to that.
 
     Distances are compared in whole multiples of ``tie_m``, and ties go to the lowest id. Both columns are null
     if no place has a position. A small set of places is sent to every task; a large one is cut into tiles.
     """
-    points = on_all_cores(points.select(point_id, "lat", "lng"))
-    places = places.where(on_earth()).groupBy("lat", "lng").agg(F.min("place_id").alias("place_id"))
-    places = materialize(places)
+    pings = on_all_cores(pings.select("ping_id", *keep, "lat", "lng"))
+    places = materialize(places.where(on_earth()).groupBy("lat", "lng").agg(F.min("place_id").alias("place_id")))
     count = places.count()
     if count == 0:
-        return points.selectExpr(point_id, "bigint(NULL) AS place_id", "double(NULL) AS metres")
-    limit = MAX_BROADCAST_PLACES.get(points.sparkSession)
+        return pings.selectExpr("ping_id", *keep, "bigint(NULL) AS place_id", "double(NULL) AS metres")
+    limit = MAX_BROADCAST_PLACES.get(pings.sparkSession)
     if count <= limit:
-        return points.select(point_id, _match(_tree_of(places), tie_m).alias("match")).select(point_id, "match.*")
+        return pings.withColumn("match", _match(_tree_of(places), tie_m)).select("ping_id", *keep, "match.*")
     tiles = min(count // min(limit, _PLACES_PER_TILE) + 1, _MAX_TILES)
-    return _nearest_by_tiles(points.toDF("id", "lat", "lng"), places, tiles, tie_m).withColumnRenamed("id", point_id)
+    found = _nearest_by_tiles(pings.selectExpr("ping_id AS id", "lat", "lng"), places, tiles, tie_m)
+    found = found.withColumnRenamed("id", "ping_id")
+    return pings.select("ping_id", *keep).join(found, "ping_id") if keep else found
 
 
 def _nearest_by_tiles(points: DataFrame, places: DataFrame, tiles: int, tie_m: float) -> DataFrame:

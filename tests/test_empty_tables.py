@@ -2,7 +2,7 @@
 
 import pytest
 
-from streetpulse.cli import QUERIES
+from streetpulse.queries.catalog import QUERIES
 from tests.made_up import write_tables
 
 # The reports that have rows of zeros even then.

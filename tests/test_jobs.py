@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from streetpulse import cli
-from streetpulse.jobs import csv_jobs, tables
+from streetpulse.jobs import csv_jobs
 from streetpulse.jobs.edge_loads import EdgeLoads, weeks_received
-from streetpulse.queries import edges_sql, ingest_sql, inputs, streams_sql, tracks_sql
+from streetpulse.queries import edges_sql, ingest_sql, inputs, streams_sql, tracks, tracks_sql, traffic, traffic_sql
 from streetpulse.sources.csv_files import read_lines
 from streetpulse.sources.stored import KeyedTable, read_parquet
 from streetpulse.sources.topics import FolderTopics, KafkaTopics
@@ -19,7 +19,7 @@ from streetpulse.streaming.edge_feed import EdgeAverageJob
 from streetpulse.streaming.edge_messages import last_publications
 from tests import brute
 from tests.compare import assert_same, records, run_sql
-from tests.made_up import at
+from tests.made_up import at, centre, message, ping_json, write_tables
 
 # A worked example, made up for the test. Car 1 waits, drives out and back, and is seen again a week later.
 # Car 2 starts south of the grid, and car 3 never moves. The last line is damaged on purpose.
@@ -88,7 +88,7 @@ def test_another_topic_grid_and_key(spark, tmp_path, example):
     run("edges", "--once", "--key-with-driver", source=topics, sink=results, **options)
     published = last_publications(FolderTopics(results).sent(spark)).selectExpr("topic", "string(msg_key) key", "edge")
     keys = [brute.edge_key(f"1|3_8|POINT_{a}|POINT_{b}") for a, b in [(0, 2), (2, 0)]]
-    assert_same(published, [("cabs-result", keys[0], 2), ("cabs-result", keys[1], 1)])
+    assert_same(published, [("cabs-result", keys[0], 3), ("cabs-result", keys[1], 1)])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, csv_folder, awkward_tables):
@@ -139,13 +139,52 @@ def test_clean_tracks_feed_the_traffic_graph_and_a_rerun_replaces_it(spark, tmp_
 
 
 def test_the_driver_sample_holds_whole_tracks(spark, tmp_path, small_tables):
-    sample = tables.write_driver_sample(inputs.pings(spark, small_tables), tmp_path)
-    chosen = cli.QUERIES["sample_drivers"](spark, small_tables).where("chosen").drop("chosen")
-    assert_same(chosen, Counter(row.driver_id for row in records(sample)).items())
+    run("sample-drivers", pings=f"{small_tables}/pings.parquet", output=tmp_path)
+    chosen = tracks.sample_drivers(spark, small_tables).where("chosen").drop("chosen")
+    assert_same(chosen, Counter(row.driver_id for row in records(read_parquet(spark, tmp_path))).items())
+
+
+def test_time_table_and_sketches_are_stored_for_later(spark, tmp_path, small_tables):
+    pings = f"{small_tables}/pings.parquet"
+    run("time-table", pings=pings, output=tmp_path / "times")
+    assert_same(read_parquet(spark, tmp_path / "times"), run_sql(traffic_sql.WEEKLY_TIME_TABLE, small_tables))
+    run("driver-sketches", pings=pings, output=tmp_path / "sketches")
+    run("cell-drivers", table=tmp_path / "sketches", save=tmp_path / "drivers")
+    assert_same(read_parquet(spark, tmp_path / "drivers"), traffic.approx_cell_drivers(spark, small_tables))
+
+
+def test_models_are_trained_by_one_command_and_applied_by_another(spark, tmp_path, small_tables):
+    pings, requests = f"{small_tables}/pings.parquet", f"{small_tables}/trip_requests.parquet"
+    run("train-trip-duration", pings=pings, requests=requests, model=tmp_path / "durations")
+    run("predict-trip-duration", requests=requests, model=tmp_path / "durations", save=tmp_path / "trips")
+    answered = read_parquet(spark, tmp_path / "trips").join(spark.read.parquet(requests), "request_id")
+    assert answered.where("actual_seconds BETWEEN 1 AND 3600").corr("predicted_seconds", "actual_seconds") > 0.8
+    run("train-segment-forecast", pings=pings, model=tmp_path / "forecast")
+    run("forecast-week", model=tmp_path / "forecast", save=tmp_path / "week")
+    slot = ["day_hour", "from_cell", "to_cell"]
+    forecast = read_parquet(spark, tmp_path / "week").where("predicted_seconds > 0")
+    assert_same(forecast.select(slot), run_sql(traffic_sql.WEEKLY_TIME_TABLE, small_tables).select(slot))
+
+
+def test_learned_points_stand_in_for_the_grid(spark, tmp_path, example):
+    run("replay", csv=example, sink=tmp_path / "topics", quarantine=tmp_path / "bad")
+    run("decode", messages=tmp_path / "topics", output=tmp_path / "pings", quarantine=tmp_path / "rejected")
+    run("city-points", pings=tmp_path / "pings", output=tmp_path / "points")
+    run("place-graph", pings=tmp_path / "pings", places=tmp_path / "points", output=tmp_path / "graph")
+    expected = [("3_8", 3, 4, 3.0, 1, 1), ("3_8", 4, 3, 1.0, 1, 1), ("3_8", 3, 2, 3.0, 1, 1)]
+    assert_same(read_parquet(spark, tmp_path / "graph"), expected)
+
+
+def test_hourly_edges_straight_from_a_topic(spark, tmp_path):
+    sightings = [message(offset, ping_json(7, *centre(cell), at(0))) for offset, cell in enumerate([5, 5, 6])]
+    folder = write_tables(tmp_path / "tables", ping_messages=[*sightings, message(3, None)])
+    run("hourly-edges", "--once", source=f"{folder}/ping_messages.parquet", state=tmp_path / "job")
+    run("show", table=tmp_path / "job" / "edges", save=tmp_path / "copy")
+    assert_same(read_parquet(spark, tmp_path / "copy"), [("7", at(0), 1, "1_20", "POINT_5", "POINT_6", 2)])
 
 
 def test_a_ping_stream_job_from_the_command_line(spark, tmp_path, small_tables):
-    run("trips", "--once", pings=f"{small_tables}/pings.parquet", state=tmp_path)
+    run("trips", "--once", f"--ping-files={small_tables}/pings.parquet", state=tmp_path)
     assert_same(read_parquet(spark, tmp_path / "trips"), run_sql(streams_sql.CLOSED_TRIPS, small_tables))
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from streetpulse.plans.joins import as_of_join
 from streetpulse.plans.quantiles import lower_median, quantile, rank_by
-from streetpulse.plans.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from streetpulse.plans.scratch import CHECKPOINT_DIR, materialize, passing_scratch, scratch_folder
 from streetpulse.plans.timeline import Timeline, highest, lowest, total
 from streetpulse.queries import edges, ingest, tracks
-from streetpulse.settings import MIN_SLICE_ROWS
+from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS
 from tests.compare import assert_same, records
 
 
@@ -85,6 +85,21 @@ def test_a_flood_at_one_instant_is_spread_evenly(spark, configure):
     assert timeline.sliced(rows).groupBy(*timeline.slice_keys).count().agg(F.max("count")).first()[0] < 120_000 / 12
 
 
+@pytest.mark.parametrize(("one_in", "is_cut"), [(3, True), (40, False)])
+def test_only_a_key_that_would_hold_up_its_task_is_cut(spark, configure, one_in, is_cut):
+    configure(MIN_SLICE_ROWS, 1000)
+    configure(HEAVY_KEY_SLICES, HEAVY_KEY_SLICES.default)
+    rows = spark.range(120_000).selectExpr("id", f"if(id % {one_in} = 0, 0, id % 997) AS key")
+    assert Timeline(rows, ["key"], ["id"]).is_cut == is_cut
+
+
+def test_stays_add_up_to_the_rows(events, timeline):
+    stays = timeline.stays("time")
+    assert_same(stays.groupBy("key", "time").agg(F.sum("length").alias("count")), events.groupBy("key", "time").count())
+    changes = events.select("id", "time", F.lead("time").over(by_key()).alias("next_time")).where("time != next_time")
+    assert_same(stays.where("time != next_time").select(*changes.columns), changes)
+
+
 def test_quantiles_are_exact(events, slicing):
     rows = events.dropna()
     values = defaultdict(list)
@@ -110,6 +125,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_passing_scratch_removes_its_own_tables_only(spark):
+    lasting = materialize(spark.range(3))
+    with passing_scratch(spark):
+        assert materialize(lasting).count() == 3
+        passing = scratch_folder(spark)
+    assert not passing.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -48,6 +48,7 @@ def test_merging_keeps_the_rows_and_few_folders(spark, tmp_path):
         table.merge(rows(spark, f"if(id = 0, -1, {batch // 2}) AS key", f"{100 - batch} AS value", count=2), batch)
     expected = [(-1, 68), (16, 68), *((key, 99 - 2 * key) for key in range(16))]
     assert_same(KeyedTable(spark, tmp_path, ["key"]).read(), expected)
+    assert_same(read_parquet(spark, tmp_path), expected)
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=15", "batch=31", "batch=32"}
     assert batches_on_disk(tmp_path)[0] == 15
 
@@ -60,3 +61,4 @@ def test_unsettled_rows_are_withdrawn_even_by_an_empty_batch(spark, tmp_path):
     assert_same(table.read(), [(0, True), (2, False)])
     table.merge(rows(spark, "id", "false AS settled", count=0), 16)
     assert_same(table.read(), [(0, True)])
+    assert_same(read_parquet(spark, tmp_path), [(0, True)])
