@@ -20,6 +20,6 @@ def once(value: Column) -> Column:
     """``value`` as a one-row generator, for use in ``select`` or ``withColumn``.
 
     Catalyst copies a projected expression into every later filter that mentions it. It does not push
-    filters through a generator, so a parse wrapped in this runs once per row.
+    filters through a generator, so a parse or a search wrapped in this runs once per row.
     """
     return F.explode(F.array(value))

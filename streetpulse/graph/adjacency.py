@@ -66,7 +66,7 @@ class Adjacency:
         return least, came_from
 
     def loads(self, sources: np.ndarray, goals: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Per link, the ``units`` it carries if each goal's are split evenly over its cheapest paths (Brandes, 2001)."""
+        """Each link's load if every goal's ``units`` split evenly over its cheapest paths (Brandes, 2001)."""
         least = self.search(sources, goals)[0].reshape(len(sources), self.cells)
         arrival = least[:, self.head]
         number, link = np.nonzero((least[:, self.tail] + self.cost == arrival) & np.isfinite(arrival))

@@ -27,6 +27,22 @@ def kept_pings(pings: DataFrame) -> DataFrame:
     return _judge_valid(_driver_timeline(pings)).where("verdict = 'kept'").select(*pings.columns)
 
 
+def ordered_tracks(pings: DataFrame) -> DataFrame:
+    """The kept pings, each track's in order within one partition, and its first marked by ``starts_track``.
+
+    A track ends at a silence longer than a step may take, and wherever a heavy driver is cut.
+    """
+    timeline = _driver_timeline(pings)
+    silence = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(timeline.slice_window()))
+    return (
+        _judge_valid(timeline)
+        .where("verdict = 'kept'")
+        .withColumn("starts_track", F.coalesce(silence > MAX_STEP_SECONDS * SECOND, F.lit(True)))
+        .sortWithinPartitions(*timeline.slice_keys, *PING_ORDER)
+        .select(*pings.columns, "starts_track")
+    )
+
+
 def resample_tracks(pings: DataFrame, interval_seconds: int = PING_INTERVAL_SECONDS) -> DataFrame:
     """Each driver's position at every whole multiple of the interval, interpolated between close kept pings."""
     timeline = _driver_timeline(pings)

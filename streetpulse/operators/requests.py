@@ -14,6 +14,7 @@ from streetpulse.plans.scratch import materialize
 IS_LABELLED = "actual_seconds BETWEEN 1 AND 3600"
 
 _WORD_BITS = 64
+_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def located_requests(requests: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
@@ -58,8 +59,11 @@ def _passages(tracks: Tracks, wanted: DataFrame) -> DataFrame:
         .selectExpr("trip_id", "stays", "inline(stays) AS (from_cell, start, last_at_origin)")
     )
     is_wanted = f"getbit(destinations[int(stay.cell div {_WORD_BITS})], stay.cell % {_WORD_BITS}) = 1"
+    bitmaps = materialize(_destination_bitmaps(wanted, tracks.grid))
+    if tracks.grid.size**2 // 8 <= _MAX_BROADCAST_BYTES:
+        bitmaps = F.broadcast(bitmaps)
     served = materialize(
-        look_up(origins, _destination_bitmaps(wanted, tracks.grid), ["from_cell"]).selectExpr(
+        origins.join(bitmaps, "from_cell").selectExpr(
             "trip_id",
             "from_cell",
             "start",

@@ -36,7 +36,8 @@ def travel_times(hops: DataFrame) -> DataFrame:
 
 def usual_times(hops: DataFrame) -> DataFrame:
     """Each segment's ``usual_micros``, the lower median of its hops, which are read more than once."""
-    return rank_by(hops, SEGMENT, "micros", "hop_id").groupBy(*SEGMENT).agg(lower_median("micros").alias("usual_micros"))
+    ranked = rank_by(hops, SEGMENT, "micros", "hop_id")
+    return ranked.groupBy(*SEGMENT).agg(lower_median("micros").alias("usual_micros"))
 
 
 def congestion_index(hops: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:

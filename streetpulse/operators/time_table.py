@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streetpulse.functions.clock import HOURS_PER_WEEK, SECOND, day_hour
 from streetpulse.functions.expressions import record_sql
 from streetpulse.operators.tracks import SEGMENT
+from streetpulse.plans.sizes import spread_by
 
 MIN_HOPS = 3
 
@@ -24,10 +25,9 @@ def segment_profiles(hops: DataFrame) -> DataFrame:
         return f"map_from_entries(collect_set(if({count} >= {MIN_HOPS}, {pair}, NULL)))"
 
     same_hour = Window.partitionBy(*SEGMENT, F.col("week_hour") % 24)
+    buckets = hops.groupBy(*SEGMENT, "week_hour").agg(F.count("*").alias("hops"), F.sum("micros").alias("micros"))
     return (
-        hops.groupBy(*SEGMENT, "week_hour")
-        .agg(F.count("*").alias("hops"), F.sum("micros").alias("micros"))
-        .repartition(*SEGMENT)
+        spread_by(buckets, *SEGMENT)
         .withColumns({"hour_hops": F.sum("hops").over(same_hour), "hour_micros": F.sum("micros").over(same_hour)})
         .groupBy(*SEGMENT)
         .agg(

@@ -1,5 +1,6 @@
 """Handing batches or groups of bounded size to a function of numpy arrays."""
 
+import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark.sql.types import StructType
 Arrays = Mapping[str, np.ndarray]
 
 
-def apply_to_batches(rows: DataFrame, work: Callable[[Arrays], Mapping], schema: str) -> DataFrame:
-    """Call ``work`` on the columns of each Arrow batch; it returns the columns of ``schema``."""
+def apply_to_batches(rows: DataFrame, work: Callable[[Arrays], Mapping], schema: str, together: int = 1) -> DataFrame:
+    """Call ``work`` on the columns of that many consecutive Arrow batches; it returns the columns of ``schema``."""
     to_table = _table_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from to_table(work(_arrays(batch))).to_batches()
+        for chunk in itertools.batched(batches, together):
+            yield from to_table(work(_arrays(pa.Table.from_batches(chunk)))).to_batches()
 
     return rows.mapInArrow(apply, schema)
 
@@ -40,8 +41,8 @@ def apply_to_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
-def _arrays(table: pa.Table | pa.RecordBatch) -> Arrays:
-    return {name: table[name].to_numpy(zero_copy_only=False) for name in table.column_names}
+def _arrays(table: pa.Table) -> Arrays:
+    return {name: table[name].to_numpy() for name in table.column_names}
 
 
 def _table_maker(schema: str) -> Callable[[Mapping | None], pa.Table]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from streetpulse.plans.scratch import materialize
 from streetpulse.plans.timeline import Timeline, highest
 
+_MAX_LISTED_VALUES = 500
+
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` with a ``summary`` that has one row per key.
@@ -19,6 +21,15 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(materialize(summary), list(keys), how)
 
 
+def narrow_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join, keep the ``stored`` rows whose ``column`` occurs in ``wanted``, if its values are few.
+
+    Unlike the join, a list of values lets the scan skip files and pages. With more values all rows stay.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    return stored.where(F.col(column).isin(values)) if len(values) <= _MAX_LISTED_VALUES else stored
+
+
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:
     """Give each probe the columns of its key's last fact at or before the probe's ``at``; null if none.
 

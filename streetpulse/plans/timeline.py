@@ -76,6 +76,10 @@ class Timeline:
             return rows
         return self._cuts.with_slice(rows, self._slice)
 
+    def slice_window(self) -> WindowSpec:
+        """The window of each slice on its own, for ``sliced`` rows."""
+        return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
+
     def heavy(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
         return rows.where(self._cuts.is_heavy if self.is_cut else F.lit(False))
@@ -97,12 +101,12 @@ class Timeline:
 
     def with_previous(self, *columns: str) -> DataFrame:
         """All rows, with ``prev_<column>`` from the key's row before; null in its first row."""
-        window = self._window()
+        window = self.slice_window()
         return self._with_neighbour({f"prev_{name}": F.lag(name).over(window) for name in columns}, "starts_slice")
 
     def with_next(self, *columns: str) -> DataFrame:
         """All rows, with ``next_<column>`` from the key's row after; null in its last row."""
-        window = self._window()
+        window = self.slice_window()
         return self._with_neighbour({f"next_{name}": F.lead(name).over(window) for name in columns}, "ends_slice")
 
     def stays(self, column: str) -> DataFrame:
@@ -110,7 +114,7 @@ class Timeline:
 
         A run that crosses a cut comes in pieces, all but the last of which are followed by their own value.
         """
-        window = self._window()
+        window = self.slice_window()
         return (
             self.with_next(column)
             .withColumns({"_row": F.row_number().over(window), "_ahead": F.lead(column).over(window)})
@@ -128,7 +132,7 @@ class Timeline:
         def looks(window: WindowSpec) -> dict[str, Column]:
             return {name: F.lead(column, offset).over(window) for name, (column, offset) in wanted.items()}
 
-        window = self._window()
+        window = self.slice_window()
         if not self.is_cut:
             return rows.withColumns(looks(window))
         reach = max(abs(offset) for _, offset in wanted.values())
@@ -146,7 +150,7 @@ class Timeline:
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the key's ``rows`` up to and including the current one."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self.slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.sliced(rows)
         within = rows.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
         if not self.is_cut:
@@ -166,7 +170,7 @@ class Timeline:
 
     def ranked(self) -> DataFrame:
         """All rows with ``rank``, counted from 0 within the key, and the key's number of rows as ``size``."""
-        window = self._window()
+        window = self.slice_window()
         everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = self.sliced(self.rows)
         within = rows.withColumns(
@@ -188,7 +192,7 @@ class Timeline:
 
     def runs(self, rows: DataFrame, starts: Column, **folds: Fold) -> DataFrame:
         """One row, with the keys and the folds, per run of ``rows``; a new run begins where ``starts`` is true."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self.slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         pieces = (
             self.sliced(rows)
             .withColumn("_piece", F.count_if(starts).over(so_far))
@@ -215,8 +219,5 @@ class Timeline:
         paired = self.overlapping_slices().withColumns(values)
         return paired.where(~F.col(helper_copy)).drop("starts_slice", "ends_slice")
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
-
     def _earlier_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)

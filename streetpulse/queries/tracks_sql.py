@@ -50,7 +50,8 @@ CELL_VISITS = f"SELECT * EXCLUDE (run, driven_in) FROM ({_NUMBERED_VISITS})"
 SEGMENT_HOPS = f"""
 WITH visits AS MATERIALIZED ({_NUMBERED_VISITS})
 SELECT a.visit_id AS hop_id, b.visit_id AS next_visit_id, a.driver_id, a.cell AS from_cell, b.cell AS to_cell,
-       a.entered_at, {day_hour("a.entered_at")} AS day_hour, {seconds_between("a.entered_at", "b.entered_at")} AS seconds
+       a.entered_at, {day_hour("a.entered_at")} AS day_hour,
+       {seconds_between("a.entered_at", "b.entered_at")} AS seconds
 FROM visits a JOIN visits b ON a.driver_id = b.driver_id AND a.run + 1 = b.run AND b.driven_in
 """
 

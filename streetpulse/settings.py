@@ -20,7 +20,7 @@ class Setting:
 
 
 # A key's ordered rows are never cut into slices smaller than about this.
-MIN_SLICE_ROWS = Setting("spark.streetpulse.minSliceRows", 50_000)
+MIN_SLICE_ROWS = Setting("spark.streetpulse.minSliceRows", 125_000)
 
 # A key is heavy, and is cut, only if it fills at least this many slices.
 HEAVY_KEY_SLICES = Setting("spark.streetpulse.heavyKeySlices", 4)

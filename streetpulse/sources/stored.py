@@ -25,12 +25,15 @@ _MERGE_FACTOR = 16
 
 
 class StoredTable:
-    """A table that is appended to or replaced."""
+    """A table that is appended to or replaced. Reads can skip by the ``partition_by`` and ``sort_by`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         markers = (_MARKER_PATH.search(path) for path in self.folder.find(f"batch=*/{_MARKER}*"))
         self._since = {int(marker[1]): int(marker[2]) for marker in markers}
         self._written: dict[int, NewFolder] = {}
@@ -110,6 +113,8 @@ class StoredTable:
             raise ValueError(f"{self.folder.path} is already at batch {self.last_batch}, past batch {batch}")
         if batch in self._since:
             return
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         staged = NewFolder(self.folder, "_staging")
         rows.write.parquet(staged.path, mode="append", partitionBy=self.partition_by or None)
         marker = {"kind": type(self).__name__, "arguments": self._arguments(), "schema": rows.schema.jsonValue()}
@@ -132,8 +137,15 @@ class KeyedTable(StoredTable):
     Of the rows with one key, the last by the ``newest_by`` columns counts, and then that of the later batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, sort_by=sort_by)
         self.keys = list(keys)
         self.newest_by = list(newest_by)
 
@@ -143,7 +155,8 @@ class KeyedTable(StoredTable):
     def _current(self, rows: DataFrame, last_batch: int) -> DataFrame:
         order = [*self.newest_by, "batch"]
         values = [name for name in rows.columns if name not in self.keys + order]
-        return last_per_key(rows, self.keys, order, values).select(*rows.columns)
+        # A key has at most one row per batch, so aggregating ahead of the shuffle would only add a sort.
+        return last_per_key(rows.repartition(*self.keys), self.keys, order, values).select(*rows.columns)
 
 
 class ProvisionalTable(StoredTable):

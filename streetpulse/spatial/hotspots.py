@@ -46,7 +46,8 @@ def stop_hotspots(stops: DataFrame, near_m: float = NEAR_M, min_stops: int = MIN
 
     hotspots = connected_components(_cube_links(cores, side, near_m))
     labelled = look_up(cores, hotspots, ["node"]).selectExpr("stop_id", "component AS own")
-    beside = near.join(labelled.toDF("other_id", "other"), "other_id").groupBy("stop_id").agg(F.min("other").alias("near"))
+    near_cores = near.join(labelled.toDF("other_id", "other"), "other_id")
+    beside = near_cores.groupBy("stop_id").agg(F.min("other").alias("near"))
     return (
         stops.join(labelled, "stop_id", "left")
         .join(beside, "stop_id", "left")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetpulse.functions.expressions import once
 from streetpulse.functions.geodesy import on_earth
 from streetpulse.plans.arrays import Arrays, apply_to_cogroups
 from streetpulse.plans.scratch import materialize
@@ -34,7 +35,7 @@ def nearest_place(pings: DataFrame, places: DataFrame, tie_m: float = 1.0, keep:
         return pings.selectExpr("ping_id", *keep, "bigint(NULL) AS place_id", "double(NULL) AS metres")
     limit = MAX_BROADCAST_PLACES.get(pings.sparkSession)
     if count <= limit:
-        return pings.withColumn("match", _match(_tree_of(places), tie_m)).select("ping_id", *keep, "match.*")
+        return pings.withColumn("match", once(_match(_tree_of(places), tie_m))).select("ping_id", *keep, "match.*")
     tiles = min(count // min(limit, _PLACES_PER_TILE) + 1, _MAX_TILES)
     found = _nearest_by_tiles(pings.selectExpr("ping_id AS id", "lat", "lng"), places, tiles, tie_m)
     found = found.withColumnRenamed("id", "ping_id")

@@ -5,47 +5,35 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from streetpulse.functions.clock import SECOND
-from streetpulse.operators.cleaning import kept_pings
-from streetpulse.operators.tracks import MAX_STEP_SECONDS
-from streetpulse.plans.arrays import Arrays, apply_to_groups
-from streetpulse.plans.scratch import materialize
-from streetpulse.plans.timeline import Timeline
+from streetpulse.operators.cleaning import ordered_tracks
+from streetpulse.plans.arrays import Arrays, apply_to_batches
 from streetpulse.spatial.ball_tree import earth_centred, geodesic
 
 TOLERANCE_M = 25.0
 
-_PINGS_PER_BUNDLE = 10_000
+# A task holds this many Arrow batches at a time: 200,000 pings with Spark's default batch size.
+_BATCHES_AT_ONCE = 20
 
 
 def simplify_tracks(pings: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """The cleaned pings that must be retained.
 
-    A heavy driver is simplified slice by slice, and slices share an end. Light drivers are bundled, since a call
-    into Python costs more than their few pings.
+    Spark sorts the tracks and streams them through in chunks. A track that spans two chunks costs two more pings.
     """
-    columns = ["ping_id", "driver_id", "unix_micros(event_time) AS time", "lat", "lng"]
-    timeline = Timeline(materialize(kept_pings(pings).selectExpr(*columns)), ["driver_id"], ["time"])
-    bundles = timeline.rows.count() // _PINGS_PER_BUNDLE + 1
-    sliced = timeline.overlapping_slices().withColumn("slice", F.xxhash64(*timeline.slice_keys))
-    retained = apply_to_groups(
-        sliced.withColumn("bundle", F.pmod("slice", bundles)),
-        ["bundle"],
-        partial(_simplify_bundle, tolerance_m),
-        "ping_id bigint, driver_id string, time bigint, lat double, lng double",
+    tracks = ordered_tracks(pings).selectExpr(
+        "ping_id", "driver_id", "unix_micros(event_time) AS time", "lat", "lng", "starts_track"
     )
+    schema = "ping_id bigint, driver_id string, time bigint, lat double, lng double"
+    retained = apply_to_batches(tracks, partial(_simplify_chunk, tolerance_m), schema, _BATCHES_AT_ONCE)
     return retained.selectExpr("ping_id", "driver_id", "timestamp_micros(time) AS event_time", "lat", "lng")
 
 
-def _simplify_bundle(tolerance_m: float, pings: Arrays) -> Mapping:
-    order = np.lexsort((pings["time"], pings["slice"], pings["driver_id"]))
-    driver, part, time, lat, lng = (pings[name][order] for name in ("driver_id", "slice", "time", "lat", "lng"))
-    apart = (driver[1:] != driver[:-1]) | (part[1:] != part[:-1]) | (np.diff(time) > MAX_STEP_SECONDS * SECOND)
-    retained = _douglas_peucker(time, lat, lng, np.append(True, apart) | np.append(apart, True), tolerance_m)
-    rows = order[retained & ~pings["starts_slice"][order]]
-    return {name: values[rows] for name, values in pings.items()}
+def _simplify_chunk(tolerance_m: float, pings: Arrays) -> Mapping:
+    breaks = pings["starts_track"][1:]
+    ends = np.append(True, breaks) | np.append(breaks, True)
+    retained = _douglas_peucker(pings["time"], pings["lat"], pings["lng"], ends, tolerance_m)
+    return {name: values[retained] for name, values in pings.items()}
 
 
 def _douglas_peucker(time: np.ndarray, lat: np.ndarray, lng: np.ndarray, ends: np.ndarray, limit: float) -> np.ndarray:

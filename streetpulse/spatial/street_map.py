@@ -13,7 +13,11 @@ from streetpulse.operators.tracks import Tracks
 from streetpulse.plans.scratch import materialize
 
 TILE_M = 50.0
+
+# A piece needs this many passes, and this share of the traffic that the average pass is part of. Without the
+# share, stray cars would in the end pave every tile.
 MIN_PASSES = 2
+MIN_TRAFFIC_SHARE = 0.015
 
 # A piece that carries under this share of the traffic of the busiest at both its ends is a cut corner.
 MIN_SHARE = 0.15
@@ -42,9 +46,10 @@ def infer_street_map(tracks: Tracks) -> DataFrame:
         .agg(F.sum("samples").alias("passes"), F.expr("sum(if(start < end, samples, 0)) AS ascending"))
         .where(F.col("passes") >= MIN_PASSES)
     )
-    pieces = materialize(_without_cut_corners(pieces))
-    degrees = _both_ways(pieces).groupBy(F.col("a").alias("node")).count()
-    nodes = _mean_positions(tiles, "node").join(degrees, "node")
+    usual_passes = pieces.agg(F.sum(F.pow("passes", 2)) / F.sum("passes")).first()[0] or 0
+    pieces = materialize(_without_cut_corners(pieces.where(F.col("passes") >= MIN_TRAFFIC_SHARE * usual_passes)))
+    pieces = materialize(_without_stubs(pieces))
+    nodes = _mean_positions(tiles, "node").join(_degrees(pieces), "node")
     nodes = materialize(nodes.select("node", plane.lat_at("y"), plane.lng_at("x"), F.col("count") >= 3).toDF(*_end("")))
     return (
         pieces.selectExpr(
@@ -72,7 +77,8 @@ def _traces(steps: DataFrame, plane: Plane) -> DataFrame:
         return f"if({sample} = parts, {axis}1, {axis}0 + ({axis}1 - {axis}0) * ({sample}) / parts)"
 
     def tile(sample: str) -> Column:
-        return F.expr(f"floor({along('y', sample)} / {TILE_M}) * {_TILES_PER_ROW} + floor({along('x', sample)} / {TILE_M})")
+        row, col = (F.expr(f"floor({along(axis, sample)} / {TILE_M})") for axis in "yx")
+        return row * _TILES_PER_ROW + col
 
     ends = {"x0": plane.x("prev_lng"), "y0": plane.y("prev_lat"), "x1": plane.x(), "y1": plane.y()}
     return (
@@ -105,6 +111,21 @@ def _both_ways(pieces: DataFrame) -> DataFrame:
     return pieces.selectExpr("stack(2, a, b, b, a) AS (a, b)", "struct(passes, a AS low, b AS high) AS strength")
 
 
+def _degrees(pieces: DataFrame) -> DataFrame:
+    return _both_ways(pieces).groupBy(F.col("a").alias("node")).count()
+
+
+def _without_stubs(pieces: DataFrame) -> DataFrame:
+    """Drop dead ends that are a single piece long. They come from noise, and would make junctions."""
+    degrees = _degrees(pieces)
+    return (
+        pieces.join(degrees.toDF("a", "degree_a"), "a")
+        .join(degrees.toDF("b", "degree_b"), "b")
+        .where("least(degree_a, degree_b) > 1 OR greatest(degree_a, degree_b) = 2")
+        .select(*pieces.columns)
+    )
+
+
 def _without_cut_corners(pieces: DataFrame) -> DataFrame:
     """Drop the weakest side of every triangle, and pieces that are weak beside others at both ends.
 

@@ -56,7 +56,7 @@ class EdgeMessageJob(StreamJob):
         return judge_ping_messages(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.dead_letters.append(rejected(rows), batch)
+        self.dead_letters.merge(rejected(rows), batch)
         edges = labelled(self.history.add(snap_to_own_grid(accepted(rows).join(self.cities, "topic")), batch))
         addressed = edges.select(F.concat("topic", F.lit(RESULT_SUFFIX)).alias("topic"), "city", *EDGE_COLUMNS)
         self.sink.send(encode_edges(addressed, self.key()), batch)

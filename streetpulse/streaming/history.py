@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streetpulse.operators.edges import weighted_edges
+from streetpulse.plans.joins import narrow_to
 from streetpulse.plans.scratch import materialize
 from streetpulse.sources.stored import StoredTable
 
@@ -19,17 +19,18 @@ class PathHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, group: Sequence[str], order: Sequence[str]) -> None:
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, sort_by=["week_hour", "driver_id"])
         self.group = list(group)
         self.order = list(order)
 
     def add(self, points: DataFrame, batch: int) -> DataFrame:
         """Store a batch of snapped pings and return all ``weighted_edges`` of the groups that it touches."""
-        self.table.merge(points.select(*self.group, *self.order, "point").sortWithinPartitions("week_hour"), batch)
+        self.table.merge(points.select(*self.group, *self.order, "point"), batch)
         known = self.table.read()
         if self.table.has_batch_before(batch):
             touched = materialize(points.select(*self.group).distinct())
-            # At most 168 values. A live batch has two or three, and Parquet skips the rest of the history.
-            hours = touched.agg(F.collect_set("week_hour")).first()[0]
-            known = known.where(F.col("week_hour").isin(hours)).join(touched, self.group, "left_semi")
+            # A live batch touches two or three of the 168 hours, so most of the history is never read.
+            for column in self.table.sort_by:
+                known = narrow_to(known, touched, column)
+            known = known.join(touched, self.group, "left_semi")
         return weighted_edges(known, self.group, self.order)

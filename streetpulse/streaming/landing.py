@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from streetpulse.functions.clock import utc_date
 from streetpulse.operators.messages import MESSAGE_PING_ORDER, accepted, decode_pings, judge_ping_messages, rejected
+from streetpulse.plans.joins import narrow_to
 from streetpulse.sources.stored import KeyedTable, StoredTable
 from streetpulse.streaming.job import StateStoreJob, StreamJob
 
 _ARCHIVED = ["topic", "event_date", "driver_id", "event_time", "lat", "lng"]
 
-# A batch with more event dates than this is compared with the whole archive instead of listing them.
-_MAX_LISTED_DATES = 1000
-
 
 class ArchiveJob(StreamJob):
     """Stores each decoded ping once, divided by topic and event date, however late its repeats come."""
@@ -26,14 +24,11 @@ class ArchiveJob(StreamJob):
         return judge_ping_messages(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.dead_letters.append(rejected(rows), batch)
+        self.dead_letters.merge(rejected(rows), batch)
         pings = accepted(rows).withColumn("event_date", utc_date("event_time")).select(*_ARCHIVED)
         fresh = pings.distinct()
         if self.table.has_batch_before(batch):
-            stored = self.result(through=batch - 1)
-            dates = [date for (date,) in pings.select("event_date").distinct().take(_MAX_LISTED_DATES + 1)]
-            if len(dates) <= _MAX_LISTED_DATES:
-                stored = stored.where(F.col("event_date").isin(dates))
+            stored = narrow_to(self.result(through=batch - 1), pings, "event_date")
             fresh = fresh.join(stored, _ARCHIVED, "left_anti")
         self.table.merge(fresh.hint("rebalance", *self.table.partition_by), batch)
 

@@ -49,7 +49,7 @@ class RecentPingsJob(StreamJob):
         # Only a source that breaks the arrival order can deliver a timely ping from before the horizon.
         overtaken = F.when(is_before("event_time", horizon), "overtaken")
         judged = rows.withColumn("reason", F.coalesce(untimely_reason(), overtaken))
-        self.set_aside.append(judged.where("reason IS NOT NULL"), batch)
+        self.set_aside.merge(judged.where("reason IS NOT NULL"), batch)
         recent = self.take_in(judged.where("reason IS NULL"))
         if batch > 0:
             recent = self.retain(self.recent.read(through=batch - 1), horizon).unionByName(recent)

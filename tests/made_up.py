@@ -160,4 +160,5 @@ def _awkward_places(chance: random.Random) -> list[tuple]:
     spots = [position(chance.uniform(5, 14), chance.uniform(-1, 5)) for _ in range(60)]
     spots += spots[:10] + [(None, 51.3), (float("nan"), 51.3), (135.7, 51.3)]
     ids = chance.sample(range(1000), len(spots))
-    return [(place_id, None, chance.choice(["depot", "Depot", None, "stand"]), *spot) for place_id, spot in zip(ids, spots)]
+    kinds = ["depot", "Depot", None, "stand"]
+    return [(place_id, None, chance.choice(kinds), *spot) for place_id, spot in zip(ids, spots)]

@@ -30,7 +30,8 @@ def hops(tables) -> list:
 
 
 def pings_on_the_grid(folder: str) -> list:
-    return records(run_sql(f"SELECT *, {inputs_sql.cell()} AS cell FROM ({inputs_sql.VALID_PINGS}) WHERE cell >= 0", folder))
+    sql = f"SELECT *, {inputs_sql.cell()} AS cell FROM ({inputs_sql.VALID_PINGS}) WHERE cell >= 0"
+    return records(run_sql(sql, folder))
 
 
 def most_frequent(values) -> int:
@@ -43,7 +44,8 @@ def test_drivers_per_cell(spark, request, source):
     for ping in pings_on_the_grid(folder):
         for period in ("all", str(ping.event_time.date() - timedelta(days=ping.event_time.weekday()))):
             seen[ping.cell, period].append(ping.driver_id)
-    assert_same(traffic.approx_cell_drivers(spark, folder), [(*key, len(ids), len(set(ids))) for key, ids in seen.items()])
+    expected = [(*key, len(ids), len(set(ids))) for key, ids in seen.items()]
+    assert_same(traffic.approx_cell_drivers(spark, folder), expected)
 
 
 def test_driver_sketches_stay_small_and_accurate_for_a_crowd(spark):
@@ -52,7 +54,8 @@ def test_driver_sketches_stay_small_and_accurate_for_a_crowd(spark):
     )
     sketches = summaries.daily_driver_sketches(pings)
     assert max(len(row.sketch) for row in records(sketches)) < 9000
-    assert summaries.drivers_per_period(sketches).where("period = 'all'").first().drivers == pytest.approx(100_001, 0.05)
+    overall = summaries.drivers_per_period(sketches).where("period = 'all'").first()
+    assert overall.drivers == pytest.approx(100_001, 0.05)
 
 
 def test_time_quantiles(spark, tables, hops):
@@ -136,7 +139,9 @@ def test_segment_forecast_beats_the_median(spark, tables, hops):
 
 def test_saved_models_predict_the_same(spark, tmp_path, small_tables):
     requests = read_table(spark, small_tables, "trip_requests")
-    slots = spark.createDataFrame([(0, 1, 0), (4249, 4349, 32), (9999, 5, 167)], "from_cell int, to_cell int, week_hour int")
+    slots = spark.createDataFrame(
+        [(0, 1, 0), (4249, 4349, 32), (9999, 5, 167)], "from_cell int, to_cell int, week_hour int"
+    )
     durations = TripDurationModel.fit(requests, inputs.travel_graph(spark, small_tables))
     for model, rows in [(durations, requests), (SegmentForecast.fit(inputs.hops(spark, small_tables)), slots)]:
         path = str(tmp_path / type(model).__name__)
@@ -186,7 +191,9 @@ def test_learned_points_fit_the_traffic_far_better_than_a_grid(spark, tables):
     assert list(number) == list(range(len(points))) and len(points) <= 400
     assert counts.min() >= 1 and counts.sum() == len(pings)
     assert np.average(rms**2, weights=counts) == pytest.approx(mean_square(point_lat, point_lng), rel=1e-3)
-    even = np.meshgrid(np.linspace(HOME_GRID.south, HOME_GRID.north, 20), np.linspace(HOME_GRID.west, HOME_GRID.east, 20))
+    even = np.meshgrid(
+        np.linspace(HOME_GRID.south, HOME_GRID.north, 20), np.linspace(HOME_GRID.west, HOME_GRID.east, 20)
+    )
     assert mean_square(point_lat, point_lng) <= 0.25 * mean_square(*(axis.ravel() for axis in even))
     snapped = nearest_place(pings_in_cells(inputs.pings(spark, tables)), as_places(stored))
     assert snapped.dropna().count() == len(pings)
@@ -203,7 +210,8 @@ def test_speed_clusters_are_stable(spark, request, source):
         return 3.6 * sum(row.metres for row in rows) / sum(row.seconds for row in rows)
 
     found = learning.cluster_speed_profiles(spark, folder).toArrow()
-    assert_same(found.drop_columns("cluster"), [(key, *(speed(rows, n) for n in range(4))) for key, rows in blocks.items()])
+    expected = [(key, *(speed(rows, part) for part in range(4))) for key, rows in blocks.items()]
+    assert_same(found.drop_columns("cluster"), expected)
     profiles, labels = np.array([row[1:5] for row in records(found)]), found["cluster"].to_numpy()
     assert set(labels) == set(range(min(4, len(profiles))))
     means = np.array([profiles[labels == label].mean(axis=0) for label in sorted(set(labels))])

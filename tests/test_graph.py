@@ -128,10 +128,10 @@ def test_depot_catchments(spark, folder, network):
 
 
 def test_isochrone_reach(spark, folder, network):
-    expected = [
-        (cell, *(sum(0 < cost <= limit * 1e6 for cost in network.costs_from(cell).values()) for limit in (120, 300, 600)))
-        for cell in network.cells
-    ]
+    def reach(cell: int, seconds: int) -> int:
+        return sum(0 < cost <= seconds * 1e6 for cost in network.costs_from(cell).values())
+
+    expected = [(cell, *(reach(cell, seconds) for seconds in (120, 300, 600))) for cell in network.cells]
     assert_same(routing.isochrone_reach(spark, folder), expected)
 
 

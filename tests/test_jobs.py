@@ -203,10 +203,10 @@ def test_the_broker_and_its_batch_size_come_from_the_environment(monkeypatch):
 
 
 def test_what_is_asked_of_the_kafka_reader(spark):
-    connector_schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     session = MagicMock()
     options = session.readStream.format.return_value.options
-    options.return_value.load.return_value = spark.createDataFrame([(b"k", b"v", "a", 3, 2**40, at(0))], connector_schema)
+    options.return_value.load.return_value = spark.createDataFrame([(b"k", b"v", "a", 3, 2**40, at(0))], schema)
     assert_same(KafkaTopics().subscribe(session, ["a", "b"]), [(2**40, "a", 3, b"k", b"v", at(0))])
     session.readStream.format.assert_called_once_with("kafka")
     assert options.call_args.kwargs == {

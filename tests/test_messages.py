@@ -130,7 +130,8 @@ def test_weight_drift(spark, tables):
 def test_city_coverage_counts_borders_as_inside(spark, tmp_path):
     outline = (0.0, 0.0, -2.0, 4.0, 2.0, 3.0, 4.0, 1.0)
     crossed = (0.0, 0.0, 4.0, 4.0, 0.0, 4.0, 4.0, 0.0)
-    in_both, only_outline, only_grid, neither = [(0, 0), (1, 2), (3, 2)], [(-1, 2), (-1, 3)], [(4, 4)], [(-2, 5), (5, 1)]
+    in_both, neither = [(0, 0), (1, 2), (3, 2)], [(-2, 5), (5, 1)]
+    only_outline, only_grid = [(-1, 2), (-1, 3)], [(4, 4)]
     spots = in_both + only_outline + only_grid + neither
     folder = write_tables(
         tmp_path,

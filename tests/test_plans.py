@@ -1,6 +1,5 @@
 """The plans that keep heavy keys out of single tasks give exactly what plain windows give."""
 
-import random
 import re
 import statistics
 from collections import defaultdict
@@ -66,7 +65,7 @@ def test_looking_around_crosses_short_and_empty_slices(events, timeline, kept):
 def test_running_folds(events, timeline):
     rare = F.when(F.col("id") % 400 == 2, F.col("id"))
     found = timeline.running(events, a=total("value"), b=highest(rare), c=lowest(rare))
-    expected = events.select("id", F.sum("value").over(by_key()), F.max(rare).over(by_key()), F.min(rare).over(by_key()))
+    expected = events.select("id", *(fold.over(by_key()) for fold in (F.sum("value"), F.max(rare), F.min(rare))))
     assert_same(found.select("id", *"abc"), expected.toDF("id", *"abc"))
 
 

@@ -56,7 +56,8 @@ def plain_dbscan(ids: list[int], lat: np.ndarray, lng: np.ndarray) -> list[tuple
     cores = {stop for stop in ids if len(near[stop]) >= 4}
     hotspot = brute.components(cores, [(stop, other) for stop in cores for other in near[stop] if other in cores])
     lowest = {stop: min((hotspot[other] for other in near[stop] if other in cores), default=None) for stop in ids}
-    return [(stop, "core" if stop in cores else "noise" if lowest[stop] is None else "border", lowest[stop]) for stop in ids]
+    roles = {stop: "core" if stop in cores else "noise" if lowest[stop] is None else "border" for stop in ids}
+    return [(stop, roles[stop], lowest[stop]) for stop in ids]
 
 
 def test_hotspots_of_the_test_tables(spark, tables):
@@ -91,7 +92,8 @@ def fewest_pings(track: list) -> int:
 @pytest.mark.parametrize("slice_rows", [MIN_SLICE_ROWS.default, 100])
 def test_simplified_tracks_restore_every_position_with_few_pings(spark, configure, tables, slice_rows):
     configure(MIN_SLICE_ROWS, slice_rows)
-    sql = f"""SELECT ping_id, driver_id, event_time, lat, lng FROM pings JOIN ({tracks_sql.PING_VERDICTS}) USING (ping_id)
+    sql = f"""SELECT ping_id, driver_id, event_time, lat, lng
+        FROM pings JOIN ({tracks_sql.PING_VERDICTS}) USING (ping_id)
         WHERE verdict = 'kept' ORDER BY driver_id, event_time"""
     kept, retained = records(run_sql(sql, tables)), records(tracks.simplify_tracks(spark, tables))
     all_tracks = [[kept[0]]]
@@ -110,6 +112,14 @@ def test_simplified_tracks_restore_every_position_with_few_pings(spark, configur
     assert len(retained) <= 1.5 * sum(map(fewest_pings, all_tracks))
 
 
+@pytest.mark.parametrize(("batch_rows", "retained"), [(10_000, [0, 499]), (10, [0, 199, 200, 399, 400, 499])])
+def test_a_parked_car_keeps_only_the_ends_of_its_chunks(spark, configure, tmp_path, batch_rows, retained):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    pings = [(n, "parked", *degrees(0, n % 7), at(5 * n), at(5 * n)) for n in reversed(range(500))]
+    found = tracks.simplify_tracks(spark, write_tables(tmp_path, pings=pings))
+    assert sorted(row.ping_id for row in records(found)) == retained
+
+
 @pytest.mark.parametrize("source", ["tables", "awkward_tables"])
 def test_similar_trips(spark, request, source, slicing):
     folder = request.getfixturevalue(source)
@@ -194,3 +204,11 @@ def test_street_map_of_a_two_way_street_crossed_by_a_one_way_street(spark, tmp_p
     assert length == pytest.approx(3600, rel=0.06)
     links = [(piece.from_node, piece.to_node) for piece in pieces]
     assert len(set(brute.components([node for link in links for node in link], links).values())) == 1
+
+
+def test_stray_cars_beside_heavy_traffic_draw_no_street(spark, tmp_path):
+    cars = dict.fromkeys(map(str, range(400)), [(-1000, 20), (1000, 20)])
+    cars |= dict.fromkeys(["stray", "lost", "astray"], [(220, 20), (220, 500)])
+    pieces = records(tracks.infer_street_map(spark, write_tables(tmp_path, pings=drive(cars))))
+    assert len(pieces) >= 35
+    assert all(abs(flat(piece.to_lat, piece.to_lng)[1] - 20) < 5 and not piece.to_junction for piece in pieces)

@@ -139,8 +139,8 @@ def test_ping_jobs_resume(spark, tmp_path, awkward_tables, job, sql):
 def test_alerts_resume(spark, tmp_path, awkward_tables):
     inbox, history = Inbox(spark, tmp_path, "pings"), inputs.past_hops(spark, awkward_tables)
     later = [row for row in arrivals(awkward_tables) if row.received_at >= at(4 * 3600)]
-    finished = run_with_restarts(lambda: SlowdownAlertJob(spark, tmp_path / "job", history), inbox.stream, {inbox: later})
-    assert_same(finished.result(), run_sql(streams_sql.SLOWDOWN_ALERTS, awkward_tables))
+    job = run_with_restarts(lambda: SlowdownAlertJob(spark, tmp_path / "job", history), inbox.stream, {inbox: later})
+    assert_same(job.result(), run_sql(streams_sql.SLOWDOWN_ALERTS, awkward_tables))
 
 
 def test_request_traffic_resumes_and_forgets(spark, tmp_path, awkward_tables):
@@ -207,13 +207,15 @@ def test_edges_of_every_usable_city(spark, tmp_path, tables, caplog):
 
 
 def edge_job(spark, folder: Path) -> EdgeMessageJob:
-    return EdgeMessageJob(spark, folder / "job", single_city(spark, HOME_TOPIC, HOME_GRID), FolderTopics(folder / "out"))
+    home = single_city(spark, HOME_TOPIC, HOME_GRID)
+    return EdgeMessageJob(spark, folder / "job", home, FolderTopics(folder / "out"))
 
 
 def test_edge_job_resumes_and_ignores_arrival_order(spark, tmp_path, awkward_tables, slicing):
     messages, inbox = brute.read(awkward_tables, "ping_messages"), Inbox(spark, tmp_path, "ping_messages")
     job = run_with_restarts(lambda: edge_job(spark, tmp_path), inbox.stream, {inbox: shuffled(messages)})
-    assert_same(last_publications(job.sink.sent(spark)).select(*EDGE_COLUMNS), brute.message_edges(messages, HOME_TOPIC))
+    published = last_publications(job.sink.sent(spark)).select(*EDGE_COLUMNS)
+    assert_same(published, brute.message_edges(messages, HOME_TOPIC))
     assert job.dead_letters.read().count() == len(messages) - len(brute.decoded_pings(messages))
 
 
@@ -241,7 +243,8 @@ def run_batches(job: StreamJob, folder: Path, *batches: list) -> StreamJob:
 def test_unusable_pings_are_set_aside_and_closed_hours_forgotten(spark, tmp_path):
     first = [ping(1, "a", 5, 0), ping(2, "a", 6, 5), ping(3, "a", 7, 3 * 3600)]
     second = [ping(4, None, 5, 11_000), ping(5, "a", 5, 0, 11_000), ping(6, "a", 5, 11_001, -1), ping(7, "a", 9, 9)]
-    job = run_batches(HourlyAverageJob(spark, tmp_path / "job"), tmp_path, first, [*second, ping(8, "a", 5, 3600, 7200)])
+    just_in_time = ping(8, "a", 5, 3600, 7200)
+    job = run_batches(HourlyAverageJob(spark, tmp_path / "job"), tmp_path, first, [*second, just_in_time])
     reasons = [(4, "invalid"), (5, "late"), (6, "future_dated"), (7, "overtaken")]
     assert_same(job.set_aside.read().select("ping_id", "reason"), reasons)
     assert_same(job.recent.read().select("ping_id"), [(3,), (8,)])
@@ -251,7 +254,8 @@ def test_unusable_pings_are_set_aside_and_closed_hours_forgotten(spark, tmp_path
 def test_a_long_stay_is_remembered_in_one_row_and_a_delayed_ping_withdraws_a_hop(spark, tmp_path):
     parked = [ping(minute, "a", 5, 60 * minute) for minute in range(600)]
     leaves, delayed = ping(600, "a", 7, 36_000), ping(601, "a", 6, 35_970, 100)
-    job = run_batches(SegmentTimesJob(spark, tmp_path / "job"), tmp_path, parked[:300], parked[300:], [leaves], [delayed])
+    batches = parked[:300], parked[300:], [leaves], [delayed]
+    job = run_batches(SegmentTimesJob(spark, tmp_path / "job"), tmp_path, *batches)
     assert_same(job.result(), [(at(0), 5, 6, 1, 35_970, 35_970), (at(35_100), 6, 7, 1, 30, 30)])
     assert job.recent.read().count() == 123
 
@@ -260,7 +264,8 @@ def test_trips_close_to_the_microsecond(spark, tmp_path):
     closed = [ping(1, "a", 5, 0), ping(2, "a", 6, 299.999999)]
     still_open = [ping(3, "b", 5, 0), ping(4, "b", 6, 300)]
     first = [*closed, *still_open, ping(5, "c", 5, 7800)]
-    job = run_batches(TripsJob(spark, tmp_path / "job"), tmp_path, first, [ping(6, "b", 7, 600, 7200), ping(7, "c", 5, 9000)])
+    second = [ping(6, "b", 7, 600, 7200), ping(7, "c", 5, 9000)]
+    job = run_batches(TripsJob(spark, tmp_path / "job"), tmp_path, first, second)
     assert_same(job.table.read(through=1).select("trip_id", "pings"), [(1, 2)])
     assert_same(job.result().select("trip_id", "pings", "destination_cell"), [(1, 2, 6), (3, 3, 7)])
 
