@@ -28,7 +28,7 @@ def cluster_speed_profiles(tracks: Tracks, clusters: int = 4) -> DataFrame:
     """Each block's four speeds and its k-means ``cluster``, numbered from the slowest."""
     speeds = (_speed(hours).alias(name) for name, hours in DAY_PARTS.items())
     profiles = materialize(block_movement(tracks).groupBy("block").agg(*speeds).sortWithinPartitions("block"))
-    clusters = profiles.select(*DAY_PARTS).distinct().limit(clusters).count()
+    clusters = min(clusters, profiles.select(*DAY_PARTS).distinct().count())
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     examples = profiles.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))

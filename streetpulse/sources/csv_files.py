@@ -3,6 +3,8 @@
 Files are read as numbered lines and typed afterwards, so that every bad line can be reported with its place.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from streetpulse.functions.geodesy import on_earth
 from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CSV_COLUMNS = ("driverId", "lat", "long", "time")
 
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
@@ -21,6 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path``, with ``file_path``, ``file_id`` (by name, from 1) and ``line_no``.
 
     Large files are read in parallel splits; only each split's line count is needed to number the lines.
+    Files whose header is not the declared one are warned of, since their fields may mean something else.
     """
     split = ["file_path", "split_start"]
     lines = materialize(
@@ -41,7 +46,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             (F.sum("lines").over(in_file) - F.col("last_row_id")).alias("shift"),
         )
     )
-    return look_up(lines, splits, split).selectExpr("file_path", "file_id", "row_id + shift AS line_no", "line_text")
+    lines = look_up(lines, splits, split).selectExpr("file_path", "file_id", "row_id + shift AS line_no", "line_text")
+    _report_odd_headers(lines)
+    return lines
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -76,5 +83,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _report_odd_headers(lines: DataFrame) -> None:
+    header = ",".join(CSV_COLUMNS)
+    odd = lines.where((F.col("line_no") == 1) & (F.trim("line_text") != header))
+    count, example = odd.agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        log.warning("%d file(s), such as %s, do not start with the header %s", count, example, header)
+
+
 def _plain_decimal(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))

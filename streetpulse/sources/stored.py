@@ -115,9 +115,13 @@ class StoredTable:
             return
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        staged = NewFolder(self.folder, "_staging")
-        rows.write.parquet(staged.path, mode="append", partitionBy=self.partition_by or None)
         marker = {"kind": type(self).__name__, "arguments": self._arguments(), "schema": rows.schema.jsonValue()}
+        staged = NewFolder(self.folder, "_staging")
+        try:
+            rows.write.parquet(staged.path, mode="append", partitionBy=self.partition_by or None)
+        except Exception:
+            staged.remove()
+            raise
         staged.write_text(f"{_MARKER}{since}", json.dumps(marker))
         staged.publish_as(self.folder.child(f"batch={batch}"))
         self._since[batch], self._written[batch] = since, staged

@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 from streetpulse.functions.grid import HOME_GRID, Grid
 from tests.compare import records
 
+_QUADRATURE = np.polynomial.legendre.leggauss(10)
+
 
 def read(folder: str, name: str) -> list:
     return records(pq.read_table(f"{folder}/{name}.parquet"))
@@ -26,7 +28,7 @@ def metres(lat1, lng1, lat2, lng2) -> np.ndarray:
     eccentricity2 = flattening * (2 - flattening)
     lat1, lng1, lat2, lng2 = np.radians(np.broadcast_arrays(lat1, lng1, lat2, lng2))
     u1, u2 = (np.arctan((1 - flattening) * np.tan(lat)) for lat in (lat1, lat2))
-    nodes, weights = np.polynomial.legendre.leggauss(10)
+    nodes, weights = _QUADRATURE
     omega = lng2 - lng1
     for _ in range(7):
         east = np.cos(u2) * np.sin(omega)
@@ -42,12 +44,11 @@ def metres(lat1, lng1, lat2, lng2) -> np.ndarray:
 
 def nearest_point(lat: float, lng: float, grid: Grid = HOME_GRID) -> int:
     """Measure every point that is not clearly farther than another on a sphere."""
-    lats = np.repeat(np.linspace(grid.south, grid.north, grid.rows), grid.cols)
-    lngs = np.tile(np.linspace(grid.west, grid.east, grid.cols), grid.rows)
+    lats, lngs = np.linspace(grid.south, grid.north, grid.rows)[:, None], np.linspace(grid.west, grid.east, grid.cols)
     across = np.cos(np.radians(lat)) * np.cos(np.radians(lats)) * np.sin(np.radians(lngs - lng) / 2) ** 2
     rough = 12_742_000 * np.arcsin(np.sqrt(np.minimum(np.sin(np.radians(lats - lat) / 2) ** 2 + across, 1)))
     close = np.flatnonzero(rough <= 1.02 * rough.min() + 2)
-    return int(close[np.floor(metres(lat, lng, lats[close], lngs[close])).argmin()])
+    return int(close[np.floor(metres(lat, lng, lats[close // grid.cols, 0], lngs[close % grid.cols])).argmin()])
 
 
 def cell(lat: float | None, lng: float | None) -> int | None:

@@ -98,6 +98,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, csv_fo
     assert_same(read_lines(spark, str(csv_folder)).drop("file_path"), expected)
 
 
+def test_a_file_with_other_columns_is_reported(spark, example, caplog):
+    (example / "swapped.csv").write_text("driverId,long,lat,time\n")
+    read_lines(spark, str(example))
+    assert "1 file(s)" in caplog.text
+    assert "swapped.csv" in caplog.text
+
+
 def test_a_second_backfill_changes_nothing(spark, tmp_path, csv_folder, awkward_tables):
     archive, bad = tmp_path / "archive", tmp_path / "bad"
     run("backfill", pings=f"{awkward_tables}/pings.parquet", csv=csv_folder, output=archive, quarantine=bad)

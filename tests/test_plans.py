@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streetpulse.plans.joins import as_of_join
+from streetpulse.functions.grid import HOME_GRID
+from streetpulse.operators.cities import single_city
+from streetpulse.plans.joins import as_of_join, narrow_to
 from streetpulse.plans.quantiles import lower_median, quantile, rank_by
 from streetpulse.plans.scratch import CHECKPOINT_DIR, materialize, passing_scratch, scratch_folder
 from streetpulse.plans.timeline import Timeline, highest, lowest, total
@@ -149,5 +151,21 @@ def test_core_transforms_take_one_shuffle_and_no_python(spark, small_tables, cap
     assert "received_at" not in plan
 
 
+def test_a_single_city_is_joined_by_its_topic(spark, capsys):
+    messages = spark.range(9).selectExpr("string(id) AS topic")
+    assert "BroadcastHashJoin" in plan_of(messages.join(single_city(spark, "7", HOME_GRID), "topic"), capsys)
+
+
+def test_the_nearest_place_is_searched_once_even_under_a_filter(spark, small_tables, capsys):
+    assert plan_of(edges.nearest_place(spark, small_tables).where("metres < 9"), capsys).count("ArrowEvalPython") == 1
+
+
+def test_few_wanted_values_reach_the_scan_and_many_keep_all_rows(spark, events, capsys):
+    few = narrow_to(events, spark.range(3), "id")
+    assert_same(few, events.where("id < 3"))
+    assert "PushedFilters: [In(id" in plan_of(few, capsys)
+    assert_same(narrow_to(events, spark.range(2000), "id"), events)
+
+
 def test_messages_are_parsed_once(spark, small_tables, capsys):
     assert len(re.findall("from_json", plan_of(ingest.decode_pings(spark, small_tables), capsys))) == 1
