@@ -26,6 +26,9 @@ _LONGEST_DEGREE_M = 111_700
 _FLAT_DEGREES = 1
 _SAFETY = 1.1
 
+# Bearings on a sphere are within this many radians of those on the ellipsoid.
+_BEARING_ERROR = 0.01
+
 _EXACT_ROW = "(lat - grid.south) / grid.lat_step"
 _EXACT_COL = "(lng - grid.west) / grid.lng_step"
 
@@ -149,11 +152,12 @@ def nearest_point() -> Column:
     """The number of the closest point in whole metres, the lowest on ties.
 
     It reads the columns ``lat``, ``lng`` and ``grid``, a ``grid_layout``. Rounding decides for nearly all positions.
-    Only those within a metre or so of a border between two points, or far from the grid, have distances measured.
+    Only those within a metre or so of a border between two points, or far beyond a side, have distances measured.
     """
     row = f"least(greatest(rint({_EXACT_ROW}), 0D), grid.rows - 1D)"
     col = f"least(greatest(rint({_EXACT_COL}), 0D), grid.cols - 1D)"
-    return F.expr(f"if({_rounding_is_sure_sql(row, col)}, bigint({row} * grid.cols + {col}), {_measured_point_sql()})")
+    is_sure = f"{_rounding_is_sure_sql(row, col)} OR {_corner_is_sure_sql()}"
+    return F.expr(f"if({is_sure}, bigint({row} * grid.cols + {col}), {_measured_point_sql()})")
 
 
 def distance_to_point(point: str = "point") -> Column:
@@ -185,6 +189,23 @@ def _rounding_is_sure_sql(row: str, col: str) -> str:
         AND ({col} = 0D OR pow(grid.min_width_m, 2D) * (0.5D + {east}) > {lead})"""
 
 
+def _corner_is_sure_sql() -> str:
+    """True for a position far beyond a corner, such as the (0, 0) that devices without a fix send in masses.
+
+    Seen from the corner, its bearing points away from the grid so clearly that every lower point is a metre farther.
+    """
+
+    def northward(corner_lat: str) -> str:
+        return f"""(cos(radians({corner_lat})) * sin(radians(lat)) - sin(radians({corner_lat})) * cos(radians(lat))
+            * cos(radians(greatest(grid.west - lng, lng - grid.east))))"""
+
+    eastward = "cos(radians(lat)) * sin(radians(lng - grid.east))"
+    return f"""greatest(abs(lng - grid.west), abs(lng - grid.east)) < 90D
+        AND (lng <= grid.west OR {eastward} * grid.min_width_m > {_SAFETY}D)
+        AND (lat < grid.south AND {northward("grid.south")} < -{_BEARING_ERROR}D
+            OR lat > grid.north AND ({northward("grid.north")} - {_BEARING_ERROR}D) * grid.min_height_m > {_SAFETY}D)"""
+
+
 def _measured_point_sql() -> str:
     """Walk south along the closest column, and then west along the winning row, until the whole metres rise.
 

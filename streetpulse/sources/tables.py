@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetpulse.plans.scratch import scratch_folder
 from streetpulse.settings import BATCH_BYTES_PER_CORE
@@ -44,9 +45,9 @@ def replay_in_order(rows: DataFrame, time: str, batches: int) -> DataFrame:
     spark = rows.sparkSession
     files_per_batch = spark.sparkContext.defaultParallelism
     staged = NewFolder(scratch_folder(spark), "replay")
-    rows.repartitionByRange(batches * files_per_batch, time).write.option("maxRecordsPerFile", 0).parquet(
-        staged.path, mode="append"
-    )
+    # The hash splits a flood of rows that arrived at one instant.
+    in_order = rows.repartitionByRange(batches * files_per_batch, time, F.xxhash64(*rows.columns))
+    in_order.write.option("maxRecordsPerFile", 0).parquet(staged.path, mode="append")
     names = [path.rpartition("/")[2] for path in staged.find("part-*")]
     staged.date_in_order(sorted(names, key=lambda name: int(name.split("-")[1])))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(staged.path)

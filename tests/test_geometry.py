@@ -85,6 +85,19 @@ def test_nearest_point_is_that_of_a_full_search(spark, grid):
     assert_same(rows.select("lat", "lng", nearest_point().alias("point")), expected)
 
 
+@pytest.mark.parametrize("grid", GRIDS.values(), ids=GRIDS)
+def test_nearest_point_from_afar_also_almost_in_line_with_a_side(spark, grid):
+    chance = np.random.default_rng(11)
+    north, east = chance.choice([-1, 1], (2, 400)) * 10 ** chance.uniform(-1, 2, (2, 400))
+    # Great circles that leave the grid due east or west, along which two rows come close to a tie.
+    in_line = np.degrees(np.arctan(np.tan(np.radians(grid.south)) * np.cos(np.radians(east))))
+    lat = np.clip(np.where(chance.random(400) < 0.5, grid.south, in_line) + north, -90, 90)
+    lng = (grid.east + east + 180) % 360 - 180
+    rows = spark.createDataFrame(pa.table({"lat": lat, "lng": lng})).repartition(4).withColumn("grid", grid.layout())
+    expected = [(*spot, brute.nearest_point(*spot, grid)) for spot in zip(lat, lng)]
+    assert_same(rows.select("lat", "lng", nearest_point().alias("point")), expected)
+
+
 def test_a_tie_in_whole_metres_goes_to_the_lower_point_but_the_cell_is_the_nearer(spark):
     row = spark.createDataFrame([position(0.502, 3.0)], "lat double, lng double").withColumn("grid", HOME_GRID.layout())
     assert tuple(row.select(nearest_point(), HOME_GRID.cell()).first()) == (3, 103)
