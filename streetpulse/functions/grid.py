@@ -211,8 +211,8 @@ def _measured_point_sql() -> str:
 
     Within a row, distance grows with the difference in longitude, so one column is closest in every row. Along it,
     distance has a single minimum, at the latitude atan(tan(lat) / cos(longitude difference)), where the walk starts.
-    A quarter of the globe away or more that no longer holds, and every row is measured. The first column is always
-    measured, since it can tie from the other way round the globe.
+    Over a quarter of the globe away it has a single maximum instead, so the first row is measured too, and at just a
+    quarter every row. The first column is always measured, since it can tie by way of the globe's other side.
     """
     col = f"""CASE
         WHEN lng >= grid.west AND lng <= grid.east THEN int(rint({_EXACT_COL}))
@@ -225,7 +225,8 @@ def _measured_point_sql() -> str:
 
     southward = "sequence(_from.point - grid.cols, _from.point % grid.cols, -grid.cols)"
     westward = "sequence(_from.point, _from.point - _from.point % grid.cols, -1)"
-    is_due = "if(_south, _best.point = _to + grid.cols OR _cos_gap <= 0D, _best.point = _to + 1 OR _to % grid.cols = 0)"
+    far_row = f"_cos_gap <= 0D AND (_to < grid.cols OR _cos_gap > -{_BEARING_ERROR}D)"
+    is_due = f"if(_south, _best.point = _to + grid.cols OR {far_row}, _best.point = _to + 1 OR _to % grid.cols = 0)"
     lat, lng = _position_sql("_to")
     metres = let_sql({"_at": record_sql(lat=lat, lng=lng)}, geodesic_sql("lat", "lng", "_at.lat", "_at.lng"))
     walks = f"""aggregate(

@@ -38,14 +38,19 @@ def weighted_edges(points: DataFrame, group: Sequence[str], order: Sequence[str]
     return moves.selectExpr(*group, "int(edge_no) AS edge_no", "point", "next_point", "int(edge) AS edge")
 
 
+def weekly_edges(pings: DataFrame, grid: Grid = HOME_GRID, order: Sequence[str] = tuple(PING_ORDER)) -> DataFrame:
+    """The ``weighted_edges`` of the valid pings per driver and hour of the week, all weeks together."""
+    return weighted_edges(snap(valid_pings(pings), grid), WEEKLY_GROUP, order)
+
+
 def labelled(edges: DataFrame) -> DataFrame:
     """Add the published names ``day_hour``, ``p1`` and ``p2``. Shuffles carry the much smaller numbers."""
     return edges.withColumns({"day_hour": day_hour(), "p1": point_label("point"), "p2": point_label("next_point")})
 
 
 def driver_edges(pings: DataFrame, grid: Grid = HOME_GRID, order: Sequence[str] = tuple(PING_ORDER)) -> DataFrame:
-    """Each driver's labelled edges per hour of the week, all weeks together. ``order`` must identify a ping."""
-    return labelled(_weekly_edges(pings, grid, order)).select(*EDGE_COLUMNS)
+    """The ``weekly_edges`` under their published names. ``order`` must identify a ping."""
+    return labelled(weekly_edges(pings, grid, order)).select(*EDGE_COLUMNS)
 
 
 def path_edges(paths: DataFrame, path_id: str, labels: str) -> DataFrame:
@@ -56,7 +61,7 @@ def path_edges(paths: DataFrame, path_id: str, labels: str) -> DataFrame:
 
 def edge_average(pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
     """The traffic graph: the mean weight of all drivers' edges per hour of the week and pair of points."""
-    graph = average_weights(_weekly_edges(pings, grid, PING_ORDER), ["week_hour"])
+    graph = average_weights(weekly_edges(pings, grid), ["week_hour"])
     return graph.select("day_hour", "p1", "p2", "edge_on_avg", "edges", "drivers", "msg_key")
 
 
@@ -115,7 +120,3 @@ def driver_paths(pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
         F.size("labels").alias("points"),
         F.col("last.event_time").alias("last_time"),
     )
-
-
-def _weekly_edges(pings: DataFrame, grid: Grid, order: Sequence[str]) -> DataFrame:
-    return weighted_edges(snap(valid_pings(pings), grid), WEEKLY_GROUP, order)

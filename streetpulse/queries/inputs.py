@@ -27,9 +27,17 @@ def hops(spark: SparkSession, folder: str) -> DataFrame:
     return tracks(spark, folder).hops()
 
 
+def past_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """The pings that had arrived by the cut-off."""
+    return pings(spark, folder).where(before_cut_off("received_at"))
+
+
 def past_hops(spark: SparkSession, folder: str) -> DataFrame:
-    """The hops that were known at the cut-off."""
-    return Tracks(pings(spark, folder).where(before_cut_off("received_at"))).hops()
+    return Tracks(past_pings(spark, folder)).hops()
+
+
+def later_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "trip_requests").where(~before_cut_off("depart_at"))
 
 
 def travel_graph(spark: SparkSession, folder: str) -> TravelGraph:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streetpulse.graph import travel
-from streetpulse.operators import requests, routes
+from streetpulse.operators import edges, requests, routes
 from streetpulse.queries import inputs
 from streetpulse.sources.tables import read_table
 
@@ -35,8 +35,14 @@ def fastest_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def eta_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The graph known at the cut-off, scored against the durations of later requests."""
-    later = read_table(spark, folder, "trip_requests").where(~inputs.before_cut_off("depart_at"))
-    return travel.TravelGraph.from_hops(inputs.past_hops(spark, folder)).backtest(later)
+    graph = travel.TravelGraph.from_hops(inputs.past_hops(spark, folder))
+    return graph.backtest(inputs.later_requests(spark, folder))
+
+
+def edge_weight_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The same score for a graph of the published, count-based weights: how good their trip times are."""
+    graph = travel.TravelGraph.from_edges(edges.weekly_edges(inputs.past_pings(spark, folder)))
+    return graph.backtest(inputs.later_requests(spark, folder))
 
 
 def block_time_matrix(spark: SparkSession, folder: str) -> DataFrame:

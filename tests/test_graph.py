@@ -18,7 +18,7 @@ from streetpulse.graph.join_router import JoinRouter
 from streetpulse.graph.rank import cell_rank
 from streetpulse.graph.travel import router_for
 from streetpulse.plans.scratch import materialize
-from streetpulse.queries import inputs_sql, routing, tracks_sql, traffic, traffic_sql
+from streetpulse.queries import edges_sql, inputs_sql, routing, tracks_sql, traffic, traffic_sql
 from streetpulse.settings import MAX_LINKS_IN_TASK
 from tests import brute
 from tests.compare import assert_same, records, run_sql
@@ -27,11 +27,11 @@ ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Network:
-    """The travel graph of a folder's pings, built from the SQL for hops."""
+    """The travel graph of a folder's pings, built from SQL for timed moves."""
 
-    def __init__(self, folder: str, pings_where: str = "true") -> None:
+    def __init__(self, folder: str, pings_where: str = "true", moves: str = tracks_sql.SEGMENT_HOPS) -> None:
         times = defaultdict(list)
-        for hop in records(run_sql(inputs_sql.from_pings_where(pings_where, tracks_sql.SEGMENT_HOPS), folder)):
+        for hop in records(run_sql(inputs_sql.from_pings_where(pings_where, moves), folder)):
             times[hop.from_cell, hop.to_cell].append(round(hop.seconds * 1e6))
         self.hops = {link: len(micros) for link, micros in times.items()}
         self.cells = {cell for link in times for cell in link}
@@ -92,8 +92,7 @@ def test_fastest_trips_by_hour(spark, folder):
     assert_same(routing.fastest_trips_by_hour(spark, folder), expected)
 
 
-def test_backtest_uses_only_earlier_pings(spark, folder):
-    past = Network(folder, f"received_at < {inputs_sql.CUT_OFF}")
+def expected_scores(past: Network, folder: str) -> list[tuple]:
     hours = defaultdict(list)
     for request, start, end in located(folder):
         is_tested = None not in (request.depart_at, start, end) and 1 <= (request.actual_seconds or 0) <= 3600
@@ -104,7 +103,21 @@ def test_backtest_uses_only_earlier_pings(spark, folder):
         estimate, actual = np.array([pair for pair in tested if pair[0] is not None]).reshape(-1, 2).T
         scores = (np.abs(estimate - actual).mean(), estimate.sum() / actual.sum()) if actual.size else (None, None)
         expected.append((hour, len(tested), actual.size, *scores))
-    assert_same(routing.eta_backtest(spark, folder), expected)
+    return expected
+
+
+def test_backtest_uses_only_earlier_pings(spark, folder):
+    past = Network(folder, f"received_at < {inputs_sql.CUT_OFF}")
+    assert_same(routing.eta_backtest(spark, folder), expected_scores(past, folder))
+
+
+def test_backtest_of_the_count_based_weights(spark, folder):
+    short_edges = f"""
+        SELECT p1[7:]::int AS from_cell, p2[7:]::int AS to_cell, 5 * edge AS seconds FROM ({edges_sql.DRIVER_EDGES})
+        WHERE (80.9 * (from_cell // 100 - to_cell // 100)) ^ 2 + (211.4 * (from_cell % 100 - to_cell % 100)) ^ 2
+              <= 250 ^ 2"""
+    past = Network(folder, f"received_at < {inputs_sql.CUT_OFF}", short_edges)
+    assert_same(routing.edge_weight_backtest(spark, folder), expected_scores(past, folder))
 
 
 def test_block_time_matrix(spark, folder, network):
