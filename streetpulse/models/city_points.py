@@ -14,7 +14,7 @@ from streetpulse.spatial.nearest import nearest_place
 
 DEFAULT_POINTS = 400
 
-_PATCH_M = 40
+_PATCH_M = 60
 _ITERATIONS = 8
 
 
@@ -47,9 +47,15 @@ def _k_means(pings: DataFrame, points: int, grid: Grid) -> DataFrame:
             F.avg(plane.x()).alias("x"), F.avg(plane.y()).alias("y"), F.count("*").alias("weight")
         )
     )
-    if patches.count() > points:
-        examples = patches.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
-        model = KMeans(k=points, weightCol="weight", initSteps=1, maxIter=_ITERATIONS, seed=0).fit(examples)
+    count, mean_weight = patches.agg(F.count("*"), F.avg("weight")).first()
+    if count > points:
+        # Spark draws the first centres without regard to weight, so a busy patch goes in as many light shares.
+        shares = F.ceil(2 * F.col("weight") / mean_weight).cast("int")
+        examples = patches.select(
+            array_to_vector(F.array("x", "y")).alias("features"),
+            F.explode(F.array_repeat(F.col("weight") / shares, shares)).alias("weight"),
+        )
+        model = KMeans(k=points, weightCol="weight", maxIter=_ITERATIONS, seed=0).fit(examples)
         x, y = np.array(model.clusterCenters()).T
         patches = pings.sparkSession.createDataFrame(pa.table({"x": x, "y": y}))
     return patches.select(

@@ -3,17 +3,18 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from streetpulse.functions.grid import HOME_GRID
-from streetpulse.models.city_points import as_places
+from streetpulse.models.city_points import as_places, learn_city_points
 from streetpulse.models.segment_forecast import SegmentForecast
 from streetpulse.models.trip_duration import TripDurationModel
 from streetpulse.operators import summaries
-from streetpulse.operators.pings import pings_in_cells
+from streetpulse.operators.pings import assign_points, pings_in_cells
 from streetpulse.queries import inputs, inputs_sql, learning, tracks, tracks_sql, traffic, traffic_sql
 from streetpulse.sources.tables import read_table
 from streetpulse.spatial.nearest import nearest_place
@@ -199,6 +200,21 @@ def test_learned_points_fit_the_traffic_far_better_than_a_grid(spark, tables):
     assert snapped.dropna().count() == len(pings)
 
 
+def test_learned_points_follow_the_streets_when_false_positions_fill_the_map(spark, tables):
+    scattered = spark.range(50_000).selectExpr(
+        "-id AS ping_id",
+        "'lost' AS driver_id",
+        f"{HOME_GRID.south} + rand(1) * {HOME_GRID.north - HOME_GRID.south} AS lat",
+        f"{HOME_GRID.west} + rand(200) * {HOME_GRID.east - HOME_GRID.west} AS lng",
+        "timestamp_seconds(0) AS event_time",
+    )
+    dense = inputs.pings(spark, tables).selectExpr("*", "explode(sequence(1, 25))").select(*scattered.columns)
+    pings = pings_in_cells(dense.unionByName(scattered))
+    learned = learn_city_points(pings).selectExpr("sum(pings * rms_m * rms_m) / sum(pings)").first()[0]
+    even = assign_points(pings, replace(HOME_GRID, rows=20, cols=20)).selectExpr("avg(snap_m * snap_m)").first()[0]
+    assert learned <= 0.25 * even
+
+
 @pytest.mark.parametrize("source", ["tables", "awkward_tables"])
 def test_speed_clusters_are_stable(spark, request, source):
     folder, blocks = request.getfixturevalue(source), defaultdict(list)
