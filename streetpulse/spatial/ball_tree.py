@@ -14,7 +14,7 @@ from streetpulse.functions.geodesy import (
 )
 
 # Covers the error of computed distances where the triangle inequality is relied on.
-_SLACK_M = 0.005
+SLACK_M = 0.005
 
 
 def earth_centred(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
@@ -53,7 +53,7 @@ class BallTree:
             is_central = off_middle == np.minimum.reduceat(off_middle, starts)[node]
             centre = points[:, np.maximum.reduceat(np.arange(count) * is_central, starts)]
             radius = np.maximum.reduceat(geodesic(points, centre[:, node]) + extent, starts)
-            self.levels.append((np.ascontiguousarray(centre), radius + _SLACK_M))
+            self.levels.append((np.ascontiguousarray(centre), radius + SLACK_M))
             order = np.lexsort((points[(high - low).argmax(axis=0)[node], np.arange(count)], node))
             points, extent, ids = points[:, order], extent[order], ids[order]
         self.ids = ids

@@ -13,13 +13,13 @@ from streetpulse.plans.arrays import Arrays, apply_to_cogroups
 from streetpulse.plans.scratch import materialize
 from streetpulse.plans.sizes import on_all_cores
 from streetpulse.settings import MAX_BROADCAST_PLACES
-from streetpulse.spatial.ball_tree import BallTree
+from streetpulse.spatial.ball_tree import SLACK_M, BallTree
 
 _MATCH = "place_id bigint, metres double"
 
-_PLACES_PER_TILE = 20_000
+_PLACES_PER_TILE = 5_000
 _MAX_TILES = 1_000_000
-_POINTS_PER_GROUP = 200_000
+_POINTS_PER_GROUP = 50_000
 
 
 def nearest_place(pings: DataFrame, places: DataFrame, tie_m: float = 1.0, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,16 +37,15 @@ def nearest_place(pings: DataFrame, places: DataFrame, tie_m: float = 1.0, keep:
     if count <= limit:
         return pings.withColumn("match", once(_match(_tree_of(places), tie_m))).select("ping_id", *keep, "match.*")
     tiles = min(count // min(limit, _PLACES_PER_TILE) + 1, _MAX_TILES)
-    found = _nearest_by_tiles(pings.selectExpr("ping_id AS id", "lat", "lng"), places, tiles, tie_m)
-    found = found.withColumnRenamed("id", "ping_id")
+    found = _nearest_by_tiles(pings.drop(*keep), places, tiles, tie_m)
     return pings.select("ping_id", *keep).join(found, "ping_id") if keep else found
 
 
-def _nearest_by_tiles(points: DataFrame, places: DataFrame, tiles: int, tie_m: float) -> DataFrame:
+def _nearest_by_tiles(pings: DataFrame, places: DataFrame, tiles: int, tie_m: float) -> DataFrame:
     """Group the places around evenly drawn pivots, so that tiles are small where places are dense.
 
-    Only the pivots and their tiles' radii are broadcast. A point visits the few tiles that can hold something
-    as near as its nearest pivot, and a tile that very many points visit is searched in several groups.
+    Only the pivots and their tiles' radii are broadcast. Each ping searches the tile of its nearest pivot. The few
+    that are closer to that tile's border than to the place found there then search all tiles within reach.
     """
     draw = F.xxhash64("place_id")
     pivots = places.groupBy(F.pmod(draw, tiles)).agg(F.min_by(F.struct("*"), draw).alias("pivot")).select("pivot.*")
@@ -54,27 +53,57 @@ def _nearest_by_tiles(points: DataFrame, places: DataFrame, tiles: int, tie_m: f
     tiled = places.withColumn("pivot", _match(_tree_of(pivots), tie_m=1e-6))
     tiled = materialize(tiled.selectExpr(*places.columns, "pivot.place_id AS tile", "pivot.metres AS from_pivot"))
     radii = tiled.groupBy(F.col("tile").alias("place_id")).agg(F.max("from_pivot").alias("extent"))
-    directory = _tree_of(pivots.join(radii, "place_id"))
+    prospects = _prospects(_tree_of(pivots.join(radii, "place_id")), tie_m)
 
-    def tiles_to_visit(lat: np.ndarray, lng: np.ndarray) -> pa.Array:
-        index, tile, _ = directory.contenders(lat, lng, tie_m)
-        return pa.ListArray.from_arrays(np.searchsorted(index, np.arange(len(lat) + 1)), tile)
+    at_home = pings.withColumn("tiles", prospects).selectExpr(
+        *pings.columns, "tiles[0].tile AS tile", "coalesce(get(tiles, 1).at_least, double('inf')) AS to_border"
+    )
+    found = materialize(_search_tiles(at_home, tiled, tie_m).drop("tile"))
+    reach = F.col("metres") + tie_m + SLACK_M
+    is_settled = F.col("to_border") > reach
+    visits = found.where(~is_settled).select("*", F.inline(prospects)).where(F.col("at_least") <= reach)
+    corrected = (
+        _search_tiles(visits.select(*pings.columns, "tile"), tiled, tie_m)
+        .groupBy("ping_id")
+        .agg(F.min(F.struct(F.floor(F.col("metres") / tie_m), "place_id", "metres")).alias("best"))
+        .select("ping_id", "best.place_id", "best.metres")
+    )
+    return found.where(is_settled).select(*corrected.columns).unionByName(corrected)
+
+
+def _prospects(directory: BallTree, tie_m: float) -> Column:
+    """The tiles that can hold a position's nearest place, its own first, with how far their places are ``at_least``.
+
+    A place is nearer to its own pivot than to the position's. By the triangle inequality it is then at least half
+    as far away as the two pivots' distances differ.
+    """
+
+    def prospects(lat: np.ndarray, lng: np.ndarray) -> pa.Array:
+        index, tile, metres = directory.contenders(lat, lng, tie_m)
+        order, starts = np.lexsort((metres, index)), np.searchsorted(index, np.arange(len(lat) + 1))
+        at_least = (metres[order] - metres[order][starts[index]]) / 2
+        entries = pa.StructArray.from_arrays([tile[order], at_least], ["tile", "at_least"])
+        return pa.ListArray.from_arrays(starts, entries)
+
+    return _per_position(prospects, "array<struct<tile: bigint, at_least: double>>")
+
+
+def _search_tiles(visits: DataFrame, tiled: DataFrame, tie_m: float) -> DataFrame:
+    """Add to each visit the nearest place of its ``tile``. A tile with very many visits is searched in groups."""
 
     def search(group: Arrays, tile: Arrays) -> Mapping:
         ids, metres = BallTree(tile["place_id"], tile["lat"], tile["lng"]).nearest(group["lat"], group["lng"], tie_m)
-        return {"id": group["id"], "place_id": ids, "metres": metres}
+        return {**group, "place_id": ids, "metres": metres}
 
-    visits = materialize(points.withColumn("tile", F.explode(_per_position(tiles_to_visit, "array<bigint>"))))
+    visits = materialize(visits)
     salts = materialize(visits.groupBy("tile").agg(F.ceil(F.count("*") / _POINTS_PER_GROUP).alias("salts")))
-    offers = apply_to_cogroups(
-        visits.join(salts, "tile").selectExpr("tile", "id", "lat", "lng", "pmod(xxhash64(id), salts) AS salt"),
-        tiled.join(salts, "tile").selectExpr("tile", *places.columns, "explode(sequence(0L, salts - 1)) AS salt"),
+    return apply_to_cogroups(
+        visits.join(salts, "tile").selectExpr(*visits.columns, "pmod(xxhash64(ping_id), salts) AS salt"),
+        tiled.join(salts, "tile").selectExpr("tile", "place_id", "lat", "lng", "explode(sequence(0L, salts - 1)) salt"),
         ["tile", "salt"],
         search,
-        f"id bigint, {_MATCH}",
+        f"{visits.schema.toDDL()}, {_MATCH}",
     )
-    best = F.min(F.struct(F.floor(F.col("metres") / tie_m), "place_id", "metres"))
-    return offers.groupBy("id").agg(best.alias("best")).select("id", "best.place_id", "best.metres")
 
 
 def _tree_of(places: DataFrame) -> BallTree:
