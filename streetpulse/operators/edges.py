@@ -15,6 +15,7 @@ from streetpulse.functions.grid import HOME_GRID, Grid, point_label
 from streetpulse.operators.messages import segment_key
 from streetpulse.operators.pings import PING_INTERVAL_SECONDS, PING_ORDER, snap, valid_pings
 from streetpulse.plans.joins import look_up
+from streetpulse.plans.scratch import materialize
 from streetpulse.plans.timeline import Timeline, total
 
 WEEKLY_GROUP = ["driver_id", "week_hour"]
@@ -24,18 +25,21 @@ EDGE_COLUMNS = ["driver_id", "day_hour", "edge_no", "p1", "p2", "edge"]
 def weighted_edges(points: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per change of ``point`` in each group: ``edge_no``, ``point``, ``next_point`` and the weight ``edge``.
 
-    No path is ever built as a list. Ordinary groups take one shuffle; groups so heavy that the timeline cuts
-    them get their weights from a separate count.
+    No path is ever built as a list, and the pings are shuffled once. If a group is so heavy that the timeline cuts
+    it, the much smaller table of stays is stored, and that group's numbers and weights are completed from it.
     """
     paths = Timeline(points.select(*group, *order, "point"), group, order)
     is_move = "point != next_point"
-    stays = paths.running(paths.stays("point"), edge_no=total(F.expr(f"int({is_move})")))
+    moves = total(F.expr(f"int({is_move})"))
     at_point = Window.partitionBy(*paths.slice_keys, "point")
-    moves = stays.withColumn("edge", F.sum("length").over(at_point)).where(is_move)
+    stays = paths.running_per_slice(paths.stays("point"), edge_no=moves)
+    stays = stays.withColumn("edge", F.sum("length").over(at_point))
     if paths.is_cut:
-        weights = paths.heavy(paths.rows).groupBy(*group, "point").count()
-        moves = look_up(moves, weights, [*group, "point"], "left").withColumn("edge", F.coalesce("count", "edge"))
-    return moves.selectExpr(*group, "int(edge_no) AS edge_no", "point", "next_point", "int(edge) AS edge")
+        stays = materialize(stays.drop(*order))
+        weights = paths.heavy(stays).groupBy(*group, "point").agg(F.sum("length").alias("in_all_slices"))
+        stays = look_up(paths.carry_over(stays, edge_no=moves), weights, [*group, "point"], "left")
+        stays = stays.withColumn("edge", F.coalesce("in_all_slices", "edge"))
+    return stays.where(is_move).selectExpr(*group, "int(edge_no) edge_no", "point", "next_point", "int(edge) edge")
 
 
 def weekly_edges(pings: DataFrame, grid: Grid = HOME_GRID, order: Sequence[str] = tuple(PING_ORDER)) -> DataFrame:

@@ -149,12 +149,19 @@ class Timeline:
         ).drop("_lane", "_unsure")
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add each fold over the key's ``rows`` up to and including the current one."""
+        """Add each fold over the key's ``rows`` up to and including the current one, under a new name."""
+        return self.carry_over(self.running_per_slice(rows, **folds), **folds)
+
+    def running_per_slice(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """The first half of ``running``: the folds start afresh in every slice."""
         so_far = self.slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.sliced(rows)
-        within = rows.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
+        within = {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
+        return self.sliced(rows).withColumns(within)
+
+    def carry_over(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """The second half of ``running``, which reads heavy keys twice. It broadcasts one row per slice of them."""
         if not self.is_cut:
-            return within
+            return rows
         carried = {f"_carried_{name}": fold for name, fold in folds.items()}
         before = (
             self.heavy(rows)
@@ -163,7 +170,7 @@ class Timeline:
             .withColumns({name: fold.aggregate(name).over(self._earlier_slices()) for name, fold in carried.items()})
         )
         return (
-            within.join(F.broadcast(before), self.slice_keys, "left")
+            rows.join(F.broadcast(before), self.slice_keys, "left")
             .withColumns({name: fold.combine(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()})
             .drop(*carried)
         )
