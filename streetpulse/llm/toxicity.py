@@ -209,9 +209,13 @@ def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
 
 
 def _features(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Length counts only beside a flagged window, so that no text is toxic by its length alone."""
-    any_flagged = flagged > 0
-    return np.column_stack([np.ones(len(flagged)), any_flagged, np.log1p(flagged), any_flagged * np.log1p(windows)])
+    """A constant, and the flagged windows against the text's length and against the chance spread at that length.
+
+    Their bare number would make any very long text toxic by its false alarms.
+    """
+    windows = np.maximum(windows, 1)
+    share, surprise = 100 * flagged / windows, 10 * flagged / np.sqrt(windows)
+    return np.column_stack([np.ones(len(flagged)), np.log1p(share), np.log1p(surprise)])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
