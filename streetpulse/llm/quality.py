@@ -26,6 +26,7 @@ _UNITS_PER_NAT = 10_000
 
 # A score is the mean over this many n-grams more than the text has, so that a few odd words reject no short text.
 _NEUTRAL_GRAMS = 50
+_PSEUDO_COUNT = 25
 
 
 @dataclass(frozen=True)
@@ -38,16 +39,16 @@ class QualityModel:
 def fit_quality(trusted: DataFrame, raw: DataFrame, buckets: int = 16_384) -> QualityModel:
     """Count every n-gram of every ``text`` of both tables. Tasks pre-aggregate, and only the buckets are collected.
 
-    The trusted multinomial is smoothed towards the raw one, so without trusted text every ratio is 0.
+    Both multinomials are smoothed alike at the size of the trusted text, so buckets that it says little about get
+    ratios near 0. Without trusted text, all ratios are 0.
     """
     in_trusted, in_raw = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
-    trusted_total, raw_total = sum(in_trusted.values()) + buckets, sum(in_raw.values()) + buckets
-    ratios = []
-    for bucket in range(buckets):
-        raw_share = (in_raw.get(bucket, 0) + 1) / raw_total
-        trusted_share = (in_trusted.get(bucket, 0) + buckets * raw_share) / trusted_total
-        ratios.append(round(_UNITS_PER_NAT * math.log(trusted_share / raw_share)))
-    return QualityModel(tuple(ratios))
+    scale = sum(in_trusted.values()) / max(sum(in_raw.values()), 1)
+    ratios = (
+        (in_trusted.get(bucket, 0) + _PSEUDO_COUNT) / (in_raw.get(bucket, 0) * scale + _PSEUDO_COUNT)
+        for bucket in range(buckets)
+    )
+    return QualityModel(tuple(round(_UNITS_PER_NAT * math.log(ratio)) for ratio in ratios))
 
 
 def judge_quality(documents: DataFrame, model: QualityModel, min_score: float = -0.05) -> DataFrame:
