@@ -4,6 +4,8 @@ A string that many unrelated owners have is a copied example; one that a single
 probably that owner's own. Only SHA-256 digests of the candidates leave the scan, never the candidates themselves.
 """
 
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,25 +22,31 @@ LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 class Kind:
     """A pattern whose leftmost, non-overlapping matches are candidates if their ``group`` has ``min_length``.
 
-    Candidates of a *base* kind are always reported. The others are reported only if they look live.
+    Candidates of a *base* kind are always reported. The others are reported only if they look live. Every match holds
+    one of the ``clues``, so texts without any are spared the much slower pattern.
     """
 
     name: str
     pattern: str
-    is_base: bool
+    clues: Sequence[str] = ("",)
+    is_base: bool = False
     group: int = 0
     min_length: int = 8
 
 
+# The published prefixes of tokens for code hosting, chat, payment and cloud services, and of signed web tokens.
+_VENDOR_PREFIX = "gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ"
+_ASSIGNMENT = r"(?i)(password|passwd|secret|token|api_?key)[\x22\x27]? *[:=] *[\x22\x27]?([\w+/.=-]+)"
+_MIXED_CHARACTERS = r"(?=[A-Za-z_]*+[0-9])(?=[a-z0-9_]*+[A-Z])(?=[A-Z0-9_]*+[a-z])"
+
 KINDS = (
-    Kind("assign", r"(?i)(password|passwd|secret|token|api_?key)[\x22\x27]? *[:=] *[\x22\x27]?([\w+/.=-]+)", True, 2),
-    Kind("access", r"AKIA[A-Z0-9]{12,}", True),
-    Kind("hex", r"[0-9a-f]{32,}", True),
-    # The published prefixes of tokens for code hosting, chat, payment and cloud services, and of signed web tokens.
-    Kind("vendor", r"(?<![\w-])(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ)[\w.-]{16,}", False),
-    Kind("url", r"(?<=://)[^\s/:@]++:([^\s/@]++)(?=@)", False, 1),
-    Kind("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]++)-----END [A-Z ]*PRIVATE KEY-----", False, 1),
-    Kind("opaque", r"(?<!\w)(?=\w{24})(?=[A-Za-z_]*+[0-9])(?=[a-z0-9_]*+[A-Z])(?=[A-Z0-9_]*+[a-z])\w++", False),
+    Kind("assign", _ASSIGNMENT, [":", "="], is_base=True, group=2),
+    Kind("access", r"AKIA[A-Z0-9]{12,}", ["AKIA"], is_base=True),
+    Kind("hex", r"[0-9a-f]{32,}", is_base=True),
+    Kind("vendor", rf"(?<![\w-])(?:{_VENDOR_PREFIX})[\w.-]{{16,}}", ["_", "-", "AIza", "eyJ"]),
+    Kind("url", r"(?<=://)[^\s/:@]++:([^\s/@]++)(?=@)", ["://"], group=1),
+    Kind("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]++)-----END [A-Z ]*PRIVATE KEY-----", ["KEY-----"], group=1),
+    Kind("opaque", rf"(?<!\w)(?=\w{{24}}){_MIXED_CHARACTERS}\w++", string.digits),
 )
 
 # What people write where a credential belongs.
@@ -117,7 +125,8 @@ def _matches_sql(number: int, kind: Kind) -> str:
         {"matches": f"regexp_extract_all(text, {pattern}, 0)", "gaps": f"split(text, {pattern})"},
         f"transform(found, (value, i) -> {match})",
     )
-    found = {"found": f"regexp_extract_all(coalesce(text, ''), {pattern}, {kind.group})"}
+    has_clue = " OR ".join(f"contains(text, '{clue}')" for clue in kind.clues)
+    found = {"found": f"if({has_clue}, regexp_extract_all(text, {pattern}, {kind.group}), array())"}
     return let_sql(found, f"if(size(found) = 0, array(), {located})")
 
 
