@@ -15,7 +15,9 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 
-def format_conversations(messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
     """One row for each path that ``best_paths`` chooses, which also says how odd messages are treated.
 
     It has ``conv_id``, ``leaf_id``, ``branch``, ``path_score``, the ``formatted`` text, and its ``loss_mask``: the

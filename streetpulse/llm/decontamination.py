@@ -57,8 +57,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows without a hit word, with all their columns."""
-    searched = find_contamination(documents.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, window_words)
-    return searched.where("contamination.n_hit = 0").select("row.*")
+    packed = documents.select(F.struct("*").alias("row"), "doc_id", "text")
+    return find_contamination(packed, benchmark, window_words).where("contamination.n_hit = 0").select("row.*")
 
 
 def _blocks(items: DataFrame) -> list[DataFrame]:

@@ -115,15 +115,14 @@ def bootstrap(mentions: DataFrame, min_confidence: float) -> DataFrame:
 
 def _score_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
     """Each ``pattern`` with the ``kind`` that its known instances support most, and the ``confidence`` in that."""
+    votes = f"known + {_UNKNOWN_WEIGHT} * (size - known) + 1"
     return (
         edges.join(known, "instance")
         .groupBy("pattern", "size", "kind")
         .agg(F.sum(F.col("confidence").cast("decimal(7, 6)")).alias("support"), F.count("*").alias("known"))
         .groupBy("pattern", "size")
         .agg(F.max(F.struct("support", "kind")).alias("best"), F.sum("known").alias("known"))
-        .selectExpr(
-            "pattern", "best.kind", f"double(best.support) / (known + {_UNKNOWN_WEIGHT} * (size - known) + 1) confidence"
-        )
+        .selectExpr("pattern", "best.kind", f"double(best.support) / ({votes}) AS confidence")
     )
 
 

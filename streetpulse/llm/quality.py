@@ -57,7 +57,7 @@ def judge_quality(documents: DataFrame, model: QualityModel, min_score: float =
     It counts ``n_words``, their ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
     line) and ``n_repeat_words`` (words in any five-word window that the text holds twice). ``base_failed`` is true
     for fewer than ten words or over 20% repeated ones. ``score`` is the mean log ratio of the n-grams in nats, and a
-    text is ``kept`` if it has not failed and scores at least ``min_score``. Null counts as empty: it scores 0 and fails.
+    text is ``kept`` if it has not failed and scores at least ``min_score``. Null is empty: it scores 0 and fails.
     """
     word, pair = _buckets_sql("hashes[i]", "hashes[i + 1]", len(model.log_ratios))
     bindings = {

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries. Each takes a session and a folder of ``NAME.parquet`` tables, and covers all their rows."""
+"""Ready-made corpus queries. Each takes a session and a folder of ``NAME.parquet`` tables, and covers all rows."""
 
 import os
 

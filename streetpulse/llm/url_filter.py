@@ -21,7 +21,8 @@ STRICT_TERMS = frozenset("camgirl camgirls cialis hentai keygen milf porn porno
 # Terms that also have innocent uses: topics of spam and advertising sites weigh 2, and what goes with them weighs 1.
 _TOPICS = """ads adserver adult bet bets betting casino casinos crack escort escorts gambling jackpot loan loans lottery
     nude nudes payday pharmacy pill pills poker replica roulette sex sexy slots spam torrent webcam""".split()
-_LURES = "bonus buy cash cheap click dating discount farm free girls hot instant prize track tracker win winner x".split()
+_LURES = """bonus buy cash cheap click dating discount farm free girls hot instant prize track tracker win winner
+    x""".split()
 SOFT_TERMS = dict.fromkeys(_TOPICS, 2) | dict.fromkeys(_LURES, 1)
 
 _HOST_AND_PATH = r"://(?P<host>[^/?#]*)(?P<path>[^?#]*)"

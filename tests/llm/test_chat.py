@@ -45,7 +45,7 @@ def test_best_paths_of_deep_wide_and_broken_trees(spark, without_broadcasts, bra
     parents = {number: chance.choice([None, 9999, *range(max(0, number - 12), number)]) for number in range(200)}
     parents |= {number: number - 1 for number in range(300, 333)} | dict.fromkeys(range(401, 520), 400) | {400: None}
     messages = [(1, number, parent, "user", "hi", float(chance.randrange(3))) for number, parent in parents.items()]
-    lost = [(2, number, parent, "user", "hi", 1.0) for number, parent in [(600, 601), (601, 600), (602, 600), (603, 603)]]
+    lost = [(2, *reply, "user", "hi", 1.0) for reply in [(600, 601), (601, 600), (602, 600), (603, 603)]]
     found = best_paths(frame(spark, [*messages, *messages[:9], *lost, (None,) * 6], MESSAGES), branches)
     assert_same(found.select("leaf_id", "branch", "depth", "message_id"), by_walking_up(messages, branches))
 

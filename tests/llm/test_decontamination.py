@@ -65,7 +65,8 @@ def test_short_shared_and_odd_items(spark, configure, limit):
     configure(MAX_BENCHMARK_BYTES, limit)
     chance = random.Random(4)
     items = [(number, prose(number, chance.randrange(3, 12), vocabulary=6)) for number in range(25)]
-    items += [(2, "Same, ROW!"), (10, "same row"), (None, "no_id"), (30, None), (31, "?!"), (32, "all no"), (33, "émile")]
+    items += [(2, "Same, ROW!"), (10, "same row"), (None, "no_id")]
+    items += [(30, None), (31, "?!"), (32, "all no"), (33, "émile")]
     rows = [(number, prose(100 + number, chance.randrange(40), vocabulary=7)) for number in range(150)]
     rows += [*ODD_DOCUMENTS, (500, prose(5, 200_000) + " same row")]
     found = find_contamination(documents(spark, rows), benchmark(spark, items * 2), window_words=5)

@@ -47,7 +47,8 @@ def test_contexts_discover_unseen_identifiers_round_by_round(spark, without_broa
     lines += [f"{cue} {value}" for value in local for cue in ("phone:", "ring")]
     lines += ["ring 0800/555019", f"elsewhere {local[0]}", "invoice 2024-0001", "+1 555 555 0199 rare"]
     lines += ["copied +1 555 555 0198"] * 50 + ["copied 2024-0002"]
-    lines += [f"mixed {value}" for n in range(20) for value in (f"192.0.2.{n}", f"u{n}@example.org")] + ["mixed 2024-03"]
+    lines += [f"mixed {value}" for n in range(20) for value in (f"192.0.2.{n}", f"u{n}@example.org")]
+    lines += ["mixed 2024-03"]
     rows = [(number, f"{prose(number, 3)} {line} {prose(-number - 9999, 3)}") for number, line in enumerate(lines)]
     spans = records(find_personal_data(documents(spark, rows)).selectExpr("doc_id", "inline(spans)"))
     discovered = [span for span in spans if not span.is_seed]
