@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.plans.arrays import Arrays, apply_to_batches
 from streetpulse.plans.joins import look_up
-from streetpulse.plans.scratch import materialize
+from streetpulse.plans.scratch import Rounds, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,8 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _follow(pointers: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``root`` pointer to its end, doubling the stride with every join."""
+    rounds = Rounds()
     while True:
-        jumped = materialize(pointers.join(pointers.toDF("root", "beyond"), "root"))
+        jumped = rounds.materialize(pointers.join(pointers.toDF("root", "beyond"), "root"))
         if jumped.where("root != beyond").isEmpty():
             return pointers
         pointers = jumped.selectExpr("node", "beyond AS root")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.graph.router import Router
-from streetpulse.plans.scratch import materialize
+from streetpulse.plans.scratch import Rounds, materialize
 
 
 class JoinRouter(Router):
@@ -94,7 +94,8 @@ def _settle(
     ``tag`` is SQL for the tag after following a link, and ``allowed`` for whether the link may be followed.
     A search with a ``goal`` cell drops all labels that cost more than the goal's.
     """
-    labels = materialize(seeds.withColumn("changed", F.lit(True)))
+    rounds = Rounds()
+    labels = rounds.materialize(seeds.withColumn("changed", F.lit(True)))
     while not labels.where("changed").isEmpty():
         if goal:
             bounds = labels.where(F.col("cell") == F.col(goal)).selectExpr(*search, "cost AS bound")
@@ -106,7 +107,7 @@ def _settle(
             .where(allowed)
             .selectExpr(*search, "head AS cell", "cost + step AS cost", f"{tag} AS tag", "changed")
         )
-        labels = materialize(
+        labels = rounds.materialize(
             labels.withColumn("changed", F.lit(False))
             .unionByName(offers)
             .groupBy(*search, "cell")
@@ -118,10 +119,11 @@ def _settle(
 
 def _spread(amounts: DataFrame, links: DataFrame) -> DataFrame:
     """Per search and cell, the sum of the starting amounts over all paths to it along links without a cycle."""
-    totals = materialize(amounts.selectExpr("from_cell", "cell", "amount", "amount AS fresh"))
+    rounds = Rounds()
+    totals = rounds.materialize(amounts.selectExpr("from_cell", "cell", "amount", "amount AS fresh"))
     while not totals.where("fresh > 0").isEmpty():
         wave = totals.where("fresh > 0").withColumnRenamed("cell", "tail").join(links, ["from_cell", "tail"])
-        totals = materialize(
+        totals = rounds.materialize(
             totals.withColumn("fresh", F.lit(0.0))
             .unionByName(wave.selectExpr("from_cell", "head AS cell", "fresh AS amount", "fresh"))
             .groupBy("from_cell", "cell")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.plans.arrays import Arrays, apply_to_cogroups
-from streetpulse.plans.scratch import materialize
+from streetpulse.plans.scratch import Rounds, materialize
 
 DAMPING = 0.85
 
@@ -36,10 +36,11 @@ def cell_rank(links: DataFrame, grid: Grid = HOME_GRID, tolerance: float = 1e-8)
     )
     moves = links.selectExpr("from_cell AS cell", "to_cell", "hops")
     walkers, shift = cells.selectExpr("cell", "0D AS visits", "1D AS waiting"), 0
+    rounds = Rounds()
     while True:
         by_square = (rows.withColumn("square", grid.square("cell", _SIDE, shift)) for rows in (walkers, moves))
         walked = apply_to_cogroups(*by_square, ["square"], _walk, "cell int, visits double, waiting double")
-        walkers = materialize(walked.groupBy("cell").sum("visits", "waiting").toDF(*walked.columns))
+        walkers = rounds.materialize(walked.groupBy("cell").sum("visits", "waiting").toDF(*walked.columns))
         visits, waiting = walkers.agg(F.sum("visits"), F.sum("waiting")).first()
         if (waiting or 0) <= tolerance * (1 - DAMPING):
             return cells.join(walkers.select("cell", (F.col("visits") / visits).alias("score")), "cell")

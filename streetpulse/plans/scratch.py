@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,10 +48,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer the true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it wrote on the way."""
     path = scratch_path(spark, "table")
+    with passing_scratch(spark):
+        return _store(compute(), path)
+
+
+class Rounds:
+    """Scratch tables for a loop in which each round reads only the one before, so that two exist at a time."""
+
+    def __init__(self) -> None:
+        self._folders: list[NewFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(NewFolder(scratch_folder(rows.sparkSession), "round"))
+        stored = _store(rows, f"{self._folders[-1].path}/table")
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @functools.lru_cache(maxsize=16)
