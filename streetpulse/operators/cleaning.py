@@ -10,6 +10,7 @@ from streetpulse.operators.tracks import MAX_SPEED_MPS, MAX_STEP_SECONDS
 from streetpulse.plans.timeline import Timeline
 
 _FIX = ("event_time", "lat", "lng")
+_NEIGHBOURS = {f"{side}_{name}": (name, offset) for side, offset in (("prev", -1), ("next", 1)) for name in _FIX}
 
 
 def judge_pings(pings: DataFrame) -> DataFrame:
@@ -27,20 +28,15 @@ def kept_pings(pings: DataFrame) -> DataFrame:
     return _judge_valid(_driver_timeline(pings)).where("verdict = 'kept'").select(*pings.columns)
 
 
-def ordered_tracks(pings: DataFrame) -> DataFrame:
-    """The kept pings, each track's in order within one partition, and its first marked by ``starts_track``.
+def track_pings(pings: DataFrame) -> tuple[DataFrame, Timeline]:
+    """The kept pings and their timeline. ``prev_`` and ``next_`` columns hold the time and place of the neighbours.
 
-    A track ends at a silence longer than a step may take, and wherever a heavy driver is cut.
+    ``is_inner`` is false at the ends of a track, which a silence longer than a step may take breaks off.
     """
     timeline = _driver_timeline(pings)
-    silence = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(timeline.slice_window()))
-    return (
-        _judge_valid(timeline)
-        .where("verdict = 'kept'")
-        .withColumn("starts_track", F.coalesce(silence > MAX_STEP_SECONDS * SECOND, F.lit(True)))
-        .sortWithinPartitions(*timeline.slice_keys, *PING_ORDER)
-        .select(*pings.columns, "starts_track")
-    )
+    kept = _judge_valid(timeline).where("verdict = 'kept'").drop(*_NEIGHBOURS)
+    is_inner = (_seconds("prev_", "") <= MAX_STEP_SECONDS) & (_seconds("", "next_") <= MAX_STEP_SECONDS)
+    return timeline.look_around(kept, **_NEIGHBOURS).withColumn("is_inner", is_inner.eqNullSafe(True)), timeline
 
 
 def resample_tracks(pings: DataFrame, interval_seconds: int = PING_INTERVAL_SECONDS) -> DataFrame:
@@ -69,11 +65,7 @@ def _driver_timeline(pings: DataFrame) -> Timeline:
 
 def _judge_valid(timeline: Timeline) -> DataFrame:
     flagged = timeline.with_previous("event_time").withColumn("is_repeat", F.expr("event_time <=> prev_event_time"))
-    around = timeline.also_keyed_by("is_repeat").look_around(
-        flagged.drop("prev_event_time"),
-        **{f"prev_{name}": (name, -1) for name in _FIX},
-        **{f"next_{name}": (name, 1) for name in _FIX},
-    )
+    around = timeline.also_keyed_by("is_repeat").look_around(flagged.drop("prev_event_time"), **_NEIGHBOURS)
     is_spike = (
         (_seconds("prev_", "") <= MAX_STEP_SECONDS)
         & (_seconds("", "next_") <= MAX_STEP_SECONDS)

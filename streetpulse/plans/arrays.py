@@ -1,6 +1,5 @@
 """Handing batches or groups of bounded size to a function of numpy arrays."""
 
-import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -12,13 +11,16 @@ from pyspark.sql.types import StructType
 Arrays = Mapping[str, np.ndarray]
 
 
-def apply_to_batches(rows: DataFrame, work: Callable[[Arrays], Mapping], schema: str, together: int = 1) -> DataFrame:
-    """Call ``work`` on the columns of that many consecutive Arrow batches; it returns the columns of ``schema``."""
+def apply_to_batches(rows: DataFrame, work: Callable[[Arrays], Mapping], schema: str, key: str = "") -> DataFrame:
+    """Call ``work`` on the columns of each Arrow batch; it returns the columns of ``schema``.
+
+    If the partitions are sorted by an integer ``key``, naming it keeps each of its groups within one batch.
+    """
     to_table = _table_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in itertools.batched(batches, together):
-            yield from to_table(work(_arrays(pa.Table.from_batches(chunk)))).to_batches()
+        for batch in whole_groups(batches, key) if key else batches:
+            yield from to_table(work(_arrays(pa.table(batch)))).to_batches()
 
     return rows.mapInArrow(apply, schema)
 
@@ -41,6 +43,20 @@ def apply_to_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by the integer ``key`` anew, so that no group of bounded size spans two."""
+    held = None
+    for batch in filter(len, batches):
+        batch = batch if held is None else pa.concat_batches([held, batch])
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group:
+            yield batch[:last_group]
+        held = batch[last_group:]
+    if held is not None:
+        yield held
+
+
 def _arrays(table: pa.Table) -> Arrays:
     return {name: table[name].to_numpy() for name in table.column_names}
 

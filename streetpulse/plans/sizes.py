@@ -1,6 +1,8 @@
 """Fitting the number of tasks to the work, where the size in bytes would mislead Spark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from streetpulse.settings import BATCH_BYTES_PER_CORE
 
 # Spark gives a task no less of a file than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
@@ -10,6 +12,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored data this cluster should take on in one micro-batch."""
+    return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself would decide whether to broadcast ``rows``; huge if it is unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -21,6 +28,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores // 2 * _MIN_SPLIT_BYTES else rows
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply. Adaptive execution sees only their bytes, and would merge tasks."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

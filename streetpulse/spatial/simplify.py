@@ -1,60 +1,155 @@
-"""Shrinking tracks to the pings needed to restore every position, at its time, within a tolerance."""
+"""Shrinking tracks to the pings needed to restore every position, at its time, within a tolerance.
+
+Every answer retains the ends of tracks and the sharp kinks in them, so the *stretches* between those are independent,
+and cutting there loses nothing. That also takes a shared driver id apart, whose cars make nearly every ping a kink.
+Within a stretch the answer is a shortest path over valid shortcuts (Imai and Iri, 1988).
+"""
 
 from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from streetpulse.operators.cleaning import ordered_tracks
+from streetpulse.functions.geodesy import ECCENTRICITY2, EQUATOR_RADIUS, short_range_m
+from streetpulse.operators.cleaning import track_pings
 from streetpulse.plans.arrays import Arrays, apply_to_batches
-from streetpulse.spatial.ball_tree import earth_centred, geodesic
+from streetpulse.plans.joins import look_up
+from streetpulse.plans.scratch import Rounds, materialize
+from streetpulse.plans.sizes import spread_by
+from streetpulse.plans.timeline import total
 
 TOLERANCE_M = 25.0
 
-# A task holds this many Arrow batches at a time: 200,000 pings with Spark's default batch size.
-_BATCHES_AT_ONCE = 20
+# The longest stretch that one task searches: four months of pings without a pause or a kink.
+MAX_STRETCH_PINGS = 2_000_000
 
+# The circle of the tolerance is narrowed to a polygon with this many pairs of sides, by half a percent at most.
+_DIRECTIONS = 16
 
-def simplify_tracks(pings: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
-    """The cleaned pings that must be retained.
+# Where a step of the search reaches more pings, it goes on from this many: the last ones and an even spread.
+_BEAM = 64
+_PAIRS_AT_ONCE = 2**16
 
-    Spark sorts the tracks and streams them through in chunks. A track that spans two chunks costs two more pings.
-    """
-    tracks = ordered_tracks(pings).selectExpr(
-        "ping_id", "driver_id", "unix_micros(event_time) AS time", "lat", "lng", "starts_track"
+
+def simplify_tracks(
+    pings: DataFrame, tolerance_m: float = TOLERANCE_M, max_stretch_pings: int = MAX_STRETCH_PINGS
+) -> DataFrame:
+    """The cleaned pings that must be retained. The result does not depend on partitions, batches or cuts of keys."""
+    kept, timeline = track_pings(pings)
+    times = {f"{side}time": F.unix_micros(f"{side}event_time") for side in ("prev_", "", "next_")}
+    # No line passes close to a ping and both its neighbours if it lies twice the tolerance off theirs.
+    is_fixed = F.when(F.col("is_inner"), _metres_off("prev_", "next_") > 2 * tolerance_m).otherwise(True)
+    marked = kept.withColumns(times).withColumn("is_fixed", is_fixed)
+    # A fixed ping ends one stretch and, unless it is the driver's last, starts the next.
+    numbers = "sequence(number - int(is_fixed), number - int(next_time IS NULL))"
+    stretches = (
+        timeline.running(marked, number=total(F.expr("int(is_fixed)")))
+        .withColumn("number", F.explode(F.expr(numbers)))
+        .select("ping_id", "driver_id", "time", "lat", "lng", F.xxhash64("driver_id", "number").alias("stretch"))
+    )
+    in_order = spread_by(_bounded(stretches, tolerance_m, max_stretch_pings), "stretch")
+    retained = apply_to_batches(
+        in_order.sortWithinPartitions("stretch", "time"),
+        partial(_simplify_stretches, tolerance_m),
+        "ping_id bigint, driver_id string, time bigint, lat double, lng double",
+        key="stretch",
     )
-    schema = "ping_id bigint, driver_id string, time bigint, lat double, lng double"
-    retained = apply_to_batches(tracks, partial(_simplify_chunk, tolerance_m), schema, _BATCHES_AT_ONCE)
     return retained.selectExpr("ping_id", "driver_id", "timestamp_micros(time) AS event_time", "lat", "lng")
 
 
-def _simplify_chunk(tolerance_m: float, pings: Arrays) -> Mapping:
-    breaks = pings["starts_track"][1:]
-    ends = np.append(True, breaks) | np.append(breaks, True)
-    retained = _douglas_peucker(pings["time"], pings["lat"], pings["lng"], ends, tolerance_m)
+def _metres_off(start: str, end: str) -> Column:
+    """How far a ping lies from where it would be restored between two others, named by the prefix of their columns."""
+    share = f"((time - {start}time) / ({end}time - {start}time))"
+    restored = (f"({start}{axis} + ({end}{axis} - {start}{axis}) * {share})" for axis in ("lat", "lng"))
+    return short_range_m("lat", "lng", *restored)
+
+
+def _bounded(pings: DataFrame, tolerance_m: float, limit: int) -> DataFrame:
+    """Reduce each overlong stretch to its ends if they suffice, and else split it at the worst ping well inside it."""
+    rounds = Rounds()
+    while True:
+        pings = rounds.materialize(pings)
+        overlong = materialize(pings.groupBy("stretch").count().where(F.col("count") > limit).drop("count"))
+        if overlong.isEmpty():
+            return pings
+        fix, members = F.struct("time", "lat", "lng"), pings.join(overlong, "stretch")
+        ends = members.groupBy("stretch").agg(F.min(fix).alias("first"), F.max(fix).alias("last"))
+        members = look_up(members, ends, ["stretch"]).withColumn("metres", _metres_off("first.", "last."))
+        is_inside = "16 * least(time - first.time, last.time - time) >= last.time - first.time"
+        cut = F.expr(f"if(max(metres) > {tolerance_m}, max_by(time, struct({is_inside}, metres, time)), NULL) AS cut")
+        split = (
+            look_up(members, members.groupBy("stretch").agg(cut), ["stretch"])
+            .where("cut IS NOT NULL OR time IN (first.time, last.time)")
+            .withColumn("side", F.expr("explode(if(time <=> cut, array(false, true), array(time > cut)))"))
+            .withColumn("stretch", F.xxhash64("stretch", "side"))
+        )
+        pings = pings.join(overlong, "stretch", "left_anti").unionByName(split.select(*pings.columns))
+
+
+def _simplify_stretches(tolerance_m: float, pings: Arrays) -> Mapping:
+    """Search all stretches breadth first at once. A stretch's first ping is left to the stretch that it ends."""
+    starts = np.flatnonzero(np.append(True, pings["stretch"][1:] != pings["stretch"][:-1]))
+    ends = np.append(starts[1:], len(pings["stretch"])) - 1
+    end_of = np.repeat(ends, ends - starts + 1)
+    came_from = np.full(len(end_of), -1)
+    came_from[starts] = starts
+    frontier = starts
+    while (frontier := _thinned(frontier[came_from[end_of[frontier]] < 0], end_of)).size:
+        frontier = _follow_shortcuts(pings, frontier, end_of, came_from, tolerance_m)
+
+    retained, path = np.zeros(len(end_of), bool), ends
+    while path.size:
+        retained[path] = True
+        path = came_from[path]
+        path = path[came_from[path] != path]
     return {name: values[retained] for name, values in pings.items()}
 
 
-def _douglas_peucker(time: np.ndarray, lat: np.ndarray, lng: np.ndarray, ends: np.ndarray, limit: float) -> np.ndarray:
-    """Starting from the tracks' ``ends``, retain the worst ping between each two retained ones, until all fit."""
-    points = earth_centred(lat, lng)
-
-    def error(before: np.ndarray, ping: np.ndarray, after: np.ndarray) -> np.ndarray:
-        share = (time[ping] - time[before]) / (time[after] - time[before])
-        restored = (degrees[before] + (degrees[after] - degrees[before]) * share for degrees in (lat, lng))
-        return geodesic(points[:, ping], earth_centred(*restored))
-
-    # No line passes close to a ping and both its neighbours if it lies twice the limit off theirs.
-    retained, inner = ends.copy(), np.flatnonzero(~ends)
-    retained[inner] = error(inner - 1, inner, inner + 1) > 2 * limit
-    doubtful = np.flatnonzero(~retained)
-    while doubtful.size:
-        anchors = np.flatnonzero(retained)
-        stretch = np.searchsorted(anchors, doubtful)
-        metres = error(anchors[stretch - 1], doubtful, anchors[stretch])
-        worst = np.lexsort((-metres, stretch))[np.diff(stretch, prepend=-1) > 0]
-        worst = worst[metres[worst] > limit]
-        retained[doubtful[worst]] = True
-        doubtful = doubtful[np.isin(stretch, stretch[worst]) & ~retained[doubtful]]
-    return retained
+def _thinned(frontier: np.ndarray, end_of: np.ndarray) -> np.ndarray:
+    first, after = (np.searchsorted(end_of[frontier], end_of[frontier], side) for side in ("left", "right"))
+    from_last = after - 1 - np.arange(len(frontier))
+    return frontier[(from_last < _BEAM // 2) | (from_last % np.maximum((after - first) // (_BEAM // 2), 1) == 0)]
+
+
+def _follow_shortcuts(
+    pings: Arrays, sources: np.ndarray, end_of: np.ndarray, came_from: np.ndarray, tolerance_m: float
+) -> np.ndarray:
+    """Enter in ``came_from``, and return, the new pings that a valid shortcut reaches from any of the sources.
+
+    Each ping on the way allows a polygon of velocities. A shortcut is valid if its own lies in all those before it,
+    which running minima and maxima along each direction tell without measuring every ping against every shortcut.
+    """
+    time, lat, lng = pings["time"], pings["lat"], pings["lng"]
+    angles = np.arange(_DIRECTIONS) * np.pi / _DIRECTIONS
+    low, high = (np.full((len(sources), _DIRECTIONS), bound) for bound in (-np.inf, np.inf))
+    reached, done = [], 0
+    while sources.size:
+        steps = max(1, min(done + 4, _PAIRS_AT_ONCE // len(sources)))
+        unbounded = sources + np.arange(done + 1, done + steps + 1)[:, None]
+        ahead = np.minimum(unbounded, end_of[sources])
+        elapsed, scale = time[ahead] - time[sources], _metres_per_degree(lat[sources][None])
+        north, east = np.stack([lat[ahead] - lat[sources], lng[ahead] - lng[sources]]) * scale / elapsed
+        velocity = north[..., None] * np.cos(angles) + east[..., None] * np.sin(angles)
+        # Where a degree is longer than at the source, the same metres allow less on the source's map.
+        radius = tolerance_m * np.cos(angles[1] / 2) * (scale / _metres_per_degree(lat[ahead])).min(axis=0) / elapsed
+        lows = np.maximum(np.maximum.accumulate(velocity - radius[..., None]), low)
+        highs = np.minimum(np.minimum.accumulate(velocity + radius[..., None]), high)
+        is_valid = ((lows <= velocity) & (velocity <= highs)).all(axis=2)
+        is_new = is_valid & (ahead == unbounded) & (came_from[ahead] < 0)
+        # In this order a ping's first entry is that of its nearest source, so one entry per ping is enough.
+        targets, first = np.unique(ahead[is_new], return_index=True)
+        reached.append((targets, np.broadcast_to(sources, ahead.shape)[is_new][first]))
+        goes_on = (lows[-1] <= highs[-1]).all(axis=1) & (ahead[-1] < end_of[sources])
+        sources, low, high, done = sources[goes_on], lows[-1, goes_on], highs[-1, goes_on], done + steps
+    targets, origins = map(np.concatenate, zip(*reached))
+    np.maximum.at(came_from, targets, origins)
+    return np.unique(targets)
+
+
+def _metres_per_degree(lat: np.ndarray) -> np.ndarray:
+    """North and east, stacked."""
+    squeeze = 1 - ECCENTRICITY2 * np.sin(np.radians(lat)) ** 2
+    across = np.radians(EQUATOR_RADIUS) / np.sqrt(squeeze)
+    return across * np.stack([(1 - ECCENTRICITY2) / squeeze, np.cos(np.radians(lat))])
