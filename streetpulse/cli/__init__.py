@@ -21,5 +21,5 @@ def build_parser() -> ArgumentParser:
         subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
         for option in command.options.split():
             subparser.add_argument(option, **options[option])
-        subparser.set_defaults(run=command.run, **command.defaults)
+        subparser.set_defaults(run=command.run)
     return parser

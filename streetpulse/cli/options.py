@@ -3,8 +3,8 @@
 import inspect
 import os
 from argparse import ArgumentTypeError, Namespace
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,6 @@ class Command:
     run: Callable[[SparkSession, Namespace], None]
     options: str
     job: type | None = None
-    defaults: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def summary(self) -> str:
@@ -51,7 +50,7 @@ def all_options() -> dict[str, dict]:
         "--source": topics,
         "--sink": topics,
         "--topic": {"default": HOME_TOPIC, "help": "the location topic (default: %(default)s)"},
-        "--topics": {"nargs": "+", "help": "the topics to read (default: %(default)s)"},
+        "--topics": {"nargs": "+", "help": "the topics to read (default: all location topics, or all result topics)"},
         "--max-messages": {
             "type": int,
             "default": os.environ.get("KAFKA_MAX_OFFSETS_PER_TRIGGER", DEFAULT_MAX_MESSAGES),

@@ -4,20 +4,23 @@ from argparse import Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from streetpulse.cli.options import Command, open_topics
+from streetpulse.cli.options import KAFKA_SCHEME, Command, open_topics
 from streetpulse.operators.cities import city_layouts, single_city
 from streetpulse.operators.messages import as_ping_table, decode_pings, driver_segment_key, segment_key
 from streetpulse.operators.tracks import Tracks
 from streetpulse.sources.schemas import PINGS, TRIP_REQUESTS
 from streetpulse.sources.stored import read_parquet
-from streetpulse.sources.tables import stream_files
-from streetpulse.sources.topics import HOME_TOPIC, RESULT_SUFFIX
+from streetpulse.sources.tables import ALL_FILES, stream_files
+from streetpulse.sources.topics import RESULT_SUFFIX, FolderTopics
+from streetpulse.streaming.arrival import ArrivalOrderJob
 from streetpulse.streaming.edge_feed import EdgeAverageJob, EdgeLookupJob
 from streetpulse.streaming.edge_messages import EdgeMessageJob, report_unusable
 from streetpulse.streaming.hops import SegmentTimesJob, SlowdownAlertJob
 from streetpulse.streaming.hourly import HourlyAverageJob, HourlyEdgesJob
-from streetpulse.streaming.job import StreamJob
+from streetpulse.streaming.job import StreamJob, wait_for
 from streetpulse.streaming.landing import ArchiveJob, DriverPositionsJob
 from streetpulse.streaming.request_traffic import RequestTrafficJob, requests_and_pings
 from streetpulse.streaming.windows import BlockDensityJob, DropResendsJob, TripsJob
@@ -26,6 +29,44 @@ _CONSUMING = "--source --max-messages --max-files --kafka-option --state --every
 _ON_PINGS = f"{_CONSUMING} --topic --ping-files"
 
 
+class _Streams:
+    """The streaming queries of one command: its job, and ahead of it those that put stored input in order."""
+
+    def __init__(self, spark: SparkSession, args: Namespace) -> None:
+        self.spark = spark
+        self.args = args
+        self._started: list[StreamingQuery] = []
+
+    def pings(self) -> DataFrame:
+        """Typed pings in order of arrival."""
+        spark, args = self.spark, self.args
+        if args.ping_files:
+            return self._in_order(stream_files(spark, args.ping_files, PINGS, ALL_FILES), "received_at")
+        if args.source.startswith(KAFKA_SCHEME):
+            return as_ping_table(decode_pings(open_topics(args.source, args).subscribe(spark, [args.topic])))
+        messages = FolderTopics(args.source, ALL_FILES).subscribe(spark, [args.topic])
+        return self._in_order(as_ping_table(decode_pings(messages)), "received_at")
+
+    def requests(self) -> DataFrame:
+        """Trip requests in order of departure."""
+        return self._in_order(stream_files(self.spark, self.args.requests, TRIP_REQUESTS, ALL_FILES), "depart_at")
+
+    def run(self, job: StreamJob, stream: DataFrame) -> None:
+        self._start(job, stream)
+        wait_for(*self._started)
+
+    def _in_order(self, stored: DataFrame, time: str) -> DataFrame:
+        job = ArrivalOrderJob(self.spark, f"{self.args.state}/by_{time}", time)
+        self._start(job, stored)
+        return job.ordered(stored, self.args.max_files)
+
+    def _start(self, job: StreamJob, stream: DataFrame) -> None:
+        if self.args.once:
+            job.catch_up(stream)
+        else:
+            self._started.append(job.start(stream, processingTime=self.args.every))
+
+
 def _edges(spark: SparkSession, args: Namespace) -> None:
     """The main job: turns location topics into weighted edges and publishes them."""
     if args.cities:
@@ -36,46 +77,39 @@ def _edges(spark: SparkSession, args: Namespace) -> None:
         cities = single_city(spark, args.topic, args.grid)
     key = driver_segment_key if args.key_with_driver else segment_key
     job = EdgeMessageJob(spark, args.state, cities, open_topics(args.sink, args), key)
-    _run(job, job.subscribe(open_topics(args.source, args)), args)
+    _Streams(spark, args).run(job, job.subscribe(open_topics(args.source, args)))
 
 
-def _topic_job(job: type[StreamJob], spark: SparkSession, args: Namespace) -> None:
-    _run(job(spark, args.state), open_topics(args.source, args).subscribe(spark, args.topics), args)
+def _topic_job(job: type[StreamJob], reads_results: bool, spark: SparkSession, args: Namespace) -> None:
+    messages = open_topics(args.source, args).subscribe(spark, args.topics)
+    if args.topics is None:
+        messages = messages.where(F.col("topic").endswith(RESULT_SUFFIX) == reads_results)
+    _Streams(spark, args).run(job(spark, args.state), messages)
 
 
 def _grid_job(job: type[StreamJob], spark: SparkSession, args: Namespace) -> None:
-    _run(job(spark, args.state, args.grid), _ping_stream(spark, args), args)
+    streams = _Streams(spark, args)
+    streams.run(job(spark, args.state, args.grid), streams.pings())
 
 
 def _drop_resends(spark: SparkSession, args: Namespace) -> None:
-    _run(DropResendsJob(spark, args.state), _ping_stream(spark, args), args)
+    streams = _Streams(spark, args)
+    streams.run(DropResendsJob(spark, args.state), streams.pings())
 
 
 def _slowdown_alerts(spark: SparkSession, args: Namespace) -> None:
-    history = Tracks(read_parquet(spark, args.history), args.grid).hops()
-    _run(SlowdownAlertJob(spark, args.state, history, args.grid), _ping_stream(spark, args), args)
+    streams, history = _Streams(spark, args), Tracks(read_parquet(spark, args.history), args.grid).hops()
+    streams.run(SlowdownAlertJob(spark, args.state, history, args.grid), streams.pings())
 
 
 def _request_traffic(spark: SparkSession, args: Namespace) -> None:
-    requests = stream_files(spark, args.requests, TRIP_REQUESTS, args.max_files)
-    _run(RequestTrafficJob(spark, args.state), requests_and_pings(requests, _ping_stream(spark, args), args.grid), args)
-
-
-def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    if args.once:
-        job.catch_up(stream)
-    else:
-        job.start(stream, processingTime=args.every).awaitTermination()
-
-
-def _ping_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.ping_files:
-        return stream_files(spark, args.ping_files, PINGS, args.max_files)
-    return as_ping_table(decode_pings(open_topics(args.source, args).subscribe(spark, [args.topic])))
+    streams = _Streams(spark, args)
+    both = requests_and_pings(streams.requests(), streams.pings(), args.grid)
+    streams.run(RequestTrafficJob(spark, args.state), both)
 
 
-def _on_topic(name: str, job: type[StreamJob], topic: str) -> Command:
-    return Command(name, partial(_topic_job, job), f"{_CONSUMING} --topics", job, {"topics": [topic]})
+def _on_topics(name: str, job: type[StreamJob], reads_results: bool) -> Command:
+    return Command(name, partial(_topic_job, job, reads_results), f"{_CONSUMING} --topics", job)
 
 
 def _on_grid(name: str, job: type[StreamJob]) -> Command:
@@ -84,10 +118,10 @@ def _on_grid(name: str, job: type[StreamJob]) -> Command:
 
 COMMANDS = (
     Command("edges", _edges, f"{_CONSUMING} --sink --topic --grid --cities --key-with-driver"),
-    _on_topic("archive", ArchiveJob, HOME_TOPIC),
-    _on_topic("positions", DriverPositionsJob, HOME_TOPIC),
-    _on_topic("edge-lookup", EdgeLookupJob, HOME_TOPIC + RESULT_SUFFIX),
-    _on_topic("edge-feed-average", EdgeAverageJob, HOME_TOPIC + RESULT_SUFFIX),
+    _on_topics("archive", ArchiveJob, reads_results=False),
+    _on_topics("positions", DriverPositionsJob, reads_results=False),
+    _on_topics("edge-lookup", EdgeLookupJob, reads_results=True),
+    _on_topics("edge-feed-average", EdgeAverageJob, reads_results=True),
     _on_grid("hourly-edges", HourlyEdgesJob),
     _on_grid("hourly-average", HourlyAverageJob),
     _on_grid("block-density", BlockDensityJob),

@@ -50,7 +50,7 @@ class EdgeLoads:
                 raise ValueError(f"loads are applied in order, and one later than {monday} is already in")
             return False
         load = valid_pings(pings.where(_received_in_week(monday)))
-        edges = labelled(self.history.add(snap(load, self.grid), number))
+        edges = labelled(self.history.add(snap(load, self.grid), number, is_backlog=True))
         self.edges.merge(edges.select(*EDGE_COLUMNS, week), number)
         self.applied.append(self.spark.range(1, numPartitions=1).select(week), number)
         return True

@@ -1,8 +1,8 @@
 """Joins that tolerate a heavy key on their large side."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.plans.scratch import materialize
@@ -26,10 +26,15 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     Unlike the join, a list of values lets the scan skip files and pages. With more values all rows stay.
     """
-    values = [value for (value,) in wanted.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    values = wanted.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).toArrow()[column].to_pylist()
     return stored.where(F.col(column).isin(values)) if len(values) <= _MAX_LISTED_VALUES else stored
 
 
+def is_among(column: str, integers: Collection[int]) -> Column:
+    """Like ``isin``, in one call to the JVM instead of one per value."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(integers)))})") if integers else F.lit(False)
+
+
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:
     """Give each probe the columns of its key's last fact at or before the probe's ``at``; null if none.
 

@@ -1,6 +1,5 @@
 """The few file system calls that the jobs need, for any file system that Spark can reach."""
 
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,8 +29,11 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern."""
-        found = self._files.globStatus(self._new_path(f"{self.path}/{pattern}")) or []
-        return [status.getPath().toString() for status in found]
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
+    def last_second(self, pattern: str) -> int:
+        """The latest modification time of the paths that match a glob pattern, in seconds; 0 if there are none."""
+        return max((status.getModificationTime() // 1000 for status in self._glob(pattern)), default=0)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(f"{self.path}/{name}"))
@@ -40,9 +42,18 @@ class Folder:
         finally:
             stream.close()
 
+    def rename_to(self, target: "Folder") -> None:
+        """Move to ``target``, which must not exist, in one step."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        self.path, self._path = target.path, target._path
+
+    def _glob(self, pattern: str) -> list:
+        return list(self._files.globStatus(self._new_path(f"{self.path}/{pattern}")) or [])
+
 
 class NewFolder(Folder):
-    """A uniquely named folder that this process creates. No other kind can be changed or removed."""
+    """A uniquely named folder that this process creates. No other kind can be written to or removed."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
@@ -55,21 +66,14 @@ class NewFolder(Folder):
         finally:
             stream.close()
 
-    def date_in_order(self, names: list[str]) -> None:
-        """Give the named files rising modification times, which is the order in which a file stream reads."""
-        first = int(time.time()) - len(names)
+    def date_in_order(self, names: list[str], first: int) -> None:
+        """Give the named files modification times that rise from the second ``first``; streams read in that order."""
         for second, name in enumerate(names, first):
             path = self._new_path(f"{self.path}/{name}")
             self._files.setTimes(path, second * 1000, -1)
             if second == first and self._files.getFileStatus(path).getModificationTime() != second * 1000:
                 raise OSError(f"the file system of {self.path} cannot set modification times")
 
-    def publish_as(self, target: Folder) -> None:
-        """Move to ``target``, which must not exist, in one step."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
-        self.path, self._path = target.path, target._path
-
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -3,7 +3,8 @@
 Each batch is written aside and then renamed to ``<table>/batch=<n>``. So readers never see half a batch,
 a batch that is already there is skipped, and nothing is ever overwritten. A batch can take the place of
 earlier ones; its marker file is named after the first batch that it stands for, and says how to read the table.
-One job writes a table at a time.
+Outdated batches are removed by the writer that made them, and otherwise renamed to ``_outdated-<n>``, which readers
+of Parquet folders skip. One job writes a table at a time.
 """
 
 import json
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetpulse.plans.latest import last_per_key
+from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import batch_bytes
 from streetpulse.sources.folders import Folder, NewFolder
 
 _MARKER = "_SINCE_"
 _MARKER_PATH = re.compile(rf"/batch=(\d+)/{_MARKER}(\d+)$")
 
-# Every 16th batch absorbs the 15 before it, every 256th the 255 before it, and so on.
+# Every 16th batch absorbs the 15 before it, every 256th the 255 before it, and so on, up to a full batch's size.
 _MERGE_FACTOR = 16
 
 
@@ -62,10 +65,7 @@ class StoredTable:
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``, now and then folding earlier batches in, so that reads stay fast however many there are."""
         batch = self._number(batch)
-        span = 1
-        while (batch + 1) % (span * _MERGE_FACTOR) == 0:
-            span *= _MERGE_FACTOR
-        absorbed = [number for number in self._live(batch - 1) if number > batch - span]
+        absorbed = self._absorbed_by(batch)
         if absorbed and batch not in self._since:
             together = self._scan(absorbed).unionByName(rows.withColumn("batch", F.lit(batch)))
             rows = self._current(together, batch).select(*rows.columns)
@@ -75,10 +75,20 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, self._number(batch), since=0)
 
+    def retire_outdated(self, keep_for_retry: bool = False) -> None:
+        """Put the batches that no longer count out of sight, except those that a retry of the newest one would read."""
+        needed = self._live(self.last_batch) + (self._live(self.last_batch - 1) if keep_for_retry else [])
+        for number in sorted(self._since.keys() - needed):
+            if number in self._written:
+                self._written.pop(number).remove()
+            else:
+                self.folder.child(f"batch={number}").rename_to(self.folder.child(f"_outdated-{number}"))
+            del self._since[number]
+
     def as_written(self) -> "StoredTable":
         """This table as the kind of table that wrote it, which knows which rows count."""
         marker = self._marker(self.last_batch)
-        kinds = {kind.__name__: kind for kind in (StoredTable, KeyedTable, ProvisionalTable)}
+        kinds = {kind.__name__: kind for kind in (StoredTable, KeyedTable, RevisedTable)}
         return kinds[marker["kind"]](self.spark, self.folder.path, **marker["arguments"])
 
     def _arguments(self) -> dict:
@@ -103,6 +113,17 @@ class StoredTable:
                 through = self._since[number] - 1
         return live
 
+    def _absorbed_by(self, batch: int) -> list[int]:
+        """The earlier batches that ``batch`` folds in. It ends a span also in place of a batch that was skipped."""
+        live, absorbed, span = self._live(batch - 1), [], _MERGE_FACTOR
+        while live and (batch + 1) // span > (live[0] + 1) // span:
+            in_span = [number for number in live if self._since[number] >= live[0] // span * span]
+            size = sum(self.folder.child(f"batch={number}").size_in_bytes() for number in in_span)
+            if size > batch_bytes(self.spark):
+                break
+            absorbed, span = in_span, span * _MERGE_FACTOR
+        return absorbed
+
     def _scan(self, batches: list[int]) -> DataFrame:
         schema = StructType.fromJson(self._marker(batches[0])["schema"]).add("batch", "long")
         paths = [f"{self.folder.path}/batch={number}" for number in batches]
@@ -123,16 +144,9 @@ class StoredTable:
             staged.remove()
             raise
         staged.write_text(f"{_MARKER}{since}", json.dumps(marker))
-        staged.publish_as(self.folder.child(f"batch={batch}"))
+        staged.rename_to(self.folder.child(f"batch={batch}"))
         self._since[batch], self._written[batch] = since, staged
-        if since < batch:
-            self._drop_own_outdated(needed=self._live(batch) + self._live(batch - 1))
-
-    def _drop_own_outdated(self, needed: list[int]) -> None:
-        """Remove batches that this object wrote and that not even a retry of the newest batch would read."""
-        for number in sorted(self._written.keys() - needed):
-            self._written.pop(number).remove()
-            del self._since[number]
+        self.retire_outdated(keep_for_retry=True)
 
 
 class KeyedTable(StoredTable):
@@ -163,11 +177,28 @@ class KeyedTable(StoredTable):
         return last_per_key(rows.repartition(*self.keys), self.keys, order, values).select(*rows.columns)
 
 
-class ProvisionalTable(StoredTable):
-    """A table whose rows carry a ``settled`` flag. Each batch withdraws the unsettled rows of the one before."""
+class RevisedTable(KeyedTable):
+    """A keyed table whose rows can also be withdrawn. A stored row says whether it ``stands``."""
+
+    def revise(self, rows: DataFrame, instead_of: DataFrame | None, batch: int) -> DataFrame:
+        """Put ``rows`` in the place of some of the table's rows. Only the difference is written, and returned."""
+        changes = rows.withColumn("stands", F.lit(True))
+        if instead_of is not None:
+            both = changes.unionByName(instead_of.withColumn("stands", F.lit(False)))
+            changes = both.groupBy(*self.keys).agg(
+                F.max(F.when(F.col("stands"), F.struct(*rows.columns))).alias("now"),
+                F.max(F.when(~F.col("stands"), F.struct(*rows.columns))).alias("before"),
+            )
+            changes = materialize(
+                changes.where("NOT now <=> before")
+                .selectExpr("coalesce(now, before) AS row", "now IS NOT NULL AS stands")
+                .select("row.*", "stands")
+            )
+        self.merge(changes, batch)
+        return changes
 
-    def _current(self, rows: DataFrame, last_batch: int) -> DataFrame:
-        return rows.where(F.col("settled") | (F.col("batch") == last_batch))
+    def read(self, through: int | None = None) -> DataFrame:
+        return super().read(through).where("stands").drop("stands")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -177,7 +208,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and return them as stored."""
+    """Make ``rows`` the content of the table at ``path``, for any reader of Parquet, and return them as stored."""
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows)
+    table.retire_outdated()
     return table.read()

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.plans.scratch import scratch_folder
-from streetpulse.settings import BATCH_BYTES_PER_CORE
+from streetpulse.plans.sizes import batch_bytes
 from streetpulse.sources.folders import Folder, NewFolder
 from streetpulse.sources.schemas import TABLES
 
+# As ``max_files``: each batch takes all the files that are there.
+ALL_FILES = 2**31 - 1
+
 _MIN_REPLAY_BATCHES = 2
 
+# By default Spark never reads a file that is dated a week before the newest one, as a moved or copied file can be.
+_ANY_AGE = "1000000d"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -23,11 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files at or below ``path``, oldest first, in batches limited by files or else by bytes."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:
-        reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         parent, slash, name = path.rpartition("/")
@@ -37,7 +43,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | N
 
 def replay_batches(spark: SparkSession, path: str) -> int:
     """Into how many micro-batches the table at ``path`` should be cut for this cluster."""
-    return max(_MIN_REPLAY_BATCHES, math.ceil(Folder(spark, path).size_in_bytes() / _batch_bytes(spark)))
+    return max(_MIN_REPLAY_BATCHES, math.ceil(Folder(spark, path).size_in_bytes() / batch_bytes(spark)))
 
 
 def replay_in_order(rows: DataFrame, time: str, batches: int) -> DataFrame:
@@ -45,13 +51,14 @@ def replay_in_order(rows: DataFrame, time: str, batches: int) -> DataFrame:
     spark = rows.sparkSession
     files_per_batch = spark.sparkContext.defaultParallelism
     staged = NewFolder(scratch_folder(spark), "replay")
-    # The hash splits a flood of rows that arrived at one instant.
-    in_order = rows.repartitionByRange(batches * files_per_batch, time, F.xxhash64(*rows.columns))
-    in_order.write.option("maxRecordsPerFile", 0).parquet(staged.path, mode="append")
-    names = [path.rpartition("/")[2] for path in staged.find("part-*")]
-    staged.date_in_order(sorted(names, key=lambda name: int(name.split("-")[1])))
+    write_in_order(rows, time, batches * files_per_batch, staged)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(staged.path)
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+def write_in_order(rows: DataFrame, time: str, files: int, folder: NewFolder, first_second: int = 1) -> None:
+    """Write ``rows`` as files that a stream reads in the order of ``time``, after any dated before ``first_second``."""
+    # The hash splits a flood of rows that arrived at one instant.
+    in_order = rows.repartitionByRange(files, time, F.xxhash64(*rows.columns))
+    in_order.write.option("maxRecordsPerFile", 0).parquet(folder.path, mode="append")
+    names = [path.rpartition("/")[2] for path in folder.find("part-*")]
+    folder.date_in_order(sorted(names, key=lambda name: int(name.split("-")[1])), first_second)

@@ -1,10 +1,14 @@
 """The main job: location messages in, weighted edges out as keyed JSON messages."""
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from streetpulse.operators.cities import is_usable
 from streetpulse.operators.edges import EDGE_COLUMNS, WEEKLY_GROUP, labelled
@@ -19,10 +23,12 @@ from streetpulse.operators.messages import (
 from streetpulse.operators.pings import snap_to_own_grid
 from streetpulse.plans.latest import last_per_key
 from streetpulse.sources.stored import StoredTable
-from streetpulse.sources.topics import RESULT_SUFFIX, Topics
+from streetpulse.sources.topics import RESULT_SUFFIX, Delivery, Topics
 from streetpulse.streaming.history import PathHistory
 from streetpulse.streaming.job import StreamJob
 
+MAX_CITIES = 10_000
+
 log = logging.getLogger(__name__)
 
 
@@ -50,16 +56,37 @@ class EdgeMessageJob(StreamJob):
 
     def subscribe(self, source: Topics) -> DataFrame:
         """The stream of the cities' topics."""
-        return source.subscribe(self.spark, sorted({row.topic for row in self.cities.select("topic").collect()}))
+        return source.subscribe(self.spark, sorted(self._cities_by_topic))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return judge_ping_messages(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.dead_letters.merge(rejected(rows), batch)
-        edges = labelled(self.history.add(snap_to_own_grid(accepted(rows).join(self.cities, "topic")), batch))
-        addressed = edges.select(F.concat("topic", F.lit(RESULT_SUFFIX)).alias("topic"), "city", *EDGE_COLUMNS)
-        self.sink.send(encode_edges(addressed, self.key()), batch)
+        """Past the first batch, which creates the tables, nothing empty is written or sent."""
+        is_first = batch == 0
+        if is_first or not rejected(rows).isEmpty():
+            self.dead_letters.merge(rejected(rows), batch)
+        edges = self.history.add(snap_to_own_grid(self._with_cities(accepted(rows))), batch, is_backlog=is_first)
+        if edges is not None:
+            topic = F.concat("topic", F.lit(RESULT_SUFFIX)).alias("topic")
+            addressed = labelled(edges).select(topic, "city", *EDGE_COLUMNS)
+            self.sink.send(encode_edges(addressed, self.key()), Delivery(self.job_id, batch))
+
+    def _with_cities(self, pings: DataFrame) -> DataFrame:
+        """One row per ping and city of its topic. As a constant, the cities cost no broadcast in every batch."""
+        city = self.cities.drop("topic").schema
+        by_topic = F.from_json(F.lit(json.dumps(self._cities_by_topic)), MapType(StringType(), ArrayType(city)))
+        return pings.select("*", F.inline(by_topic[F.col("topic")]))
+
+    @cached_property
+    def _cities_by_topic(self) -> dict[str, list[dict]]:
+        rows = self.cities.dropna(subset="topic").take(MAX_CITIES + 1)
+        if len(rows) > MAX_CITIES:
+            raise ValueError(f"one job serves at most {MAX_CITIES} cities")
+        by_topic = defaultdict(list)
+        for city in (row.asDict(recursive=True) for row in rows):
+            by_topic[city.pop("topic")].append(city)
+        return by_topic
 
 
 def report_unusable(settings: DataFrame) -> list[str]:

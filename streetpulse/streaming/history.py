@@ -3,34 +3,53 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetpulse.operators.edges import weighted_edges
-from streetpulse.plans.joins import narrow_to
+from streetpulse.plans.joins import is_among, narrow_to
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import shuffle_partitions
 from streetpulse.sources.stored import StoredTable
 
+# The groups of a batch with at most this many pings are listed in the scan; a larger batch's are joined.
+_MAX_LISTED_PINGS = 5000
+
 
 class PathHistory:
     """All snapped pings seen so far, one narrow row each.
 
     A late ping can change every edge of its group, so groups are recomputed from their pings. Spark's state
     store would hold a group as one ever-growing value in one task. As table rows, a group of any size is
-    spread out, and the batch transform applies unchanged.
+    spread out, and the batch transform applies unchanged. The table is partitioned by hour of the week and sorted by
+    a hash of the group, so a live batch opens two or three of the 168 partitions and skips most pages in them.
     """
 
     def __init__(self, spark: SparkSession, path: str, group: Sequence[str], order: Sequence[str]) -> None:
-        self.table = StoredTable(spark, path, sort_by=["week_hour", "driver_id"])
+        self.table = StoredTable(spark, path, partition_by=["week_hour"], sort_by=["group_hash"])
         self.group = list(group)
         self.order = list(order)
 
-    def add(self, points: DataFrame, batch: int) -> DataFrame:
-        """Store a batch of snapped pings and return all ``weighted_edges`` of the groups that it touches."""
-        self.table.merge(points.select(*self.group, *self.order, "point"), batch)
-        known = self.table.read()
-        if self.table.has_batch_before(batch):
-            touched = materialize(points.select(*self.group).distinct())
-            # A live batch touches two or three of the 168 hours, so most of the history is never read.
-            for column in self.table.sort_by:
-                known = narrow_to(known, touched, column)
-            known = known.join(touched, self.group, "left_semi")
+    def add(self, points: DataFrame, batch: int, is_backlog: bool = False) -> DataFrame | None:
+        """Store a batch of snapped pings and return all ``weighted_edges`` of the groups that it touches.
+
+        A backlog may span all hours of the week, and is sorted so that each task writes only a few of them. Any other
+        batch is skipped if it is empty, and then the result is None.
+        """
+        points = points.select(*self.group, *self.order, "point", F.xxhash64(*self.group).alias("group_hash"))
+        if is_backlog:
+            points, tasks = materialize(points), shuffle_partitions(points.sparkSession)
+            self.table.merge(points.repartitionByRange(tasks, "week_hour", "group_hash", *self.order), batch)
+            known = self._joined_with(points) if self.table.has_batch_before(batch) else points
+        elif few := points.select("week_hour", "group_hash").take(_MAX_LISTED_PINGS + 1):
+            self.table.merge(points, batch)
+            known = self._joined_with(points) if len(few) > _MAX_LISTED_PINGS else self._listed(*zip(*few))
+        else:
+            return None
         return weighted_edges(known, self.group, self.order)
+
+    def _listed(self, hours: Sequence[int], hashes: Sequence[int]) -> DataFrame:
+        return self.table.read().where(is_among("week_hour", set(hours)) & is_among("group_hash", set(hashes)))
+
+    def _joined_with(self, points: DataFrame) -> DataFrame:
+        touched = materialize(points.select(*self.group).distinct())
+        return narrow_to(self.table.read(), touched, "week_hour").join(touched, self.group, "left_semi")

@@ -1,6 +1,6 @@
 """Live travel times: hops measured on the stream, as a table of segment times or as alerts."""
 
-from abc import abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +10,29 @@ from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.pings import PING_ORDER
 from streetpulse.operators.segments import usual_times
 from streetpulse.operators.tracks import MAX_STEP_SECONDS, SEGMENT, Tracks, starts_visit
+from streetpulse.plans.joins import narrow_to
 from streetpulse.plans.scratch import materialize
-from streetpulse.sources.stored import ProvisionalTable
-from streetpulse.streaming.recent import RecentPingsJob, is_before
+from streetpulse.sources.stored import RevisedTable
+from streetpulse.streaming.recent import Arrival, RecentRowsJob, is_before
 
 TIME_WINDOW = 15 * MINUTE
 MIN_ALERT_SECONDS = 30
 ALERT_SLOWDOWN = 3
 
+_SLOT = ["window_start", *SEGMENT]
 _VISIT_START = "coalesce(visit_start, struct(event_time, ping_id))"
 
 
-class _LiveHopsJob(RecentPingsJob):
-    """Measures the hops among the recent pings after every batch.
+class _LiveHopsJob(RecentRowsJob):
+    """Measures anew the recent hops of the drivers who gain pings, since a delayed ping can change or remove them.
 
-    A hop that ends before the horizon is *settled*. The others can still be changed by a delayed ping, so each
-    batch withdraws and rewrites them. Of the pings before the horizon only a driver's last is remembered,
-    with the start of its visit, so a car may stand for days at the cost of one row.
+    Of the pings before the horizon only a driver's last is remembered, with the start of its visit, so a car may
+    stand for days at the cost of one row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grid: Grid, table: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid) -> None:
         super().__init__(spark, folder)
         self.grid = grid
-        self.table = ProvisionalTable(spark, self.path(table))
-
-    @abstractmethod
-    def report(self, hops: DataFrame) -> DataFrame:
-        """The rows to store for these hops; they keep the ``settled`` flag."""
 
     def take_in(self, pings: DataFrame) -> DataFrame:
         unknown = F.lit(None).cast("struct<event_time: timestamp, ping_id: bigint>")
@@ -56,53 +52,67 @@ class _LiveHopsJob(RecentPingsJob):
         )
         return recent.where(~is_final).unionByName(last_final)
 
-    def publish(self, recent: DataFrame, batch: int) -> None:
-        tracks = Tracks(recent, self.grid)
-        start = F.expr(_VISIT_START)
-        arrivals = tracks.arrivals().withColumns({"visit_id": start["ping_id"], "entered_at": start["event_time"]})
-        hops = tracks.hops(arrivals).withColumn("settled", is_before("left_at", self.horizon_after(batch)))
-        self.table.merge(self.report(hops), batch)
+    def revise(self, table: RevisedTable, report: Callable[[DataFrame], DataFrame], arrival: Arrival) -> DataFrame:
+        """Write and return how the ``report`` of the touched drivers' hops differs with and without the new pings."""
+        before = arrival.touched("driver_id")
+        outdated = None if before is None else report(self._hops(before))
+        return table.revise(report(self._hops(arrival.with_new(before))), outdated, arrival.batch)
+
+    def _hops(self, pings: DataFrame) -> DataFrame:
+        tracks, start = Tracks(pings, self.grid), F.expr(_VISIT_START)
+        return tracks.hops(tracks.arrivals().withColumns({"visit_id": start.ping_id, "entered_at": start.event_time}))
 
 
 class SegmentTimesJob(_LiveHopsJob):
     """Keeps each segment's travel time per quarter hour current."""
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = HOME_GRID) -> None:
-        super().__init__(spark, folder, grid, "segment_times")
-
-    def report(self, hops: DataFrame) -> DataFrame:
-        return hops.groupBy(period_start("entered_at", TIME_WINDOW).alias("window_start"), *SEGMENT, "settled").agg(
-            F.count("*").alias("hops"), F.sum("micros").alias("micros"), F.max("seconds").alias("max_seconds")
+        super().__init__(spark, folder, grid)
+        self.hops = RevisedTable(spark, self.path("hops"), [*_SLOT, "hop_id"], sort_by=["window_start"])
+        self.table = RevisedTable(spark, self.path("segment_times"), _SLOT, sort_by=["window_start"])
+
+    def publish(self, arrival: Arrival) -> None:
+        """The single hops are kept too, because a withdrawn one may have been its segment's slowest."""
+        slot = [period_start("entered_at", TIME_WINDOW).alias("window_start"), *SEGMENT]
+        changes = self.revise(self.hops, lambda hops: hops.select(*slot, "hop_id", "micros"), arrival)
+        hops, outdated = self.hops.read(), None
+        if arrival.remembered is not None:
+            touched = materialize(changes.select(*_SLOT).distinct())
+            hops, outdated = (
+                narrow_to(rows, touched, "window_start").join(touched, _SLOT, "left_semi")
+                for rows in (hops, self.table.read())
+            )
+        times = hops.groupBy(*_SLOT).agg(
+            F.count("*").alias("hops"),
+            (F.sum("micros") / F.count("*") / SECOND).alias("mean_seconds"),
+            (F.max("micros") / SECOND).alias("max_seconds"),
         )
+        self.table.revise(times, outdated, arrival.batch)
 
     def result(self) -> DataFrame:
-        return (
-            self.table.read()
-            .groupBy("window_start", *SEGMENT)
-            .agg(
-                F.sum("hops").alias("hops"),
-                (F.sum("micros") / F.sum("hops") / SECOND).alias("mean_seconds"),
-                F.max("max_seconds").alias("max_seconds"),
-            )
-        )
+        return self.table.read()
 
 
 class SlowdownAlertJob(_LiveHopsJob):
     """Raises an alert for each hop that takes far longer than is usual among its segment's hops in ``history``."""
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, grid: Grid = HOME_GRID) -> None:
-        super().__init__(spark, folder, grid, "alerts")
+        super().__init__(spark, folder, grid)
+        self.table = RevisedTable(spark, self.path("alerts"), ["hop_id"])
         self.usual_times = materialize(usual_times(materialize(history.select(*SEGMENT, "hop_id", "micros"))))
 
-    def report(self, hops: DataFrame) -> DataFrame:
+    def publish(self, arrival: Arrival) -> None:
+        self.revise(self.table, self._alerts, arrival)
+
+    def _alerts(self, hops: DataFrame) -> DataFrame:
         return (
             hops.where(F.col("seconds") >= MIN_ALERT_SECONDS)
             .join(self.usual_times, SEGMENT)
             .where(F.col("micros") > ALERT_SLOWDOWN * F.col("usual_micros"))
             .withColumn("usual_seconds", F.col("usual_micros") / SECOND)
-            .select("hop_id", "driver_id", *SEGMENT, "entered_at", "seconds", "usual_seconds", "settled")
+            .select("hop_id", "driver_id", *SEGMENT, "entered_at", "seconds", "usual_seconds")
         )
 
     def result(self) -> DataFrame:
         """The alerts that stand now."""
-        return self.table.read().drop("settled")
+        return self.table.read()

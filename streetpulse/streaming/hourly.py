@@ -7,14 +7,13 @@ from streetpulse.functions.clock import HOUR, period_start
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.edges import average_weights, labelled, weighted_edges
 from streetpulse.operators.pings import PING_ORDER, snap
-from streetpulse.plans.joins import look_up
 from streetpulse.sources.stored import KeyedTable, StoredTable
-from streetpulse.streaming.recent import RecentPingsJob
+from streetpulse.streaming.recent import Arrival, RecentRowsJob
 
 HOURLY_GROUP = ["driver_id", "hour_start", "week_hour"]
 
 
-class _OpenHoursJob(RecentPingsJob):
+class _OpenHoursJob(RecentRowsJob):
     """Remembers the snapped pings of the hours that a timely ping can still reach."""
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid) -> None:
@@ -23,10 +22,10 @@ class _OpenHoursJob(RecentPingsJob):
 
     def take_in(self, pings: DataFrame) -> DataFrame:
         snapped = snap(pings, self.grid).withColumn("hour_start", period_start("event_time", HOUR))
-        return snapped.select(*HOURLY_GROUP, *PING_ORDER, "point", F.lit(True).alias("is_new"))
+        return snapped.select(*HOURLY_GROUP, *PING_ORDER, "point")
 
     def retain(self, recent: DataFrame, horizon: int) -> DataFrame:
-        return recent.where(~_is_closed(horizon)).withColumn("is_new", F.lit(False))
+        return recent.where(~_is_closed(horizon))
 
 
 class HourlyEdgesJob(_OpenHoursJob):
@@ -37,12 +36,9 @@ class HourlyEdgesJob(_OpenHoursJob):
         # Gaining pings never shortens a group's list of edges, so upserting by number replaces the whole list.
         self.table = KeyedTable(spark, self.path("edges"), ["driver_id", "hour_start", "edge_no"])
 
-    def publish(self, recent: DataFrame, batch: int) -> None:
-        if batch > 0:
-            touched = recent.where("is_new").select(*HOURLY_GROUP).distinct()
-            recent = look_up(recent, touched, HOURLY_GROUP, "left_semi")
-        edges = labelled(weighted_edges(recent, HOURLY_GROUP, PING_ORDER))
-        self.table.merge(edges.select("driver_id", "hour_start", "edge_no", "day_hour", "p1", "p2", "edge"), batch)
+    def publish(self, arrival: Arrival) -> None:
+        edges = labelled(weighted_edges(arrival.with_new(arrival.touched(*HOURLY_GROUP)), HOURLY_GROUP, PING_ORDER))
+        self.table.merge(edges.select(*self.table.keys, "day_hour", "p1", "p2", "edge"), arrival.batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -55,10 +51,11 @@ class HourlyAverageJob(_OpenHoursJob):
         super().__init__(spark, folder, grid)
         self.table = StoredTable(spark, self.path("averages"))
 
-    def publish(self, recent: DataFrame, batch: int) -> None:
-        edges = weighted_edges(recent.where(_is_closed(self.horizon_after(batch))), HOURLY_GROUP, PING_ORDER)
-        averages = average_weights(edges, ["hour_start", "week_hour"])
-        self.table.append(averages.select("hour_start", "p1", "p2", "edge_on_avg", "edges", "msg_key"), batch)
+    def publish(self, arrival: Arrival) -> None:
+        if arrival.ends_an_hour:
+            closed = arrival.with_new(arrival.remembered).where(_is_closed(arrival.horizon))
+            means = average_weights(weighted_edges(closed, HOURLY_GROUP, PING_ORDER), ["hour_start", "week_hour"])
+            self.table.append(means.select("hour_start", "p1", "p2", "edge_on_avg", "edges", "msg_key"), arrival.batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

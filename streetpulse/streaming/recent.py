@@ -1,11 +1,15 @@
-"""The base of jobs that need each driver's pings in event order, yet have bounded memory."""
+"""The base of jobs that need their rows in event order, yet have bounded memory."""
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.functions.clock import HOUR
 from streetpulse.operators.pings import ALLOWED_DELAY, untimely_reason
+from streetpulse.plans.joins import narrow_to
+from streetpulse.plans.scratch import materialize
 from streetpulse.sources.stored import StoredTable
 from streetpulse.streaming.job import StreamJob
 
@@ -17,50 +21,84 @@ def is_before(time: str, horizon: int) -> Column:
     return F.unix_micros(time) < horizon
 
 
-class RecentPingsJob(StreamJob):
-    """Carries the pings that can still matter from batch to batch, in the table ``recent``.
+@dataclass(frozen=True)
+class Arrival:
+    """One batch: the ``new`` rows, those ``remembered`` unless it is the first, and the horizon after it."""
+
+    batch: int
+    new: DataFrame
+    remembered: DataFrame | None
+    horizon: int
+    ends_an_hour: bool
+
+    def with_new(self, earlier: DataFrame | None) -> DataFrame:
+        return self.new if earlier is None else earlier.unionByName(self.new)
+
+    def touched(self, *group: str) -> DataFrame | None:
+        """The remembered rows of the groups that have new ones. The scan skips by the first column."""
+        if self.remembered is None:
+            return None
+        groups = materialize(self.new.select(*group).distinct())
+        return narrow_to(self.remembered, groups, group[0]).join(groups, list(group), "left_semi")
+
+
+class RecentRowsJob(StreamJob):
+    """Carries the rows that can still matter from batch to batch, in the table ``recent``. By default they are pings.
 
     Pings arrive in the order of ``received_at``, and a timely one is at most two hours older. So none can lie
-    before the *horizon*, two hours behind the newest event time. What is before it is final and can be
-    forgotten. A table is used instead of Spark's state store, which would hold a heavy driver's pings as one
-    value in one task.
+    before the *horizon*, two hours behind the newest event time, and what is before it can be forgotten. A batch only
+    appends its own rows; the table is thinned out when the horizon passes a full hour, so a row is rewritten some
+    three times however small the batches are. Spark's state store would hold a heavy driver's pings as one value.
     """
 
+    sort_by = "driver_id"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.recent = StoredTable(spark, self.path("recent"))
+        self.recent = StoredTable(spark, self.path("recent"), sort_by=[self.sort_by])
         self.set_aside = StoredTable(spark, self.path("set_aside"))
-        self._last_horizon = (-1, DAWN)
+        self._clocks_after: dict[int, list[int]] = {}
 
     @abstractmethod
-    def take_in(self, pings: DataFrame) -> DataFrame:
-        """The rows that new timely pings add to ``recent``. They must keep ``event_time``."""
+    def take_in(self, rows: DataFrame) -> DataFrame:
+        """What usable new rows add to ``recent``. The ``clocks`` must still be readable from it."""
 
     @abstractmethod
     def retain(self, recent: DataFrame, horizon: int) -> DataFrame:
-        """What must be remembered of ``recent`` if no further ping lies before the horizon."""
+        """What must be remembered of ``recent`` if no further row lies before the horizon."""
 
     @abstractmethod
-    def publish(self, recent: DataFrame, batch: int) -> None:
-        """Write the output of a batch from the retained and the new rows."""
+    def publish(self, arrival: Arrival) -> None:
+        """Write what the batch changes in the output."""
+
+    def clocks(self) -> list[Column]:
+        """For each source, the time before which one of its rows rules out any more. The slowest sets the horizon."""
+        return [F.unix_micros("event_time") - ALLOWED_DELAY]
+
+    def unusable_reason(self, horizon: int) -> Column:
+        """Why a row goes to ``set_aside``, or null. Only a source that breaks the arrival order gets overtaken."""
+        return F.coalesce(untimely_reason(), F.when(is_before("event_time", horizon), "overtaken"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        horizon = self.horizon_after(batch - 1)
-        # Only a source that breaks the arrival order can deliver a timely ping from before the horizon.
-        overtaken = F.when(is_before("event_time", horizon), "overtaken")
-        judged = rows.withColumn("reason", F.coalesce(untimely_reason(), overtaken))
-        self.set_aside.merge(judged.where("reason IS NOT NULL"), batch)
-        recent = self.take_in(judged.where("reason IS NULL"))
-        if batch > 0:
-            recent = self.retain(self.recent.read(through=batch - 1), horizon).unionByName(recent)
-        self.recent.replace(recent, batch)
-        self.publish(self.recent.read(), batch)
-
-    def horizon_after(self, batch: int) -> int:
-        """The horizon once the given batch is taken in, in microseconds since 1970."""
-        if batch < 0:
-            return DAWN
-        if self._last_horizon[0] != batch:
-            newest = self.recent.read(through=batch).agg(F.unix_micros(F.max("event_time"))).first()[0]
-            self._last_horizon = (batch, DAWN if newest is None else newest - ALLOWED_DELAY)
-        return self._last_horizon[1]
+        remembered = self.recent.read(through=batch - 1) if batch > 0 else None
+        clocks = self._clocks_after.get(batch - 1) or self._read_clocks(remembered)
+        judged = rows.withColumn("reason", self.unusable_reason(min(clocks)))
+        unusable = judged.where("reason IS NOT NULL")
+        if batch == 0 or not unusable.isEmpty():
+            self.set_aside.merge(unusable, batch)
+
+        new = materialize(self.take_in(judged.where("reason IS NULL").drop("reason")))
+        later_clocks = list(map(max, clocks, self._read_clocks(new)))
+        horizon = min(later_clocks)
+        arrival = Arrival(batch, new, remembered, horizon, batch == 0 or horizon // HOUR > min(clocks) // HOUR)
+        self.publish(arrival)
+        if arrival.ends_an_hour:
+            self.recent.replace(self.retain(arrival.with_new(remembered), horizon), batch)
+        else:
+            self.recent.merge(new, batch)
+        self._clocks_after = {batch: later_clocks}
+
+    def _read_clocks(self, rows: DataFrame | None) -> list[int]:
+        if rows is None:
+            return [DAWN] * len(self.clocks())
+        return list(rows.agg(*(F.coalesce(F.max(clock), F.lit(DAWN)) for clock in self.clocks())).first())

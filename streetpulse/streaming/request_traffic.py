@@ -1,14 +1,14 @@
 """Joining the request stream with the ping stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.pings import ALLOWED_DELAY, pings_in_cells, timely_pings
 from streetpulse.operators.surroundings import LOOK_BACK, traffic_at_departure
-from streetpulse.sources.stored import ProvisionalTable, StoredTable
-from streetpulse.streaming.job import StreamJob
-from streetpulse.streaming.recent import DAWN
+from streetpulse.plans.joins import look_up
+from streetpulse.sources.stored import KeyedTable
+from streetpulse.streaming.recent import Arrival, RecentRowsJob
 
 
 def requests_and_pings(requests: DataFrame, pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
@@ -21,33 +21,39 @@ def requests_and_pings(requests: DataFrame, pings: DataFrame, grid: Grid = HOME_
     return seen.unionByName(asked, allowMissingColumns=True).withColumn("block", grid.block()).drop("cell")
 
 
-class RequestTrafficJob(StreamJob):
+class RequestTrafficJob(RecentRowsJob):
     """Answers each request at once, and corrects the answer while delayed pings can still change it.
 
     A stream-stream join would emit every pair of a request and a ping, which grows with the square of a block's
     traffic. Instead both kinds of rows wait in one table until the slower of the two streams has passed them.
+    A batch answers anew only the requests in its own blocks and in its own stretch of time.
     """
 
+    sort_by = "block"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.waiting = StoredTable(spark, self.path("waiting"))
-        self.table = ProvisionalTable(spark, self.path("answers"))
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        if batch > 0:
-            earlier = self.waiting.read(through=batch - 1)
-            can_match = F.expr(f"time + if(is_request, 0, {LOOK_BACK})") >= _horizon(earlier)
-            rows = earlier.unionByName(rows).where(can_match)
-        self.waiting.replace(rows, batch)
-        waiting = self.waiting.read()
-        answers = traffic_at_departure(waiting.where("is_request").distinct(), waiting.where("NOT is_request"))
-        self.table.merge(answers.withColumn("settled", F.col("time") < _horizon(waiting)), batch)
+        self.table = KeyedTable(spark, self.path("answers"), ["request_id"])
 
-    def result(self) -> DataFrame:
-        return self.table.read().selectExpr("id AS request_id", "block", "pings", "drivers", "last_seen_at")
+    def clocks(self) -> list[Column]:
+        return [F.expr("if(is_request, time, NULL)"), F.expr(f"if(is_request, NULL, time - {ALLOWED_DELAY})")]
+
+    def unusable_reason(self, horizon: int) -> Column:
+        return F.when(F.col("time") < horizon, "overtaken")
 
+    def take_in(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-def _horizon(waiting: DataFrame) -> int:
-    """The time before which neither stream can deliver anything more."""
-    request, ping = waiting.selectExpr("max(if(is_request, time, NULL))", "max(if(is_request, NULL, time))").first()
-    return DAWN if request is None or ping is None else min(request, ping - ALLOWED_DELAY)
+    def retain(self, recent: DataFrame, horizon: int) -> DataFrame:
+        return recent.where(F.expr(f"time + if(is_request, 0, {LOOK_BACK})") >= horizon)
+
+    def publish(self, arrival: Arrival) -> None:
+        stretches = arrival.new.groupBy("block").agg(F.min("time").alias("start"), F.max("time").alias("end"))
+        near = look_up(arrival.with_new(arrival.remembered), stretches, ["block"]).where(
+            f"time BETWEEN start - if(is_request, 0, {LOOK_BACK}) AND end + {LOOK_BACK}"
+        )
+        answers = traffic_at_departure(near.where("is_request").distinct(), near.where("NOT is_request"))
+        self.table.merge(answers.withColumnRenamed("id", "request_id").drop("time"), arrival.batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -12,33 +12,28 @@ from streetpulse.sources.stored import StoredTable
 from streetpulse.streaming.job import StateStoreJob
 
 _DELAY_SECONDS = ALLOWED_DELAY // SECOND
+_RESEND_LANES = 1024
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 class DropResendsJob(StateStoreJob):
     """Passes each distinct timely ping on once, and forgets it when no timely copy can come any more."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(spark, self.path("pings"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """An aggregation merges copies ahead of the shuffle; ``dropDuplicates`` would send them all to one task.
-
-        In a stream ``current_timestamp`` is the batch's own, also on a retry. A ping is new if it has seen only one.
-        """
+        """Copies are first dropped within lanes, so that a flood of them is shared by many tasks."""
         ping = ["driver_id", "event_time", "lat", "lng"]
         # Spark drops a row that lies exactly on the watermark, so the watermark stays a second further back.
         return (
             timely_pings(stream)
-            .select(*ping, F.current_timestamp().alias("batch_time"))
+            .select(*ping, F.pmod(F.hash("ping_id"), F.lit(_RESEND_LANES)).alias("lane"))
             .withWatermark("event_time", f"{_DELAY_SECONDS + 1} seconds")
-            .groupBy(*ping)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select(*ping)
+            .dropDuplicates([*ping, "lane"])
+            .drop("lane")
+            .dropDuplicates(ping)
         )
 
 

@@ -5,10 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from streetpulse.plans.scratch import CHECKPOINT_DIR
-from streetpulse.session import build_session
+from streetpulse.session import STATE_STORE, build_session
 from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS, Setting
 from tests import made_up
 
+# It starts much faster than RocksDB, which counts when a test restarts its job several times.
+_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,6 +23,7 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
+            STATE_STORE: _HEAP_STATE_STORE,
             "spark.ui.showConsoleProgress": "false",
             HEAVY_KEY_SLICES.key: "1",
         },

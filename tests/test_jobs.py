@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from streetpulse import cli
 from streetpulse.jobs import csv_jobs
 from streetpulse.jobs.edge_loads import EdgeLoads, weeks_received
 from streetpulse.queries import edges_sql, ingest_sql, inputs, streams_sql, tracks, tracks_sql, traffic, traffic_sql
+from streetpulse.settings import BATCH_BYTES_PER_CORE
 from streetpulse.sources.csv_files import read_lines
 from streetpulse.sources.stored import KeyedTable, read_parquet
 from streetpulse.sources.topics import FolderTopics, KafkaTopics
@@ -81,6 +83,43 @@ def test_replay_then_stream_then_average(spark, tmp_path, example):
         assert_same(averages, [(hour, p1, p2, weight * times_sent) for _, hour, _, p1, p2, weight in EXAMPLE_EDGES])
 
 
+def test_one_folder_serves_as_the_broker_for_both_topics(spark, tmp_path, example):
+    broker = tmp_path / "broker"
+    run("replay", csv=example, sink=broker, quarantine=tmp_path / "bad")
+    for _ in range(2):
+        run("edges", "--once", source=broker, sink=broker, state=tmp_path / "edges")
+    results = FolderTopics(broker).sent(spark).where("topic = 'metro-locations-result'")
+    assert_same(results.select("driver_id", "day_hour", "edge_no", "p1", "p2", "edge"), EXAMPLE_EDGES)
+    assert len(list(broker.glob("*/batch=*"))) == 2
+
+
+def test_archive_and_positions_read_all_location_topics(spark, tmp_path):
+    topics = ["metro-locations", "harbour-locations", "harbour-locations-result"]
+    sightings = [message(1, ping_json(7, *centre(5), at(0)), topic=topic) for topic in topics]
+    source = write_tables(tmp_path / "tables", ping_messages=sightings) + "/ping_messages.parquet"
+    for command, table in (("archive", "pings"), ("positions", "positions")):
+        run(command, "--once", source=source, state=tmp_path / command)
+        assert_same(read_parquet(spark, tmp_path / command / table).select("topic"), zip(topics[:2]))
+
+
+def test_decoding_twice_does_not_double_what_a_stream_reads(spark, tmp_path):
+    sightings = [message(offset, ping_json(7, *centre(cell), at(0))) for offset, cell in enumerate([5, 5, 6])]
+    messages = write_tables(tmp_path / "tables", ping_messages=sightings) + "/ping_messages.parquet"
+    for _ in range(2):
+        run("decode", messages=messages, output=tmp_path / "pings", quarantine=tmp_path / "rejected")
+    run("hourly-edges", "--once", f"--ping-files={tmp_path / 'pings'}", state=tmp_path / "job")
+    assert_same(read_parquet(spark, tmp_path / "job" / "edges").select("edge"), [(2,)])
+
+
+def test_an_archive_stored_by_driver_loses_nothing_in_small_batches(spark, configure, tmp_path, small_tables):
+    configure(BATCH_BYTES_PER_CORE, 6000)
+    by_driver = pq.read_table(f"{small_tables}/pings.parquet").sort_by("driver_id")
+    pq.write_to_dataset(by_driver, tmp_path / "archive", max_rows_per_file=1200, row_group_size=1200)
+    run("drop-resends", "--once", f"--ping-files={tmp_path / 'archive'}", state=tmp_path / "job")
+    assert len(list(tmp_path.glob("job/pings/batch=*"))) > 2
+    assert_same(read_parquet(spark, tmp_path / "job/pings"), run_sql(streams_sql.DISTINCT_TIMELY_PINGS, small_tables))
+
+
 def test_another_topic_grid_and_key(spark, tmp_path, example):
     topics, results = tmp_path / "topics", tmp_path / "results"
     run("replay", "--trial", csv=example, sink=topics, quarantine=tmp_path / "bad", topic="cabs")

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from streetpulse.sources.stored import KeyedTable, ProvisionalTable, StoredTable, read_parquet, save_table
+from streetpulse.plans.scratch import Rounds, materialize, materialize_only
+from streetpulse.settings import BATCH_BYTES_PER_CORE
+from streetpulse.sources.folders import Folder
+from streetpulse.sources.stored import KeyedTable, RevisedTable, StoredTable, read_parquet, save_table
 from tests.compare import assert_same
 
 
@@ -37,11 +40,51 @@ def test_only_outdated_batches_of_the_same_writer_are_removed(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for version in range(1, 5):
         table.replace(rows(spark, f"{version} AS version"))
-    assert batches_on_disk(tmp_path) == [0, 3, 4]
+    assert batches_on_disk(tmp_path) == [3, 4]
+    assert [path.name for path in tmp_path.glob("_outdated-*") if any(path.glob("*.parquet"))] == ["_outdated-0"]
     assert (tmp_path / "notes.txt").exists()
     assert_same(StoredTable(spark, tmp_path).read(through=3), [(3,)])
 
 
+def test_a_rerun_replaces_the_table_for_plain_readers_and_touches_nothing_else(spark, tmp_path):
+    foreign = tmp_path / "batch=77" / "_notes"
+    foreign.parent.mkdir()
+    foreign.write_text("not the table's")
+    for version in range(3):
+        save_table(rows(spark, f"{version} AS version"), tmp_path)
+    assert_same(spark.read.parquet(str(tmp_path)).select("version"), [(2,)])
+    assert foreign.exists()
+
+
+def test_merging_rewrites_no_more_than_a_batch_holds_and_bears_skipped_numbers(spark, configure, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for batch in (3, 14, 17, 20):
+        table.merge(rows(spark, "id"), batch)
+    assert batches_on_disk(tmp_path) == [17, 20]
+    configure(BATCH_BYTES_PER_CORE, 1)
+    for batch in (31, 32):
+        table.merge(rows(spark, "id"), batch)
+    assert batches_on_disk(tmp_path) == [17, 20, 31, 32]
+    assert table.read().count() == 6
+
+
+def test_a_loop_keeps_only_its_last_two_rounds(spark):
+    rounds = Rounds()
+    files = [rounds.materialize(rows(spark, "id")).inputFiles()[0] for _ in range(4)]
+    assert [Folder(spark, file).exists() for file in files] == [False, False, True, True]
+
+
+def test_only_the_result_of_a_computation_stays_in_scratch_space(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(rows(spark, "id")))
+        return steps[0].selectExpr("id + 1 AS id")
+
+    assert_same(materialize_only(spark, compute), [(1,)])
+    assert not Folder(spark, steps[0].inputFiles()[0]).exists()
+
+
 def test_merging_keeps_the_rows_and_few_folders(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     for batch in range(33):
@@ -53,12 +96,12 @@ def test_merging_keeps_the_rows_and_few_folders(spark, tmp_path):
     assert batches_on_disk(tmp_path)[0] == 15
 
 
-def test_unsettled_rows_are_withdrawn_even_by_an_empty_batch(spark, tmp_path):
-    table = ProvisionalTable(spark, tmp_path)
-    table.merge(rows(spark, "id", "id = 0 AS settled", count=2), 14)
-    assert_same(table.read(), [(0, True), (1, False)])
-    table.merge(rows(spark, "id + 2 AS id", "false AS settled"), 15)
-    assert_same(table.read(), [(0, True), (2, False)])
-    table.merge(rows(spark, "id", "false AS settled", count=0), 16)
-    assert_same(table.read(), [(0, True)])
-    assert_same(read_parquet(spark, tmp_path), [(0, True)])
+def test_a_revision_writes_only_the_difference_and_can_withdraw_rows(spark, tmp_path):
+    table = RevisedTable(spark, tmp_path, ["id"])
+    table.revise(rows(spark, "id", "'old' AS value", count=3), None, 14)
+    changes = table.revise(rows(spark, "id", "if(id = 0, 'old', 'new') AS value", count=2), table.read(), 15)
+    assert_same(changes, [(1, "new", True), (2, "old", False)])
+    assert_same(table.read(), [(0, "old"), (1, "new")])
+    table.revise(rows(spark, "id", "'none' AS value", count=0), table.read().where("id = 1"), 16)
+    assert_same(table.read(), [(0, "old")])
+    assert_same(read_parquet(spark, tmp_path), [(0, "old")])

@@ -1,6 +1,7 @@
 """The streaming jobs give the same results whatever the batches, and survive stops at the worst moment."""
 
 import json
+import os
 import random
 import statistics
 from collections import defaultdict
@@ -13,16 +14,19 @@ from pyspark.errors import StreamingQueryException
 
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.cities import single_city
-from streetpulse.operators.edges import EDGE_COLUMNS
+from streetpulse.operators.edges import EDGE_COLUMNS, WEEKLY_GROUP
+from streetpulse.operators.tracks import Tracks
 from streetpulse.queries import inputs, streams, streams_sql
+from streetpulse.session import SESSION_CONFIG, STATE_STORE
 from streetpulse.sources.schemas import TABLES
 from streetpulse.sources.tables import replay_in_order, stream_files
 from streetpulse.sources.topics import HOME_TOPIC, FolderTopics
 from streetpulse.streaming.edge_feed import EdgeAverageJob, EdgeLookupJob
 from streetpulse.streaming.edge_messages import EdgeMessageJob, last_publications
+from streetpulse.streaming.history import PathHistory
 from streetpulse.streaming.hops import SegmentTimesJob, SlowdownAlertJob
 from streetpulse.streaming.hourly import HourlyAverageJob, HourlyEdgesJob
-from streetpulse.streaming.job import StreamJob
+from streetpulse.streaming.job import RowsOvertaken, StreamJob
 from streetpulse.streaming.landing import ArchiveJob, DriverPositionsJob
 from streetpulse.streaming.request_traffic import RequestTrafficJob, requests_and_pings
 from streetpulse.streaming.windows import BlockDensityJob, DropResendsJob, TripsJob
@@ -152,7 +156,7 @@ def test_request_traffic_resumes_and_forgets(spark, tmp_path, awkward_tables):
         {requests: asked, pings: arrivals(awkward_tables)},
     )
     assert_same(finished.result(), run_sql(streams_sql.REQUEST_TRAFFIC, awkward_tables))
-    assert min(row.time for row in records(finished.waiting.read())) > at(-3600).timestamp() * 1e6
+    assert min(row.time for row in records(finished.recent.read())) > at(-3600).timestamp() * 1e6
 
 
 @pytest.mark.parametrize(
@@ -219,10 +223,45 @@ def test_edge_job_resumes_and_ignores_arrival_order(spark, tmp_path, awkward_tab
     assert job.dead_letters.read().count() == len(messages) - len(brute.decoded_pings(messages))
 
 
-def test_only_a_group_that_gains_pings_is_published_again_and_whole(spark, tmp_path):
-    def sighting(offset: int, driver: int, cell: int, seconds: int) -> tuple:
-        return message(offset, ping_json(driver, *centre(cell), at(seconds)))
+def sighting(offset: int, driver: int, cell: int, seconds: int) -> tuple:
+    return message(offset, ping_json(driver, *centre(cell), at(seconds)))
+
+
+def test_a_file_that_is_dated_back_is_read_on_resume(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "ping_messages")
+    inbox.deliver([sighting(0, 1, 5, 10)])
+    edge_job(spark, tmp_path).catch_up(inbox.stream)
+    inbox.deliver([sighting(1, 1, 6, 15)])
+    os.utime(inbox.folder / "1.parquet", (1000, 1000))
+    assert edge_job(spark, tmp_path).catch_up(inbox.stream).history.table.read().count() == 2
+
+
+def test_a_live_batch_of_the_main_job_takes_few_spark_jobs(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "ping_messages"), edge_job(spark, tmp_path)
+    inbox.deliver([sighting(number, number, 5, 0) for number in range(200)])
+    job.catch_up(inbox.stream)
+    inbox.deliver([message(200, None), *(sighting(201 + number, number, 6, 5) for number in range(199))])
+    query = job.start(inbox.stream, availableNow=True)
+    query.awaitTermination()
+    assert job.sink.sent(spark).count() == 199
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 6
 
+
+@pytest.mark.parametrize("drivers", [600, 6000], ids=["listed", "joined"])
+def test_a_batch_opens_only_its_own_hours_of_the_history(spark, tmp_path, drivers):
+    def points(count: int, hour: str, point: int):
+        columns = "string(id) AS driver_id", f"int({hour}) AS week_hour", f"{point} AS time", f"{point} AS point"
+        return spark.range(count).selectExpr(*columns)
+
+    history = PathHistory(spark, str(tmp_path), WEEKLY_GROUP, ["time"])
+    history.add(points(12_000, "id % 3", 5), 0, is_backlog=True)
+    # The other hours are damaged on purpose, so that reading them would fail.
+    for file in tmp_path.glob("batch=0/week_hour=[12]/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert history.add(points(drivers, "0", 6), 1).count() == drivers // 3
+
+
+def test_only_a_group_that_gains_pings_is_published_again_and_whole(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "ping_messages"), edge_job(spark, tmp_path)
     inbox.deliver([sighting(0, 1, 5, 10), sighting(1, 1, 6, 15), sighting(2, 2, 8, 0), sighting(3, 2, 9, 5)])
     job.catch_up(inbox.stream)
@@ -260,6 +299,62 @@ def test_a_long_stay_is_remembered_in_one_row_and_a_delayed_ping_withdraws_a_hop
     assert job.recent.read().count() == 123
 
 
+def rows_written(folder: Path, batch: int) -> dict[str, int]:
+    """How many rows a batch wrote to each of a job's tables."""
+    return {
+        part.parent.name: sum(pq.read_metadata(file).num_rows for file in part.glob("*.parquet"))
+        for part in folder.glob(f"*/batch={batch}")
+    }
+
+
+# Fifty cars that each make one slow hop, in a block of their own.
+CROWD = [
+    ping(2 * car + step, f"car {car}", car // 10 * 1000 + car % 10 * 10 + step, 40 * step)
+    for car in range(50)
+    for step in (0, 1)
+]
+ONE_MORE = ping(100, "car 0", 2, 80)
+
+
+@pytest.mark.parametrize(
+    ("job", "written"),
+    [
+        (HourlyEdgesJob, {"recent": 1, "edges": 2}),
+        (HourlyAverageJob, {"recent": 1}),
+        (SegmentTimesJob, {"recent": 1, "hops": 1, "segment_times": 1}),
+    ],
+    ids=lambda value: getattr(value, "__name__", "rows"),
+)
+def test_a_batch_of_one_ping_writes_only_its_own_groups_rows(spark, tmp_path, job, written):
+    run_batches(job(spark, tmp_path / "job"), tmp_path, CROWD, [ONE_MORE])
+    assert rows_written(tmp_path / "job", 1) == written
+
+
+def test_one_ping_writes_only_its_own_alert(spark, tmp_path):
+    quick = [(*row[:4], at((row[4] - at(0)).seconds / 8), row[5]) for row in (*CROWD, ONE_MORE)]
+    history = Tracks(spark.createDataFrame(made_up.table("pings", quick))).hops()
+    job = run_batches(SlowdownAlertJob(spark, tmp_path / "job", history), tmp_path, CROWD, [ONE_MORE])
+    assert job.result().count() == 51
+    assert rows_written(tmp_path / "job", 1) == {"recent": 1, "alerts": 1}
+
+
+def test_one_ping_answers_only_the_requests_in_its_block_anew(spark, tmp_path):
+    requests, pings = Inbox(spark, tmp_path, "trip_requests"), Inbox(spark, tmp_path, "pings")
+    job, stream = RequestTrafficJob(spark, tmp_path / "job"), requests_and_pings(requests.stream, pings.stream)
+    requests.deliver([(row[0], at(100), *row[2:4], *row[2:4], None) for row in CROWD[::2]])
+    for batch in (CROWD, [ONE_MORE]):
+        pings.deliver(batch)
+        job.catch_up(stream)
+    assert sorted(row.pings for row in records(job.result())) == [2] * 49 + [3]
+    assert rows_written(tmp_path / "job", 1) == {"recent": 1, "answers": 1}
+
+
+@pytest.mark.parametrize("job", [DropResendsJob, BlockDensityJob, TripsJob])
+def test_a_ping_that_the_watermark_drops_is_reported(spark, tmp_path, job):
+    with pytest.raises(RowsOvertaken, match="behind the watermark"):
+        run_batches(job(spark, tmp_path / "job"), tmp_path, [ping(1, "a", 5, 90_000)], [ping(2, "b", 5, 0)])
+
+
 def test_trips_close_to_the_microsecond(spark, tmp_path):
     closed = [ping(1, "a", 5, 0), ping(2, "a", 6, 299.999999)]
     still_open = [ping(3, "b", 5, 0), ping(4, "b", 6, 300)]
@@ -277,12 +372,15 @@ def test_a_ping_exactly_two_hours_late_is_still_passed_on(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [DropResendsJob, BlockDensityJob, TripsJob])
-def test_spark_state_holds_only_the_last_hours(spark, tmp_path, job):
+def test_spark_state_holds_only_the_last_hours_and_lies_off_the_heap(spark, configure, tmp_path, job):
+    configure(STATE_STORE, SESSION_CONFIG[STATE_STORE])
+    configure("spark.sql.shuffle.partitions", 1)
     inbox = Inbox(spark, tmp_path, "pings")
     inbox.deliver([ping(hour, "a", 5, 3600 * hour) for hour in range(200)])
     query = job(spark, tmp_path / "job").start(inbox.stream, availableNow=True)
     query.awaitTermination()
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 6
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_a_replayed_table_arrives_whole_and_in_order(spark, small_tables):
