@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetpulse.functions.clock import HOURS_PER_WEEK, MINUTE, SECOND, day_hour, hour_of_day, hour_of_week
-from streetpulse.functions.geodesy import short_range_m
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.graph.components import connected_components
 from streetpulse.graph.join_router import JoinRouter
@@ -21,7 +20,7 @@ from streetpulse.graph.task_router import TaskRouter
 from streetpulse.operators.pings import PING_INTERVAL_SECONDS
 from streetpulse.operators.requests import IS_LABELLED, located_requests
 from streetpulse.operators.time_table import hourly_entries, segment_profiles
-from streetpulse.operators.tracks import MAX_SPEED_MPS, SEGMENT
+from streetpulse.operators.tracks import SEGMENT
 from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize
 from streetpulse.settings import MAX_LINKS_IN_TASK
@@ -52,10 +51,9 @@ class TravelGraph:
     def from_edges(cls, edges: DataFrame, grid: Grid = HOME_GRID) -> Self:
         """The graph that ``weighted_edges`` give if each counted ping stands for five seconds.
 
-        Edges also join the end of one trip to the start of the next, so only those that fit into one step count.
+        All edges count, as they do for consumers: also those that join the end of one trip to the start of the next.
         """
-        metres = short_range_m(*grid.centre("point"), *grid.centre("next_point"))
-        moves = edges.where(metres <= MAX_SPEED_MPS * PING_INTERVAL_SECONDS).selectExpr(
+        moves = edges.selectExpr(
             "int(point) AS from_cell", "int(next_point) AS to_cell", f"edge * {PING_INTERVAL_SECONDS * SECOND}L micros"
         )
         return cls.from_hops(moves, grid)

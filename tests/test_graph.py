@@ -112,11 +112,9 @@ def test_backtest_uses_only_earlier_pings(spark, folder):
 
 
 def test_backtest_of_the_count_based_weights(spark, folder):
-    short_edges = f"""
-        SELECT p1[7:]::int AS from_cell, p2[7:]::int AS to_cell, 5 * edge AS seconds FROM ({edges_sql.DRIVER_EDGES})
-        WHERE (80.9 * (from_cell // 100 - to_cell // 100)) ^ 2 + (211.4 * (from_cell % 100 - to_cell % 100)) ^ 2
-              <= 250 ^ 2"""
-    past = Network(folder, f"received_at < {inputs_sql.CUT_OFF}", short_edges)
+    published = f"""
+        SELECT p1[7:]::int AS from_cell, p2[7:]::int AS to_cell, 5 * edge AS seconds FROM ({edges_sql.DRIVER_EDGES})"""
+    past = Network(folder, f"received_at < {inputs_sql.CUT_OFF}", published)
     assert_same(routing.edge_weight_backtest(spark, folder), expected_scores(past, folder))
 
 
