@@ -15,7 +15,10 @@ from streetpulse.spatial.nearest import nearest_place
 DEFAULT_POINTS = 400
 
 _PATCH_M = 60
-_ITERATIONS = 8
+
+# k-means runs until no point moves further than this in a round.
+_SETTLED_M = 1.0
+_NO_ROUND_LIMIT = 2**31 - 1
 
 
 def learn_city_points(pings: DataFrame, points: int = DEFAULT_POINTS, grid: Grid = HOME_GRID) -> DataFrame:
@@ -55,7 +58,7 @@ def _k_means(pings: DataFrame, points: int, grid: Grid) -> DataFrame:
             array_to_vector(F.array("x", "y")).alias("features"),
             F.explode(F.array_repeat(F.col("weight") / shares, shares)).alias("weight"),
         )
-        model = KMeans(k=points, weightCol="weight", maxIter=_ITERATIONS, seed=0).fit(examples)
+        model = KMeans(k=points, weightCol="weight", maxIter=_NO_ROUND_LIMIT, tol=_SETTLED_M, seed=0).fit(examples)
         x, y = np.array(model.clusterCenters()).T
         patches = pings.sparkSession.createDataFrame(pa.table({"x": x, "y": y}))
     return patches.select(
