@@ -3,31 +3,37 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetpulse.functions.clock import SECOND, micros_between
+from streetpulse.functions.geodesy import short_range_m
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.graph.travel import router_for
 from streetpulse.operators.cleaning import kept_pings
 from streetpulse.operators.pings import PING_ORDER
-from streetpulse.operators.tracks import MAX_SPEED_MPS, SEGMENT, TRIP_GAP_SECONDS, Tracks
+from streetpulse.operators.tracks import MAX_SPEED_MPS, SEGMENT, Tracks
 from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize
-from streetpulse.plans.timeline import Timeline, highest, total
+from streetpulse.plans.timeline import Timeline, total
 
 # A ping this close to a border may really be in the cell beyond it.
 NOISE_M = 10.0
 
+# Fewer pings than this between two impossible jumps are false positions.
+MIN_RUN_PINGS = 3
+
 # The hops credited to a move between touching cells that nobody was seen to make.
 _UNSEEN_HOPS = 0.05
 
 
 def match_tracks(pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
-    """One row per ``step_no`` of each trip's path, in which every ``cell`` touches the one before.
+    """One row per ``step_no`` of the path of each of ``Tracks.trips`` that was seen on the grid.
 
-    Cleaned pings that lie clearly inside a cell are taken as ``observed``, as are a trip's two ends. Between them
-    the path is the likeliest under a Markov chain of moves between touching cells, learned from all hops, and
-    ``passed_at`` is interpolated. A trip ends at a long silence, at an impossible jump and at the grid's edge.
+    Cleaned pings that lie clearly inside a cell are taken as ``observed``, as are a path's two ends. Between them, and
+    so across false positions and excursions off the grid, the path is the likeliest under a Markov chain of moves
+    between touching cells, learned from all hops, and ``passed_at`` is interpolated. Every ``cell`` touches the one
+    before, unless ``part_no`` rises: no car could have got there in time, so the driver id stands for several cars.
     """
-    tracks = Tracks(materialize(kept_pings(pings).drop("received_at")), grid)
-    anchors = materialize(_anchors(tracks))
+    plausible = materialize(_plausible_pings(Tracks(pings, grid)))
+    tracks, anchors = Tracks(plausible, grid), materialize(_anchors(plausible, grid))
     router = router_for(materialize(_move_costs(tracks.hops(), grid)), 8 * grid.size, grid)
     bridges = router.cheapest(anchors.where(~_touch(grid)).select(*SEGMENT).distinct(), with_path=True)
     legs = look_up(anchors, bridges, SEGMENT, "left").withColumn(
@@ -45,25 +51,46 @@ def match_tracks(pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
             "index = 0 AS observed",
             """if(index = 0, event_time, timestamp_micros(unix_micros(last_seen_at)
                 + (unix_micros(arrives_at) - unix_micros(last_seen_at)) * index div size(cells))) AS passed_at""",
+            "int(part_no) AS part_no",
         )
     )
 
 
-def _anchors(tracks: Tracks) -> DataFrame:
-    """The first trusted ping of each stay in a cell, with the trip's next trusted cell and the gap before it."""
-    goes_on = f"prev_cell IS NOT NULL AND seconds <= {TRIP_GAP_SECONDS} AND metres <= {MAX_SPEED_MPS} * seconds"
-    start = highest(F.expr(f"if({goes_on}, NULL, struct(event_time, ping_id))"))
-    pings = tracks.timeline.running(tracks.pings.where("cell IS NOT NULL"), start=start)
-    trips = tracks.timeline.also_keyed_by("trip_id")
-    trusted = trips.look_around(pings.withColumn("trip_id", F.col("start.ping_id")), follower=("ping_id", 1)).where(
-        F.expr("ping_id = trip_id OR follower IS NULL") | _is_clear_of_borders(tracks.grid)
+def _plausible_pings(tracks: Tracks) -> DataFrame:
+    """The trips' cleaned pings on the grid, without short runs between jumps. A trip's longest run always stays."""
+    ping = ["trip_id", "driver_id", *PING_ORDER, "lat", "lng", "cell"]
+    pings = materialize(tracks.trip_pings().selectExpr(*ping, "event_time > started_at AS is_later"))
+    lasting = pings.where("is_later").select("trip_id").distinct()
+    on_trips = look_up(kept_pings(pings), lasting, ["trip_id"], "left_semi")
+    runs = materialize(_numbered_runs(materialize(on_trips.where("cell IS NOT NULL")))[0].select(*ping, "part_no"))
+    sizes = runs.groupBy("trip_id", "part_no").count()
+    longest = sizes.groupBy("trip_id").agg(F.expr("max_by(part_no, struct(count, -part_no)) AS part_no"))
+    solid = sizes.where(F.col("count") >= MIN_RUN_PINGS).drop("count").union(longest)
+    return look_up(runs, solid, ["trip_id", "part_no"], "left_semi").select(*ping)
+
+
+def _numbered_runs(pings: DataFrame) -> tuple[DataFrame, Timeline]:
+    """Add ``part_no``, which rises from 1 at each impossible jump within a trip. Also returns the runs' timeline."""
+    trips = Timeline(pings, ["trip_id"], PING_ORDER)
+    reach = MAX_SPEED_MPS * micros_between("prev_event_time", "event_time") / SECOND
+    starts = F.when(short_range_m("prev_lat", "prev_lng", "lat", "lng") <= reach, 0).otherwise(1)
+    numbered = trips.running(trips.with_previous("event_time", "lat", "lng"), part_no=total(starts))
+    return numbered, trips.also_keyed_by("part_no")
+
+
+def _anchors(pings: DataFrame, grid: Grid) -> DataFrame:
+    """The first trusted ping of each stay in a cell, with the path's next trusted cell and the gap before it."""
+    pings, trips = _numbered_runs(pings)
+    trusted = trips.look_around(pings, leader=("ping_id", -1), follower=("ping_id", 1)).where(
+        F.expr("leader IS NULL OR follower IS NULL") | _is_clear_of_borders(grid)
     )
     stays = trips.look_around(trusted, cell_before=("cell", -1), time_before=("event_time", -1)).where(
         "NOT cell <=> cell_before"
     )
-    return trips.look_around(
-        stays, to_cell=("cell", 1), last_seen_at=("time_before", 1), arrives_at=("event_time", 1)
-    ).selectExpr("trip_id", "driver_id", *PING_ORDER, "cell AS from_cell", "to_cell", "last_seen_at", "arrives_at")
+    legs = trips.look_around(stays, to_cell=("cell", 1), last_seen_at=("time_before", 1), arrives_at=("event_time", 1))
+    return legs.selectExpr(
+        "trip_id", "part_no", "driver_id", *PING_ORDER, "cell AS from_cell", "to_cell", "last_seen_at", "arrives_at"
+    )
 
 
 def _is_clear_of_borders(grid: Grid) -> Column:
