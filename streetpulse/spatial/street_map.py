@@ -3,22 +3,28 @@
 The steps of moving cars are traced across small square tiles, and that is the only work that grows with the
 traffic. Each tile's mean position lies on the centre line. Tiles whose means nearly coincide, as on both sides
 of a border that a street follows, become one node, and nodes are joined where cars pass between them.
+A piece is judged only by its own drivers and the traffic around it, so no street hides another far away.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.functions.geodesy import Plane
+from streetpulse.graph.components import connected_components
 from streetpulse.operators.tracks import Tracks
-from streetpulse.plans.scratch import materialize
+from streetpulse.plans.scratch import Rounds, materialize
 
 TILE_M = 50.0
 
-# A piece needs this many passes, and this share of the traffic that the average pass is part of. Without the
-# share, stray cars would in the end pave every tile.
+# A piece needs this many passes. Unless this many drivers took it, it also needs this share of the passes on the
+# busiest piece nearby; otherwise a few stray cars would pave the tiles beside every main street.
 MIN_PASSES = 2
+SOLID_DRIVERS = 5
 MIN_TRAFFIC_SHARE = 0.015
 
+# A gap between two parts of the map is closed along pieces that were driven, up to this many from either side.
+GAP_REACH = 4
+
 # A piece that carries under this share of the traffic of the busiest at both its ends is a cut corner.
 MIN_SHARE = 0.15
 
@@ -26,11 +32,14 @@ MIN_SHARE = 0.15
 MIN_ONE_WAY_PASSES = 12
 MAX_WRONG_WAY_SHARE = 0.02
 
-# Longer steps cut corners, and slower ones are mostly noise.
-_TRACED_STEP = "linked AND seconds BETWEEN 1 AND 7.5 AND metres >= 3 * seconds"
+# Slower steps are mostly noise. Steps longer than a sharp one cut corners, and weigh less the longer they are.
+_TRACED_STEP = "linked AND seconds >= 1 AND metres >= 3 * seconds"
+_SHARP_SECONDS = 7.5
+_DISTRICT_TILES = 12
 _TRACE_SPACING_M = 12.5
 _MERGE_WITHIN_M = 0.55 * TILE_M
 _TILES_PER_ROW = 2**24
+_AROUND = [rows * _TILES_PER_ROW + cols for rows in (-1, 0, 1) for cols in (-1, 0, 1)]
 
 
 def infer_street_map(tracks: Tracks) -> DataFrame:
@@ -38,17 +47,20 @@ def infer_street_map(tracks: Tracks) -> DataFrame:
     plane = tracks.grid.plane
     traces = materialize(_traces(tracks.pings.where(_TRACED_STEP), plane))
     tiles = materialize(_with_nodes(_mean_positions(traces, "tile")))
-    pieces = materialize(
+    seen = materialize(
         traces.join(tiles.selectExpr("tile", "node AS start"), "tile")
         .join(tiles.selectExpr("tile AS next_tile", "node AS end"), "next_tile")
         .where("start != end")
         .groupBy(F.least("start", "end").alias("a"), F.greatest("start", "end").alias("b"))
-        .agg(F.sum("samples").alias("passes"), F.expr("sum(if(start < end, samples, 0)) AS ascending"))
-        .where(F.col("passes") >= MIN_PASSES)
+        .agg(
+            F.sum("passes").alias("passes"),
+            F.expr("sum(if(start < end, passes, 0)) AS ascending"),
+            F.round(F.sum("weight"), 6).alias("weight"),
+            F.bit_count(F.bit_or("drivers")).alias("drivers"),
+        )
     )
-    usual_passes = pieces.agg(F.sum(F.pow("passes", 2)) / F.sum("passes")).first()[0] or 0
-    pieces = materialize(_without_cut_corners(pieces.where(F.col("passes") >= MIN_TRAFFIC_SHARE * usual_passes)))
-    pieces = materialize(_without_stubs(pieces))
+    pieces = materialize(_without_cut_corners(materialize(_well_attested(seen))))
+    pieces = materialize(_without_stubs(materialize(_with_gaps_closed(pieces, seen))))
     nodes = _mean_positions(tiles, "node").join(_degrees(pieces), "node")
     nodes = materialize(nodes.select("node", plane.lat_at("y"), plane.lng_at("x"), F.col("count") >= 3).toDF(*_end("")))
     return (
@@ -71,7 +83,10 @@ def _end(prefix: str) -> list[str]:
 
 
 def _traces(steps: DataFrame, plane: Plane) -> DataFrame:
-    """Evenly spaced samples along each step: their number and mean position per ``tile`` and ``next_tile``."""
+    """Evenly spaced samples along each step: their number, weight and mean position per ``tile`` and ``next_tile``.
+
+    ``drivers`` has one of 64 bits set for each driver, which is enough to tell a few from many.
+    """
 
     def along(axis: str, sample: str) -> str:
         return f"if({sample} = parts, {axis}1, {axis}0 + ({axis}1 - {axis}0) * ({sample}) / parts)"
@@ -83,32 +98,83 @@ def _traces(steps: DataFrame, plane: Plane) -> DataFrame:
     ends = {"x0": plane.x("prev_lng"), "y0": plane.y("prev_lat"), "x1": plane.x(), "y1": plane.y()}
     return (
         steps.withColumns(ends | {"parts": F.ceil(F.col("metres") / _TRACE_SPACING_M)})
-        .selectExpr(*ends, "parts", "explode(sequence(0, parts - 1)) AS sample")
+        .withColumn("weight", F.expr(f"pow(least(1, {_SHARP_SECONDS} / seconds), 2)"))
+        .withColumn("driver", F.expr("shiftleft(1L, hash(driver_id))"))
+        .selectExpr(*ends, "parts", "weight", "driver", "explode(sequence(0, parts - 1)) AS sample")
         .groupBy(tile("sample").alias("tile"), tile("sample + 1").alias("next_tile"))
-        .agg(F.count("*").alias("samples"), *(F.expr(f"avg({along(axis, 'sample')}) AS {axis}") for axis in "xy"))
+        .agg(
+            F.count("*").alias("passes"),
+            F.sum("weight").alias("weight"),
+            F.bit_or("driver").alias("drivers"),
+            *(F.expr(f"sum({along(axis, 'sample')} * weight) / sum(weight) AS {axis}") for axis in "xy"),
+        )
     )
 
 
 def _mean_positions(rows: DataFrame, key: str) -> DataFrame:
-    means = (F.expr(f"sum({axis} * samples) / sum(samples) AS {axis}") for axis in "xy")
-    return rows.groupBy(key).agg(F.sum("samples").alias("samples"), *means)
+    means = (F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in "xy")
+    return rows.groupBy(key).agg(F.round(F.sum("weight"), 6).alias("weight"), *means)
 
 
 def _with_nodes(tiles: DataFrame) -> DataFrame:
     """Give each tile its ``node``: the busiest tile, itself included, whose mean lies close to its own."""
-    around = F.lit([rows * _TILES_PER_ROW + cols for rows in (-1, 0, 1) for cols in (-1, 0, 1)])
     return (
-        tiles.withColumn("offset", F.explode(around))
+        tiles.withColumn("offset", F.explode(F.lit(_AROUND)))
         .withColumn("other", F.col("tile") + F.col("offset"))
-        .join(tiles.toDF("other", "other_samples", "other_x", "other_y"), "other")
+        .join(tiles.toDF("other", "other_weight", "other_x", "other_y"), "other")
         .where(f"hypot(x - other_x, y - other_y) <= {_MERGE_WITHIN_M}")
         .groupBy(*tiles.columns)
-        .agg(F.expr("max_by(other, struct(other_samples, other)) AS node"))
+        .agg(F.expr("max_by(other, struct(other_weight, other)) AS node"))
+    )
+
+
+def _well_attested(pieces: DataFrame) -> DataFrame:
+    """The pieces with several drivers or enough traffic for their surroundings, unless mainly long steps drew them."""
+    half_row = _TILES_PER_ROW // 2
+    row, col = f"floor((a + {half_row}) / {_TILES_PER_ROW})", f"pmod(a + {half_row}, {_TILES_PER_ROW})"
+    district = f"floor({row} / {_DISTRICT_TILES}) * {_TILES_PER_ROW} + {col} DIV {_DISTRICT_TILES}"
+    placed = pieces.withColumn("district", F.expr(district))
+    nearby = (
+        placed.withColumn("offset", F.explode(F.lit(_AROUND)))
+        .groupBy(F.expr("district + offset AS district"))
+        .agg(F.max("weight").alias("busiest"), (F.sum("weight") / F.sum("passes")).alias("usual_weight"))
+    )
+    return (
+        placed.join(nearby, "district")
+        .where(f"passes >= {MIN_PASSES} AND (drivers >= {SOLID_DRIVERS} OR weight >= {MIN_TRAFFIC_SHARE} * busiest)")
+        .where(f"weight >= least(passes * usual_weight / 2, {MIN_SHARE} * busiest)")
+        .select(*pieces.columns)
+    )
+
+
+def _with_gaps_closed(pieces: DataFrame, seen: DataFrame) -> DataFrame:
+    """Let the parts of the map grow along all ``seen`` pieces, and join each two that meet by their best-driven way."""
+    ways = seen.selectExpr("stack(2, a, b, b, a) AS (node, other)", "1 / weight AS step", "struct(a, b) AS piece")
+    no_pieces = F.array().cast("array<struct<a: bigint, b: bigint>>").alias("way")
+    grown = connected_components(pieces.select("a", "b")).select("*", F.lit(0.0).alias("cost"), no_pieces)
+    rounds = Rounds()
+
+    def one_further(reached: DataFrame) -> DataFrame:
+        steps = reached.join(ways, "node")
+        return steps.selectExpr("other AS node", "component", "cost + step AS cost", "array_append(way, piece) AS way")
+
+    for _ in range(GAP_REACH):
+        offers = grown.unionByName(one_further(grown)).groupBy("node")
+        cheapest = offers.agg(F.min(F.struct("cost", "component", "way")).alias("best"))
+        grown = rounds.materialize(cheapest.select("node", "best.*"))
+    bridges = (
+        one_further(grown)
+        .join(grown.selectExpr("node", "struct(*) AS met"), "node")
+        .where("component < met.component")
+        .groupBy("component", "met.component")
+        .agg(F.expr("min(struct(cost + met.cost AS cost, concat(way, met.way) AS way)).way AS way"))
+        .selectExpr("inline(way)")
     )
+    return seen.join(pieces.select("a", "b").union(bridges), ["a", "b"], "left_semi")
 
 
 def _both_ways(pieces: DataFrame) -> DataFrame:
-    return pieces.selectExpr("stack(2, a, b, b, a) AS (a, b)", "struct(passes, a AS low, b AS high) AS strength")
+    return pieces.selectExpr("stack(2, a, b, b, a) AS (a, b)", "struct(weight, a AS low, b AS high) AS strength")
 
 
 def _degrees(pieces: DataFrame) -> DataFrame:
@@ -138,11 +204,11 @@ def _without_cut_corners(pieces: DataFrame) -> DataFrame:
         .join(sides.toDF("via", "b", "second"), ["via", "b"])
         .where("strength < least(first, second)")
     )
-    busiest = sides.groupBy("a").agg(F.max("strength.passes"))
+    busiest = sides.groupBy("a").agg(F.max("strength.weight"))
     return (
         pieces.join(bypassed, ["a", "b"], "left_anti")
         .join(busiest.toDF("a", "busiest_a"), "a")
         .join(busiest.toDF("b", "busiest_b"), "b")
-        .where(f"passes >= {MIN_SHARE} * least(busiest_a, busiest_b)")
+        .where(f"weight >= {MIN_SHARE} * least(busiest_a, busiest_b)")
         .select(*pieces.columns)
     )
