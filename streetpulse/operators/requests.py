@@ -7,12 +7,14 @@ from streetpulse.functions.clock import SECOND
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.tracks import SEGMENT, Tracks
 from streetpulse.plans.joins import as_of_join, look_up
-from streetpulse.plans.quantiles import median, rank_by
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import spread_by
+from streetpulse.plans.timeline import Timeline, total
 
 # Reported durations outside this range are mistakes.
 IS_LABELLED = "actual_seconds BETWEEN 1 AND 3600"
 
+_ORIGINS_PER_ROW = 128
 _WORD_BITS = 64
 _MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -26,15 +28,15 @@ def located_requests(requests: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
 def trip_time_from_history(requests: DataFrame, tracks: Tracks) -> DataFrame:
     """Per request: how many trips passed its start and later its end, and their least and median time."""
     requests = materialize(located_requests(requests, tracks.grid).select("request_id", *SEGMENT))
-    passages = materialize(_passages(tracks, requests.where("from_cell != to_cell")))
+    passages = _passages(tracks, requests.where("from_cell != to_cell"))
+    counts = materialize(passages.groupBy(*SEGMENT, "seconds").count())
+    totals = counts.groupBy(*SEGMENT).agg(F.sum("count").alias("trips"))
+    ranked = Timeline(counts, SEGMENT, ["seconds"]).running(counts, through=total("count"))
+    lower, upper = (f"min(if(2 * through {reaches} trips, seconds, NULL))" for reaches in (">=", ">"))
     answers = (
-        rank_by(passages, SEGMENT, "seconds", "trip_id")
-        .groupBy(*SEGMENT)
-        .agg(
-            F.count("*").alias("trips"),
-            F.min("seconds").alias("min_seconds"),
-            median("seconds").alias("median_seconds"),
-        )
+        look_up(ranked, totals, SEGMENT)
+        .groupBy(*SEGMENT, "trips")
+        .agg(F.min("seconds").alias("min_seconds"), F.expr(f"({lower} + {upper}) / 2 AS median_seconds"))
     )
     return look_up(requests, answers, SEGMENT, "left").fillna(0, ["trips"]).drop(*SEGMENT)
 
@@ -51,13 +53,7 @@ def _passages(tracks: Tracks, wanted: DataFrame) -> DataFrame:
         .where("cell IS NOT NULL")
         .selectExpr("trip_id", "cell", "ping_id", "unix_micros(event_time) AS time")
     )
-    origins = (
-        seen.groupBy("trip_id", "cell")
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
-        .groupBy("trip_id")
-        .agg(F.collect_list(F.struct("cell", "first", "last")).alias("stays"))
-        .selectExpr("trip_id", "stays", "inline(stays) AS (from_cell, start, last_at_origin)")
-    )
+    origins = trip_origins(seen)
     is_wanted = f"getbit(destinations[int(stay.cell div {_WORD_BITS})], stay.cell % {_WORD_BITS}) = 1"
     bitmaps = materialize(_destination_bitmaps(wanted, tracks.grid))
     if tracks.grid.size**2 // 8 <= _MAX_BROADCAST_BYTES:
@@ -78,10 +74,24 @@ def _passages(tracks: Tracks, wanted: DataFrame) -> DataFrame:
         "at",
         "ping_id",
     )
-    passage = ["trip_id", *SEGMENT, f"(time - start) / {SECOND} AS seconds"]
+    passage = [*SEGMENT, f"(time - start) / {SECOND} AS seconds"]
     return served.where("time > start").selectExpr(*passage).unionByName(returns.selectExpr(*passage))
 
 
+def trip_origins(seen: DataFrame) -> DataFrame:
+    """One row per trip and ``from_cell``, with all the trip's ``stays``. A long trip's rows go to many tasks."""
+    shares = (
+        seen.groupBy("trip_id", "cell")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .groupBy("trip_id")
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "first", "last"))).alias("stays"))
+        .withColumn("share", F.expr(f"explode(sequence(1, size(stays), {_ORIGINS_PER_ROW}))"))
+    )
+    return spread_by(shares, "trip_id", "share").selectExpr(
+        "trip_id", "stays", f"inline(slice(stays, share, {_ORIGINS_PER_ROW})) AS (from_cell, start, last_at_origin)"
+    )
+
+
 def _destination_bitmaps(pairs: DataFrame, grid: Grid) -> DataFrame:
     """Per ``from_cell``, one bit for each cell of the grid: 12.5 MB in all for 10,000 cells."""
     dense = f"transform(sequence(0, {grid.size // _WORD_BITS}), word -> coalesce(words[word], 0L))"

@@ -1,6 +1,6 @@
 """Finding, for each trip, another over nearly the same cells, by MinHash and locality-sensitive hashing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.functions.clock import SECOND, micros_between
@@ -16,13 +16,18 @@ MIN_SIMILARITY = 0.7
 _BANDS = 32
 _HASHES_PER_BAND = 5
 
+# Each round offers a trip that is still alone this many times as many bucket mates as the one before.
+_GROWTH = 8
+_OUTLINE_WORDS = 4
+
 
 def similar_trips(tracks: Tracks) -> DataFrame:
     """Each trip with enough cells, and one match with its exact Jaccard similarity, if one is found.
 
     Trips with the same cells share a bucket, and only one of them is hashed into further buckets. One match is
     enough, so a bucket's trips are first compared with just one of its members. That settles the crowds on popular
-    routes in linear time. Only trips that are still alone then meet all their bucket mates.
+    routes in linear time. Trips that are still alone meet their other bucket mates in growing rounds,
+    and leave at their first match. Sizes and bitmaps rule out most mates exactly, so few pairs are ever formed.
     """
     trips = materialize(
         tracks.trip_pings()
@@ -34,22 +39,44 @@ def similar_trips(tracks: Tracks) -> DataFrame:
         .where(f"seconds > 0 AND size(cells) >= {MIN_CELLS}")
         .drop("driver_id")
     )
-    by_cells = trips.selectExpr("trip_id", "size(cells) AS size", "xxhash64(cells) AS bucket")
+    by_cells = trips.selectExpr("trip_id", "xxhash64(cells) AS bucket")
     originals = trips.groupBy("cells").agg(F.min("trip_id").alias("trip_id"))
     members = materialize(by_cells.unionByName(_band_buckets(originals)))
-    ends = members.groupBy("bucket").agg(F.min("trip_id").alias("first"), F.max("trip_id").alias("last"))
-    members = materialize(look_up(members, ends.where("first < last"), ["bucket"]))
+    buckets = members.groupBy("bucket").agg(F.min("trip_id"), F.max("trip_id"), F.count("*"))
+    members = materialize(look_up(members, buckets.toDF("bucket", "first", "last", "n").where("n > 1"), ["bucket"]))
 
     quick = members.selectExpr("trip_id", "if(trip_id = first, last, first) AS match_trip_id")
-    quick = materialize(_best_matches(quick, trips))
-    mates = (
-        members.join(quick, "trip_id", "left_anti")
-        .join(members.selectExpr("bucket", "trip_id AS match_trip_id", "size AS match_size"), "bucket")
-        .where("trip_id != match_trip_id")
-        .where(F.least("size", "match_size") / F.greatest("size", "match_size") >= MIN_SIMILARITY)
+    matches = materialize(_best_matches(quick, trips))
+    turn = F.expr(f"int(log({_GROWTH}, 1 + pmod(xxhash64(trip_id, bucket), n))) AS round")
+    outlined = members.select("trip_id", "bucket", turn).join(trips.select("trip_id", _outline()), "trip_id")
+    mates = materialize(outlined)
+    for number in range(mates.agg(F.expr("coalesce(max(round) + 1, 0)")).first()[0]):
+        alone = mates.join(matches, "trip_id", "left_anti")
+        pairs = candidate_pairs(alone, mates.where(F.col("round") == number))
+        matches = matches.union(materialize(_best_matches(pairs, trips)))
+    return trips.select("trip_id").join(matches, "trip_id", "left")
+
+
+def candidate_pairs(alone: DataFrame, mates: DataFrame) -> DataFrame:
+    """The trips in one ``bucket`` whose outlines allow a match. Each differing bit is at least one unshared cell."""
+    differing = " + ".join(f"bit_count(outline.bits{word} ^ other.bits{word})" for word in range(_OUTLINE_WORDS))
+    unshared = f"greatest(abs(outline.size - other.size), {differing})"
+    allowed = f"(outline.size + other.size) * {(1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)}D + 1e-9"
+    return (
+        alone.join(mates.selectExpr("bucket", "trip_id AS match_trip_id", "outline AS other"), "bucket")
+        .where(f"trip_id != match_trip_id AND {unshared} <= {allowed}")
         .select("trip_id", "match_trip_id")
     )
-    return trips.select("trip_id").join(quick.unionByName(_best_matches(mates, trips)), "trip_id", "left")
+
+
+def _outline() -> Column:
+    """The number of a trip's cells, and a short bitmap of them."""
+    bit = "if(pmod(xxhash64(cell), {words}) = {word}, shiftleft(1L, hash(cell)), 0L)"
+    words = (
+        F.expr(f"aggregate(cells, 0L, (bits, cell) -> bits | {bit.format(words=_OUTLINE_WORDS, word=word)}) bits{word}")
+        for word in range(_OUTLINE_WORDS)
+    )
+    return F.struct(F.size("cells").alias("size"), *words).alias("outline")
 
 
 def _band_buckets(trips: DataFrame) -> DataFrame:
@@ -58,8 +85,8 @@ def _band_buckets(trips: DataFrame) -> DataFrame:
     return (
         spread_by(trips, "trip_id")
         .selectExpr("trip_id", "cells", f"explode(sequence(1, {_BANDS})) AS band")
-        .selectExpr("trip_id", "size(cells) AS size", "band", "explode(cells) AS cell")
-        .groupBy("trip_id", "size", "band")
+        .selectExpr("trip_id", "band", "explode(cells) AS cell")
+        .groupBy("trip_id", "band")
         .agg(F.xxhash64(*min_hashes).alias("bucket"))
         .drop("band")
     )

@@ -1,18 +1,20 @@
 """Nearest places, hotspots, simplified and similar tracks, map matching and street maps."""
 
 import random
-from collections import defaultdict
-from itertools import combinations, pairwise
+from collections import Counter, defaultdict
+from itertools import batched, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from streetpulse.functions.grid import HOME_GRID
-from streetpulse.queries import tracks, tracks_sql
+from streetpulse.operators.requests import trip_origins
+from streetpulse.queries import inputs, tracks, tracks_sql
 from streetpulse.settings import MAX_BROADCAST_PLACES, MIN_SLICE_ROWS
 from streetpulse.spatial import nearest
 from streetpulse.spatial.hotspots import stop_hotspots
+from streetpulse.spatial.simplify import simplify_tracks
 from tests import brute
 from tests.compare import assert_same, records, run_sql
 from tests.made_up import at, write_tables
@@ -89,6 +91,14 @@ def fewest_pings(track: list) -> int:
     return fewest[-1]
 
 
+def assert_restorable(track: list, chosen: set) -> None:
+    assert {track[0], track[-1]} <= chosen
+    time, lat, lng = np.array([(ping.event_time.timestamp(), ping.lat, ping.lng) for ping in track]).T
+    anchors = [ping in chosen for ping in track]
+    restored = (np.interp(time, time[anchors], values[anchors]) for values in (lat, lng))
+    assert brute.metres(lat, lng, *restored).max() <= 25.001
+
+
 @pytest.mark.parametrize("slice_rows", [MIN_SLICE_ROWS.default, 100])
 def test_simplified_tracks_restore_every_position_with_few_pings(spark, configure, tables, slice_rows):
     configure(MIN_SLICE_ROWS, slice_rows)
@@ -104,20 +114,40 @@ def test_simplified_tracks_restore_every_position_with_few_pings(spark, configur
     chosen = set(retained)
     assert len(chosen & set(kept)) == len(retained)
     for track in all_tracks:
-        assert {track[0], track[-1]} <= chosen
-        time, lat, lng = np.array([(ping.event_time.timestamp(), ping.lat, ping.lng) for ping in track]).T
-        anchors = [ping in chosen for ping in track]
-        restored = (np.interp(time, time[anchors], values[anchors]) for values in (lat, lng))
-        assert brute.metres(lat, lng, *restored).max() <= 25.001
-    assert len(retained) <= 1.5 * sum(map(fewest_pings, all_tracks))
+        assert_restorable(track, chosen)
+    assert len(retained) <= 1.02 * sum(map(fewest_pings, all_tracks))
 
 
-@pytest.mark.parametrize(("batch_rows", "retained"), [(10_000, [0, 499]), (10, [0, 199, 200, 399, 400, 499])])
-def test_a_parked_car_keeps_only_the_ends_of_its_chunks(spark, configure, tmp_path, batch_rows, retained):
+@pytest.mark.parametrize("batch_rows", [10_000, 10])
+def test_a_parked_car_keeps_only_its_ends(spark, configure, tmp_path, slicing, batch_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     pings = [(n, "parked", *degrees(0, n % 7), at(5 * n), at(5 * n)) for n in reversed(range(500))]
-    found = tracks.simplify_tracks(spark, write_tables(tmp_path, pings=pings))
-    assert sorted(row.ping_id for row in records(found)) == retained
+    stored = inputs.pings(spark, write_tables(tmp_path, pings=pings))
+    assert sorted(row.ping_id for row in records(simplify_tracks(stored, max_stretch_pings=batch_rows))) == [0, 499]
+
+
+def test_noisy_waiting_cars_keep_close_to_the_fewest_pings(spark, tmp_path):
+    noise = np.random.default_rng(11).normal(0, 7, (8 * 200, 2))
+    pings = [(n, f"{n // 200}", *degrees(*spot), at(5 * n), at(5 * n)) for n, spot in enumerate(noise)]
+    stored = inputs.pings(spark, write_tables(tmp_path, pings=pings))
+    simplified = simplify_tracks(stored)
+    every, chosen = sorted(records(stored.select(simplified.columns))), set(records(simplified))
+    for track in batched(every, 200):
+        assert_restorable(track, chosen)
+        assert len(chosen.intersection(track)) <= fewest_pings(track) + 1
+
+
+def test_a_stretch_too_long_for_a_task_is_split_where_the_car_sets_off(spark, tmp_path):
+    pings = [(n, "car", *degrees(30 * max(0, n - 300), 0), at(5 * n), at(5 * n)) for n in range(400)]
+    stored = inputs.pings(spark, write_tables(tmp_path, pings=pings))
+    assert sorted(row.ping_id for row in records(simplify_tracks(stored, max_stretch_pings=150))) == [0, 300, 399]
+
+
+def test_an_endless_trip_is_expanded_by_many_tasks(spark):
+    origins = trip_origins(spark.range(5000).selectExpr("1 AS trip_id", "int(id) AS cell", "id AS time"))
+    per_task = Counter(records(origins.selectExpr("spark_partition_id() AS task")))
+    assert per_task.total() == 5000
+    assert max(per_task.values()) < 1500
 
 
 @pytest.mark.parametrize("source", ["tables", "awkward_tables"])
@@ -158,6 +188,10 @@ def paths_of(matched: list) -> dict[int, list]:
     return paths
 
 
+def touch(a, b) -> bool:
+    return max(abs(a.cell // 100 - b.cell // 100), abs(a.cell % 100 - b.cell % 100)) == 1
+
+
 def test_a_gap_is_bridged_along_the_street_that_others_drove(spark, tmp_path):
     around_the_park = [(105, 40), (105, 850), (1160, 850), (1160, 40)]
     pings = drive(dict.fromkeys(["patchy", *"abcdefgh"], around_the_park))
@@ -172,16 +206,30 @@ def test_a_gap_is_bridged_along_the_street_that_others_drove(spark, tmp_path):
 def test_noise_on_a_border_makes_no_moves(spark, tmp_path):
     pings = [(n, "waiting", *degrees(105, 3 * (-1) ** n), at(5 * n), at(5 * n)) for n in range(41)]
     matched = tracks.match_tracks_to_graph(spark, write_tables(tmp_path, pings=pings))
-    assert_same(matched, [(0, "waiting", 1, 5050, True, at(0))])
+    assert_same(matched, [(0, "waiting", 1, 5050, True, at(0), 1)])
+
 
+def test_false_positions_and_an_excursion_off_the_grid_leave_one_path(spark, tmp_path):
+    out_and_back = [(105, -3000), (105, -4300), (740, -4300), (740, -3000)]
+    pings = drive({"car": out_and_back})
+    for number in (5, 6):
+        pings[number] = (*pings[number][:2], *degrees(2500, number), *pings[number][4:])
+    (path,) = paths_of(records(tracks.match_tracks_to_graph(spark, write_tables(tmp_path, pings=pings)))).values()
+    assert {(step.trip_id, step.part_no) for step in path} == {(0, 1)}
+    assert {step.cell % 100 for step in path} == {50, 51, 52, 53}
+    assert all(touch(a, b) for a, b in pairwise(path))
 
-def test_matched_paths_are_unbroken_however_keys_are_cut(spark, configure, tables):
+
+def test_each_trip_has_one_unbroken_path_however_keys_are_cut(spark, configure, tables):
     matched = tracks.match_tracks_to_graph(spark, tables).toArrow()
+    trips = records(run_sql(tracks_sql.DRIVER_TRIPS, tables))
+    assert paths_of(records(matched)).keys() == {trip.trip_id for trip in trips if trip.origin_cell is not None}
+    assert len({step.trip_id for step in records(matched) if step.part_no > 1}) < 0.03 * len(trips)
     for path in paths_of(records(matched)).values():
         assert [step.step_no for step in path] == list(range(1, len(path) + 1))
         assert path[0].observed and path[-1].observed
         for a, b in pairwise(path):
-            assert max(abs(a.cell // 100 - b.cell // 100), abs(a.cell % 100 - b.cell % 100)) == 1
+            assert touch(a, b) if a.part_no == b.part_no else b.part_no == a.part_no + 1
             assert a.passed_at <= b.passed_at
     configure(MIN_SLICE_ROWS, 4)
     assert_same(tracks.match_tracks_to_graph(spark, tables), matched)
@@ -212,3 +260,28 @@ def test_stray_cars_beside_heavy_traffic_draw_no_street(spark, tmp_path):
     pieces = records(tracks.infer_street_map(spark, write_tables(tmp_path, pings=drive(cars))))
     assert len(pieces) >= 35
     assert all(abs(flat(piece.to_lat, piece.to_lng)[1] - 20) < 5 and not piece.to_junction for piece in pieces)
+
+
+def test_quiet_streets_survive_beside_a_busy_one_even_with_slow_devices(spark, tmp_path):
+    cars = {f"busy {number}": [(-500, 20), (500, 20)] for number in range(2000)}
+    cars |= {f"quiet {number}": [(-500, 320), (500, 320)] for number in range(20)}
+    cars |= {f"slow {number}": [(-500, 2020), (500, 2020)] for number in range(20)}
+    pings = [row for row in drive(cars) if row[0] % 2 or not row[1].startswith("slow")]
+    pieces = records(tracks.infer_street_map(spark, write_tables(tmp_path, pings=pings)))
+    per_street = Counter(round(flat(piece.to_lat, piece.to_lng)[1], -2) for piece in pieces)
+    assert per_street.keys() == {0, 300, 2000}
+    assert min(per_street.values()) >= 17
+
+
+def test_the_street_map_of_the_test_tables_covers_the_traffic_and_hangs_together(spark, large_tables):
+    pieces = records(tracks.infer_street_map(spark, large_tables))
+    links = [(piece.from_node, piece.to_node) for piece in pieces]
+    parts = Counter(brute.components([node for link in links for node in link], links).values())
+    assert max(parts.values()) >= 0.98 * parts.total()
+
+    moving = inputs.tracks(spark, large_tables).pings.where("linked AND metres > 15 AND ping_id % 200 = 0")
+    spots = np.array([complex(*flat(*row)) for row in records(moving.select("lat", "lng"))])[:, None]
+    start = np.array([complex(*flat(piece.from_lat, piece.from_lng)) for piece in pieces])
+    along = np.array([complex(*flat(piece.to_lat, piece.to_lng)) for piece in pieces]) - start
+    metres = np.abs(start + along * ((spots - start) / along).real.clip(0, 1) - spots).min(axis=1)
+    assert np.mean(metres <= 20) >= 0.97
