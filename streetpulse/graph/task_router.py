@@ -1,20 +1,24 @@
-"""Routing on a graph that fits into a task: the searches are partitioned, and each task gets a copy of the links."""
+"""Routing on a graph that fits into a task: the searches are partitioned, and the counted links are broadcast."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.graph.adjacency import Adjacency
 from streetpulse.graph.router import Router
-from streetpulse.plans.arrays import Arrays, apply_to_cogroups
+from streetpulse.plans.arrays import Arrays, apply_to_cogroups, apply_to_groups
+from streetpulse.plans.scratch import materialize
+
+_Work = Callable[[Adjacency, Arrays], Mapping]
 
 _PAIR = "from_cell int, to_cell int"
 
-# Every task needs its own copy of the links, so beyond this more tasks cost more than they save.
+# Every task sets up the graph anew, so beyond this more tasks cost more than they save.
 _MAX_TASKS = 512
 
 
@@ -31,8 +35,8 @@ class TaskRouter(Router):
         return self._search(pairs, partial(_cheapest, with_path), ", ".join(fields)).where(F.col("cost") < np.inf)
 
     def nearest_source(self, sources: DataFrame) -> DataFrame:
-        offers = self._search(sources, _nearest_source, "cell int, cost double, source_id bigint")
-        return offers.groupBy("cell").agg(F.min(F.struct("cost", "source_id")).alias("best")).select("cell", "best.*")
+        """One search from all sources at once; there is at most one per cell."""
+        return self._search(sources, _nearest_source, "cell int, cost double, source_id bigint", max_tasks=1)
 
     def reach(self, limits: Mapping[str, float]) -> DataFrame:
         schema = ", ".join(f"{name} int" for name in ("cell", *limits))
@@ -47,20 +51,37 @@ class TaskRouter(Router):
         return found.where(F.col("cost") < np.inf)
 
     def strong_components(self) -> DataFrame:
-        return self._search(self.cells().toDF("from_cell"), _strong_components, "cell int, component int")
-
-    def _search(self, searches: DataFrame, work: Callable[[Adjacency, Arrays], Mapping], schema: str) -> DataFrame:
-        """Share out ``searches`` by ``from_cell``, so that rows with the same start share one search."""
+        """A road graph is one giant component and many small ones. One task finds the giant; all share the rest."""
+        cells, schema = self.cells().toDF("from_cell"), "cell int, component int"
+        giant = materialize(self._search(cells, _giant_component, schema, max_tasks=1))
+        rest = cells.join(giant.toDF("from_cell", "component"), "from_cell", "left_anti")
+        return giant.union(self._search(rest, _strong_components, schema))
+
+    @cached_property
+    def _graph(self) -> Broadcast:
+        links = self.links.select("tail", "head", "step").toArrow()
+        graph = Adjacency(*(column.to_numpy() for column in links.columns), self.size)
+        return self.links.sparkSession.sparkContext.broadcast(graph)
+
+    def _search(self, searches: DataFrame, work: _Work, schema: str, max_tasks: int = _MAX_TASKS) -> DataFrame:
+        """Share out ``searches`` by ``from_cell``, so that rows with the same start share one search.
+
+        Several layers together need not fit a task, so each is shuffled to just the tasks that search it.
+        """
         size = self.size
-        tasks = min(searches.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+        tasks = min(searches.sparkSession.sparkContext.defaultParallelism, max_tasks)
         shares = -(-tasks // self.layers)
         first = f"layer * {shares}" if self.layer else "0"
         searches = searches.selectExpr("*", f"{first} + pmod(hash(from_cell), {shares}) AS share")
+        searches = searches.repartitionById(tasks, "share")
+        if not self.layer:
+            graph = self._graph
+            return apply_to_groups(searches, ["share"], lambda rows: work(graph.value, rows), schema)
         copies = self.links.selectExpr(
             "tail", "head", "step", f"explode(sequence({first}, {first} + {shares - 1})) AS share"
         )
         return apply_to_cogroups(
-            searches.repartitionById(tasks, "share"),
+            searches,
             copies.repartitionById(tasks, "share"),
             ["share"],
             lambda rows, links: work(Adjacency(links["tail"], links["head"], links["step"], size), rows),
@@ -88,12 +109,17 @@ def _cheapest(with_path: bool, graph: Adjacency, pairs: Arrays) -> Mapping:
 
 
 def _nearest_source(graph: Adjacency, sources: Arrays) -> Mapping:
-    cost, source_id = np.full(graph.cells, np.inf), np.zeros(graph.cells, np.int64)
-    for ids, rows, _ in graph.bundles(sources["source_id"]):
-        least = graph.search(sources["from_cell"][rows])[0].reshape(len(rows), graph.cells)
-        better = least.min(axis=0) < cost
-        cost[better], source_id[better] = least.min(axis=0)[better], ids[least.argmin(axis=0)[better]]
-    reached = np.flatnonzero(np.isfinite(cost))
+    """Search from an extra cell with a free link to each source, then hand the least ids down the cheapest links."""
+    cells, start = sources["from_cell"], graph.cells
+    tail, head = np.append(graph.tail, np.full(len(cells), start)), np.append(graph.head, cells)
+    cost = Adjacency(tail, head, np.append(graph.cost, np.zeros(len(cells))), start + 1).search(np.array([start]))[0]
+    cheapest = cost[graph.tail] + graph.cost == cost[graph.head]
+    tail, head = graph.tail[cheapest], graph.head[cheapest]
+    source_id = np.full(graph.cells, np.iinfo(np.int64).max)
+    np.minimum.at(source_id, cells, sources["source_id"])
+    while (lower := source_id[tail] < source_id[head]).any():
+        np.minimum.at(source_id, head[lower], source_id[tail[lower]])
+    reached = np.flatnonzero(np.isfinite(cost[:start]))
     return {"cell": reached, "cost": cost[reached], "source_id": source_id[reached]}
 
 
@@ -123,16 +149,27 @@ def _detours(graph: Adjacency, cells: Arrays) -> Mapping:
     return {"from_cell": graph.tail[own], "to_cell": graph.head[own], "cost": cost}
 
 
-def _strong_components(graph: Adjacency, cells: Arrays) -> Mapping:
-    """Search forward and backward from a few open cells at a time; each settles its whole component."""
+def _giant_component(graph: Adjacency, _cells: Arrays) -> Mapping:
+    """The strong component of the cell with the most links, which is nearly always the largest."""
+    members = np.flatnonzero(_mutual_reach(graph)(np.diff(graph.first_link).argmax(keepdims=True)))
+    return {"cell": members, "component": np.full(len(members), members[0])}
+
+
+def _mutual_reach(graph: Adjacency) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells, for each of some cells, which cells it both reaches and is reached from."""
     free = np.zeros(len(graph.cost))
     forward = Adjacency(graph.tail, graph.head, free, graph.cells)
     backward = Adjacency(graph.head, graph.tail, free, graph.cells)
+    return lambda cells: np.isfinite(forward.search(cells)[0] + backward.search(cells)[0]).reshape(len(cells), -1)
+
+
+def _strong_components(graph: Adjacency, cells: Arrays) -> Mapping:
+    """Search forward and backward from a few open cells at a time; each settles its whole component."""
+    reach = _mutual_reach(graph)
     component = np.full(graph.cells, -1)
     waiting = cells["from_cell"]
     while waiting.size:
-        sources = waiting[: min(graph.bundle_size, 32)]
-        mutual = np.isfinite(forward.search(sources)[0] + backward.search(sources)[0]).reshape(len(sources), -1)
+        mutual = reach(waiting[: min(graph.bundle_size, 32)])
         number, member = np.nonzero(mutual)
         component[member] = mutual.argmax(axis=1)[number]
         waiting = waiting[component[waiting] < 0]
