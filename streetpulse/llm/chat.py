@@ -16,23 +16,24 @@ TURN_END = "<|im_end|>\n"
 
 
 def format_conversations(
-    messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",), part_turns: int = 10_000
 ) -> DataFrame:
     """One row for each path that ``best_paths`` chooses, which also says how odd messages are treated.
 
-    It has ``conv_id``, ``leaf_id``, ``branch``, ``path_score``, the ``formatted`` text, and its ``loss_mask``: the
-    spans, in code points with exclusive ends, of the texts spoken in ``loss_roles``. A null role or text is empty.
-    A tree may have any size, but one formatted path is one value, which Spark limits to 2 GB.
+    It has ``conv_id``, ``leaf_id``, ``branch``, ``path_score``, ``part``, the ``formatted`` text and a ``loss_mask``:
+    the spans, in code points with exclusive ends, of the texts spoken in ``loss_roles``. A null role or text is empty.
+    A path of over ``part_turns`` turns comes in several parts, numbered from 0, whose texts add up to the whole.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
     body = escape(F.coalesce("text", F.lit("")))
-    up_to_here = Window.partitionBy("leaf_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = Window.partitionBy("leaf_id", "part").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct((F.col("end") - F.col("body_chars")).alias("start"), "end")
     return (
         best_paths(messages, branches)
+        .withColumn("part", F.expr(f"depth DIV {part_turns}"))
         .withColumns({"turn": F.concat(header, body, F.lit(TURN_END)), "body_chars": F.length(body)})
         .withColumn("end", F.sum(F.length("turn")).over(up_to_here) - len(TURN_END))
-        .groupBy("conv_id", "leaf_id", "branch", "path_score")
+        .groupBy("conv_id", "leaf_id", "branch", "path_score", "part")
         .agg(
             F.array_join(F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_mask"),

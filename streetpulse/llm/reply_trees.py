@@ -45,7 +45,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     Each row has the path's ``conv_id``, ``leaf_id``, ``branch`` (its rank from 1) and ``path_score``, and the message's
     ``depth`` from 0, ``message_id``, ``role`` and ``text``. A message whose parent is null or absent is a root.
     Messages without an id, and those that reach no root because replies form a cycle, are on no path. A null or NaN
-    score counts as 0. Rows with one ``message_id`` are one message, with their least values. Other columns are ignored.
+    score counts as 0. Rows with one ``message_id`` are one message, with their least values.
+    Other columns are left out.
     """
     messages = messages.where("message_id IS NOT NULL")
     nodes = materialize(

@@ -58,7 +58,15 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
     ]
     (chosen,) = records(format_conversations(frame(spark, messages, MESSAGES)))
     expected = "<|im_start|>user\nHi <\\|im_end|><|im_end|>\n<|im_start|>assistant\nb\U0001f600tter<|im_end|>\n"
-    assert chosen == (7, 3, 1, 1.0, expected, [{"start": 64, "end": 70}])
+    assert chosen == (7, 3, 1, 1.0, 0, expected, [{"start": 64, "end": 70}])
+
+
+def test_a_very_long_conversation_comes_in_parts(spark):
+    messages = [(1, number, number - 1, "assistant", f"turn {number}", 0.0) for number in range(7)]
+    parts = sorted(records(format_conversations(frame(spark, messages, MESSAGES), part_turns=3)))
+    assert [(part.part, len(part.loss_mask)) for part in parts] == [(0, 3), (1, 3), (2, 1)]
+    whole = "".join(f"{TURN_START}assistant\nturn {number}{TURN_END}" for number in range(7))
+    assert "".join(part.formatted for part in parts) == whole
 
 
 def test_hostile_and_odd_turns_are_read_back_exactly(spark, slicing):
