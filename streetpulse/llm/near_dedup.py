@@ -29,7 +29,6 @@ from streetpulse.llm.words import (
     Words,
     byte_strings,
     chunks,
-    gram_hashes,
     offsets_of,
     per_text,
     ranges,
@@ -80,7 +79,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     """The sorted, distinct shingle hashes of all texts in a row, and the size of each text's set."""
     words = Words.of(texts, NOT_SPACE)
     counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-    shingles = gram_hashes(words.hashes(), words.remaining(), shingle_words)[ranges(words.first[:-1], counts)]
+    shingles = words.gram_hashes(words.hashes(), shingle_words)[ranges(words.first[:-1], counts)]
     offsets = offsets_of(counts)
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         shingles[start:end].sort()

@@ -24,7 +24,6 @@ from streetpulse.llm.words import (
     WORD_SPANS,
     Words,
     byte_strings,
-    gram_hashes,
     lists_by_row,
     offsets_of,
     per_text,
@@ -176,7 +175,7 @@ def _match_crowded(suffixes: DataFrame, slack: int) -> DataFrame:
 def _minimisers(words: Words, hashes: np.ndarray, anchor_words: int, slack: int) -> tuple[np.ndarray, ...]:
     """The anchors' positions and hashes, and the starts of the first and the last window that each one anchors."""
     remaining = words.remaining()
-    grams = gram_hashes(hashes, remaining, anchor_words)
+    grams = words.gram_hashes(hashes, anchor_words)
     # With the position in the low bits, a sliding minimum also tells where it lies. Its reach doubles in each step.
     least = grams << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
     reach = 0

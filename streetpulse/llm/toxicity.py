@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.llm.documents import document_key
-from streetpulse.llm.words import ALPHANUMERIC, Words, chunks, gram_hashes, per_text, records
+from streetpulse.llm.words import ALPHANUMERIC, Words, chunks, per_text, records
 
 # Zstandard stores very short input as it is, so each window is padded until a match in the dictionary pays.
 _WINDOW_FRAME = b" %b " + b"." * 15
@@ -176,7 +176,7 @@ class _Sample:
 def _least_shingles(texts: pa.Array) -> np.ndarray:
     words = Words.of(texts, ALPHANUMERIC)
     least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-    shingles = gram_hashes(words.hashes(), words.remaining(), 5)
+    shingles = words.gram_hashes(words.hashes(), 5)
     least[words.counts > 0] = np.minimum.reduceat(shingles, words.first[:-1][words.counts > 0])
     return least
 

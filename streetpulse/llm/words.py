@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ CHUNK_BYTES = 2 * 1024 * 1024
 WORD_SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -82,20 +82,38 @@ class Words:
         return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        vocabulary, places = self.distinct()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[places]
-
-
-def gram_hashes(hashes: np.ndarray, remaining: np.ndarray, size: int) -> np.ndarray:
-    """For each word a hash of the ``size`` words from there on, or of as many as its text has ``remaining``."""
-    padded = np.append(hashes, np.zeros(size, np.uint64))
-    grams = np.zeros(len(hashes), np.uint64)
-    for step in range(size):
-        np.add(grams, padded[step : step + len(hashes)], out=grams, where=remaining > step)
-        grams *= _ODD_MULTIPLIER
-        grams ^= grams >> np.uint64(32)
-    return grams
+        """A 64-bit hash of each word, the same in every task. Words are read eight bytes at a time."""
+        starts, lengths = self.edges[::2], self.edges[1::2] - self.edges[::2]
+        eight_bytes = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+
+        def block_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            blocks = _mixed(eight_bytes[starts] & _LOW_BYTES[np.minimum(left, 8)])
+            return _mixed(np.add(blocks, left.view(np.uint64), out=blocks))
+
+        hashes = block_hashes(starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        more = (lengths[long] - 1) // 8
+        owners, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+        np.add.at(hashes, owners, block_hashes(starts[owners] + skipped, lengths[owners] - skipped))
+        return hashes
+
+    def gram_hashes(self, hashes: np.ndarray, size: int) -> np.ndarray:
+        """For each word, a hash of the ``hashes`` of the ``size`` words from there on, as far as its text goes."""
+        grams, reach = hashes, 1
+        while step := min(reach, size - reach):
+            following = np.append(grams[step:], np.zeros(min(step, len(grams)), np.uint64))
+            last_words = np.minimum(self.counts, step)
+            following[ranges(self.first[1:] - last_words, last_words)] = 0
+            following += grams * _ODD_MULTIPLIER
+            grams, reach = _mixed(following), reach + step
+        return grams
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble the bits of each value in place, without collisions."""
+    values ^= values >> np.uint64(31)
+    values *= _ODD_MULTIPLIER
+    return values
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
