@@ -1,9 +1,5 @@
 """What the operators share in handling a table of documents: an integer ``doc_id``, a ``text`` and anything else."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +30,3 @@ def join_side(rows: DataFrame, records: Column | None = None) -> DataFrame:
 def beside(documents: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join by ``document``. The documents' own columns are packed into the struct ``row``, so no name can clash."""
     return documents.select(F.struct("*").alias("row"), document_key()).join(results, "document", how)
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by the integer ``key`` anew, so that no group of bounded size spans two."""
-    held = None
-    for batch in filter(len, batches):
-        batch = batch if held is None else pa.concat_batches([held, batch])
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group:
-            yield batch[:last_group]
-        held = batch[last_group:]
-    if held is not None:
-        yield held

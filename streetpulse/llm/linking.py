@@ -1,6 +1,6 @@
 """Connected components of a similarity that is tested only within groups, without ever listing a group's pairs.
 
-A task takes whole *tiles* of bounded size, skips the pairs that it has already connected, and returns a spanning forest.
+A task takes whole *tiles* of bounded size, skips pairs that it has already connected, and returns a spanning forest.
 A small group is one tile. A crowded group is cut into blocks that each get a copy of its most central member, which
 joins a crowd of near copies in linear time. Only what then lies outside the group's largest component meets the other
 blocks, tile by tile. So no link is lost, however large a group is.
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.graph.components import connected_components
-from streetpulse.llm.documents import join_side, whole_groups
+from streetpulse.llm.documents import join_side
 from streetpulse.llm.words import offsets_of
+from streetpulse.plans.arrays import whole_groups
 from streetpulse.plans.sizes import spread_by
 
 # Takes some nodes' payloads, and returns the test for pairs of them, which it gets as two arrays of positions.
@@ -54,8 +55,8 @@ def link_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
         .groupBy("group", "part")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
-        .agg(F.max(F.struct("load", "part")).alias("largest"), F.sum("load").alias("total"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        .agg(F.max(F.struct("load", "part")).alias("largest"), F.sum("load").alias("total"), F.count("*").alias("n"))
+        .where("n > 1")
         .selectExpr("group", "largest.part core", "ceil(total - largest.load) n_rest", "ceil(largest.load) n_core")
     )
     if divided.isEmpty():
@@ -86,7 +87,7 @@ def _spanning_links(tiles: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _sweep(tiles: pa.RecordBatch, matcher: Matcher) -> pa.RecordBatch:
-    """In all tiles at once, test the first row against the others and drop it, until each tile is connected or empty."""
+    """In all tiles at once, test the first row against the others and drop it, until what is left is connected."""
     tile, side = tiles["tile"].to_numpy(), tiles["side"].to_numpy()
     _, first_rows, node = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
     parts, part = np.unique(tiles["part"].to_numpy(), return_inverse=True)

@@ -7,18 +7,23 @@ anchor at the same place, so it is enough to keep the suffixes that start at anc
 The suffixes whose anchor occurs again are cut to the words that their windows reach, on both sides. They are sorted,
 and comparing neighbours tells how far each match extends to the right and to the left. That gives every repeated
 window exactly, up to collisions of the anchors' 64-bit hashes and the words' 32-bit ones.
+
+The suffixes of a frequent anchor are dealt into slices, each of which is matched on its own. Only the first
+occurrence of a window in each slice then meets those of the other slices, so no task ever holds a crowd.
 """
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetpulse.llm.documents import document_key, join_side, whole_groups
+from streetpulse.llm.documents import document_key
 from streetpulse.llm.words import (
     NOT_SPACE,
     WORD_SPANS,
@@ -31,17 +36,18 @@ from streetpulse.llm.words import (
     records,
     utf8,
 )
+from streetpulse.plans.arrays import whole_groups
 from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize
 from streetpulse.plans.sizes import spread_by
 from streetpulse.settings import Setting
 
-# The most suffixes with one anchor that are sorted in one task. More are spread over the cluster by their windows.
-MAX_SUFFIXES_PER_ANCHOR = Setting("spark.streetpulse.llm.maxSuffixesPerAnchor", 4096)
+# How many suffixes of one anchor form a slice.
+SLICE_SUFFIXES = Setting("spark.streetpulse.llm.sliceSuffixes", 512)
 
 _WORD_BYTES = 4
 _ANCHORS = "array<struct<anchor: bigint, position: int>>"
-_SUFFIXES = "array<struct<anchor: bigint, position: int, left: binary, right: binary>>"
+_SUFFIXES = "array<struct<anchor: bigint, position: int, slice: int, left: binary, right: binary>>"
 _REACHES = ("repeated_from", "repeated_to", "later_from", "later_to")
 _RESULT = f"""struct<n_words: bigint, n_repeated_words: bigint, n_removed_words: bigint,
     repeated_spans: {WORD_SPANS}, removed_spans: {WORD_SPANS}, text: string>"""
@@ -63,18 +69,18 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
 
     found = per_text(functools.partial(_anchors, **shape), _ANCHORS, "text")
     anchors = materialize(texts.select("document", found.alias("found")).selectExpr("document", "inline(found)"))
-    is_crowded = F.col("count") > MAX_SUFFIXES_PER_ANCHOR.get(documents.sparkSession)
-    recurring = materialize(anchors.groupBy("anchor").count().where("count > 1"))
-
-    def suffixes_at(chosen: DataFrame) -> DataFrame:
-        places = anchors.join(join_side(chosen.select("anchor")), "anchor").groupBy("document")
-        places = join_side(places.agg(F.collect_set("position").alias("positions")), F.size("positions"))
-        cut = per_text(functools.partial(_suffixes, **shape), _SUFFIXES, "text", "positions")
-        return texts.join(places, "document").select("document", cut.alias("cut")).selectExpr("document", "inline(cut)")
-
-    matches = _match_sorted(suffixes_at(recurring.where(~is_crowded)), shape["slack"])
-    if not recurring.where(is_crowded).isEmpty():
-        matches = matches.unionByName(_match_crowded(suffixes_at(recurring.where(is_crowded)), shape["slack"]))
+    slices = F.ceil(F.col("count") / SLICE_SUFFIXES.get(documents.sparkSession)).alias("slices")
+    recurring = anchors.groupBy("anchor").count().where("count > 1").select("anchor", slices)
+    slice_number = "if(slices = 1, 0, 1 + int(pmod(xxhash64(document, position), slices)))"
+    wanted = (
+        look_up(anchors, recurring, ["anchor"])
+        .groupBy("document")
+        .agg(F.expr(f"sort_array(collect_set(struct(position, {slice_number} AS slice))) AS wanted"))
+    )
+    # From here on all is one plan, in which both joins with the texts read the same shuffle.
+    cut = per_text(functools.partial(_suffixes, **shape), _SUFFIXES, "text", "wanted")
+    suffixes = texts.join(wanted, "document").select("document", cut.alias("cut")).selectExpr("document", "inline(cut)")
+    matches = _across_slices(_match_sorted(suffixes, shape["slack"]))
 
     def spans(name: str) -> str:
         span = f"struct(bigint(position - {name}_from) AS start, bigint(position - {name}_to + {min_words}) AS end)"
@@ -82,99 +88,103 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
 
     found_spans = matches.groupBy("document").agg(F.expr(spans("repeated")), F.expr(spans("later")))
     return (
-        texts.join(join_side(found_spans, F.size("repeated") + F.size("later")), "document", "left")
+        texts.join(found_spans, "document", "left")
         .select("document.doc_id", per_text(_cut_out, _RESULT, "text", "repeated", "later").alias("result"))
         .select("doc_id", "result.*")
     )
 
 
 def _match_sorted(suffixes: DataFrame, slack: int) -> DataFrame:
-    """The suffixes with a repeated window, and their ``_REACHES``.
+    """The ``document`` and ``position`` of the suffixes with a window that their slice repeats, and their ``_REACHES``.
 
     Those say how many words before the anchor its first and its last repeated window start, and the same for the
-    windows that also occur earlier, or null.
+    windows that also occur earlier, or null. Where an anchor has several slices, each window's first occurrence in a
+    slice adds a row with the hash of that ``window``, and with the reaches that it would have as a later one.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_extend_matches(batch, slack) for batch in whole_groups(batches, "anchor"))
+        for batch in whole_groups(batches, "group"):
+            yield from _extend_matches(batch, slack)
 
-    schema = suffixes.select("document", "position", *(F.lit(None).cast("int").alias(name) for name in _REACHES)).schema
-    return spread_by(suffixes, "anchor").sortWithinPartitions("anchor", "document", "position").mapInArrow(match, schema)
+    grouped = spread_by(suffixes, F.xxhash64("anchor", "slice")).withColumn("group", F.xxhash64("anchor", "slice"))
+    found = suffixes.selectExpr("document", "position", "bigint(NULL) window", *(f"int(NULL) {n}" for n in _REACHES))
+    return grouped.sortWithinPartitions("group", "document", "position").mapInArrow(match, found.schema)
 
 
-def _extend_matches(suffixes: pa.RecordBatch, slack: int) -> pa.RecordBatch:
+def _across_slices(matches: DataFrame) -> DataFrame:
+    """Settle the rows with a ``window`` by whether another slice has it too, and earlier. All others just pass."""
+    place, is_settled = F.struct("document", "position"), F.col("window").isNull()
+    equal = Window.partitionBy(F.coalesce("window", F.xxhash64("document")))
+    is_later = is_settled | (place > F.min(F.when(~is_settled, place)).over(equal))
+    return matches.withColumns(
+        {"later_from": F.when(is_later, F.col("later_from")), "stands": is_settled | (F.count("*").over(equal) > 1)}
+    ).where("stands")
+
+
+def _extend_matches(suffixes: pa.RecordBatch, slack: int) -> Iterator[pa.RecordBatch]:
     """Suffixes share the window with ``back`` words before the anchor if they match so far left, and the rest right."""
-    left_place, left_match, left_words = _compare_neighbours(suffixes, "left", slack)
-    right_place, right_match, right_words = _compare_neighbours(suffixes, "right", slack)
-    is_repeated, is_later = np.zeros((2, len(suffixes), slack + 1), bool)
+    left, right = _Side.of(suffixes, "left", slack), _Side.of(suffixes, "right", slack)
+    doc_id, version = (part.fill_null(-(2**63)).to_numpy() for part in suffixes["document"].flatten())
+    place = offsets_of(np.diff([doc_id, version, suffixes["position"].to_numpy()]).any(axis=0))
+    is_repeated, is_later, is_first = np.zeros((3, len(suffixes), slack + 1), bool)
     for back in range(slack + 1):
-        rows = np.flatnonzero((left_words >= back) & (right_words >= slack - back))
-        left_run = np.cumsum(left_match < back)[left_place[rows]]
-        right_run = np.cumsum(right_match < slack - back)[right_place[rows]]
-        windows = np.unique_all(left_run << 32 | right_run)
+        rows = np.flatnonzero((left.counts >= back) & (right.counts >= slack - back))
+        windows = np.unique_all(left.runs(back)[rows] << 32 | right.runs(slack - back)[rows])
         is_repeated[rows, back] = windows.counts[windows.inverse_indices] > 1
-        is_later[rows, back] = rows[windows.indices][windows.inverse_indices] < rows
+        is_later[rows, back] = place[rows[windows.indices]][windows.inverse_indices] < place[rows]
+        is_first[rows[windows.indices], back] = True
+
+    def found(rows: np.ndarray, windows: pa.Array, reaches: list[pa.Array]) -> pa.RecordBatch:
+        places = {name: suffixes[name].take(rows) for name in ("document", "position")}
+        return pa.record_batch({**places, "window": windows, **dict(zip(_REACHES, reaches))})
+
+    rows = np.flatnonzero(is_repeated.any(axis=1))
     reaches = [
         pa.array(back, pa.int32(), mask=~marks.any(axis=1))
-        for marks in (is_repeated, is_later)
+        for marks in (is_repeated[rows], is_later[rows])
         for back in (slack - marks[:, ::-1].argmax(axis=1), marks.argmax(axis=1))
     ]
-    columns = {"document": suffixes["document"], "position": suffixes["position"], **dict(zip(_REACHES, reaches))}
-    return pa.record_batch(columns).filter(is_repeated.any(axis=1))
+    yield found(rows, pa.nulls(len(rows), pa.int64()), reaches)
+
+    rows, back = np.nonzero(is_first & (suffixes["slice"].to_numpy() > 0)[:, None])
+    if rows.size:
+        words = np.concatenate([left.words[:, slack - 1 :: -1], right.words], axis=1)
+        weights = [xxhash.xxh3_64_intdigest(b"", seed=column) | 1 for column in range(words.shape[1])]
+        sums = np.pad(np.cumsum(words * np.array(weights, np.uint64), axis=1), ((0, 0), (1, 0))).view(np.int64)
+        hashes = suffixes["anchor"].to_numpy()[rows] + sums[rows, 2 * slack - back] - sums[rows, slack - back]
+        yield found(rows, pa.array(hashes), [pa.array(back, pa.int32())] * len(_REACHES))
 
 
-def _compare_neighbours(suffixes: pa.RecordBatch, side: str, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by anchor and by the words on one side of it.
+class _Side(NamedTuple):
+    """The ``words`` on one side of the anchors, nearest first and padded with zeros, and their ``counts``.
 
-    Returns each row's place in that order; for each place, how many of the words match those of the place before, or
-    -1 for a new anchor; and each row's number of words.
+    ``places`` are the rows' places when each slice is sorted by those words. For each place, ``matching`` says how many
+    words equal those of the place before; it is -1 at the start of a slice.
     """
-    data, offsets = utf8(suffixes[side])
-    counts = np.diff(offsets) // _WORD_BYTES
-    words = np.zeros((len(suffixes), slack + 1), np.uint32)
-    words[np.arange(slack + 1) < counts[:, None]] = np.frombuffer(data, np.uint32)
-    order = pc.sort_indices(suffixes, [("anchor", "ascending"), (side, "ascending")]).to_numpy()
-    words, anchors = words[order], suffixes["anchor"].to_numpy()[order]
-    matching = ((words[1:] != words[:-1]) | (words[1:] == 0)).argmax(axis=1)
-    return np.argsort(order), np.append(-1, np.where(anchors[1:] == anchors[:-1], matching, -1)), counts
 
+    words: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    matching: np.ndarray
 
-def _match_crowded(suffixes: DataFrame, slack: int) -> DataFrame:
-    """The result of ``_match_sorted`` for anchors of any frequency.
+    @classmethod
+    def of(cls, suffixes: pa.RecordBatch, side: str, slack: int) -> "_Side":
+        data, offsets = utf8(suffixes[side])
+        counts = np.diff(offsets) // _WORD_BYTES
+        words = np.zeros((len(suffixes), slack + 1), np.uint32)
+        words[np.arange(slack + 1) < counts[:, None]] = np.frombuffer(data, np.uint32)
+        order = pc.sort_indices(suffixes, [("group", "ascending"), (side, "ascending")]).to_numpy()
+        in_order, groups = words[order], suffixes["group"].to_numpy()[order]
+        matching = ((in_order[1:] != in_order[:-1]) | (in_order[1:] == 0)).argmax(axis=1)
+        return cls(words, counts, np.argsort(order), np.append(-1, np.where(groups[1:] == groups[:-1], matching, -1)))
 
-    Equal suffixes are counted first. The distinct ones are then grouped by each of their windows, which aggregates
-    before every shuffle and so leaves no task with a crowd.
-    """
-    suffixes = materialize(suffixes.withColumn("suffix", F.xxhash64("anchor", F.length("left"), "left", "right")))
-    place = F.struct("document", "position")
-    distinct = materialize(
-        suffixes.groupBy("suffix", "anchor", "left", "right").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    )
-    backs = f"sequence({slack} - length(right) DIV {_WORD_BYTES}, length(left) DIV {_WORD_BYTES})"
-    window = f"""xxhash64(anchor, back,
-        substr(left, 1, {_WORD_BYTES} * back), substr(right, 1, {_WORD_BYTES} * ({slack} - back)))"""
-    windows = distinct.withColumn("back", F.explode(F.expr(backs).cast("array<int>"))).withColumn("window", F.expr(window))
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("total"), F.min("first").alias("origin")).where("total > 1")
-    later = F.when(F.col("first") > F.col("origin"), F.col("back"))
-    reaches = (
-        windows.select("window", "suffix", "first", "back")
-        .join(join_side(repeated), "window")
-        .groupBy("suffix", "first")
-        .agg(F.max("back"), F.min("back"), F.max(later), F.min(later))
-        .toDF("suffix", "first", *_REACHES)
-    )
-    # All but the first of several equal suffixes are later in every window.
-    after_first = {
-        f"later_{end}": F.when(place > F.col("first"), F.col(f"repeated_{end}")).otherwise(F.col(f"later_{end}"))
-        for end in ("from", "to")
-    }
-    matched = look_up(suffixes.select("suffix", "document", "position"), reaches, ["suffix"])
-    return matched.withColumns(after_first).select("document", "position", *_REACHES)
+    def runs(self, length: int) -> np.ndarray:
+        """A number for each row that it shares with just those of its slice that match it for ``length`` words."""
+        return np.cumsum(self.matching < length)[self.places]
 
 
 def _minimisers(words: Words, hashes: np.ndarray, anchor_words: int, slack: int) -> tuple[np.ndarray, ...]:
     """The anchors' positions and hashes, and the starts of the first and the last window that each one anchors."""
-    remaining = words.remaining()
     grams = words.gram_hashes(hashes, anchor_words)
     # With the position in the low bits, a sliding minimum also tells where it lies. Its reach doubles in each step.
     least = grams << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
@@ -182,7 +192,7 @@ def _minimisers(words: Words, hashes: np.ndarray, anchor_words: int, slack: int)
     while step := min(reach + 1, slack - reach):
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    starts = np.flatnonzero(remaining >= anchor_words + slack)
+    starts = np.flatnonzero(words.remaining() >= anchor_words + slack)
     anchored_at = least[starts].astype(np.uint32).astype(np.int64)
     first, last = (np.flatnonzero(np.diff(anchored_at, **{side: -1})) for side in ("prepend", "append"))
     return anchored_at[first], grams[anchored_at[first]].view(np.int64), starts[first], starts[last]
@@ -200,9 +210,9 @@ def _suffixes(texts: pa.Array, wanted: pa.Array, anchor_words: int, slack: int)
     hashes = words.hashes()
     found = _minimisers(words, hashes, anchor_words, slack)
     base = np.repeat(words.first[:-1], pc.list_value_length(wanted).to_numpy())
-    positions, anchors, first, last = (
-        values[np.searchsorted(found[0], np.sort(base + wanted.flatten().to_numpy()))] for values in found
-    )
+    in_text, slices = wanted.flatten().flatten()
+    chosen = np.searchsorted(found[0], base + in_text.to_numpy())
+    positions, anchors, first, last = (values[chosen] for values in found)
     codes = np.maximum(hashes.astype(np.uint32), 1)
     before, after = positions - first, slack - (positions - last)
     left = codes[::-1][ranges(len(codes) - positions, before)]
@@ -211,6 +221,7 @@ def _suffixes(texts: pa.Array, wanted: pa.Array, anchor_words: int, slack: int)
         words,
         positions,
         anchors,
+        slice=slices,
         left=byte_strings(left, _WORD_BYTES * offsets_of(before)).cast(pa.binary()),
         right=byte_strings(right, _WORD_BYTES * offsets_of(after)).cast(pa.binary()),
     )

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from streetpulse.llm import queries
-from streetpulse.llm.suffix_dedup import MAX_SUFFIXES_PER_ANCHOR, remove_repeated_passages
+from streetpulse.llm.suffix_dedup import SLICE_SUFFIXES, remove_repeated_passages
 from tests.compare import records
 from tests.llm.corpus import ODD_DOCUMENTS, assert_same_rows, documents, prose, runs, texts
 
@@ -43,14 +43,14 @@ def test_the_test_tables(spark, tables):
     assert_same_rows(queries.repeated_passages(spark, tables), expected)
 
 
-@pytest.mark.parametrize("crowd", [MAX_SUFFIXES_PER_ANCHOR.default, 20, 1])
+@pytest.mark.parametrize("crowd", [SLICE_SUFFIXES.default, 20, 1])
 def test_dense_repeats_and_odd_rows_however_anchors_are_spread(spark, configure, without_broadcasts, crowd):
-    configure(MAX_SUFFIXES_PER_ANCHOR, crowd)
+    configure(SLICE_SUFFIXES, crowd)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     chance = random.Random(1)
     rows = [(number, prose(number, chance.randrange(60), vocabulary=3)) for number in chance.sample(range(900), 150)]
-    rows += [(950, "la " * 40), (951, prose(1, 9)), (951, prose(1, 9)), (None, prose(2, 9)), (952, f" é {prose(2, 9)}\n")]
-    rows += ODD_DOCUMENTS
+    rows += [(950, "la " * 40), (951, prose(1, 9)), (951, prose(1, 9)), (None, prose(2, 9))]
+    rows += [(952, f" é {prose(2, 9)}\n"), *ODD_DOCUMENTS]
     found = remove_repeated_passages(documents(spark, rows), min_words=9, anchor_words=3)
     assert_same_rows(found, by_all_windows(rows, 9))
 
