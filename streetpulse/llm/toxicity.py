@@ -28,7 +28,7 @@ _MIN_EVIDENCE = 6
 
 _CALIBRATION_FOLDS = 3
 _LENGTHS_TRIED = 5
-_SAVINGS_TRIED = range(1, 7)
+_SAVINGS_TRIED = range(6, 0, -1)
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,10 @@ class _Sample:
         return self._train(in_toxic * typical), self._train(in_ordinary * ~typical)
 
     def calibrate(self) -> tuple[int, int, tuple[float, ...]]:
-        """The thresholds and weights with the least log loss on texts that the dictionaries were not trained on."""
+        """The thresholds and weights with the least log loss on texts that the dictionaries were not trained on.
+
+        Of equally good thresholds, the strictest win.
+        """
         lengths, savings = np.zeros((2, len(self.rows)), int)
         for fold in range(_CALIBRATION_FOLDS):
             unseen = np.arange(len(self.toxic)) % _CALIBRATION_FOLDS == fold
@@ -151,7 +154,8 @@ class _Sample:
 
         # The sample holds about as much of either class; these weights restore their true shares.
         class_sizes = np.maximum(np.bincount(self.toxic, minlength=2), 1)
-        importance = (len(self.toxic) * np.array([1 - self.toxic_share, self.toxic_share]) / class_sizes)[1 * self.toxic]
+        ordinary, toxic = len(self.toxic) * np.array([1 - self.toxic_share, self.toxic_share]) / class_sizes
+        importance = np.where(self.toxic, toxic, ordinary)
         n_windows = np.bincount(self.rows, self.repeats, len(self.toxic))
         shortest = int(lengths.min()) if lengths.size else 0
         fits = []
@@ -161,7 +165,7 @@ class _Sample:
                 flagged = np.bincount(self.rows[cells], self.repeats[cells], len(self.toxic))
                 loss, weights = _fit_logistic(_features(flagged, n_windows), self.toxic, importance, self.toxic_share)
                 fits.append((loss, max_length, min_saving, weights))
-        return min(fits)[1:]
+        return min(fits, key=lambda fit: fit[0])[1:]
 
     def _train(self, frequency: np.ndarray) -> bytes:
         commonest = np.argsort(-frequency, kind="stable")[: min(np.count_nonzero(frequency), _MAX_TRAINING_WINDOWS)]
