@@ -22,7 +22,7 @@ MIN_PASSES = 2
 SOLID_DRIVERS = 5
 MIN_TRAFFIC_SHARE = 0.015
 
-# A gap between two parts of the map is closed along pieces that were driven, up to this many from either side.
+# Streets are continued, and gaps between two parts of the map are closed, by up to this many pieces from either side.
 GAP_REACH = 4
 
 # A piece that carries under this share of the traffic of the busiest at both its ends is a cut corner.
@@ -59,7 +59,7 @@ def infer_street_map(tracks: Tracks) -> DataFrame:
             F.bit_count(F.bit_or("drivers")).alias("drivers"),
         )
     )
-    pieces = materialize(_without_cut_corners(materialize(_well_attested(seen))))
+    pieces = materialize(_without_cut_corners(_continued(_well_attested(seen), seen)))
     pieces = materialize(_without_stubs(materialize(_with_gaps_closed(pieces, seen))))
     nodes = _mean_positions(tiles, "node").join(_degrees(pieces), "node")
     nodes = materialize(nodes.select("node", plane.lat_at("y"), plane.lng_at("x"), F.col("count") >= 3).toDF(*_end("")))
@@ -147,6 +147,18 @@ def _well_attested(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _continued(pieces: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add what carries on at least half the traffic of a neighbour, so a quiet street stays whole near busy ones."""
+    rounds = Rounds()
+    candidates = seen.where(F.col("passes") >= MIN_PASSES).selectExpr("*", "explode(array(a, b)) AS node")
+    pieces = rounds.materialize(pieces)
+    for _ in range(GAP_REACH):
+        quietest = _both_ways(pieces).groupBy(F.col("a").alias("node")).agg(F.min("strength.weight").alias("quietest"))
+        carrying_on = candidates.join(quietest, "node").where("2 * weight >= quietest").select(*pieces.columns)
+        pieces = rounds.materialize(pieces.union(carrying_on).distinct())
+    return pieces
+
+
 def _with_gaps_closed(pieces: DataFrame, seen: DataFrame) -> DataFrame:
     """Let the parts of the map grow along all ``seen`` pieces, and join each two that meet by their best-driven way."""
     ways = seen.selectExpr("stack(2, a, b, b, a) AS (node, other)", "1 / weight AS step", "struct(a, b) AS piece")
