@@ -1,20 +1,21 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import functools
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from streetpulse.llm.words import byte_strings, chunks, offsets_of, ranges, utf8
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # Each distinct word of a chunk is tokenized once, so large chunks pay.
-_CHUNK_BYTES = 14 * 1024 * 1024
+_CHUNK_BYTES = 9 * 1024 * 1024
 _BYTES_PER_CALL = 128 * 1024
 _WORDS_PER_INPUT = 256
 
@@ -30,6 +31,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int,
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition.value)
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
@@ -65,7 +68,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and the offsets between the texts."""
-        if not self._is_plain_byte_level():
+        if not _is_plain_byte_level(self._tokenizer):
             return self._encode_whole(texts.fill_null(""))
         data, offsets = utf8(texts)
         is_cut = _word_borders(data)
@@ -91,22 +94,14 @@ class Encoder:
         ids = pa.concat_arrays(parts)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
-    def _is_plain_byte_level(self) -> bool:
-        """Whether tokens spell the text's bytes exactly, and none reaches from a word into the space after it."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
-        )
-
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if _is_plain_byte_level(tokenizer):
+            # Distinct words never hit the model's cache, and it would outlive the tokenizer in a reused worker.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @functools.cached_property
@@ -119,6 +114,19 @@ class Encoder:
         return sizes
 
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell the text's bytes exactly, and none reaches from a word into the space after it."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.model, models.BPE)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+    )
+
+
 def _word_borders(data: bytes) -> np.ndarray:
     """For each byte offset, whether a space or line feed follows a character that surely is no white space.
 
