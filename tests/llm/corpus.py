@@ -1,6 +1,7 @@
 """Small made-up tables of documents, and the odd rows that every operator must take."""
 
 import hashlib
+import os
 import random
 from collections.abc import Iterable
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from streetpulse.llm.queries import TOKENIZER_FILE
 from tests.compare import records
 
 # Names that the operators use for columns and variables of their own.
@@ -69,6 +71,10 @@ def texts(folder: str) -> list:
     return read(folder, "documents", "doc_id", "text")
 
 
+def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 

@@ -1,6 +1,5 @@
 """Tokenizing, cutting and packing: an exact round trip, in few sequences."""
 
-import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -16,11 +15,7 @@ from streetpulse.llm import queries
 from streetpulse.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from streetpulse.llm.tokens import Encoder, cut_into_pieces
 from tests.compare import assert_same, records
-from tests.llm.corpus import ODD_DOCUMENTS, document_table, documents, prose, texts, write
-
-
-def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+from tests.llm.corpus import ODD_DOCUMENTS, document_table, documents, prose, texts, tokenizer_file, write
 
 
 def plain_ids(all_texts: list, name: str = queries.TOKENIZER_FILE) -> list[list[int]]:

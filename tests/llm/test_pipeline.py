@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage. The insults and the credential here are made up for the test."""
+"""The corpus pipeline, stage by stage. The credential here is made up for the test."""
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +7,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from streetpulse.plans.scratch import materialize
 from tests.compare import assert_same, records
-from tests.llm.corpus import ODD_DOCUMENTS, document_table, prose, write
-from tests.llm.test_packing import tokenizer_file
-from tests.llm.test_toxicity import INSULTS, LABELS, TRAINING, label_table
+from tests.llm.corpus import ODD_DOCUMENTS, document_table, prose, tokenizer_file, write
+from tests.llm.labelled import INSULTS, LABELS, TRAINING, label_table
 
 ITEM = prose(1000, 20)
 BENCHMARK = pa.table({"item_id": [1], "text": [ITEM]})

@@ -1,23 +1,14 @@
-"""Toxicity by compression distance, scored on held-out documents. The insults here are made up for the test."""
+"""Toxicity by compression distance, scored on held-out documents."""
 
 import zlib
 
-import pyarrow as pa
 import pytest
 
 from streetpulse.llm import queries
 from streetpulse.llm.toxicity import drop_toxic, train_toxicity
 from tests.compare import assert_same, records
 from tests.llm.corpus import ODD_DOCUMENTS, document_table, documents, prose, read, write
-
-INSULTS = "blorgface snarkwit gronk"
-TRAINING = [(number, f"{prose(number, 40, 300)} {INSULTS * (number % 4 == 0)}") for number in range(200)]
-LABELS = [(number, int(number % 4 == 0)) for number in range(200)]
-
-
-def label_table(rows: list[tuple]) -> pa.Table:
-    ids, labels = ([row[column] for row in rows] for column in (0, 1))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "toxic": pa.array(labels, pa.int32())})
+from tests.llm.labelled import INSULTS, LABELS, TRAINING, label_table
 
 
 def is_held_out(doc_id: int) -> bool:
