@@ -3,9 +3,9 @@
 Words are runs of anything but ASCII white space, with A-Z folded to lower case. A document's set holds the 64-bit
 hashes of its distinct shingles; a text that is shorter than a shingle is one. The steps are:
 
-1. Documents with equal sets become one node, so that copies cost nothing further.
-2. A node is set aside if more of its minima are unique in the corpus than two close signatures may differ in.
-3. The multi-index join connects all remaining nodes with close signatures into neighbourhoods.
+1. A document is set aside if more of its minima are unique in the corpus than two close signatures may differ in.
+2. Documents with equal sets become one node, so that copies cost nothing further.
+3. The multi-index join connects all nodes with close signatures into neighbourhoods.
 4. Each neighbourhood's texts meet once, and are linked where their full sets are similar enough.
 
 Nothing is capped. A link is missed only if its signatures happen to differ too much: with the default index, that is
@@ -24,20 +24,13 @@ from pyspark.sql import functions as F
 from streetpulse.llm.documents import beside, document_key, join_side, numbered
 from streetpulse.llm.hamming import BLOCK_MEMBERS, MultiIndex
 from streetpulse.llm.linking import link_within_groups
-from streetpulse.llm.words import (
-    NOT_SPACE,
-    Words,
-    byte_strings,
-    chunks,
-    offsets_of,
-    per_text,
-    ranges,
-    records,
-)
-from streetpulse.plans.scratch import materialize
+from streetpulse.llm.words import NOT_SPACE, Words, byte_strings, chunks, offsets_of, per_text, ranges, records
+from streetpulse.plans.scratch import materialize, materialize_only
 
 DEFAULT_INDEX = MultiIndex()
 
+# Minima are stored with this many bits. A collision can only keep a document from being set aside.
+_MINIMUM_BITS = 48
 _BLOCK_BYTES = 2 * 1024 * 1024
 _SKETCH = "struct<n_shingles: bigint, digest: binary, minima: array<bigint>, signature: binary>"
 
@@ -52,7 +45,8 @@ def find_near_duplicates(
     is linked with nothing; so is a row without an id, which is kept with a null component. Rows that share an id are
     each judged by their own text. Other columns are left out. Below 85 percent, choose an index with shorter chunks.
     """
-    return _components(documents, min_percent, shingle_words, index).selectExpr(
+    components = functools.partial(_components, documents, min_percent, shingle_words, index)
+    return materialize_only(documents.sparkSession, components).selectExpr(
         "document.doc_id", "n_shingles", "component_id", "document.doc_id <=> component_id AS kept"
     )
 
@@ -61,12 +55,13 @@ def drop_near_duplicates(
     documents: DataFrame, min_percent: int = 85, shingle_words: int = 5, index: MultiIndex = DEFAULT_INDEX
 ) -> DataFrame:
     """One row of each component, with all its columns: that with the lowest id. Of repeated rows, too, one stays."""
-    verdicts = (
-        _components(documents, min_percent, shingle_words, index)
-        .groupBy("document", F.expr("document = keeper AS stays"))
-        .count()
-    )
-    exceptions = materialize(verdicts.where("NOT stays OR count > 1"))
+
+    def dropped_or_repeated() -> DataFrame:
+        components = _components(documents, min_percent, shingle_words, index)
+        verdicts = components.groupBy("document", F.expr("document = keeper AS stays")).count()
+        return verdicts.where("NOT stays OR count > 1")
+
+    exceptions = materialize_only(documents.sparkSession, dropped_or_repeated)
     single = beside(documents, join_side(exceptions.select("document")), "left_anti").select("row")
     if exceptions.where("stays").isEmpty():
         return single.select("row.*")
@@ -93,17 +88,19 @@ def _components(documents: DataFrame, min_percent: int, shingle_words: int, inde
     """Per input row: ``document``, ``n_shingles``, and its component's first document as ``keeper`` and by its id."""
     texts = documents.select("doc_id", "text")
     sketch = per_text(functools.partial(_sketch, shingle_words=shingle_words, symbols=index.symbols), _SKETCH, "text")
-    sketches = materialize(texts.select(document_key(), sketch.alias("sketch")).select("document", "sketch.*"))
+    sketches = numbered(texts.select(document_key(), sketch.alias("sketch")).select("document", "sketch.*"), "node")
     can_link = F.expr("n_shingles > 0 AND document.doc_id IS NOT NULL")
     linkable = sketches.where(can_link)
-    nodes = numbered(
-        linkable.groupBy("digest").agg(F.min("document").alias("document"), F.min("signature").alias("signature")),
-        "node",
+    nodes = materialize(
+        linkable.join(_unique_minima(linkable), "node", "left")
+        .fillna(0, ["rank"])
+        .where(F.col("rank") <= index.max_distance)
+        .groupBy("digest")
+        .agg(F.min(F.struct("document", "node", "rank", "signature")).alias("first"))
+        .select("digest", "first.*")
     )
-    ranked = nodes.withColumn("holder", F.xxhash64("digest")).join(_unique_minima(linkable), "holder", "left").fillna(0)
-    hopeful = materialize(ranked.where(F.col("rank") <= index.max_distance).drop("digest", "holder"))
 
-    wanted = join_side(hopeful.drop("signature").join(index.neighbourhoods(hopeful), "node"))
+    wanted = join_side(nodes.select("document", "node", "rank").join(index.neighbourhoods(nodes), "node"))
     load = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS.get(documents.sparkSession)))
     members = materialize(
         texts.select(document_key(), "text")
@@ -122,22 +119,21 @@ def _components(documents: DataFrame, min_percent: int, shingle_words: int, inde
         .union(linked.where("component IS NULL").select("digest", "document"))
     )
     return (
-        linkable.join(keeper_of_set, "digest")
-        .select("document", "n_shingles", "keeper")
+        linkable.join(keeper_of_set, "digest", "left")
+        .select("document", "n_shingles", F.coalesce("keeper", "document").alias("keeper"))
         .union(sketches.where(~can_link).select("document", "n_shingles", "document"))
         .withColumn("component_id", F.col("keeper.doc_id"))
     )
 
 
 def _unique_minima(sketches: DataFrame) -> DataFrame:
-    """For each set, as ``holder``, how many of its minima no other set has, as ``rank``. Sets with none are absent."""
+    """For each ``node``, as ``rank``, how many of its minima no other node has. Nodes with none are absent."""
     return (
-        sketches.select(F.xxhash64("digest").alias("holder"), "minima")
-        .select("holder", F.explode("minima").alias("minimum"))
+        sketches.select("node", F.explode("minima").alias("minimum"))
         .groupBy("minimum")
-        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
-        .where("holder = last_holder")
-        .groupBy("holder")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
         .agg(F.count("*").alias("rank"))
     )
 
@@ -157,7 +153,7 @@ def _sketch(texts: pa.Array, shingle_words: int, symbols: int) -> pa.Array:
     return records(
         n_shingles=sizes,
         digest=pa.array(digests, pa.binary()),
-        minima=pa.ListArray.from_arrays(rows, minima.view(np.int64).ravel()),
+        minima=pa.ListArray.from_arrays(rows, minima.view(np.int64).ravel() & (2**_MINIMUM_BITS - 1)),
         signature=byte_strings(signatures.ravel(), rows).cast(pa.binary()),
     )
 
