@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
+    """Keep the document with the lowest id of each group of copies and near copies, at 80% similarity."""
     return drop_near_duplicates(docs)
 
 

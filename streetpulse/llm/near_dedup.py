@@ -9,7 +9,7 @@ hashes of its distinct shingles; a text that is shorter than a shingle is one. T
 4. Each neighbourhood's texts meet once, and are linked where their full sets are similar enough.
 
 Nothing is capped. A link is missed only if its signatures happen to differ too much: with the default index, that is
-six in a million pairs at 85% similarity, and two in ten billion at 90%.
+15 in ten thousand pairs at exactly 80% similarity, six in a million at 85%, and four in ten billion at 90%.
 """
 
 import functools
@@ -36,14 +36,14 @@ _SKETCH = "struct<n_shingles: bigint, digest: binary, minima: array<bigint>, sig
 
 
 def find_near_duplicates(
-    documents: DataFrame, min_percent: int = 85, shingle_words: int = 5, index: MultiIndex = DEFAULT_INDEX
+    documents: DataFrame, min_percent: int = 80, shingle_words: int = 5, index: MultiIndex = DEFAULT_INDEX
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their sets' intersection is at least ``min_percent`` of their union. ``component_id`` is the
     lowest id reachable over links, and ``kept`` says whether that is the row's own. A text that is null or has no words
     is linked with nothing; so is a row without an id, which is kept with a null component. Rows that share an id are
-    each judged by their own text. Other columns are left out. Below 85 percent, choose an index with shorter chunks.
+    each judged by their own text. Other columns are left out. Below 80 percent, choose an index with shorter chunks.
     """
     components = functools.partial(_components, documents, min_percent, shingle_words, index)
     return materialize_only(documents.sparkSession, components).selectExpr(
@@ -52,7 +52,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, min_percent: int = 85, shingle_words: int = 5, index: MultiIndex = DEFAULT_INDEX
+    documents: DataFrame, min_percent: int = 80, shingle_words: int = 5, index: MultiIndex = DEFAULT_INDEX
 ) -> DataFrame:
     """One row of each component, with all its columns: that with the lowest id. Of repeated rows, too, one stays."""
 

@@ -103,7 +103,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies at 85% similarity of five-word shingles, and whether it is the one kept."""
-    return find_near_duplicates(read_texts(spark, folder, "documents"))
+    return find_near_duplicates(read_texts(spark, folder, "documents"), min_percent=85)
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -76,12 +76,13 @@ def test_crowds_chains_borderline_pairs_and_odd_rows(spark, configure, without_b
     very_long = [prose(5, 60_000), prose(5, 59_000)]
     made = crowd + chain + at_the_limit + short + very_long
     rows = [*zip(chance.sample(range(-50, 900), len(made)), made), *ODD_DOCUMENTS, (None, "many copies")]
-    assert_same(find_near_duplicates(documents(spark, rows)), by_all_pairs(rows))
+    assert_same(find_near_duplicates(documents(spark, rows), min_percent=85), by_all_pairs(rows))
 
 
 def test_one_row_of_each_group_stays(spark):
     kept = [(1, prose(1, 100)), (4, prose(2, 100)), *dict.fromkeys(ODD_DOCUMENTS)]
     dropped = [(1, prose(1, 100)), (2, prose(1, 100)), (3, prose(1, 99)), (3, prose(1, 99)), ODD_DOCUMENTS[3]]
+    dropped += [(5, prose(2, 82))]
     assert_same(drop_near_duplicates(documents(spark, kept + dropped)), document_table(kept))
 
 
