@@ -32,7 +32,7 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
 def is_among(column: str, integers: Collection[int]) -> Column:
     """Like ``isin``, in one call to the JVM instead of one per value."""
-    return F.expr(f"{column} IN ({', '.join(map(str, sorted(integers)))})") if integers else F.lit(False)
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(integers)))})")
 
 
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:

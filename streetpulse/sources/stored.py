@@ -9,7 +9,7 @@ of Parquet folders skip. One job writes a table at a time.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,13 @@ class StoredTable:
         rows = self._scan(live)
         return (self._current(rows, live[0]) if len(live) > 1 else rows).drop("batch")
 
+    def read_partitions(self, numbers: Collection[int]) -> DataFrame:
+        """The stored rows with these integers in the first partition column. No other partition is even listed."""
+        live = self._live(self.last_batch)
+        batches, wanted = (",".join(map(str, values)) for values in (live, numbers))
+        paths = self.folder.find(f"batch={{{batches}}}/{self.partition_by[0]}={{{wanted}}}")
+        return self._scan(live, paths).drop("batch") if paths else self.read().limit(0)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` as files of their own. A table written only this way is a plain Parquet folder."""
         batch = self._number(batch)
@@ -124,9 +131,9 @@ class StoredTable:
             absorbed, span = in_span, span * _MERGE_FACTOR
         return absorbed
 
-    def _scan(self, batches: list[int]) -> DataFrame:
+    def _scan(self, batches: list[int], paths: Sequence[str] = ()) -> DataFrame:
         schema = StructType.fromJson(self._marker(batches[0])["schema"]).add("batch", "long")
-        paths = [f"{self.folder.path}/batch={number}" for number in batches]
+        paths = paths or [f"{self.folder.path}/batch={number}" for number in batches]
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
     def _commit(self, rows: DataFrame, batch: int, since: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.operators.edges import weighted_edges
-from streetpulse.plans.joins import is_among, narrow_to
+from streetpulse.plans.joins import is_among
 from streetpulse.plans.scratch import materialize
 from streetpulse.plans.sizes import shuffle_partitions
 from streetpulse.sources.stored import StoredTable
@@ -48,8 +48,9 @@ class PathHistory:
         return weighted_edges(known, self.group, self.order)
 
     def _listed(self, hours: Sequence[int], hashes: Sequence[int]) -> DataFrame:
-        return self.table.read().where(is_among("week_hour", set(hours)) & is_among("group_hash", set(hashes)))
+        return self.table.read_partitions(set(hours)).where(is_among("group_hash", set(hashes)))
 
     def _joined_with(self, points: DataFrame) -> DataFrame:
         touched = materialize(points.select(*self.group).distinct())
-        return narrow_to(self.table.read(), touched, "week_hour").join(touched, self.group, "left_semi")
+        (hours,) = touched.agg(F.collect_set("week_hour")).first()
+        return self.table.read_partitions(hours).join(touched, self.group, "left_semi")

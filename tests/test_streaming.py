@@ -238,7 +238,8 @@ def test_a_file_that_is_dated_back_is_read_on_resume(spark, tmp_path):
 
 def test_a_live_batch_of_the_main_job_takes_few_spark_jobs(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "ping_messages"), edge_job(spark, tmp_path)
-    inbox.deliver([sighting(number, number, 5, 0) for number in range(200)])
+    other_hours = [sighting(1000 + hour, 7, 5, -3600 * hour) for hour in range(1, 50)]
+    inbox.deliver([*other_hours, *(sighting(number, number, 5, 0) for number in range(200))])
     job.catch_up(inbox.stream)
     inbox.deliver([message(200, None), *(sighting(201 + number, number, 6, 5) for number in range(199))])
     query = job.start(inbox.stream, availableNow=True)
