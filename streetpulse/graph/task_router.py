@@ -13,6 +13,7 @@ from streetpulse.graph.adjacency import Adjacency
 from streetpulse.graph.router import Router
 from streetpulse.plans.arrays import Arrays, apply_to_cogroups, apply_to_groups
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sharing import broadcast_object
 
 _Work = Callable[[Adjacency, Arrays], Mapping]
 
@@ -61,7 +62,7 @@ class TaskRouter(Router):
     def _graph(self) -> Broadcast:
         links = self.links.select("tail", "head", "step").toArrow()
         graph = Adjacency(*(column.to_numpy() for column in links.columns), self.size)
-        return self.links.sparkSession.sparkContext.broadcast(graph)
+        return broadcast_object(self.links.sparkSession, graph)
 
     def _search(self, searches: DataFrame, work: _Work, schema: str, max_tasks: int = _MAX_TASKS) -> DataFrame:
         """Share out ``searches`` by ``from_cell``, so that rows with the same start share one search.
