@@ -16,6 +16,7 @@ from streetpulse.llm.documents import beside, document_key, join_side
 from streetpulse.llm.words import ALPHANUMERIC, WORD_SPANS, Words, covered, lists_by_row, per_text, ranges, records
 from streetpulse.llm.wu_manber import WuManber
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sharing import broadcast_object
 from streetpulse.settings import Setting
 
 # The most benchmark text, beyond one item, whose search tables are broadcast at a time.
@@ -33,9 +34,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     A larger one is searched for in blocks, one scan of the documents each, with the same result.
     """
     items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text").distinct()
-    context = documents.sparkSession.sparkContext
     blocks = _blocks(items)
-    indexes = (context.broadcast(_Index(block.toArrow(), window_words)) for block in blocks)
+    indexes = (broadcast_object(documents.sparkSession, _Index(block.toArrow(), window_words)) for block in blocks)
     if len(blocks) == 1:
         return documents.withColumn("contamination", _search(next(indexes)))
 
