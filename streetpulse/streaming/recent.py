@@ -10,12 +10,16 @@ from streetpulse.functions.clock import HOUR
 from streetpulse.operators.pings import ALLOWED_DELAY, untimely_reason
 from streetpulse.plans.joins import narrow_to
 from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import estimated_bytes
 from streetpulse.sources.stored import StoredTable
 from streetpulse.streaming.job import StreamJob
 
 # The horizon, in microseconds since 1970, as long as no timely ping has arrived.
 DAWN = -(2**62)
 
+# So little state is read faster than it is narrowed down.
+_SMALL_BYTES = 4 * 1024 * 1024
+
 
 def is_before(time: str, horizon: int) -> Column:
     return F.unix_micros(time) < horizon
@@ -35,11 +39,14 @@ class Arrival:
         return self.new if earlier is None else earlier.unionByName(self.new)
 
     def touched(self, *group: str) -> DataFrame | None:
-        """The remembered rows of the groups that have new ones. The scan skips by the first column."""
+        """The remembered rows of the groups that have new ones. A large scan skips by the first column."""
         if self.remembered is None:
             return None
-        groups = materialize(self.new.select(*group).distinct())
-        return narrow_to(self.remembered, groups, group[0]).join(groups, list(group), "left_semi")
+        rows, groups = self.remembered, self.new.select(*group).distinct()
+        if estimated_bytes(rows) > _SMALL_BYTES:
+            groups = materialize(groups)
+            rows = narrow_to(rows, groups, group[0])
+        return rows.join(groups, list(group), "left_semi")
 
 
 class RecentRowsJob(StreamJob):
@@ -83,11 +90,11 @@ class RecentRowsJob(StreamJob):
         remembered = self.recent.read(through=batch - 1) if batch > 0 else None
         clocks = self._clocks_after.get(batch - 1) or self._read_clocks(remembered)
         judged = rows.withColumn("reason", self.unusable_reason(min(clocks)))
+        new = materialize(self.take_in(judged.where("reason IS NULL").drop("reason")))
         unusable = judged.where("reason IS NOT NULL")
         if batch == 0 or not unusable.isEmpty():
             self.set_aside.merge(unusable, batch)
 
-        new = materialize(self.take_in(judged.where("reason IS NULL").drop("reason")))
         later_clocks = list(map(max, clocks, self._read_clocks(new)))
         horizon = min(later_clocks)
         arrival = Arrival(batch, new, remembered, horizon, batch == 0 or horizon // HOUR > min(clocks) // HOUR)
