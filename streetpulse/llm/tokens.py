@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from streetpulse.llm.words import byte_strings, chunks, offsets_of, ranges, utf8
+from streetpulse.llm.words import byte_strings, chunks, offsets_of, ranges, release_memory, utf8
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# Each distinct word of a chunk is tokenized once, so large chunks pay.
-_CHUNK_BYTES = 9 * 1024 * 1024
+# Each distinct word is tokenized once per this much text. All else is done in small chunks, to save memory.
+_VOCABULARY_SPAN_BYTES = 9 * 1024 * 1024
+_CHUNK_BYTES = 512 * 1024
 _BYTES_PER_CALL = 128 * 1024
 _WORDS_PER_INPUT = 256
 
@@ -35,10 +36,11 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int,
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition.value)
         for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                ids, offsets = encoder.encode(batch["text"][chunk])
-                ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-                yield _pieces(batch["doc_id"][chunk], ended, np.diff(offsets) + 1, max_tokens)
+            for span in chunks(batch["text"], _VOCABULARY_SPAN_BYTES):
+                for chunk, ids, offsets in encoder.encode(batch["text"][span]):
+                    ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+                    yield _pieces(batch["doc_id"][span][chunk], ended, np.diff(offsets) + 1, max_tokens)
+                release_memory()
 
     return documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, PIECES)
 
@@ -66,17 +68,19 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, without special tokens added, and the offsets between the texts."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each chunk of the texts: their ids in a row, without special tokens added, and the offsets between."""
+        parts = list(chunks(texts, _CHUNK_BYTES))
         if not _is_plain_byte_level(self._tokenizer):
-            return self._encode_whole(texts.fill_null(""))
-        data, offsets = utf8(texts)
-        is_cut = _word_borders(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = byte_strings(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+            yield from ((part, *self._encode_whole(texts[part].fill_null(""))) for part in parts)
+            return
+        words, firsts = zip(*(_split(texts[part]) for part in parts))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        vocabulary = words.dictionary
+        word_ids = pa.concat_arrays([self._encode_words(vocabulary[part]) for part in chunks(vocabulary, _CHUNK_BYTES)])
+        for part, first, start in zip(parts, firsts, offsets_of([first[-1] for first in firsts])):
+            ids = word_ids.take(words.indices[start : start + first[-1]])
+            yield part, ids.values.to_numpy(), ids.offsets.to_numpy()[first]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids. Words go to the tokenizer in runs, and the bytes of their tokens tell them apart again."""
@@ -127,6 +131,15 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words with the white space before them, and the offsets between the texts in that list."""
+    data, offsets = utf8(texts)
+    is_cut = _word_borders(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return byte_strings(data, cuts).cast(pa.binary()), np.searchsorted(cuts, offsets)
+
+
 def _word_borders(data: bytes) -> np.ndarray:
     """For each byte offset, whether a space or line feed follows a character that surely is no white space.
 

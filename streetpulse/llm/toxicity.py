@@ -5,7 +5,8 @@ documents come out alike, and in a wide window one insult drowns in the rounding
 one word, and the toxic dictionary is trained on just the windows that are typical of toxic documents.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.llm.documents import document_key
-from streetpulse.llm.words import ALPHANUMERIC, Words, chunks, per_text, records
+from streetpulse.llm.words import ALPHANUMERIC, Words, chunks, per_text, records, release_memory
 
 # Zstandard stores very short input as it is, so each window is padded until a match in the dictionary pays.
 _WINDOW_FRAME = b" %b " + b"." * 15
@@ -26,6 +27,9 @@ _MIN_TRAINING_WINDOWS = 1000
 _MIN_LIFT = 8
 _MIN_EVIDENCE = 6
 
+_MODEL = """toxic_dictionary binary, ordinary_dictionary binary, max_length bigint, min_saving bigint,
+    weights array<double>"""
+
 _CALIBRATION_FOLDS = 3
 _LENGTHS_TRIED = 5
 _SAVINGS_TRIED = range(6, 0, -1)
@@ -43,7 +47,7 @@ class ToxicityModel:
     ordinary_dictionary: bytes
     max_length: int
     min_saving: int
-    weights: tuple[float, ...]
+    weights: Sequence[float]
 
     def judge(self, text: Column | str) -> Column:
         """A struct of ``score`` (0 to 1), ``n_windows`` and ``n_flagged`` for the whole text. Null counts as empty."""
@@ -67,8 +71,15 @@ def train_toxicity(
     Copies count once. Null ids and labels are ignored, and of several labels for one id the highest counts.
     Without any toxic example, the model finds nothing toxic.
     """
-    sample = _Sample.of(*_draw(documents, labels, sample_rows, sample_bytes))
-    return ToxicityModel(*sample.dictionaries(np.ones_like(sample.toxic)), *sample.calibrate())
+    labelled, toxic_share = _draw(documents, labels, sample_rows, sample_bytes)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _Sample.of(batches, toxic_share).model()
+        release_memory()
+        yield pa.RecordBatch.from_pylist([asdict(model)])
+
+    fitted = labelled.repartition(1).sortWithinPartitions("version").mapInArrow(fit, _MODEL).collect()
+    return ToxicityModel(*fitted[0]) if fitted else _Sample.of([], toxic_share).model()
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -76,8 +87,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.judge("text")["score"] < threshold)
 
 
-def _draw(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray, float]:
-    """The sampled texts, their labels, and the share of toxic texts among all labelled ones. No text is shuffled."""
+def _draw(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[DataFrame, float]:
+    """The sampled texts with their labels, and the toxic share of all labelled texts. Only the sample is shuffled."""
     known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna()
     labelled = (
         documents.select("doc_id", document_key(), F.octet_length("text").alias("bytes"))
@@ -96,11 +107,9 @@ def _draw(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
             chosen |= {row.version: toxic for row in rows[:fitting]}
     finally:
         labelled.unpersist()
-    wanted = documents.sparkSession.createDataFrame(pa.table({"version": pa.array(chosen, pa.int64())}))
+    wanted = pa.table({"version": pa.array(chosen, pa.int64()), "toxic": pa.array(chosen.values(), pa.bool_())})
     texts = documents.select(document_key()["version"].alias("version"), "text")
-    found = texts.join(F.broadcast(wanted), "version", "left_semi").distinct().toArrow().sort_by("version")
-    toxic = np.array([chosen[version] for version in found["version"].to_pylist()], bool)
-    return found["text"].combine_chunks(), toxic, share
+    return texts.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "version").distinct(), share
 
 
 @dataclass(frozen=True)
@@ -115,14 +124,25 @@ class _Sample:
     toxic_share: float
 
     @classmethod
-    def of(cls, texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> "_Sample":
-        # Near copies would make every rare word of one toxic text look typical, so one text of a kind stays.
-        fingerprints = np.concatenate([_least_shingles(texts[chunk]) for chunk in chunks(texts)])
-        unlike = np.unique(fingerprints ^ toxic, return_index=True)[1]
-        words = Words.of(texts.take(unlike), ALPHANUMERIC)
-        windows, places = words.distinct()
-        cells, repeats = np.unique(np.repeat(np.arange(len(unlike)) << 32, words.counts) | places, return_counts=True)
-        return cls(np.array(windows, object), cells >> 32, cells & 0xFFFFFFFF, repeats, toxic[unlike], toxic_share)
+    def of(cls, batches: Iterable[pa.RecordBatch], toxic_share: float) -> "_Sample":
+        """Near copies would make every rare word of one toxic text look typical, so one text of a kind is taken."""
+        numbers: dict[bytes, int] = {}
+        kinds: dict[tuple[int, bool], np.ndarray] = {}
+        for batch in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+            words = Words.of(batch["text"], ALPHANUMERIC)
+            windows, places = words.distinct()
+            columns = np.array([numbers.setdefault(window, len(numbers)) for window in windows], np.int32)[places]
+            shingles = words.gram_hashes(words.hashes(), 5)
+            for start, end, toxic in zip(words.first, words.first[1:], batch["toxic"].to_pylist()):
+                cells = np.array(np.unique(columns[start:end], return_counts=True), np.int32)
+                kinds.setdefault((shingles[start:end].max(initial=0), toxic), cells)
+        rows = np.repeat(np.arange(len(kinds), dtype=np.int32), [cells.shape[1] for cells in kinds.values()])
+        columns, repeats = np.concatenate([np.empty((2, 0), np.int32), *kinds.values()], axis=1)
+        labels = np.array([toxic for _, toxic in kinds], bool)
+        return cls(np.array(list(numbers), object), rows, columns, repeats, labels, toxic_share)
+
+    def model(self) -> ToxicityModel:
+        return ToxicityModel(*self.dictionaries(np.ones_like(self.toxic)), *self.calibrate())
 
     def dictionaries(self, used: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary from the ``used`` texts."""
@@ -144,7 +164,7 @@ class _Sample:
 
         Of equally good thresholds, the strictest win.
         """
-        lengths, savings = np.zeros((2, len(self.rows)), int)
+        lengths, savings = np.zeros((2, len(self.rows)), np.int32)
         for fold in range(_CALIBRATION_FOLDS):
             unseen = np.arange(len(self.toxic)) % _CALIBRATION_FOLDS == fold
             cells = unseen[self.rows]
@@ -177,14 +197,6 @@ class _Sample:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=1024, d=8, split_point=1.0).as_bytes()
 
 
-def _least_shingles(texts: pa.Array) -> np.ndarray:
-    words = Words.of(texts, ALPHANUMERIC)
-    least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-    shingles = words.gram_hashes(words.hashes(), 5)
-    least[words.counts > 0] = np.minimum.reduceat(shingles, words.first[:-1][words.counts > 0])
-    return least
-
-
 def _distances(
     windows: list[bytes], toxic: bytes, ordinary: bytes, max_length: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

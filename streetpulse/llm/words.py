@@ -1,5 +1,6 @@
 """Splitting batches of texts into words inside a task, as numpy arrays over their UTF-8 bytes."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -163,11 +164,20 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(depth[:size]) > 0
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would otherwise stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def per_text(compute: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column | str) -> Column:
     """A column of type ``returns`` that ``compute`` makes from bounded chunks of ``text`` and ``more`` columns."""
 
     def by_chunks(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[chunk] for column in columns)) for chunk in chunks(columns[0])])
+        result = pa.concat_arrays([compute(*(column[chunk] for column in columns)) for chunk in chunks(columns[0])])
+        release_memory()
+        return result
 
     # Without the mark, a filter on the result would make the optimizer compute it twice.
     return F.arrow_udf(by_chunks, returns).asNondeterministic()(text, *more)

@@ -56,8 +56,10 @@ def test_tokenizing_word_by_word_gives_the_tokenizers_own_ids(name):
     chance = random.Random(2)
     parts = [*"   \n\n\t\r'sda1.éя中\U0001f600\u00a0\u2003\x85\x1c\x00", "'ll", "the", "<|endoftext|>"]
     made = [None, "", *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(5000))]
-    ids, offsets = Encoder(Path(tokenizer_file(name)).read_text()).encode(pa.array(made))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(made, name)
+    made.insert(100, prose(1, 120_000, vocabulary=10**6))
+    encoded = Encoder(Path(tokenizer_file(name)).read_text()).encode(pa.array(made))
+    found = [part.tolist() for _, ids, offsets in encoded for part in np.split(ids, offsets[1:-1])]
+    assert found == plain_ids(made, name)
 
 
 def test_all_tokens_are_packed_nearly_without_waste(spark, tmp_path, small_tables):
