@@ -5,6 +5,7 @@ documents come out alike, and in a wide window one insult drowns in the rounding
 one word, and the toxic dictionary is trained on just the windows that are typical of toxic documents.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,10 @@ from streetpulse.llm.words import ALPHANUMERIC, Words, chunks, per_text, records
 
 # Zstandard stores very short input as it is, so each window is padded until a match in the dictionary pays.
 _WINDOW_FRAME = b" %b " + b"." * 15
+
+# Shorter windows compress about as well without a match as with one, so their lengths say nothing.
+_MIN_WINDOW_BYTES = 3
+
 _DICTIONARY_BYTES = 128 * 1024
 _MAX_TRAINING_WINDOWS = 4000
 _MIN_TRAINING_WINDOWS = 1000
@@ -142,7 +147,8 @@ class _Sample:
         return cls(np.array(list(numbers), object), rows, columns, repeats, labels, toxic_share)
 
     def model(self) -> ToxicityModel:
-        return ToxicityModel(*self.dictionaries(np.ones_like(self.toxic)), *self.calibrate())
+        final = self.dictionaries(np.ones_like(self.toxic))
+        return ToxicityModel(*final, *self.calibrate(final))
 
     def dictionaries(self, used: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary from the ``used`` texts."""
@@ -159,9 +165,10 @@ class _Sample:
         typical = (evidence >= _MIN_EVIDENCE) & (in_toxic / share >= _MIN_LIFT * in_ordinary / (1 - share))
         return self._train(in_toxic * typical), self._train(in_ordinary * ~typical)
 
-    def calibrate(self) -> tuple[int, int, tuple[float, ...]]:
+    def calibrate(self, final: tuple[bytes, bytes]) -> tuple[int, int, tuple[float, ...]]:
         """The thresholds and weights with the least log loss on texts that the dictionaries were not trained on.
 
+        Savings differ by a few bytes from one dictionary to the next, so the loss under the ``final`` ones counts too.
         Of equally good thresholds, the strictest win.
         """
         lengths, savings = np.zeros((2, len(self.rows)), np.int32)
@@ -178,13 +185,17 @@ class _Sample:
         importance = np.where(self.toxic, toxic, ordinary)
         n_windows = np.bincount(self.rows, self.repeats, len(self.toxic))
         shortest = int(lengths.min()) if lengths.size else 0
+        in_final = [values[self.columns] for values in _distances(self.windows.tolist(), *final)]
+
+        def features(lengths: np.ndarray, savings: np.ndarray, max_length: int, min_saving: int) -> np.ndarray:
+            cells = np.flatnonzero((lengths <= max_length) & (savings >= min_saving))
+            return _features(np.bincount(self.rows[cells], self.repeats[cells], len(self.toxic)), n_windows)
+
         fits = []
-        for max_length in range(shortest, shortest + _LENGTHS_TRIED):
-            for min_saving in _SAVINGS_TRIED:
-                cells = np.flatnonzero((lengths <= max_length) & (savings >= min_saving))
-                flagged = np.bincount(self.rows[cells], self.repeats[cells], len(self.toxic))
-                loss, weights = _fit_logistic(_features(flagged, n_windows), self.toxic, importance, self.toxic_share)
-                fits.append((loss, max_length, min_saving, weights))
+        for limits in itertools.product(range(shortest, shortest + _LENGTHS_TRIED), _SAVINGS_TRIED):
+            loss, weights = _fit_logistic(features(lengths, savings, *limits), self.toxic, importance, self.toxic_share)
+            final_loss = _log_loss(features(*in_final, *limits) @ weights, self.toxic, importance)
+            fits.append((round(loss + final_loss, 6), *limits, weights))
         return min(fits, key=lambda fit: fit[0])[1:]
 
     def _train(self, frequency: np.ndarray) -> bytes:
@@ -207,7 +218,7 @@ def _distances(
     lengths = _compressed_lengths(windows, toxic)
     if max_length is None:
         max_length = lengths.min() + _LENGTHS_TRIED if windows else 0
-    short = np.flatnonzero(lengths <= max_length)
+    short = [place for place in np.flatnonzero(lengths <= max_length) if len(windows[place]) >= _MIN_WINDOW_BYTES]
     savings = np.zeros_like(lengths)
     savings[short] = _compressed_lengths([windows[place] for place in short], ordinary) - lengths[short]
     return lengths, savings
@@ -238,6 +249,10 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
+def _log_loss(odds: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> float:
+    return float(importance @ (np.logaddexp(0, odds) - labels * odds))
+
+
 def _fit_logistic(
     features: np.ndarray, labels: np.ndarray, importance: np.ndarray, share: float, ridge: float = 0.05
 ) -> tuple[float, tuple[float, ...]]:
@@ -245,8 +260,7 @@ def _fit_logistic(
     prior = np.append(np.log(share / (1 - share)), np.zeros(features.shape[1] - 1))
 
     def loss(weights: np.ndarray) -> float:
-        odds = features @ weights
-        return importance @ (np.logaddexp(0, odds) - labels * odds) + ridge / 2 * np.sum((weights - prior) ** 2)
+        return _log_loss(features @ weights, labels, importance) + ridge / 2 * np.sum((weights - prior) ** 2)
 
     weights, gain = prior, np.inf
     while gain > 1e-6:
@@ -257,4 +271,4 @@ def _fit_logistic(
         while (gain := loss(weights) - loss(weights - step)) < 0:
             step /= 2
         weights = weights - step
-    return round(float(loss(weights)), 6), tuple(weights.tolist())
+    return loss(weights), tuple(weights.tolist())
