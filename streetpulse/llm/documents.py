@@ -11,8 +11,11 @@ MAX_BROADCAST_RECORDS = Setting("spark.streetpulse.llm.maxBroadcastRecords", 2_0
 
 
 def document_key() -> Column:
-    """Identifies a document as the column ``document``, even where its id is null or shared with another text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")).alias("document")
+    """Identifies a document as the column ``document``, even where its id is null or shared with another text.
+
+    The type is that which a stored key is read back with. Otherwise joins would cast it, and could share no shuffle.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, version: bigint>").alias("document")
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:

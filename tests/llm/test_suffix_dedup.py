@@ -64,6 +64,12 @@ def test_fifty_words_are_a_passage_and_forty_nine_are_not_in_a_very_long_text(sp
     assert second.text == rows[1][1].replace(f"{fifty} ", "")
 
 
+def test_the_texts_are_shuffled_once(spark, configure, without_broadcasts, small_tables):
+    configure("spark.sql.adaptive.enabled", "false")
+    found = remove_repeated_passages(spark.read.parquet(f"{small_tables}/documents.parquet"))
+    assert re.search(r"ReusedExchange \[document#\d+, text#", found._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_empty_input(spark, rows):
     assert_same_rows(remove_repeated_passages(documents(spark, rows)), by_all_windows(rows, 50))
