@@ -1,8 +1,9 @@
 """Judging the quality of texts by simple counts and by a hashed n-gram likelihood ratio, in built-in functions alone.
 
 Words are runs of anything but ASCII white space. Their case and punctuation stay, because junk shows in both. The
-ratio compares two multinomials over hashed words and word pairs, one of trusted text and one of the raw corpus
-(Xie and others, "Data Selection for Language Models via Importance Resampling", 2023).
+ratio compares two multinomials over hashed n-grams, one of trusted text and one of the raw corpus (Xie and others,
+"Data Selection for Language Models via Importance Resampling", 2023). The n-grams are the words, the pairs of words,
+and each word's last two characters, by which junk is known even where all its words are new.
 """
 
 import math
@@ -15,8 +16,8 @@ from streetpulse.functions.expressions import let_sql, once, record_sql
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-REPEAT_WINDOW = 5
 
+_WINDOW_WORDS = 5
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORDS = f"regexp_extract_all(coalesce(text, ''), r'{_WORD}', 0)"
 _SYMBOL = "[#*$%&|<>]"
@@ -36,12 +37,13 @@ class QualityModel:
     log_ratios: tuple[int, ...]
 
 
-def fit_quality(trusted: DataFrame, raw: DataFrame, buckets: int = 16_384) -> QualityModel:
+def fit_quality(trusted: DataFrame, raw: DataFrame, bucket_bits: int = 14) -> QualityModel:
     """Count every n-gram of every ``text`` of both tables. Tasks pre-aggregate, and only the buckets are collected.
 
     Both multinomials are smoothed alike at the size of the trusted text, so buckets that it says little about get
     ratios near 0. Without trusted text, all ratios are 0.
     """
+    buckets = 2**bucket_bits
     in_trusted, in_raw = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     scale = sum(in_trusted.values()) / max(sum(in_raw.values()), 1)
     ratios = (
@@ -51,7 +53,7 @@ def fit_quality(trusted: DataFrame, raw: DataFrame, buckets: int = 16_384) -> Qu
     return QualityModel(tuple(round(_UNITS_PER_NAT * math.log(ratio)) for ratio in ratios))
 
 
-def judge_quality(documents: DataFrame, model: QualityModel, min_score: float = -0.05) -> DataFrame:
+def judge_quality(documents: DataFrame, model: QualityModel, min_score: float = -0.2) -> DataFrame:
     """Add the struct ``quality`` to every row, replacing a column of that name. Nothing is shuffled.
 
     It counts ``n_words``, their ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
@@ -59,17 +61,19 @@ def judge_quality(documents: DataFrame, model: QualityModel, min_score: float =
     for fewer than ten words or over 20% repeated ones. ``score`` is the mean log ratio of the n-grams in nats, and a
     text is ``kept`` if it has not failed and scores at least ``min_score``. Null is empty: it scores 0 and fails.
     """
-    word, pair = _buckets_sql("hashes[i]", "hashes[i + 1]", len(model.log_ratios))
     bindings = {
         "ratios": f"cast(split('{','.join(map(str, model.log_ratios))}', ',') AS array<bigint>)",
         "lines": rf"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE r'{_WORD}')",
         "words": _WORDS,
         "n": "size(words)",
         "hashes": "transform(words, word -> xxhash64(word))",
-        "repeated": f"if(n > {REPEAT_WINDOW}, {_repeated_words_sql()}, 0L)",
-        "total": f"""if(n = 0, 0L, aggregate(sequence(0, n - 1), 0L,
-            (so_far, i) -> so_far + ratios[{word}] + if(i + 1 < n, ratios[{pair}], 0L)))""",
-        "score": f"total / {_UNITS_PER_NAT} / (2L * n - 1 + {_NEUTRAL_GRAMS})",
+        "pairs": _chained_sql("hashes", "hashes", 1),
+        "grams": "concat(hashes, pairs, transform(words, word -> xxhash64(substr(word, -2))))",
+        "total": f"aggregate(grams, 0L, (so_far, gram) -> so_far + ratios[gram & {len(model.log_ratios) - 1}L])",
+        "score": f"total / {_UNITS_PER_NAT} / (size(grams) + {_NEUTRAL_GRAMS})",
+        "triples": _chained_sql("hashes", "pairs", 1),
+        "windows": _chained_sql("pairs", "triples", 2),
+        "repeated": f"if(size(array_distinct(windows)) < size(windows), {_repeated_words_sql()}, 0L)",
         "failed": f"n < {MIN_WORDS} OR 100 * repeated > {MAX_REPEAT_PERCENT}L * n",
     }
     quality = record_sql(
@@ -85,39 +89,39 @@ def judge_quality(documents: DataFrame, model: QualityModel, min_score: float =
     return documents.withColumn("quality", once(F.expr(let_sql(bindings, quality))))
 
 
-def _buckets_sql(word_hash: str, next_hash: str, buckets: int) -> tuple[str, str]:
-    """The buckets of a word and of the pair that it starts."""
-    return f"int(pmod({word_hash}, {buckets}))", f"int(pmod(xxhash64({word_hash}, {next_hash}), {buckets}))"
+def _chained_sql(first: str, second: str, distance: int) -> str:
+    """The hashes of longer n-grams: of each of ``first`` with that of ``second`` which starts so many words later."""
+    count = f"greatest(size({second}) - {distance}, 0)"
+    return f"zip_with(slice({first}, 1, {count}), slice({second}, {distance + 1}, {count}), (a, b) -> xxhash64(a, b))"
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
-    word, pair = _buckets_sql("xxhash64(word)", "xxhash64(following)", buckets)
+    """Counts the n-grams of ``judge_quality`` from one row per word, which unlike a lambda runs as generated code."""
+    pair = "if(following IS NULL, NULL, xxhash64(xxhash64(word), xxhash64(following)))"
     counts = (
         documents.select(once(F.expr(_WORDS)).alias("words"))
         .selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, following)")
-        .selectExpr(f"stack(2, {word}, if(following IS NULL, NULL, {pair})) AS bucket")
+        .selectExpr(f"stack(3, xxhash64(word), {pair}, xxhash64(substr(word, -2))) AS gram")
         .dropna()
-        .groupBy("bucket")
+        .groupBy(F.col("gram").bitwiseAND(buckets - 1))
         .count()
     )
     return dict(counts.collect())
 
 
 def _repeated_words_sql() -> str:
-    """Counts the ``words`` in repeated windows in O(n log n), from their number ``n`` and their ``hashes``.
+    """Counts the ``words`` in repeated windows in O(n log n), from their number ``n`` and the hashed ``windows``.
 
     Each window becomes one number, with its hash in the high bits and its start in the low ones. Sorting those puts
     equal windows side by side, where their words are compared.
     """
-    window_hash = f"xxhash64({', '.join(f'hashes[i + {step}]' for step in range(REPEAT_WINDOW))})"
-    here, before = "int(windows[i] & low_bits)", "int(windows[i - 1] & low_bits)"
+    here, before = "int(keys[i] & low_bits)", "int(keys[i - 1] & low_bits)"
     bindings = {
         "low_bits": "shiftleft(1L, length(bin(n))) - 1",
-        "windows": f"sort_array(transform(sequence(0, n - {REPEAT_WINDOW}), i -> {window_hash} & ~low_bits | i))",
-        "repeats": f"""filter(sequence(1, n - {REPEAT_WINDOW}),
-            i -> (windows[i] | low_bits) = (windows[i - 1] | low_bits)
-                AND slice(words, {here} + 1, {REPEAT_WINDOW}) = slice(words, {before} + 1, {REPEAT_WINDOW}))""",
+        "keys": "sort_array(transform(windows, (hash, i) -> hash & ~low_bits | i))",
+        "repeats": f"""filter(sequence(1, size(keys) - 1), i -> (keys[i] | low_bits) = (keys[i - 1] | low_bits)
+            AND slice(words, {here} + 1, {_WINDOW_WORDS}) = slice(words, {before} + 1, {_WINDOW_WORDS}))""",
         "starts": f"sort_array(flatten(transform(repeats, i -> array({here}, {before}))))",
-        "new_words": f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, start - get(starts, i - 1)))",
+        "new_words": f"transform(starts, (start, i) -> least({_WINDOW_WORDS}, start - get(starts, i - 1)))",
     }
     return let_sql(bindings, "aggregate(new_words, 0L, (so_far, more) -> so_far + more)")

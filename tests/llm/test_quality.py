@@ -39,7 +39,8 @@ def plain_buckets(text: str | None, buckets: int) -> list[int]:
 
     hashes = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words_of(text)]
     pairs = [chained(second, chained(first, SPARK_HASH_SEED)) for first, second in pairwise(hashes)]
-    return [number % buckets for number in hashes + pairs]
+    endings = [xxhash.xxh64_intdigest(word[-2:].encode(), SPARK_HASH_SEED) for word in words_of(text)]
+    return [number % buckets for number in hashes + pairs + endings]
 
 
 def test_the_test_tables(spark, tables):
@@ -59,8 +60,9 @@ def test_counts_and_scores_of_odd_repetitive_and_very_long_texts(spark):
         score = sum(round(ratios[bucket], 4) for bucket in grams) / (len(grams) + 50)
         counts = plain_counts(doc_id, text)
         expected.append((*counts, not counts[-1] and score >= -0.05, score, "mine"))
-    model = fit_quality(documents(spark, rows[:30]), documents(spark, rows), buckets=64)
-    assert_same(judge_quality(documents(spark, rows), model).select("doc_id", "quality.*", "words"), expected)
+    model = fit_quality(documents(spark, rows[:30]), documents(spark, rows), bucket_bits=6)
+    judged = judge_quality(documents(spark, rows), model, min_score=-0.05)
+    assert_same(judged.select("doc_id", "quality.*", "words"), expected)
 
 
 def test_held_out_junk_is_rejected_and_prose_kept(spark, tables):
@@ -75,7 +77,7 @@ def test_held_out_junk_is_rejected_and_prose_kept(spark, tables):
 
 
 def test_empty_tables_give_a_neutral_model(spark):
-    model = fit_quality(documents(spark, []), documents(spark, [(1, prose(1, 20))]), buckets=16)
-    assert model == fit_quality(documents(spark, []), documents(spark, []), buckets=16)
+    model = fit_quality(documents(spark, []), documents(spark, [(1, prose(1, 20))]), bucket_bits=4)
+    assert model == fit_quality(documents(spark, []), documents(spark, []), bucket_bits=4)
     assert set(model.log_ratios) == {0}
     assert judge_quality(documents(spark, []), model).isEmpty()
