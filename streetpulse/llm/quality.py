@@ -61,19 +61,19 @@ def judge_quality(documents: DataFrame, model: QualityModel, min_score: float =
     for fewer than ten words or over 20% repeated ones. ``score`` is the mean log ratio of the n-grams in nats, and a
     text is ``kept`` if it has not failed and scores at least ``min_score``. Null is empty: it scores 0 and fails.
     """
+    mask = f"{len(model.log_ratios) - 1}L"
     bindings = {
         "ratios": f"cast(split('{','.join(map(str, model.log_ratios))}', ',') AS array<bigint>)",
         "lines": rf"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE r'{_WORD}')",
         "words": _WORDS,
         "n": "size(words)",
         "hashes": "transform(words, word -> xxhash64(word))",
-        "pairs": _chained_sql("hashes", "hashes", 1),
-        "grams": "concat(hashes, pairs, transform(words, word -> xxhash64(substr(word, -2))))",
-        "total": f"aggregate(grams, 0L, (so_far, gram) -> so_far + ratios[gram & {len(model.log_ratios) - 1}L])",
-        "score": f"total / {_UNITS_PER_NAT} / (size(grams) + {_NEUTRAL_GRAMS})",
-        "triples": _chained_sql("hashes", "pairs", 1),
-        "windows": _chained_sql("pairs", "triples", 2),
-        "repeated": f"if(size(array_distinct(windows)) < size(windows), {_repeated_words_sql()}, 0L)",
+        "total": f"""if(n = 0, 0L, aggregate(sequence(0, n - 1), 0L, (so_far, i) -> so_far
+            + ratios[hashes[i] & {mask}]
+            + ratios[xxhash64(substr(words[i], -2)) & {mask}]
+            + if(i = 0, 0L, ratios[xxhash64(hashes[i - 1], hashes[i]) & {mask}])))""",
+        "score": f"total / {_UNITS_PER_NAT} / (3L * n - 1 + {_NEUTRAL_GRAMS})",
+        "repeated": f"if(n > {_WINDOW_WORDS}, {_repeated_words_sql()}, 0L)",
         "failed": f"n < {MIN_WORDS} OR 100 * repeated > {MAX_REPEAT_PERCENT}L * n",
     }
     quality = record_sql(
@@ -89,12 +89,6 @@ def judge_quality(documents: DataFrame, model: QualityModel, min_score: float =
     return documents.withColumn("quality", once(F.expr(let_sql(bindings, quality))))
 
 
-def _chained_sql(first: str, second: str, distance: int) -> str:
-    """The hashes of longer n-grams: of each of ``first`` with that of ``second`` which starts so many words later."""
-    count = f"greatest(size({second}) - {distance}, 0)"
-    return f"zip_with(slice({first}, 1, {count}), slice({second}, {distance + 1}, {count}), (a, b) -> xxhash64(a, b))"
-
-
 def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
     """Counts the n-grams of ``judge_quality`` from one row per word, which unlike a lambda runs as generated code."""
     pair = "if(following IS NULL, NULL, xxhash64(xxhash64(word), xxhash64(following)))"
@@ -110,17 +104,19 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
 
 
 def _repeated_words_sql() -> str:
-    """Counts the ``words`` in repeated windows in O(n log n), from their number ``n`` and the hashed ``windows``.
+    """Counts the ``words`` in repeated windows in O(n log n), from their number ``n`` and their ``hashes``.
 
     Each window becomes one number, with its hash in the high bits and its start in the low ones. Sorting those puts
     equal windows side by side, where their words are compared.
     """
-    here, before = "int(keys[i] & low_bits)", "int(keys[i - 1] & low_bits)"
+    window_hash = f"xxhash64({', '.join(f'hashes[i + {step}]' for step in range(_WINDOW_WORDS))})"
+    here, before = "int(windows[i] & low_bits)", "int(windows[i - 1] & low_bits)"
     bindings = {
         "low_bits": "shiftleft(1L, length(bin(n))) - 1",
-        "keys": "sort_array(transform(windows, (hash, i) -> hash & ~low_bits | i))",
-        "repeats": f"""filter(sequence(1, size(keys) - 1), i -> (keys[i] | low_bits) = (keys[i - 1] | low_bits)
-            AND slice(words, {here} + 1, {_WINDOW_WORDS}) = slice(words, {before} + 1, {_WINDOW_WORDS}))""",
+        "windows": f"sort_array(transform(sequence(0, n - {_WINDOW_WORDS}), i -> {window_hash} & ~low_bits | i))",
+        "repeats": f"""filter(sequence(1, n - {_WINDOW_WORDS}),
+            i -> (windows[i] | low_bits) = (windows[i - 1] | low_bits)
+                AND slice(words, {here} + 1, {_WINDOW_WORDS}) = slice(words, {before} + 1, {_WINDOW_WORDS}))""",
         "starts": f"sort_array(flatten(transform(repeats, i -> array({here}, {before}))))",
         "new_words": f"transform(starts, (start, i) -> least({_WINDOW_WORDS}, start - get(starts, i - 1)))",
     }
