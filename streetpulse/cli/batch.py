@@ -15,6 +15,7 @@ from streetpulse.queries.catalog import QUERIES
 from streetpulse.sources.csv_files import read_lines
 from streetpulse.sources.stored import read_parquet, save_table
 from streetpulse.spatial.place_graph import place_graph
+from streetpulse.spatial.shared_ids import with_own_ids
 
 
 def _csv_edges(spark: SparkSession, args: Namespace) -> None:
@@ -51,6 +52,11 @@ def _clean_tracks(spark: SparkSession, args: Namespace) -> None:
     tables.write_clean_tracks(read_parquet(spark, args.pings), args.output, args.quarantine)
 
 
+def _split_ids(spark: SparkSession, args: Namespace) -> None:
+    """Writes the valid pings of an archive with a driver id of its own for each car's track."""
+    save_table(with_own_ids(read_parquet(spark, args.pings)), args.output)
+
+
 def _time_table(spark: SparkSession, args: Namespace) -> None:
     """Writes a travel time for every known segment in every hour of the week."""
     tables.write_time_table(read_parquet(spark, args.pings), args.output, args.grid)
@@ -100,6 +106,7 @@ COMMANDS = (
     Command("traffic-graph", _traffic_graph, "--pings --output --quarantine --grid"),
     Command("place-graph", _place_graph, "--pings --places --output"),
     Command("clean-tracks", _clean_tracks, "--pings --output --quarantine"),
+    Command("split-ids", _split_ids, "--pings --output"),
     Command("time-table", _time_table, "--pings --output --grid"),
     Command("driver-sketches", _driver_sketches, "--pings --output --grid"),
     Command("cell-drivers", _cell_drivers, "--table --save"),

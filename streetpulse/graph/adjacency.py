@@ -51,7 +51,7 @@ class Adjacency:
             so_far = least[pending]
             due = so_far <= so_far.min() + self._band
             number, cell = np.divmod(pending[due], self.cells)
-            link, origin = _ranges(self.first_link[cell], self.first_link[cell + 1])
+            link, origin = ranges(self.first_link[cell], self.first_link[cell + 1])
             number, cost = number[origin], so_far[due][origin] + self.cost[link]
             slot = number * self.cells + self.head[link]
             better = (cost < least[slot]) & (cost <= limits[number])
@@ -78,7 +78,7 @@ class Adjacency:
         return np.bincount(link, paths[tails] * per_path[heads], len(self.cost))
 
 
-def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All integers of the given half-open ranges, and for each the index of its range."""
     sizes = end - start
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -92,7 +92,7 @@ def _spread(tails: np.ndarray, heads: np.ndarray, slots: np.ndarray, amounts: np
     totals = np.zeros(size)
     while slots.size:
         totals[slots] += amounts
-        link, origin = _ranges(first_link[slots], first_link[slots + 1])
+        link, origin = ranges(first_link[slots], first_link[slots + 1])
         slots, target = np.unique(heads[link], return_inverse=True)
         amounts = np.bincount(target, amounts[origin])
     return totals

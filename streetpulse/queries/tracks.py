@@ -9,7 +9,7 @@ from streetpulse.operators.tracks import SEGMENT
 from streetpulse.plans.scratch import scratch_path
 from streetpulse.queries import inputs
 from streetpulse.sources.tables import read_table
-from streetpulse.spatial import hotspots, matching, similar, simplify, street_map
+from streetpulse.spatial import hotspots, matching, shared_ids, similar, simplify, street_map
 
 
 def ping_steps(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +49,11 @@ def clean_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_clean_tracks(inputs.pings(spark, folder), output, quarantine).select("ping_id", "verdict")
 
 
+def split_shared_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid ping's track, which tells apart the cars that report under one driver id."""
+    return shared_ids.split_shared_ids(inputs.pings(spark, folder)).select("ping_id", "driver_id", "track_id")
+
+
 def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned tracks on an exact five-second clock."""
     return cleaning.resample_tracks(inputs.pings(spark, folder))
