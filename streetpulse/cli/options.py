@@ -61,6 +61,7 @@ def all_options() -> dict[str, dict]:
         "--state": {"required": True, "help": "the folder of the job's progress and tables; reuse it to resume"},
         "--every": {"default": "0 seconds", "help": "the time between batches, such as '1 minute' (default: none)"},
         "--once": {"action": "store_true", "help": "process the input that is there, then stop"},
+        "--finish": {"action": "store_true", "help": "with --once: no more pings follow, so answer the last requests"},
         "--grid": {"type": _grid, "default": HOME_GRID, "help": "SOUTH,NORTH,WEST,EAST,ROWS,COLS (default: home city)"},
         "--cities": {"help": "a Parquet table of city settings, in place of --topic and --grid"},
         "--key-with-driver": {"action": "store_true", "help": "give each driver's edges keys of their own"},

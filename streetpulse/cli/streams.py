@@ -23,6 +23,7 @@ from streetpulse.streaming.hourly import HourlyAverageJob, HourlyEdgesJob
 from streetpulse.streaming.job import StreamJob, wait_for
 from streetpulse.streaming.landing import ArchiveJob, DriverPositionsJob
 from streetpulse.streaming.request_traffic import RequestTrafficJob, requests_and_pings
+from streetpulse.streaming.trip_estimates import TripEstimatesJob, trips_and_pings
 from streetpulse.streaming.windows import BlockDensityJob, DropResendsJob, TripsJob
 
 _CONSUMING = "--source --max-messages --max-files --kafka-option --state --every --once"
@@ -108,6 +109,13 @@ def _request_traffic(spark: SparkSession, args: Namespace) -> None:
     streams.run(RequestTrafficJob(spark, args.state), both)
 
 
+def _trip_estimates(spark: SparkSession, args: Namespace) -> None:
+    streams, job = _Streams(spark, args), TripEstimatesJob(spark, args.state, args.grid)
+    streams.run(job, trips_and_pings(streams.requests(), streams.pings(), args.grid))
+    if args.finish:
+        job.finish()
+
+
 def _on_topics(name: str, job: type[StreamJob], reads_results: bool) -> Command:
     return Command(name, partial(_topic_job, job, reads_results), f"{_CONSUMING} --topics", job)
 
@@ -130,4 +138,5 @@ COMMANDS = (
     Command("drop-resends", _drop_resends, _ON_PINGS, DropResendsJob),
     Command("slowdown-alerts", _slowdown_alerts, f"{_ON_PINGS} --history --grid", SlowdownAlertJob),
     Command("request-traffic", _request_traffic, f"{_ON_PINGS} --requests --grid", RequestTrafficJob),
+    Command("trip-estimates", _trip_estimates, f"{_ON_PINGS} --requests --grid --finish", TripEstimatesJob),
 )

@@ -27,6 +27,9 @@ from streetpulse.settings import MAX_LINKS_IN_TASK
 
 REACH_LIMITS = {"within_2min": 2 * MINUTE, "within_5min": 5 * MINUTE, "within_10min": 10 * MINUTE}
 
+TRIP_STATUS = """CASE WHEN from_cell IS NULL OR to_cell IS NULL THEN 'no_cell'
+    WHEN seconds IS NULL THEN 'unreachable' ELSE 'ok' END AS status"""
+
 
 def router_for(links: DataFrame, links_per_layer: int, grid: Grid, layers: int = 1) -> Router:
     """The faster router if a layer of the links fits into a task, else the one that works by joins."""
@@ -73,8 +76,7 @@ class TravelGraph:
         return self.with_fastest(trips, with_path=True).selectExpr(
             "request_id",
             *SEGMENT,
-            """CASE WHEN from_cell IS NULL OR to_cell IS NULL THEN 'no_cell'
-                    WHEN seconds IS NULL THEN 'unreachable' ELSE 'ok' END AS status""",
+            TRIP_STATUS,
             "seconds",
             "array_join(CAST(path AS array<string>), '>') AS path",
         )

@@ -25,6 +25,9 @@ MIN_STOP_SECONDS = 120
 
 SEGMENT = ["from_cell", "to_cell"]
 
+# The start of the visit that a ping seems to begin, for pings that may know of an earlier one.
+VISIT_START = "coalesce(visit_start, struct(event_time, ping_id))"
+
 _STEP_ENDS = ("prev_lat", "prev_lng", "lat", "lng")
 
 
@@ -181,6 +184,12 @@ class Tracks:
         )
 
 
+def continued_hops(pings: DataFrame, grid: Grid = HOME_GRID) -> DataFrame:
+    """The hops of tracks whose earlier pings are left out. A driver's first ping may bring its ``visit_start``."""
+    tracks, start = Tracks(pings, grid), F.expr(VISIT_START)
+    return tracks.hops(tracks.arrivals().withColumns({"visit_id": start.ping_id, "entered_at": start.event_time}))
+
+
 def _starts_trip() -> Column:
     return F.expr(f"coalesce(seconds > {TRIP_GAP_SECONDS}, true)")
 

@@ -15,6 +15,7 @@ from streetpulse.streaming.hops import SegmentTimesJob, SlowdownAlertJob
 from streetpulse.streaming.hourly import HourlyAverageJob, HourlyEdgesJob
 from streetpulse.streaming.landing import ArchiveJob, DriverPositionsJob
 from streetpulse.streaming.request_traffic import RequestTrafficJob, requests_and_pings
+from streetpulse.streaming.trip_estimates import TripEstimatesJob, trips_and_pings
 from streetpulse.streaming.windows import BlockDensityJob, DropResendsJob, TripsJob
 
 
@@ -95,9 +96,14 @@ def stream_slowdown_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_request_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """How many cars were seen around each request's start in the ten minutes before it."""
-    requests = replay_in_order(read_table(spark, folder, "trip_requests"), "depart_at", _batches(spark, folder))
     job = RequestTrafficJob(spark, scratch_path(spark, "request-traffic"))
-    return job.catch_up(requests_and_pings(requests, _arrivals(spark, folder))).result()
+    return job.catch_up(requests_and_pings(_departures(spark, folder), _arrivals(spark, folder))).result()
+
+
+def stream_trip_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's fastest time by the pings that had arrived when its quarter hour began."""
+    job = TripEstimatesJob(spark, scratch_path(spark, "trip-estimates"))
+    return job.catch_up(trips_and_pings(_departures(spark, folder), _arrivals(spark, folder))).finish().result()
 
 
 def _publish_edges(spark: SparkSession, folder: str, cities: DataFrame) -> DataFrame:
@@ -115,5 +121,9 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return replay_in_order(inputs.pings(spark, folder), "received_at", _batches(spark, folder))
 
 
+def _departures(spark: SparkSession, folder: str) -> DataFrame:
+    return replay_in_order(read_table(spark, folder, "trip_requests"), "depart_at", _batches(spark, folder))
+
+
 def _batches(spark: SparkSession, folder: str) -> int:
     return replay_batches(spark, table_path(folder, "pings"))

@@ -65,3 +65,21 @@ FROM requests r LEFT JOIN ({_IN_BLOCKS}) p
   ON r.block = p.block AND {seconds_between("event_time", "depart_at")} BETWEEN 0 AND 600
 GROUP BY ALL
 """
+
+TRIPS_AS_OF = f"""
+SELECT DISTINCT request_id, {cut_to_minutes("depart_at", 15)} AS as_of,
+       {cell("from_lat", "from_lng")} AS from_cell, {cell("to_lat", "to_lng")} AS to_cell
+FROM trip_requests WHERE depart_at IS NOT NULL
+"""
+
+LINKS_AS_OF = f"""
+WITH known AS (
+    SELECT pings.* REPLACE ({{driver: driver_id, as_of: as_of}} AS driver_id)
+    FROM pings JOIN (SELECT DISTINCT as_of FROM ({TRIPS_AS_OF})) ON received_at < as_of WHERE {IS_TIMELY}
+), hops AS (
+    SELECT *, driver_id.as_of AS as_of, {seconds_between("entered_at", "driver_id.as_of")} <= 3600 AS is_fresh
+    FROM (WITH pings AS (FROM known) FROM ({SEGMENT_HOPS}))
+)
+SELECT as_of, from_cell, to_cell, if(count_if(is_fresh) >= 3, avg(seconds) FILTER (is_fresh), avg(seconds)) AS seconds
+FROM hops GROUP BY ALL
+"""

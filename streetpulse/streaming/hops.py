@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.functions.clock import MINUTE, SECOND, period_start
 from streetpulse.functions.grid import HOME_GRID, Grid
 from streetpulse.operators.pings import PING_ORDER
 from streetpulse.operators.segments import usual_times
-from streetpulse.operators.tracks import MAX_STEP_SECONDS, SEGMENT, Tracks, starts_visit
+from streetpulse.operators.tracks import MAX_STEP_SECONDS, SEGMENT, VISIT_START, Tracks, continued_hops, starts_visit
 from streetpulse.plans.joins import narrow_to
 from streetpulse.plans.scratch import materialize
 from streetpulse.sources.stored import RevisedTable
@@ -20,10 +20,9 @@ MIN_ALERT_SECONDS = 30
 ALERT_SLOWDOWN = 3
 
 _SLOT = ["window_start", *SEGMENT]
-_VISIT_START = "coalesce(visit_start, struct(event_time, ping_id))"
 
 
-class _LiveHopsJob(RecentRowsJob):
+class LiveHopsJob(RecentRowsJob):
     """Measures anew the recent hops of the drivers who gain pings, since a delayed ping can change or remove them.
 
     Of the pings before the horizon only a driver's last is remembered, with the start of its visit, so a car may
@@ -34,9 +33,9 @@ class _LiveHopsJob(RecentRowsJob):
         super().__init__(spark, folder)
         self.grid = grid
 
-    def take_in(self, pings: DataFrame) -> DataFrame:
+    def take_in(self, pings: DataFrame, *further: Column) -> DataFrame:
         unknown = F.lit(None).cast("struct<event_time: timestamp, ping_id: bigint>")
-        return pings.select("driver_id", *PING_ORDER, "lat", "lng", unknown.alias("visit_start"))
+        return pings.select("driver_id", *PING_ORDER, "lat", "lng", unknown.alias("visit_start"), *further)
 
     def retain(self, recent: DataFrame, horizon: int) -> DataFrame:
         is_final = is_before("event_time", horizon)
@@ -45,25 +44,21 @@ class _LiveHopsJob(RecentRowsJob):
             .pings.groupBy("driver_id")
             .agg(
                 F.max(F.struct(*PING_ORDER, "lat", "lng")).alias("last"),
-                F.max(F.when(starts_visit(), F.expr(_VISIT_START))).alias("visit_start"),
+                F.max(F.when(starts_visit(), F.expr(VISIT_START))).alias("visit_start"),
             )
             .select("driver_id", "last.*", "visit_start")
             .where(~is_before("event_time", horizon - MAX_STEP_SECONDS * SECOND))
         )
-        return recent.where(~is_final).unionByName(last_final)
+        return recent.where(~is_final).unionByName(last_final, allowMissingColumns=True)
 
     def revise(self, table: RevisedTable, report: Callable[[DataFrame], DataFrame], arrival: Arrival) -> DataFrame:
         """Write and return how the ``report`` of the touched drivers' hops differs with and without the new pings."""
         before = arrival.touched("driver_id")
-        outdated = None if before is None else report(self._hops(before))
-        return table.revise(report(self._hops(arrival.with_new(before))), outdated, arrival.batch)
+        outdated = None if before is None else report(continued_hops(before, self.grid))
+        return table.revise(report(continued_hops(arrival.with_new(before), self.grid)), outdated, arrival.batch)
 
-    def _hops(self, pings: DataFrame) -> DataFrame:
-        tracks, start = Tracks(pings, self.grid), F.expr(_VISIT_START)
-        return tracks.hops(tracks.arrivals().withColumns({"visit_id": start.ping_id, "entered_at": start.event_time}))
 
-
-class SegmentTimesJob(_LiveHopsJob):
+class SegmentTimesJob(LiveHopsJob):
     """Keeps each segment's travel time per quarter hour current."""
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = HOME_GRID) -> None:
@@ -93,7 +88,7 @@ class SegmentTimesJob(_LiveHopsJob):
         return self.table.read()
 
 
-class SlowdownAlertJob(_LiveHopsJob):
+class SlowdownAlertJob(LiveHopsJob):
     """Raises an alert for each hop that takes far longer than is usual among its segment's hops in ``history``."""
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, grid: Grid = HOME_GRID) -> None:
