@@ -4,15 +4,20 @@ Pings with the same id, time and position are one *report*. A report has two *en
 one at which a step may arrive, so a division into tracks is a matching of ends. Cars report on a five-second *beat*:
 as many steps as possible are put on it, and the ends that stay open are then bridged across single lost pings.
 
-An id is matched in windows of two minutes, so one that never falls silent is spread over the cluster like any other.
+An id is matched in windows of two minutes, and a window's steps depend only on it and the two beside it. So the pings
+are shuffled once, into *spans* of half an hour with a margin, and an id that never falls silent is spread over the
+cluster like any other. A span yields *pieces* of tracks, and only those are connected across spans.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator
+from functools import partial
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from streetpulse.functions.clock import MINUTE, SECOND
 from streetpulse.functions.geodesy import earth_centred
@@ -21,10 +26,11 @@ from streetpulse.graph.components import connected_components
 from streetpulse.graph.pairing import OPEN, pair_greedily, pair_most
 from streetpulse.operators.pings import PING_INTERVAL_SECONDS, valid_pings
 from streetpulse.operators.tracks import MAX_SPEED_MPS
-from streetpulse.plans.arrays import Arrays, apply_to_batches
+from streetpulse.plans.arrays import Arrays, whole_groups
 from streetpulse.plans.joins import look_up
 from streetpulse.plans.scratch import materialize, materialize_only
 from streetpulse.plans.sizes import spread_by
+from streetpulse.settings import TASK_ROWS
 
 # The shortest and the longest duration of a step on the beat, and of one that bridges a lost ping.
 ON_THE_BEAT = (4_900_000, 5_100_000)
@@ -32,13 +38,17 @@ BRIDGING = (4 * SECOND, 11 * SECOND)
 
 _BEAT = PING_INTERVAL_SECONDS * SECOND
 _WINDOW = 2 * MINUTE
+_SPAN = 15 * _WINDOW
 
 # This much on both sides of a cut between windows is matched again. An improvement that is still missed would have to
 # shift over 30 steps along, each by a fifth of a second at most, so at least 30 in 31 steps on the beat are found.
 _SEAM = 13 * SECOND
 
+# A large odd factor, which keeps the keys of a span's windows far apart.
+_SCATTER = 0x61C8864680B583EB
+
 _REPORT = ["driver_id", "event_time", "lat", "lng"]
-_ENDS = "report bigint, arrives boolean, driver bigint, time bigint, x double, y double, z double"
+_PLACE = ["_x", "_y", "_z"]
 
 
 def split_shared_ids(pings: DataFrame) -> DataFrame:
@@ -48,8 +58,15 @@ def split_shared_ids(pings: DataFrame) -> DataFrame:
     position is a track of its own. The result does not depend on how the input is partitioned.
     """
     pings = valid_pings(pings).drop("track_id")
-    tracks = materialize_only(pings.sparkSession, lambda: _tracks_of_reports(pings))
-    return pings.join(tracks, _REPORT).select(*pings.columns, "track_id")
+    sizes = pings.groupBy("driver_id", _span_start(F.unix_micros("event_time"), _SPAN)).count()
+    crowded = materialize(sizes.where(F.col("count") > TASK_ROWS.get(pings.sparkSession)).select("driver_id"))
+    if crowded.isEmpty():
+        return _with_tracks(pings, _SPAN)
+    # An id that would overfill a task is matched without its resends, and in the shortest spans.
+    crowds, others = (pings.join(crowded, "driver_id", how).select(*pings.columns) for how in ("semi", "anti"))
+    reports = crowds.groupBy(*_REPORT).agg(F.min("ping_id").alias("ping_id"))
+    crowds = look_up(crowds, _with_tracks(reports, _WINDOW).drop("ping_id"), _REPORT)
+    return _with_tracks(others, _SPAN).unionByName(crowds)
 
 
 def with_own_ids(pings: DataFrame) -> DataFrame:
@@ -57,50 +74,93 @@ def with_own_ids(pings: DataFrame) -> DataFrame:
     return split_shared_ids(pings).withColumn("driver_id", F.concat_ws("/", "driver_id", "track_id")).drop("track_id")
 
 
-def _tracks_of_reports(pings: DataFrame) -> DataFrame:
-    # Numbered in this order, most tracks lie within one batch of the search for components.
-    in_order = pings.groupBy(*_REPORT).agg(F.min("ping_id").alias("ping_id")).orderBy(*_REPORT)
-    reports = materialize(in_order.withColumn("report", F.monotonically_increasing_id()))
-    components = connected_components(_steps(reports)).toDF("report", "track")
-    placed = materialize(reports.join(components, "report", "left").withColumn("track", F.coalesce("track", "report")))
-    names = placed.groupBy("track").agg(F.min("ping_id").alias("track_id"))
-    return look_up(placed, names, ["track"]).select(*_REPORT, "track_id")
+def _with_tracks(pings: DataFrame, span: int) -> DataFrame:
+    placed = materialize(_with_pieces(pings, span))
+    names = materialize_only(pings.sparkSession, lambda: _tracks_of_pieces(placed, span))
+    return placed.where("_is_own").join(names, "_piece").select(*pings.columns, "track_id")
+
+
+def _span_start(time: Column, span: int) -> Column:
+    return time - F.pmod(time, span)
 
 
-def _steps(reports: DataFrame) -> DataFrame:
+def _with_pieces(pings: DataFrame, span: int) -> DataFrame:
+    """The pings with their ``_piece``. One that a piece of the span before leads to comes again, not ``_is_own``."""
+    time = F.unix_micros("event_time")
+    starts = F.sequence(_span_start(time - _BEAT - _WINDOW, span), _span_start(time + _WINDOW, span), F.lit(span))
+    copies = pings.withColumn("_start", F.explode(starts))
+    spans = copies.withColumn("_span", F.xxhash64("driver_id", "_start"))
+    spans = spans.withColumn("_is_own", F.col("_start") == _span_start(time, span)).drop("_start")
+    in_order = (
+        spread_by(spans, "_span")
+        .sortWithinPartitions("_span", "event_time", "lat", "lng")
+        .withColumns({"_row": F.monotonically_increasing_id(), "_time": time})
+        .withColumns(dict(zip(_PLACE, earth_centred().values())))
+    )
+    carried = spans.drop("_span").schema
+    schema = StructType([*carried, StructField("_piece", LongType())])
+    return in_order.mapInArrow(partial(_find_pieces, carried.names), schema)
+
+
+def _tracks_of_pieces(placed: DataFrame, span: int) -> DataFrame:
+    """Each piece's ``track_id``. Two pieces that hold the same report, early in a span, belong to one track."""
+    links = (
+        placed.where(F.pmod(F.unix_micros("event_time"), span) <= BRIDGING[1])
+        .groupBy(*_REPORT)
+        .agg(F.min("_piece").alias("a"), F.max("_piece").alias("b"))
+        .where("a < b")
+    )
+    components = connected_components(links.select("a", "b")).toDF("_piece", "track")
+    pieces = placed.groupBy("_piece").agg(F.min("ping_id").alias("ping_id"))
+    pieces = materialize(pieces.join(components, "_piece", "left").withColumn("track", F.coalesce("track", "_piece")))
+    names = pieces.groupBy("track").agg(F.min("ping_id").alias("track_id"))
+    return look_up(pieces, names, ["track"]).select("_piece", "track_id")
+
+
+def _find_pieces(carried: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chain the steps that leave a span's own reports. A piece is named after the ``_row`` of its first ping."""
+    for batch in whole_groups(batches, "_span"):
+        keys = [batch[name].to_numpy() for name in ("_span", "_time", "lat", "lng")]
+        is_first = np.append(True, np.any([values[1:] != values[:-1] for values in keys], axis=0))
+        reports = pa.table(batch).select(["_span", "_time", "_row", "_is_own", *_PLACE]).filter(is_first)
+        reports = {name: reports[name].to_numpy() for name in reports.column_names}
+
+        earlier, later = _steps(reports)
+        first, is_own = np.arange(is_first.sum()), reports["_is_own"]
+        first[later[is_own[earlier]]] = earlier[is_own[earlier]]
+        while not np.array_equal(first, first[first]):
+            first = first[first]
+        first = first[np.cumsum(is_first) - 1]
+        yield batch.select(carried).append_column("_piece", pa.array(reports["_row"][first])).filter(is_own[first])
+
+
+def _steps(reports: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of reports that follow each other: matched per window, anew per seam, and last what seams left open.
 
     An arriving end is dated one beat back, which puts it beside the ends that it may follow.
     """
-    ends = (
-        reports.withColumns({"driver": F.xxhash64("driver_id"), **earth_centred()})
-        .withColumn("arrives", F.explode(F.lit([False, True])))
-        .selectExpr("report", "arrives", "driver", f"unix_micros(event_time) - if(arrives, {_BEAT}, 0) AS time", *"xyz")
-    )
-    first = materialize(_match(ends))
-    on_seam = F.greatest(*(F.pmod(F.col(time) + _SEAM, _WINDOW) for time in ("time", "mate_time"))) < 2 * _SEAM
-    second = first.where(~on_seam).union(materialize(_match(first.where(on_seam), shift=_SEAM)))
-    is_open = F.col("mate") == OPEN
-    return second.union(_match(second.where(is_open))).where(F.col("arrives") & ~is_open).select("mate", "report")
-
-
-def _match(ends: DataFrame, shift: int = 0) -> DataFrame:
-    """Give each end the report and time of its ``mate`` in its own window; ``OPEN`` and its own time if it has none."""
-    window = F.xxhash64("driver", F.col("time") - F.pmod(F.col("time") + shift, _WINDOW))
-    grouped = spread_by(ends.drop("mate", "mate_time").withColumn("window", window), "window")
-    in_order = grouped.sortWithinPartitions("window", "report", "arrives")
-    return apply_to_batches(in_order, _match_windows, f"{_ENDS}, mate bigint, mate_time bigint", key="window")
-
-
-def _match_windows(ends: Arrays) -> Mapping:
-    mate = np.full(len(ends["report"]), OPEN)
-    pair_most(*_possible_steps(ends, mate == OPEN, *ON_THE_BEAT), mate)
-    pair_greedily(*_possible_steps(ends, mate == OPEN, *BRIDGING), mate)
-    return {
-        **ends,
-        "mate": np.where(mate == OPEN, OPEN, ends["report"][mate]),
-        "mate_time": np.where(mate == OPEN, ends["time"], ends["time"][mate]),
-    }
+    ends = {name.removeprefix("_"): np.repeat(reports[name], 2) for name in ("_span", "_time", *_PLACE)}
+    ends["arrives"] = np.tile([False, True], len(reports["_time"]))
+    ends["time"] -= _BEAT * ends["arrives"]
+    mate = np.full(len(ends["time"]), OPEN)
+    _match(ends, mate, mate == OPEN)
+    near_cut = (ends["time"] + _SEAM) % _WINDOW < 2 * _SEAM
+    on_seam = near_cut & ((mate == OPEN) | near_cut[mate])
+    _match(ends, mate, on_seam, shift=_SEAM)
+    _match(ends, mate, mate == OPEN)
+    arriving = np.flatnonzero(ends["arrives"] & (mate != OPEN))
+    return mate[arriving] // 2, arriving // 2
+
+
+def _match(ends: Arrays, mate: np.ndarray, is_chosen: np.ndarray, shift: int = 0) -> None:
+    """Give each chosen end a new ``mate`` among the chosen ones of its own window; ``OPEN`` if it finds none."""
+    chosen = np.flatnonzero(is_chosen)
+    ends = {name: values[chosen] for name, values in ends.items()}
+    ends["window"] = ends["span"] + (ends["time"] + shift) // _WINDOW * _SCATTER
+    found = np.full(len(chosen), OPEN)
+    pair_most(*_possible_steps(ends, found == OPEN, *ON_THE_BEAT), found)
+    pair_greedily(*_possible_steps(ends, found == OPEN, *BRIDGING), found)
+    mate[chosen] = np.where(found == OPEN, OPEN, chosen[found])
 
 
 def _possible_steps(ends: Arrays, is_open: np.ndarray, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:

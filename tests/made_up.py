@@ -43,6 +43,15 @@ def ping(ping_id: int, driver: str, cell: int, seconds: float, delay: float = 0)
     return ping_id, driver, *centre(cell), at(seconds), at(seconds + delay)
 
 
+def fleet() -> list[tuple]:
+    """12,000 pings of cars that drive east and wait once for 195 seconds. A sixth of them are driver 0's."""
+    beats = [(str(driver), beat) for driver in range(101) for beat in range(100 if driver else 2000)]
+    return [
+        (number, driver, *position(10, (min(beat, 30) + max(beat - 69, 0)) / 4), at(5 * beat), at(5 * beat))
+        for number, (driver, beat) in enumerate(beats)
+    ]
+
+
 def message(offset: int, value: bytes | None, key: bytes | None = None, topic: str = "metro-locations") -> tuple:
     return offset, topic, 0, key, value, at(offset)
 

@@ -7,10 +7,12 @@ from functools import cache
 from itertools import pairwise
 
 from streetpulse.queries import inputs, tracks
-from streetpulse.spatial.shared_ids import with_own_ids
+from streetpulse.settings import TASK_ROWS
+from streetpulse.spatial.shared_ids import split_shared_ids, with_own_ids
 from tests import brute
 from tests.compare import assert_same, records, run_sql
-from tests.made_up import at, ping, position, write_tables
+from tests.effort import effort_of
+from tests.made_up import at, fleet, ping, position, write_tables
 
 VALID_PINGS = "FROM pings WHERE driver_id IS NOT NULL AND event_time IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180"
 
@@ -97,3 +99,24 @@ def test_two_cars_with_a_resend_a_lost_ping_and_a_false_position(spark, tmp_path
         with_own_ids(inputs.pings(spark, folder)).select("driver_id", "ping_id"),
         [(driver, ping_id) for driver, ids in expected.items() for ping_id in ids],
     )
+
+
+def test_the_pings_are_shuffled_to_match_them_and_to_name_their_tracks_only(spark, tmp_path):
+    pings = fleet()
+    folder = write_tables(tmp_path, pings=pings)
+    effort = effort_of(spark, lambda: tracks.split_shared_ids(spark, folder))
+    assert effort.shuffled_rows < 2.5 * len(pings)
+    assert effort.written_rows < 1.2 * len(pings)
+
+
+def test_an_id_too_crowded_for_a_task_gets_the_same_tracks_across_spans(spark, tmp_path, configure):
+    chance = random.Random(5)
+    times = [1500 + 5 * chance.randrange(120) + chance.randrange(-3, 4) / 20 for _ in range(1500)]
+    reports = [("crowd", *position(chance.uniform(10, 16), chance.uniform(10, 12)), at(time), at(0)) for time in times]
+    pings = [(number, *report) for number, report in enumerate([*reports, *[reports[0]] * 500])]
+    pings += [ping(5000 + beat, "lone", 1001, 1700 + 5 * beat) for beat in range(50)]
+    folder = write_tables(tmp_path, pings=pings)
+    assert_well_divided(spark, folder)
+    expected = split_shared_ids(inputs.pings(spark, folder)).toArrow()
+    configure(TASK_ROWS, 100)
+    assert_same(split_shared_ids(inputs.pings(spark, folder)), expected)
