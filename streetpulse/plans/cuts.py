@@ -1,6 +1,7 @@
 """Where to cut the ordered rows of heavy keys, so that no slice of a key is too large for one task."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import DataType, TimestampType
 
 from streetpulse.functions.expressions import once
 from streetpulse.plans.sizes import estimated_bytes, shuffle_partitions
-from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS
+from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS, TASK_ROWS
 
 # Bounds the cuts, and with them everything that a timeline collects or broadcasts, whatever the table's size.
 MAX_SLICES = 50_000
@@ -51,25 +52,27 @@ class Cuts:
         return F.from_json(F.lit(json.dumps(positions)), self.positions_type)
 
 
-def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts so that a slice holds about an eighth of a shuffle partition's share; None if no key is heavy.
+def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Cuts | None, int]:
+    """Choose cuts so that a slice holds about an eighth of a task's share; None if no key is heavy.
 
-    This scans the key and order columns once.
+    Also returns how many tasks the rows would fill. This scans the key and order columns once.
     """
     spark = rows.sparkSession
     min_rows = MIN_SLICE_ROWS.get(spark)
     if estimated_bytes(rows) < _FEW_SLICES * min_rows * _STORED_ROW_BYTES:
-        return None
+        return None, 1
     per_slice = min(_SAMPLES_PER_SLICE, min_rows)
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
     position = F.struct(*(F.unix_micros(name).alias(name) if name in times else name for name in (*keys, *order)))
     key_hash = f"xxhash64({', '.join(keys)})"
 
     sample = rows.select(*keys, *order).sample(per_slice / min_rows, seed=0).persist()
     try:
+        sampled = sample.count()
+        tasks = math.ceil(sampled * min_rows / per_slice / TASK_ROWS.get(spark))
+        slices = min(_SLICES_PER_PARTITION * max(shuffle_partitions(spark), tasks), MAX_SLICES)
         found = (
-            sample.sample(slices * per_slice / max(sample.count(), slices * per_slice), seed=1)
+            sample.sample(slices * per_slice / max(sampled, slices * per_slice), seed=1)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys)))
             .where(f"_rank % {per_slice} = 0 AND _sampled >= {HEAVY_KEY_SLICES.get(spark) * per_slice}")
@@ -79,6 +82,6 @@ def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
     finally:
         sample.unpersist()
     if not heavy:
-        return None
+        return None, tasks
     is_heavy = F.expr(f"{key_hash} IN ({', '.join(map(str, heavy))})")
-    return Cuts(json.loads(positions), found.schema["cuts"].dataType, position, is_heavy)
+    return Cuts(json.loads(positions), found.schema["cuts"].dataType, position, is_heavy), tasks

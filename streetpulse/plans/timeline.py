@@ -4,7 +4,8 @@ A window partitioned by driver sorts all of a driver's rows in one task, and one
 of the table. A ``Timeline`` samples the rows first. Keys too large for a fair share of one task are cut
 into slices at sampled rows, windows run per slice, and the little that has to cross a cut is carried over.
 The cuts follow the whole sort order, so even a flood of rows with one timestamp is split. Results are
-exact wherever the cuts fall, and without a heavy key every method is a plain window.
+exact wherever the cuts fall, and without a heavy key every method is a plain window. The sample also tells
+how many tasks it takes to pair the rows with their neighbours, so that a task's share does not grow with the table.
 """
 
 import copy
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streetpulse.plans.cuts import sample_cuts
+from streetpulse.plans.scratch import materialize
+from streetpulse.plans.sizes import shuffle_partitions
 
 # In place of a slice number: the lane in which the rows at the ends of all of a key's slices meet.
 _SEAM = -1
@@ -52,7 +55,7 @@ class Timeline:
         self.rows = rows
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = sample_cuts(rows, self.keys, self.order)
+        self._cuts, self._tasks = sample_cuts(rows, self.keys, self.order)
         self._slice = "_slice_by_" + "_".join(self.keys + self.order)
 
     @property
@@ -65,7 +68,10 @@ class Timeline:
         return [*self.keys, self._slice] if self.is_cut else self.keys
 
     def also_keyed_by(self, *columns: str) -> "Timeline":
-        """This timeline with further key columns of derived frames. It keeps the cuts, so nothing is reshuffled."""
+        """This timeline with further key columns of derived frames. It keeps the cuts, so nothing is reshuffled.
+
+        Only a few of their values may occur on both sides of any one cut, since what crosses a cut is broadcast.
+        """
         finer = copy.copy(self)
         finer.keys = [*self.keys, *columns]
         return finer
@@ -127,6 +133,7 @@ class Timeline:
         """Add columns given as ``name=(column, offset)``: its value that many of ``rows`` later, or earlier.
 
         Rows near the end of a slice look again in a second window, which holds just the ends of a key's slices.
+        That is done at once, in a pass over the heavy keys, and the few rows that see across a cut are broadcast.
         """
 
         def looks(window: WindowSpec) -> dict[str, Column]:
@@ -136,17 +143,27 @@ class Timeline:
         if not self.is_cut:
             return rows.withColumns(looks(window))
         reach = max(abs(offset) for _, offset in wanted.values())
-
-        def near_end(distance: int) -> Column:
-            present = self.order[0]
-            return F.lag(present, distance).over(window).isNull() | F.lead(present, distance).over(window).isNull()
-
-        lane = F.when(near_end(2 * reach), _SEAM).otherwise(F.col(self._slice))
-        first_look = self.sliced(rows).withColumns(looks(window) | {"_lane": lane, "_unsure": near_end(reach)})
-        second_look = looks(Window.partitionBy(*self.keys, "_lane").orderBy(*self.order))
-        return first_look.withColumns(
-            {name: F.when(F.col("_unsure"), again).otherwise(F.col(name)) for name, again in second_look.items()}
-        ).drop("_lane", "_unsure")
+        rows, present = self.sliced(rows), self.order[0]
+        place = F.when(self._cuts.is_heavy, F.struct(*self.slice_keys, F.row_number().over(window).alias("_row")))
+        near_end = F.lag(present, 2 * reach).over(window).isNull() | F.lead(present, 2 * reach).over(window).isNull()
+        ends = Window.partitionBy(*self.keys).orderBy("_place")
+        in_reach = ends.rowsBetween(-reach, reach)
+        crosses = F.min(self._slice).over(in_reach) < F.max(self._slice).over(in_reach)
+        second_look = materialize(
+            self.heavy(rows)
+            .withColumns({"_place": place, "_near_end": near_end})
+            .where("_near_end")
+            .withColumns(looks(ends) | {"_crosses": crosses})
+            .where("_crosses")
+            .select("_place", F.struct(*wanted).alias("_across"))
+        )
+        across = F.col("_across")
+        return (
+            rows.withColumns(looks(window) | {"_place": place})
+            .join(F.broadcast(second_look), "_place", "left")
+            .withColumns({name: F.when(across.isNull(), F.col(name)).otherwise(across[name]) for name in wanted})
+            .drop("_place", "_across")
+        )
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the key's ``rows`` up to and including the current one, under a new name."""
@@ -222,9 +239,16 @@ class Timeline:
 
     def _with_neighbour(self, values: dict[str, Column], helper_copy: str) -> DataFrame:
         if not self.is_cut:
-            return self.rows.withColumns(values)
-        paired = self.overlapping_slices().withColumns(values)
+            return self._in_tasks(self.rows).withColumns(values)
+        paired = self._in_tasks(self.overlapping_slices()).withColumns(values)
         return paired.where(~F.col(helper_copy)).drop("starts_slice", "ends_slice")
 
+    def _in_tasks(self, rows: DataFrame) -> DataFrame:
+        """Partition ``sliced`` rows for their windows, unless they are so few that Spark's own tasks stay small."""
+        spark = rows.sparkSession
+        if self._tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+            return rows
+        return rows.repartition(self._tasks, *self.slice_keys)
+
     def _earlier_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)

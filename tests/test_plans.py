@@ -64,6 +64,14 @@ def test_looking_around_crosses_short_and_empty_slices(events, timeline, kept):
     assert_same(timeline.look_around(rows, a=("value", -2), b=("id", 5)).select("id", "a", "b"), expected)
 
 
+def test_looking_around_within_further_keys(events, timeline):
+    rows = events.withColumn("kind", F.col("id") % 3)
+    within = Window.partitionBy("key", "kind").orderBy("time", "id")
+    expected = rows.select("id", F.lag("value").over(within).alias("a"), F.lead("id", 2).over(within).alias("b"))
+    found = timeline.also_keyed_by("kind").look_around(rows, a=("value", -1), b=("id", 2))
+    assert_same(found.select("id", "a", "b"), expected)
+
+
 def test_running_folds(events, timeline):
     rare = F.when(F.col("id") % 400 == 2, F.col("id"))
     found = timeline.running(events, a=total("value"), b=highest(rare), c=lowest(rare))

@@ -17,7 +17,8 @@ from streetpulse.spatial.hotspots import stop_hotspots
 from streetpulse.spatial.simplify import simplify_tracks
 from tests import brute
 from tests.compare import assert_same, records, run_sql
-from tests.made_up import at, write_tables
+from tests.effort import effort_of
+from tests.made_up import at, fleet, write_tables
 
 PLANE = HOME_GRID.plane
 
@@ -143,6 +144,14 @@ def test_a_stretch_too_long_for_a_task_is_split_where_the_car_sets_off(spark, tm
     assert sorted(row.ping_id for row in records(simplify_tracks(stored, max_stretch_pings=150))) == [0, 300, 399]
 
 
+def test_a_heavy_driver_does_not_make_simplifying_shuffle_all_pings_more_than_twice(spark, configure, tmp_path):
+    configure(MIN_SLICE_ROWS, 400)
+    pings = fleet()
+    folder = write_tables(tmp_path, pings=pings)
+    assert inputs.tracks(spark, folder).timeline.is_cut
+    assert effort_of(spark, lambda: tracks.simplify_tracks(spark, folder)).shuffled_rows < 3 * len(pings)
+
+
 def test_an_endless_trip_is_expanded_by_many_tasks(spark):
     origins = trip_origins(spark.range(5000).selectExpr("1 AS trip_id", "int(id) AS cell", "id AS time"))
     per_task = Counter(records(origins.selectExpr("spark_partition_id() AS task")))
