@@ -168,9 +168,12 @@ class Tracks:
 
     def stops(self) -> DataFrame:
         """One row per stop, named after its first ping and placed at the mean of its pings."""
-        moved = ~F.expr(f"linked AND metres <= {STILL_SPEED_MPS} * seconds")
+        pings = self.pings.withColumn("moved", ~F.expr(f"linked AND metres <= {STILL_SPEED_MPS} * seconds"))
+        moved = F.col("moved")
+        # Most pings are both reached and left on the move. Each would be a run of its own, which is never a stop.
+        passes = moved & F.lead("moved", default=False).over(self.timeline.slice_window())
         runs = self.timeline.runs(
-            self.pings,
+            pings.withColumn("passes", passes).where("NOT passes"),
             moved,
             stop_id=highest(F.when(moved, F.col("ping_id"))),
             started_at=lowest("event_time"),

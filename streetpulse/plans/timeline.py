@@ -19,9 +19,6 @@ from streetpulse.plans.cuts import sample_cuts
 from streetpulse.plans.scratch import materialize
 from streetpulse.plans.sizes import shuffle_partitions
 
-# In place of a slice number: the lane in which the rows at the ends of all of a key's slices meet.
-_SEAM = -1
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -215,27 +212,34 @@ class Timeline:
         )
 
     def runs(self, rows: DataFrame, starts: Column, **folds: Fold) -> DataFrame:
-        """One row, with the keys and the folds, per run of ``rows``; a new run begins where ``starts`` is true."""
-        so_far = self.slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """One row, with the keys and the folds, per run of ``rows``; a new run begins where ``starts`` is true.
+
+        Runs are folded within their slice. Only the pieces at cuts are shuffled on, from a second read of heavy keys.
+        """
+        window = self.slice_window()
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ends_slice = F.lead(self.order[0]).over(window).isNull()
+        folded = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         pieces = (
             self.sliced(rows)
-            .withColumn("_piece", F.count_if(starts).over(so_far))
+            .withColumns({"_piece": F.count_if(starts).over(so_far), "_ends_slice": ends_slice})
             .groupBy(*self.slice_keys, "_piece")
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+            .agg(F.max("_ends_slice").alias("_ends_slice"), *folded)
         )
         if not self.is_cut:
-            return pieces.drop("_piece")
+            return pieces.select(*self.keys, *folds)
         # Piece 0 continues a run from an earlier slice, and only a slice's last piece can be continued.
-        piece = F.col("_piece")
-        at_seam = (piece == 0) | (piece == F.max(piece).over(Window.partitionBy(*self.slice_keys)))
-        in_lane = Window.partitionBy(*self.keys, "_lane").orderBy(self._slice, "_piece")
-        return (
-            pieces.withColumn("_lane", F.when(at_seam, _SEAM).otherwise(F.col(self._slice)))
-            .withColumn("_run", F.count_if(piece > 0).over(in_lane))
-            .groupBy(*self.keys, "_lane", "_run")
+        at_seam = F.expr("_piece = 0 OR _ends_slice")
+        in_order = Window.partitionBy(*self.keys).orderBy(self._slice, "_piece")
+        joined = (
+            self.heavy(pieces)
+            .where(at_seam)
+            .withColumn("_run", F.count_if(F.col("_piece") > 0).over(in_order))
+            .groupBy(*self.keys, "_run")
             .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-            .drop("_lane", "_run")
         )
+        whole = pieces.where(~(self._cuts.is_heavy & at_seam))
+        return whole.select(*self.keys, *folds).unionByName(joined.drop("_run"))
 
     def _with_neighbour(self, values: dict[str, Column], helper_copy: str) -> DataFrame:
         if not self.is_cut:

@@ -16,9 +16,11 @@ from streetpulse.plans.joins import as_of_join, narrow_to
 from streetpulse.plans.quantiles import lower_median, quantile, rank_by
 from streetpulse.plans.scratch import CHECKPOINT_DIR, materialize, passing_scratch, scratch_folder
 from streetpulse.plans.timeline import Timeline, highest, lowest, total
-from streetpulse.queries import edges, ingest, tracks
-from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS
-from tests.compare import assert_same, records
+from streetpulse.queries import edges, ingest, inputs, tracks, tracks_sql
+from streetpulse.settings import HEAVY_KEY_SLICES, MIN_SLICE_ROWS, TASK_ROWS
+from tests.compare import assert_same, records, run_sql
+from tests.effort import effort_of
+from tests.made_up import fleet, write_tables
 
 
 def by_key() -> WindowSpec:
@@ -45,6 +47,15 @@ def timeline(events, slicing) -> Timeline:
     return timeline
 
 
+@pytest.fixture
+def cut_fleet(spark, configure, tmp_path) -> str:
+    """A folder of made-up pings whose heaviest driver is cut."""
+    configure(MIN_SLICE_ROWS, 400)
+    folder = write_tables(tmp_path, pings=fleet())
+    assert inputs.tracks(spark, folder).timeline.is_cut
+    return folder
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain()
     return capsys.readouterr().out
@@ -159,6 +170,15 @@ def test_core_transforms_take_one_shuffle_and_no_python(spark, small_tables, cap
     assert "received_at" not in plan
 
 
+def test_stops_take_one_shuffle_into_small_tasks_even_with_few_partitions(spark, configure, cut_fleet):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(TASK_ROWS, 1000)
+    effort = effort_of(spark, lambda: tracks.driver_stops(spark, cut_fleet))
+    assert effort.rows_per_task < 1500
+    assert effort.shuffled_rows < 1.5 * len(fleet())
+    assert_same(tracks.driver_stops(spark, cut_fleet), run_sql(tracks_sql.DRIVER_STOPS, cut_fleet))
+
+
 def test_a_single_city_is_joined_by_its_topic(spark, capsys):
     messages = spark.range(9).selectExpr("string(id) AS topic")
     assert "BroadcastHashJoin" in plan_of(messages.join(single_city(spark, "7", HOME_GRID), "topic"), capsys)
