@@ -179,6 +179,12 @@ def test_stops_take_one_shuffle_into_small_tasks_even_with_few_partitions(spark,
     assert_same(tracks.driver_stops(spark, cut_fleet), run_sql(tracks_sql.DRIVER_STOPS, cut_fleet))
 
 
+def test_hotspots_are_found_in_small_tasks_even_with_few_partitions(spark, configure, cut_fleet):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(TASK_ROWS, 1000)
+    assert effort_of(spark, lambda: tracks.stop_hotspots(spark, cut_fleet)).rows_per_task < 1500
+
+
 def test_a_single_city_is_joined_by_its_topic(spark, capsys):
     messages = spark.range(9).selectExpr("string(id) AS topic")
     assert "BroadcastHashJoin" in plan_of(messages.join(single_city(spark, "7", HOME_GRID), "topic"), capsys)
