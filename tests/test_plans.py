@@ -185,6 +185,11 @@ def test_hotspots_are_found_in_small_tasks_even_with_few_partitions(spark, confi
     assert effort_of(spark, lambda: tracks.stop_hotspots(spark, cut_fleet)).rows_per_task < 1500
 
 
+def test_a_heavy_driver_does_not_make_resampling_shuffle_all_pings_again(spark, cut_fleet):
+    assert effort_of(spark, lambda: tracks.resample_tracks(spark, cut_fleet)).shuffled_rows < 1.75 * len(fleet())
+    assert_same(tracks.resample_tracks(spark, cut_fleet), run_sql(tracks_sql.RESAMPLED_TRACKS, cut_fleet))
+
+
 def test_a_single_city_is_joined_by_its_topic(spark, capsys):
     messages = spark.range(9).selectExpr("string(id) AS topic")
     assert "BroadcastHashJoin" in plan_of(messages.join(single_city(spark, "7", HOME_GRID), "topic"), capsys)
