@@ -6,6 +6,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.functions.expressions import once
 from streetpulse.functions.grid import Grid, grid_layout, point_label
 
 _OUTLINE = ("sw", "se", "ne", "nw")
@@ -30,8 +31,9 @@ def city_layouts(settings: DataFrame) -> DataFrame:
 
 def single_city(spark: SparkSession, topic: str, grid: Grid) -> DataFrame:
     """One row like those of ``city_layouts``; the city is named after its topic."""
+    # A bare literal would be folded into a join's condition, which leaves no key to hash by.
     return spark.range(1, numPartitions=1).select(
-        F.lit(topic).alias("city"), F.lit(topic).alias("topic"), grid.layout().alias("grid")
+        F.lit(topic).alias("city"), once(F.lit(topic)).alias("topic"), grid.layout().alias("grid")
     )
 
 
