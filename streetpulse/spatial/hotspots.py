@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streetpulse.functions.geodesy import earth_centred
 from streetpulse.graph.components import connected_components
 from streetpulse.plans.joins import look_up
-from streetpulse.plans.scratch import materialize
+from streetpulse.plans.scratch import Rounds, materialize
 
 NEAR_M = 100.0
 MIN_CORE_STOPS = 4
@@ -63,7 +63,8 @@ def _cube_links(cores: DataFrame, side: float, near_m: float) -> DataFrame:
     """The pairs of cubes, by their ``node``, with two core stops near each other. Each cube is paired with itself.
 
     A pair of boxes is decided if their sample stops are near, or if their bounds are too far apart. The few
-    undecided pairs are split into smaller boxes, at the finest down to single positions.
+    undecided pairs are split into smaller boxes, at the finest down to single positions. Their stops are stored
+    after each split, so that a task holds one join however many splits dense stands take.
     """
     ends = ["node_a", "node_b"]
     boxes = materialize(_boxes(cores, side))
@@ -73,7 +74,7 @@ def _cube_links(cores: DataFrame, side: float, near_m: float) -> DataFrame:
         .where("node_a <= node_b")
     )
     gap = " + ".join(f"pow(greatest(a.low.{x} - b.high.{x}, b.low.{x} - a.high.{x}, 0D), 2)" for x in _AXES)
-    links = None
+    links, rounds = None, Rounds()
     while True:
         pairs = materialize(
             pairs.where(F.expr(f"sqrt({gap})") <= near_m).select(
@@ -89,7 +90,7 @@ def _cube_links(cores: DataFrame, side: float, near_m: float) -> DataFrame:
         if undecided.isEmpty():
             return links
         involved = undecided.selectExpr("explode(array(parent_a, parent_b)) AS parent")
-        cores = cores.withColumn("parent", _cube(side)).join(involved, "parent", "left_semi")
+        cores = rounds.materialize(cores.withColumn("parent", _cube(side)).join(involved, "parent", "left_semi"))
         side /= _REFINEMENT
         boxes = materialize(_boxes(cores, side, "parent"))
         pairs = undecided.join(boxes.toDF("parent_a", "node_a", "a"), "parent_a").join(

@@ -12,6 +12,7 @@ class Effort:
     shuffled_rows: int
     written_rows: int
     rows_per_task: float
+    memory_per_task: float
 
 
 def effort_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> Effort:
@@ -32,4 +33,5 @@ def effort_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> Effort:
         shuffled_rows=sum(stage.shuffleWriteRecords() for stage in stages),
         written_rows=sum(stage.outputRecords() for stage in stages),
         rows_per_task=max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages),
+        memory_per_task=max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages),
     )

@@ -1,5 +1,6 @@
 """Nearest places, hotspots, simplified and similar tracks, map matching and street maps."""
 
+import functools
 import random
 from collections import Counter, defaultdict
 from itertools import batched, combinations, pairwise
@@ -80,6 +81,22 @@ def test_hotspots_whose_gaps_are_just_over_and_just_under_the_limit(spark):
     assert_same(stop_hotspots(stops), expected)
 
 
+def test_a_closer_look_at_dense_stands_takes_no_more_memory(spark):
+    def memory_for(stops_per_stand: int) -> float:
+        """Two stands just out of each other's reach, whose stops lie ever closer together."""
+        x, y = np.tile(8 / 2 ** np.arange(stops_per_stand), 2), np.repeat([0, 100.002], stops_per_stand)
+        ids, (lat, lng) = list(range(len(x))), degrees(x, y)
+        stops = spark.createDataFrame(pa.table({"stop_id": ids, "lat": lat, "lng": lng}))
+        hotspots = functools.cache(lambda: stop_hotspots(stops))
+        effort = effort_of(spark, hotspots)
+        expected = plain_dbscan(ids, lat, lng)
+        assert expected[0][2] != expected[-1][2]
+        assert_same(hotspots(), expected)
+        return effort.memory_per_task
+
+    assert memory_for(14) < 1.25 * memory_for(4)
+
+
 def fewest_pings(track: list) -> int:
     """The size of the best simplification, by trying every pair of ends."""
     time = np.array([(ping.event_time - track[0].event_time).total_seconds() for ping in track])
