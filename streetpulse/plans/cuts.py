@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ class Cuts:
         """True for the row at the cut that ends the slice in column ``name``."""
         return self.is_heavy & F.get(self._constant(self.positions), name).eqNullSafe(self.position)
 
+    def is_near(self, number: Column, time: str, micros: int) -> Column:
+        """True for a heavy key's row whose ``time`` is within ``micros`` of that cut's, if there is such a cut."""
+        cut = F.get(self._constant(self.positions), number)
+        return self.is_heavy & (F.abs(F.unix_micros(time) - cut[time]) <= micros)
+
+    def least_gap(self, keys: Sequence[str], time: str) -> float:
+        """The fewest microseconds between two cuts of one key."""
+        gaps = (b[time] - a[time] for a, b in pairwise(self.positions) if all(a[key] == b[key] for key in keys))
+        return min(gaps, default=math.inf)
+
     def _constant(self, positions: list[dict]) -> Column:
         return F.from_json(F.lit(json.dumps(positions)), self.positions_type)
 

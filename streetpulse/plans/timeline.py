@@ -73,6 +73,28 @@ class Timeline:
         finer.keys = [*self.keys, *columns]
         return finer
 
+    def with_margins(self, micros: int) -> "Timeline":
+        """This timeline for work that looks at most ``micros`` along the first order column, a timestamp.
+
+        Each slice gets copies of the rows that close to it and becomes a key of its own, so any number of windows
+        take one shuffle. The copies are marked ``in_margin``, and their own results must be dropped.
+        If a flood fills a whole slice within one margin, nothing is copied and the timeline stays cut.
+        """
+        padded, time, number = copy.copy(self), self.order[0], F.col(self._slice)
+        if not self.is_cut or self._cuts.least_gap(self.keys, time) <= micros:
+            padded.rows = self.rows.withColumn("in_margin", F.lit(False))
+            return padded
+        to_earlier = F.when(self._cuts.is_near(number - 1, time, micros), -1).otherwise(0)
+        to_later = F.when(self._cuts.is_near(number, time, micros), 1).otherwise(0)
+        padded.rows = (
+            self.sliced(self.rows)
+            .withColumn("_shift", F.explode(F.sequence(to_earlier, to_later)))
+            .withColumns({self._slice: number + F.col("_shift"), "in_margin": F.col("_shift") != 0})
+            .drop("_shift")
+        )
+        padded.keys, padded._cuts = self.slice_keys, None
+        return padded
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all the ``slice_keys``."""
         if not self.is_cut or self._slice in rows.columns:

@@ -4,6 +4,7 @@ import json
 import random
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +53,16 @@ def fleet() -> list[tuple]:
     ]
 
 
+def jumpy_driver() -> list[tuple]:
+    """3,000 pings of one driver, with repeats, runs of false positions and silences of about a minute."""
+    chance = random.Random(4)
+    seconds = accumulate(chance.choices([0, 0.5, 5, 30, 60, 60.001], [2, 1, 2, 1, 6, 1], k=3000))
+    return [
+        (number, "0", *position(10, chance.choice([5, 5, 90]) + chance.random() / 50), at(second), at(second))
+        for number, second in zip(chance.sample(range(3000), 3000), seconds)
+    ]
+
+
 def message(offset: int, value: bytes | None, key: bytes | None = None, topic: str = "metro-locations") -> tuple:
     return offset, topic, 0, key, value, at(offset)
 
